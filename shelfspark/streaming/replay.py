@@ -1,0 +1,58 @@
+"""Feeding stored history to a streaming job.
+
+A table's files are in no particular order, while some jobs need their batches in order and all want them bounded. A
+replay cuts the table into consecutive ranges and lets these arrive one at a time, with every row unchanged. The job
+stops after each range and resumes for the next, just as when it is run on a schedule.
+"""
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from shelfspark.sources import folders
+from shelfspark.sources.tables import Store
+from shelfspark.streaming.runner import run_until_drained
+
+MIN_BATCHES = 3
+MAX_BATCHES = 1024
+ROWS_PER_BATCH = 1_000_000_000
+
+
+class Replay:
+    """A table as a `stream` whose batches follow the column `order`. A stopped replay goes on where it was."""
+
+    def __init__(self, rows: DataFrame, order: str, store: Store, min_batches: int = MIN_BATCHES):
+        self._spark, self._inbox = store.spark, f"{store.path}/inbox"
+        waiting = store.table("waiting")
+        if not waiting.exists():
+            waiting.replace(_with_batch_numbers(rows, order, min_batches), partition_by=["batch"])
+        (self._waiting,) = waiting.current_parts()
+        reader = store.spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
+        self.stream = reader.parquet(f"{self._inbox}/*")
+
+    def deliver_next(self) -> bool:
+        """Let the next range arrive. Returns whether any are left after it."""
+        names = [name for name in folders.child_names(self._spark, self._waiting) if name.startswith("batch=")]
+        if names:
+            folders.move(self._spark, f"{self._waiting}/{names[0]}", f"{self._inbox}/{names[0].removeprefix('batch=')}")
+        return len(names) > 1
+
+
+def run_replay(spark: SparkSession, writer: DataStreamWriter, *replays: Replay) -> None:
+    """Run a job over the streams of the replays until all their rows have arrived."""
+    more = True
+    while more:
+        more = any([replay.deliver_next() for replay in replays])
+        run_until_drained(spark, writer)
+
+
+def _with_batch_numbers(rows: DataFrame, order: str, min_batches: int) -> DataFrame:
+    grid = F.expr(f"array({', '.join(str(step / MAX_BATCHES) for step in range(MAX_BATCHES))})")
+    count, quantiles = rows.agg(F.count("*"), F.percentile_approx(order, grid)).first()
+    batches = min(max(min_batches, math.ceil(count / ROWS_PER_BATCH)), MAX_BATCHES, count)
+    number = F.when(F.lit(False), "")
+    for batch in range(1, batches):
+        number = number.when(F.col(order) <= quantiles[batch * MAX_BATCHES // batches], f"{batch:05d}")
+    return rows.withColumn("batch", number.otherwise(f"{batches:05d}"))
