@@ -36,12 +36,6 @@ def subject_set() -> Column:
     return F.array_distinct(F.filter(cleaned, lambda subject: subject != ""))
 
 
-def title_words() -> Column:
-    """The distinct lower-case words of the title, in order."""
-    words = F.regexp_extract_all(lower_case(F.coalesce("title", F.lit(""))), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0)
-    return F.array_distinct(words)
-
-
 def is_priced() -> Column:
     """Whether the price is a real one; 0 stands for a price that could not be read."""
     return (F.col("price") > 0) & finite("price").isNotNull()

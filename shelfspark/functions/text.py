@@ -42,6 +42,12 @@ def lower_case(text: Column | str) -> Column:
     return F.lower(F.collate(text, "UNICODE")).cast("string")
 
 
+def words(text: Column | str) -> Column:
+    """The distinct lower-case words of a text, in order; none for null."""
+    lowered = lower_case(F.coalesce(text, F.lit("")))
+    return F.array_distinct(F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0))
+
+
 def search_pattern(pattern: str) -> str:
     """A Java regular expression made to ignore case, beyond ASCII as well."""
     return f"(?iU){pattern}"
