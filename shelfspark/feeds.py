@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfspark import schemas
 from shelfspark.functions.books import title_and_author, work_id
-from shelfspark.operators.normalize import normalize_api, normalize_shop
+from shelfspark.operators.normalize import API_SOURCE, SHOP_SOURCE, normalize_api, normalize_shop
 
 
 @dataclass(frozen=True)
@@ -21,6 +21,7 @@ class Feed:
     stored_table: str
     collection: str
     record_schema: str
+    source: str
     normalize: Callable[[DataFrame], DataFrame]
     key: Callable[[], Column]
 
@@ -50,6 +51,7 @@ API = Feed(
     stored_table="stored_api",
     collection="books_api",
     record_schema=schemas.API_RECORD,
+    source=API_SOURCE,
     normalize=normalize_api,
     key=api_key,
 )
@@ -61,6 +63,7 @@ SHOP = Feed(
     stored_table="stored_scraped",
     collection="books_scraped",
     record_schema=schemas.SHOP_RECORD,
+    source=SHOP_SOURCE,
     normalize=normalize_shop,
     key=shop_key,
 )

@@ -5,6 +5,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def utc_stamp(moment: datetime | None = None) -> str:
     """A moment, by default now, as ISO text in UTC. A moment without a zone is taken to be UTC."""
@@ -18,13 +20,19 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(utc_stamp(moment)).cast("timestamp_ntz")
 
 
+def as_utc(instant: Column) -> Column:
+    """An instant as UTC time without a zone. A cast would go through the session's zone."""
+    seconds = F.unix_micros(instant).cast("decimal(20, 0)") / 1_000_000
+    return time_literal(_EPOCH) + F.make_dt_interval(secs=seconds)
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Exact to the microsecond."""
     return (end - start).cast("decimal(18, 6)")
 
 
 def epoch_seconds(time: Column) -> Column:
-    return seconds_between(time_literal(datetime(1970, 1, 1)), time)
+    return seconds_between(time_literal(_EPOCH), time)
 
 
 def utc_date(time: str) -> Column:

@@ -16,6 +16,9 @@ from shelfspark.operators.normalize import API_SOURCE, SHOP_SOURCE
 from shelfspark.operators.upsert import identity
 from shelfspark.schemas import MESSAGE_COLUMNS, MESSAGE_ID
 
+# What a variant may print otherwise than it was sent: containers, whose keys it sorts, and whole numbers such as 1.0.
+_RESPELLED = r"^(-?[0-9]+$|[\[{])"
+
 
 def json_fields(feed: Feed) -> list[Column]:
     """A feed's fields as they go into JSON: unchanged, but for a NaN or infinite price, which JSON cannot spell."""
@@ -137,7 +140,7 @@ def _normalize_api_message(values: dict[str, LooseValue]) -> dict[str, Column]:
         "subjects": F.when(all_strings, F.try_variant_get("parsed", "$.subjects", "array<string>"))
         .when(subjects.isNotNull(), F.from_json(_as_written("subjects"), "array<string>"))
         .otherwise(F.array()),
-        "ol_id": F.when(~ol_id.quoted & ol_id.text.isNotNull(), _as_written("ol_id")).otherwise(ol_id.text),
+        "ol_id": F.when(~ol_id.quoted & ol_id.text.rlike(_RESPELLED), _as_written("ol_id")).otherwise(ol_id.text),
         "source": F.lit(API_SOURCE),
     }
 
@@ -158,7 +161,7 @@ def _normalize_shop_message(values: dict[str, LooseValue]) -> dict[str, Column]:
 
 
 def _as_written(field: str) -> Column:
-    """A field as compact JSON text. A variant would sort its keys and print 1.0 as 1, so the payload is read again."""
+    """A field as compact JSON text, read from the payload a second time. Only oddly typed values need this."""
     return F.get_json_object(F.col("payload").cast("string"), f"$.{field}")
 
 

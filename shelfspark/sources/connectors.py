@@ -1,0 +1,89 @@
+"""Kafka and MongoDB in place of folders. Each needs its Spark connector package on the session's class path."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from shelfspark.feeds import FEEDS, Feed
+from shelfspark.functions.json_values import encode_json
+from shelfspark.functions.times import as_utc
+from shelfspark.operators.frames import materialize
+from shelfspark.operators.messages import json_fields
+from shelfspark.operators.ordered import Ordering, rows_before
+from shelfspark.operators.upsert import identity
+
+MAX_MESSAGES_PER_BATCH = 500_000_000
+
+# Wait for all replicas, retry three times, and gather messages for 10 ms before sending.
+PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "3", "kafka.linger.ms": "10"}
+
+
+def from_kafka(rows: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source as messages of `schemas.MESSAGE`."""
+    return rows.select(
+        "topic",
+        F.col("partition").alias("msg_partition"),
+        F.col("offset").alias("msg_offset"),
+        as_utc(F.col("timestamp")).alias("published_at"),
+        F.col("value").alias("payload"),
+    )
+
+
+def to_kafka(records: DataFrame, feed: Feed) -> DataFrame:
+    """Raw records as rows for Spark's Kafka sink.
+
+    The broker assigns offsets as messages arrive, and the last message of a book must win. A book's records are
+    therefore keyed, and sent by one task in `seq` order.
+    """
+    keyed = records.select("seq", encode_json(*json_fields(feed)).alias("value"), *feed.fields)
+    key = identity(feed.key(), F.col("seq")).alias("key")
+    ordered = feed.normalize(keyed).select(key, "seq", "value").repartition("key").sortWithinPartitions("seq")
+    return ordered.select(F.lit(feed.topic).alias("topic"), "key", "value")
+
+
+def stream_kafka(spark: SparkSession, servers: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """The feeds' topics from their earliest offsets, for any job of `shelfspark.streaming` that takes messages."""
+    options = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": ",".join(feed.topic for feed in feeds),
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": MAX_MESSAGES_PER_BATCH,
+    }
+    return from_kafka(spark.readStream.format("kafka").options(**options).load())
+
+
+def publish_kafka(records: DataFrame, servers: str, feed: Feed) -> int:
+    """Send raw records to the feed's topic and return their number. A send that fails for good fails the job."""
+    sent = Observation()
+    rows = to_kafka(records, feed).observe(sent, F.count("*").alias("messages"))
+    rows.write.format("kafka").options(**PRODUCER_OPTIONS, **{"kafka.bootstrap.servers": servers}).save()
+    return sent.get["messages"]
+
+
+def read_mongodb(spark: SparkSession, uri: str, database: str, feed: Feed) -> DataFrame:
+    """A collection as documents, numbered in the order of their `_id`."""
+    reader = spark.read.format("mongodb").schema(f"_id STRING, {feed.record_schema}")
+    return from_mongodb(materialize(reader.options(**_mongodb_options(uri, database, feed)).load()), feed)
+
+
+def from_mongodb(rows: DataFrame, feed: Feed) -> DataFrame:
+    untouched = F.lit(None).cast("bigint")
+    return Ordering(rows, [], ["_id"]).scan(rows, index=rows_before()).select(
+        (F.col("index") + 1).alias("doc_id"), untouched.alias("first_seq"), untouched.alias("last_seq"), *feed.fields
+    )
+
+
+def write_mongodb(documents: DataFrame, uri: str, database: str, feed: Feed) -> None:
+    """Serve documents from a database of their own: each replaces the one with its id, or is inserted."""
+    writer = to_mongodb(documents, feed).write.format("mongodb").options(**_mongodb_options(uri, database, feed))
+    writer.options(operationType="replace", upsertDocument="true").mode("append").save()
+
+
+def to_mongodb(documents: DataFrame, feed: Feed) -> DataFrame:
+    """Documents with their source tag, under an `_id` that sorts like their `doc_id`."""
+    return documents.select(F.format_string("%019d", "doc_id").alias("_id"), *feed.fields, F.lit(feed.source).alias("source"))
+
+
+def _mongodb_options(uri: str, database: str, feed: Feed) -> dict[str, str]:
+    return {"connection.uri": uri, "database": database, "collection": feed.collection}

@@ -20,6 +20,9 @@ from shelfspark.sources import folders
 
 logger = logging.getLogger(__name__)
 
+MAX_PARTS_SETTING = "spark.shelfspark.maxTableParts"
+DEFAULT_MAX_PARTS = 16
+
 _LABEL = r"[\w.-]*"
 _PART = re.compile(rf"(?P<number>\d{{8}})-(?P<kind>full|added)-?(?P<label>{_LABEL})")
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "ignoreNullFields": "false"}
@@ -111,7 +114,7 @@ class FoldedTable(Table):
     """
 
     fold: Callable[[DataFrame], DataFrame] = field(kw_only=True)
-    max_parts: int = field(default=16, kw_only=True)
+    max_parts: int = field(default=DEFAULT_MAX_PARTS, kw_only=True)
 
     def read(self) -> DataFrame:
         parts = self.current_parts()
@@ -143,7 +146,8 @@ class Store:
         return Table(self.spark, f"{self.path}/{name}", schema, file_format)
 
     def folded_table(self, name: str, schema: str, fold: Callable[[DataFrame], DataFrame]) -> FoldedTable:
-        return FoldedTable(self.spark, f"{self.path}/{name}", schema, fold=fold)
+        max_parts = int(self.spark.conf.get(MAX_PARTS_SETTING, str(DEFAULT_MAX_PARTS)))
+        return FoldedTable(self.spark, f"{self.path}/{name}", schema, fold=fold, max_parts=max_parts)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as read back."""
