@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.numbers import parse_decimal, parse_integer
 
+# The type to read JSON as where only a string will do: any value converts to STRING, but only a string to this.
+STRING_ONLY = "BINARY"
+
 # How false, zero and the empty containers print.
 _VOID_TEXTS = ("false", "0", "0.0", "-0.0", "[]", "{}")
 
@@ -21,42 +24,9 @@ def utf8_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def parse_strictly(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON value without repeated keys, else null.
-
-    Spark's parser ignores whatever follows the first value. The text is therefore parsed as the first element of an
-    array whose second element is the text's own hash: only a text with nothing left over leaves that hash in place.
-    """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    return F.when(F.try_variant_get(sealed, "$[1]", "bigint") == seal, F.try_variant_get(sealed, "$[0]", "variant"))
-
-
-def member(value: Column, name: str) -> Column:
-    """A field of a JSON object as a variant, null if it is absent."""
-    return F.try_variant_get(value, f"$.{name}", "variant")
-
-
-def elements(value: Column) -> Column:
-    """The elements of a JSON array as variants, null for any other value."""
-    return value.try_cast("array<variant>")
-
-
-def is_object(value: Column) -> Column:
-    return value.try_cast("struct<absent: variant>").isNotNull()
-
-
-def is_string(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"
-
-
-def string_or_null(value: Column) -> Column:
-    return F.when(is_string(value), value.cast("string"))
-
-
-def strings_in(value: Column) -> Column:
-    """The strings of a JSON array in order; empty for any other value."""
-    return F.coalesce(F.filter(elements(value), is_string).cast("array<string>"), F.array())
+def only_strings(elements: Column) -> Column:
+    """The strings of an array that was read as `ARRAY<STRING_ONLY>`, in order; none if it is null."""
+    return F.coalesce(F.array_compact(elements).cast("array<string>"), F.array())
 
 
 def json_type(value: Column) -> Column:
@@ -75,9 +45,14 @@ class LooseValue(NamedTuple):
     text: Column
     quoted: Column
 
+    @staticmethod
+    def pack(value: Column) -> Column:
+        """All that is needed of a variant, in one column."""
+        return F.struct(value.cast("string").alias("text"), (F.schema_of_variant(value) == "STRING").alias("quoted"))
+
     @classmethod
-    def of(cls, value: Column) -> "LooseValue":
-        return cls(value.cast("string"), is_string(value))
+    def unpack(cls, packed: Column) -> "LooseValue":
+        return cls(packed["text"], packed["quoted"])
 
     def is_void(self) -> Column:
         """Absent, null, false, zero, "", [] or {}."""

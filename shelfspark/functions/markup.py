@@ -22,7 +22,7 @@ _MARKUP = re.compile(
         !--.*?(?:-->|\Z)
       | script(?=[\s/>]){_INSIDE_TAG}(?<!/)>.*?(?:</script(?=[\s/>])[^>]*+>?|\Z)
       | style(?=[\s/>]){_INSIDE_TAG}(?<!/)>.*?(?:</style(?=[\s/>])[^>]*+>?|\Z)
-      | (/?[a-z][^\s/>]*+)({_INSIDE_TAG})>
+      | (/?)([a-z][^\s/>]*+)({_INSIDE_TAG})>
       | /?[a-z].*
       | [!?/][^>]*+>?
     )""",
@@ -45,30 +45,27 @@ class Page:
 
     def __init__(self, body: str):
         parts = _MARKUP.split(body)
-        self._texts, tags, self._attribute_texts = parts[0::3], parts[1::3], parts[2::3]
+        self._texts, self._attribute_texts = parts[0::4], parts[3::4]
+        tags = [tag and tag.lower() for tag in parts[2::4]]
         self._attributes: dict[str, dict[str, str]] = {}
         self._by_tag = by_tag = defaultdict(list)
         self._ends = ends = [len(tags)] * len(tags)
 
-        stack: list[tuple[str, int]] = []
-        depth = defaultdict(int)
-        for index, tag in enumerate(tags):
-            if tag is None:
-                continue
-            tag = tag.lower()
-            if tag[0] == "/":
-                tag, closed = tag[1:], None
-                while depth[tag] and closed != tag:
-                    closed, start = stack.pop()
-                    depth[closed] -= 1
-                    ends[start] = index
-                continue
-            by_tag[tag].append(index)
-            if tag in _VOID_TAGS or _closes_itself(self._attribute_texts[index]):
-                ends[index] = index
-            else:
-                stack.append((tag, index))
-                depth[tag] += 1
+        stack: list[int] = []
+        open_by_tag = defaultdict(list)
+        for index, (slash, tag, attribute_text) in enumerate(zip(parts[1::4], tags, self._attribute_texts)):
+            if slash:
+                same_tag = open_by_tag[tag]
+                outermost = same_tag[-1] if same_tag else index
+                while stack and stack[-1] >= outermost:
+                    ends[open_by_tag[tags[stack.pop()]].pop()] = index
+            elif tag:
+                by_tag[tag].append(index)
+                if tag in _VOID_TAGS or (attribute_text[-1:] == "/" and _closes_itself(attribute_text)):
+                    ends[index] = index
+                else:
+                    stack.append(index)
+                    open_by_tag[tag].append(index)
 
     def select(self, steps: Selector) -> list[int]:
         """The matching elements in document order."""
@@ -114,9 +111,7 @@ class Page:
 
 
 def _closes_itself(attribute_text: str) -> bool:
-    """Whether a start tag ends in '/>', the slash not being part of an unquoted value."""
-    if not attribute_text.endswith("/"):
-        return False
+    """Whether a start tag's final slash stands alone, and is not part of an unquoted value."""
     return not any(match.end(4) == len(attribute_text) for match in _ATTRIBUTE.finditer(attribute_text))
 
 

@@ -5,33 +5,30 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfspark.functions.text import trimmed
+from shelfspark.functions.text import PADDING, as_column
 
 # The class names that spell one to five stars.
 RATING_WORDS = ("One", "Two", "Three", "Four", "Five")
 CURRENCY_SIGN = "£"
 
 # Spark's casts also take forms such as '1d', '0x1p3' and 'Infinity', which are not numbers in a record.
-_INTEGER = r"\A[+-]?[0-9]+\z"
-_DECIMAL = r"\A[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
+_INTEGER = r"[+-]?[0-9]++"
+_DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def finite(number: Column | str) -> Column:
     """The number, or null if it is NaN or infinite."""
-    number = F.col(number) if isinstance(number, str) else number
-    return F.when(F.abs(number) < math.inf, number)
+    return F.when(F.abs(number) < math.inf, as_column(number))
 
 
 def parse_integer(text: Column) -> Column:
     """The 32-bit integer that the trimmed text spells in ASCII digits, else null."""
-    digits = trimmed(text)
-    return F.when(digits.rlike(_INTEGER), digits.try_cast("int"))
+    return _spelled(text, _INTEGER).try_cast("int")
 
 
 def parse_decimal(text: Column) -> Column:
     """The decimal that the trimmed text spells in ASCII, sign and exponent allowed, else null."""
-    digits = trimmed(text)
-    return F.when(digits.rlike(_DECIMAL), digits.try_cast("double"))
+    return _spelled(text, _DECIMAL).try_cast("double")
 
 
 def parse_price(label: Column | str) -> Column:
@@ -56,5 +53,10 @@ def money_label(amount: Column) -> Column:
     return F.concat(F.lit(CURRENCY_SIGN), _two_decimals(amount))
 
 
+def _spelled(text: Column, pattern: str) -> Column:
+    digits = F.btrim(text, F.lit(PADDING))
+    return F.when(digits.rlike(rf"\A{pattern}\z"), digits)
+
+
 def _two_decimals(amount: Column) -> Column:
     return F.call_function("format_number", amount, F.lit("0.00"))

@@ -4,19 +4,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters with the Unicode White_Space property.
-WHITE_SPACE = "".join(
-    chr(code)
-    for code in (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
-)
+_SPACE_CODES = (*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+WHITE_SPACE = "".join(map(chr, _SPACE_CODES))
 # What record fields are trimmed of: white space and the four ASCII separator controls.
 PADDING = WHITE_SPACE + "\x1c\x1d\x1e\x1f"
 
 UNKNOWN = "unknown"
 
 
+def as_column(column: Column | str) -> Column:
+    return F.col(column) if isinstance(column, str) else column
+
+
 def trimmed(text: Column | str, characters: str = PADDING) -> Column:
     """Text without padding at either end. Spark's own `trim` only knows the ASCII space."""
-    return F.btrim(text, F.lit(characters))
+    text = as_column(text)
+    # Trimming by a set of characters is slow, and text that starts and ends in visible ASCII doesn't need it.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    unpadded = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(characters)))
 
 
 def empty_to_null(text: Column | str) -> Column:
@@ -29,12 +35,13 @@ def trim_to_null(text: Column | str) -> Column:
 
 def or_unknown(text: Column | str) -> Column:
     """'unknown' in place of null or empty text."""
-    return F.coalesce(empty_to_null(text), F.lit(UNKNOWN))
+    text = as_column(text)
+    return F.when(text != "", text).otherwise(UNKNOWN)
 
 
 def default_then_trim(text: Column | str) -> Column:
     """The default comes first, so text of only white space ends up empty and not 'unknown'."""
-    return trimmed(or_unknown(text))
+    return F.when(as_column(text) != "", trimmed(text)).otherwise(UNKNOWN)
 
 
 def lower_case(text: Column | str) -> Column:

@@ -32,11 +32,12 @@ def subject_themes(api: DataFrame, themes: int = THEMES) -> DataFrame:
     mentions = materialize(mentions.where(F.col("subject").isin(vocabulary)))
     positions = _subject_positions(mentions, vocabulary, themes)
     if positions is None:
-        return api.select("doc_id", F.lit(1).alias("theme_id"), F.lit("all works").alias("theme"), F.lit("none").alias("basis"))
+        only_theme = {"theme_id": F.lit(1), "theme": F.lit("all works"), "basis": F.lit("none")}
+        return api.select("doc_id").withColumns(only_theme)
 
     clustered = materialize(_cluster_works(mentions.join(F.broadcast(positions), "subject"), themes))
-    works = api.select("doc_id", F.concat(title_tokens(), subject_tokens()).alias("tokens")).join(clustered, "doc_id", "left")
-    works = materialize(works)
+    works = api.select("doc_id", F.concat(title_tokens(), subject_tokens()).alias("tokens"))
+    works = materialize(works.join(clustered, "doc_id", "left"))
     assigned = classify(works.dropna(subset="cluster"), works, "cluster").select(
         "doc_id",
         F.coalesce("cluster", "predicted").alias("cluster"),
@@ -80,6 +81,7 @@ def _theme_names(clustered_mentions: DataFrame) -> DataFrame:
     """A theme is named after the subjects that are both frequent in it and rare elsewhere."""
     counts = clustered_mentions.groupBy("cluster", "subject").count()
     typical = F.pow("count", 3) / F.pow(F.sum("count").over(Window.partitionBy("subject")), 2)
-    leading = top_per_group(counts.withColumn("typical", typical), ["cluster"], [F.desc("typical"), "subject"], SUBJECTS_IN_NAME)
+    scored = counts.withColumn("typical", typical)
+    leading = top_per_group(scored, ["cluster"], [F.desc("typical"), "subject"], SUBJECTS_IN_NAME)
     in_order = F.sort_array(F.collect_list(F.struct("place", "subject")))["subject"]
     return leading.groupBy("cluster").agg(F.array_join(in_order, " / ").alias("theme"))

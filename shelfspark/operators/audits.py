@@ -32,20 +32,20 @@ def feed_quality(records: DataFrame, feed: Feed) -> DataFrame:
             F.count_if(~placeholder & suspect).alias("suspect"),
         )
 
-    per_date = records.groupBy(utc_date("seen_at").alias("seen_date")).agg(F.array(*map(counts, feed.fields)).alias("all"))
+    all_fields = F.array(*map(counts, feed.fields)).alias("all")
+    per_date = records.groupBy(utc_date("seen_at").alias("seen_date")).agg(all_fields)
     clean = F.col("records") - F.col("null_values") - F.col("placeholders") - F.col("suspect")
     return per_date.select(F.lit(feed.name).alias("feed"), "seen_date", F.inline("all")).withColumn("clean", clean)
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Per topic, top-level field and JSON type: how many messages carry it, when, and whether a normalizer reads it."""
-    parsed = with_parsed_payload(messages.select(*MESSAGE_COLUMNS).distinct())
-    members = F.explode(F.col("parsed").try_cast("map<string, variant>")).alias("field", "value")
+    parsed = with_parsed_payload(messages.select(*MESSAGE_COLUMNS).distinct(), "MAP<STRING, VARIANT>")
     known = F.lit(False)
     for feed in FEEDS:
         known |= (F.col("topic") == feed.topic) & F.col("field").isin(feed.fields)
     return (
-        parsed.select("topic", "published_at", members)
+        parsed.select("topic", "published_at", F.explode("parsed").alias("field", "value"))
         .groupBy("topic", "field", json_values.json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("messages"),

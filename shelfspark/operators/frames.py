@@ -25,6 +25,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def last_per_group(rows: DataFrame, keys: Sequence[str], order: Column | str, fields: Sequence[str]) -> DataFrame:
+    """The fields of each group's last row, nulls included. As an aggregate, it shrinks groups before the shuffle."""
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*fields), order).alias("_last")).select(*keys, "_last.*")
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """Each group's first rows with their `place`. Spark applies the limit before the shuffle, so no group piles up."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
@@ -37,8 +42,29 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns behind a generator, so that later filters cannot be pushed below it and compute them again."""
-    return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
+    """Like `withColumns`, but behind a generator: no later filter can be pushed below it and compute them again."""
+    others = [name for name in rows.columns if name not in columns]
+    return rows.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
+
+
+def with_json(rows: DataFrame, text: Column, shape: str) -> DataFrame:
+    """Add `is_json`, whether the text is exactly one JSON value without repeated keys, and that value as `parsed`.
+
+    `parsed` has the type `shape`, and is null wherever the value doesn't fit it.
+
+    Spark's parser ignores whatever follows the first value. The text is therefore parsed as the first element of an
+    array whose second element is the text's own hash: only a text with nothing left over leaves that hash in place.
+    The steps are separate projections because one expression would parse the text twice.
+    """
+    sealed = F.concat(F.lit("["), "_text", F.lit(","), F.col("_seal").cast("string"), F.lit("]"))
+    checked = (
+        rows.withColumn("_text", text)
+        .withColumn("_seal", F.xxhash64("_text"))
+        .withColumn("_sealed", F.try_parse_json(sealed))
+        .withColumn("is_json", F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(F.col("_seal")))
+    )
+    parsed = F.when(F.col("is_json"), F.try_variant_get("_sealed", "$[0]", shape))
+    return evaluate_once(checked, is_json=F.col("is_json"), parsed=parsed).drop("_text", "_seal", "_sealed")
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfspark.feeds import SHOP
 from shelfspark.functions.books import STARS, author_or_dash, stock_state
 from shelfspark.functions.times import seconds_between, time_literal, utc_date
-from shelfspark.operators.frames import lookup
+from shelfspark.operators.frames import last_per_group, lookup
 from shelfspark.operators.ordered import Ordering, previous, runs
 
 TIME_ORDER = ("seen_at", "seq")
@@ -82,7 +82,8 @@ def stockout_spells(records: DataFrame) -> DataFrame:
 
 def stale_overwrites(records: DataFrame) -> DataFrame:
     """The books whose last record to arrive, which wins the upsert, is not their newest observation."""
-    record = F.struct(*TIME_ORDER, "price", F.struct(*VALUES).alias("values"))
+    shown = ("seq", "seen_at", "price")
+    record = F.struct(*shown, F.struct(*VALUES).alias("values"))
     ends = (
         titled(records)
         .groupBy("title")
@@ -90,7 +91,7 @@ def stale_overwrites(records: DataFrame) -> DataFrame:
     )
     return ends.where(F.col("winner.seen_at") < F.col("newest.seen_at")).select(
         "title",
-        *(F.col(end)[name].alias(f"{end}_{name}") for end in ("winner", "newest") for name in ("seq", "seen_at", "price")),
+        *(F.col(end)[name].alias(f"{end}_{name}") for end in ("winner", "newest") for name in shown),
         (F.col("winner.values") != F.col("newest.values")).alias("differs"),
     )
 
@@ -100,8 +101,7 @@ def catalog_as_of(shop_records: DataFrame, api_records: DataFrame, moment: datet
 
     def latest(records: DataFrame, *fields: str) -> DataFrame:
         seen = titled(records).where(F.col("seen_at") <= time_literal(moment))
-        last = F.max_by(F.struct(*fields), _time_order()).alias("last")
-        return seen.groupBy("title").agg(last).select("title", "last.*")
+        return last_per_group(seen, ["title"], _time_order(), fields)
 
     books = latest(shop_records, *VALUES, "seen_at").join(latest(api_records, "author"), "title", "left")
     return books.withColumn("author", author_or_dash())

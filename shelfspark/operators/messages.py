@@ -11,7 +11,7 @@ from shelfspark.functions.json_values import LooseValue
 from shelfspark.functions.numbers import finite
 from shelfspark.functions.text import default_then_trim, lower_case, trim_to_null
 from shelfspark.functions.times import utc_stamp
-from shelfspark.operators.frames import evaluate_once
+from shelfspark.operators.frames import evaluate_once, with_json
 from shelfspark.operators.normalize import API_SOURCE, SHOP_SOURCE
 from shelfspark.operators.upsert import identity
 from shelfspark.schemas import MESSAGE_COLUMNS, MESSAGE_ID
@@ -52,9 +52,8 @@ def of_feeds(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     return messages.where(F.col("topic").isin([feed.topic for feed in feeds]))
 
 
-def with_parsed_payload(messages: DataFrame) -> DataFrame:
-    """Add `parsed`: the payload as a variant, null unless it is one strict UTF-8 JSON value."""
-    return evaluate_once(messages, parsed=json_values.parse_strictly(json_values.utf8_text(F.col("payload"))))
+def with_parsed_payload(messages: DataFrame, shape: str) -> DataFrame:
+    return with_json(messages, json_values.utf8_text(F.col("payload")), shape)
 
 
 def decode_messages(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
@@ -63,22 +62,18 @@ def decode_messages(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataF
     Adds the fields of the feeds, `source`, and `reason`, which is null if the message is accepted and otherwise says
     why it is not. No payload makes this fail.
     """
-    names = list(dict.fromkeys(field for feed in feeds for field in feed.fields if field != "subjects"))
-    taken_apart = {}
-    for name in names:
-        value = LooseValue.of(json_values.member(F.col("parsed"), name))
-        taken_apart |= {f"_{name}_text": value.text, f"_{name}_quoted": value.quoted}
-    values = {name: LooseValue(F.col(f"_{name}_text"), F.col(f"_{name}_quoted")) for name in names}
+    fields = list(dict.fromkeys(field for feed in feeds for field in feed.fields))
+    shape = f"STRUCT<{', '.join(f'{field}: VARIANT' for field in fields)}>"
+    packed = {field: LooseValue.pack(F.col("parsed")[field]) for field in fields}
+    values = {field: LooseValue.unpack(F.col(field)) for field in fields}
 
     choices: dict[str, list[Column]] = {"reason": [_envelope_fault()]}
     for feed in feeds:
         for name, column in _NORMALIZERS[feed](values).items():
             choices.setdefault(name, []).append(F.when(F.col("topic") == feed.topic, column))
-    return (
-        with_parsed_payload(of_feeds(messages, feeds))
-        .withColumns(taken_apart)
-        .select(*messages.columns, *(F.coalesce(*columns).alias(name) for name, columns in choices.items()))
-    )
+    parsed = with_parsed_payload(of_feeds(messages, feeds), shape).withColumns(packed)
+    decoded = parsed.select(*messages.columns, *(F.coalesce(*options).alias(name) for name, options in choices.items()))
+    return evaluate_once(decoded, reason=F.col("reason"))
 
 
 def accepted(decoded: DataFrame, feed: Feed) -> DataFrame:
@@ -117,19 +112,17 @@ def last_message_per_key(messages: DataFrame, carry: Sequence[Column | str]) ->
 
 
 def _envelope_fault() -> Column:
-    payload, parsed = F.col("payload"), F.col("parsed")
+    payload = F.col("payload")
     unreadable = (
         F.when(payload.isNull() | (F.length(payload) == 0), "no_payload")
         .when(json_values.utf8_text(payload).isNull(), "bad_encoding")
         .otherwise("bad_json")
     )
-    return F.when(parsed.isNull(), unreadable).when(~json_values.is_object(parsed), "not_object")
+    return F.when(~F.col("is_json"), unreadable).when(F.col("parsed").isNull(), "not_object")
 
 
 def _normalize_api_message(values: dict[str, LooseValue]) -> dict[str, Column]:
     title, author, year, ol_id = (values[name] for name in ("title", "author", "year", "ol_id"))
-    subjects = json_values.elements(json_values.member(F.col("parsed"), "subjects"))
-    all_strings = F.forall(subjects, json_values.is_string)
     return {
         "reason": F.when(title.is_not_text(), "bad_title")
         .when(author.is_not_text(), "bad_author")
@@ -137,9 +130,7 @@ def _normalize_api_message(values: dict[str, LooseValue]) -> dict[str, Column]:
         "title": trim_to_null(title.as_text()),
         "author": trim_to_null(author.as_text()),
         "year": F.when(~year.is_void(), year.as_integer()),
-        "subjects": F.when(all_strings, F.try_variant_get("parsed", "$.subjects", "array<string>"))
-        .when(subjects.isNotNull(), F.from_json(_as_written("subjects"), "array<string>"))
-        .otherwise(F.array()),
+        "subjects": _subjects(),
         "ol_id": F.when(~ol_id.quoted & ol_id.text.rlike(_RESPELLED), _as_written("ol_id")).otherwise(ol_id.text),
         "source": F.lit(API_SOURCE),
     }
@@ -160,6 +151,17 @@ def _normalize_shop_message(values: dict[str, LooseValue]) -> dict[str, Column]:
     }
 
 
+def _subjects() -> Column:
+    """The member `subjects` as an array of texts; empty if it is no array."""
+    subjects = F.col("parsed.subjects")
+    kind = F.schema_of_variant(subjects)
+    return (
+        F.when(kind.isin("ARRAY<STRING>", "ARRAY<VOID>"), subjects.try_cast("array<string>"))
+        .when(kind.startswith("ARRAY"), F.from_json(_as_written("subjects"), "array<string>"))
+        .otherwise(F.array())
+    )
+
+
 def _as_written(field: str) -> Column:
     """A field as compact JSON text, read from the payload a second time. Only oddly typed values need this."""
     return F.get_json_object(F.col("payload").cast("string"), f"$.{field}")

@@ -74,59 +74,60 @@ class Ordering:
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys, self.order = list(keys), list(order)
-        self._slice = self._find_slices(like)
+        self._key_hash = F.xxhash64(F.lit(0), *keys)
+        self._place = F.struct(self._key_hash.alias("key_hash"), *order)
+        self._cut_count, self._cut_keys, self._cuts = self._find_cuts(like)
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan."""
-        if self._slice is None:
+        if not self._cut_count:
             whole = Window.partitionBy(*self.keys).orderBy(*self.order)
             return rows.withColumns({name: s.combine(s.over(s.value, whole), F.lit(None)) for name, s in scans.items()})
 
         group = [*self.keys, _SLICE]
-        sliced = rows.withColumn(_SLICE, self._slice)
         across = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carried = (
-            sliced.where(F.col(_SLICE).isNotNull())
+            self._sliced(rows.where(self._key_hash.isin(self._cut_keys)))
             .groupBy(*group)
             .agg(*(s.slice_total(s.value, F.struct(*self.order)).alias(name) for name, s in scans.items()))
             .select(*group, F.struct(*(s.over(F.col(n), across).alias(n) for n, s in scans.items())).alias("_carried"))
         )
         within = Window.partitionBy(*group).orderBy(*self.order)
-        # Only keys with a cut have slice numbers, so `carried` has at most 2 * MAX_CUTS rows.
+        # Only keys with a cut are in `carried`, so it has at most 2 * MAX_CUTS rows.
         return (
-            sliced.withColumns({name: s.over(s.value, within) for name, s in scans.items()})
+            self._sliced(rows)
+            .withColumns({name: s.over(s.value, within) for name, s in scans.items()})
             .join(F.broadcast(carried), group, "left")
             .withColumns({name: s.combine(F.col(name), F.col("_carried")[name]) for name, s in scans.items()})
             .select(*dict.fromkeys([*rows.columns, *scans]))
         )
 
-    def _find_slices(self, rows: DataFrame) -> Column | None:
-        """A row's slice number, which is null if its key is not cut; None if no key is."""
+    def _find_cuts(self, rows: DataFrame) -> tuple[int, list[int], Column]:
+        """The number of cuts, the hashes of the keys that have any, and the cuts as a constant sorted array."""
         rows_per_slice = int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
         samples_per_slice = min(_SAMPLES_PER_SLICE, rows_per_slice)
-        key_hash = F.xxhash64(F.lit(0), *self.keys)
-        place = F.struct(key_hash.alias("key_hash"), *self.order)
-
         cuts = (
             rows.sample(samples_per_slice / rows_per_slice, seed=0)
-            .select(place.alias("place"))
+            .select(self._place.alias("place"))
             .withColumn("rank", F.row_number().over(Window.partitionBy("place.key_hash").orderBy("place")))
             .where(F.col("rank") % samples_per_slice == 0)
             .orderBy(F.xxhash64("place"))
             .limit(MAX_CUTS)
         )
-        count, hot_keys, as_json = cuts.agg(
-            F.count("*"), F.collect_set("place.key_hash"), F.to_json(F.collect_list("place"))
-        ).first()
-        if not count:
-            return None
-
-        bounds = F.sort_array(F.from_json(F.lit(as_json), ArrayType(cuts.schema["place"].dataType)))
-        halvings = F.lit([2**power for power in reversed(range(count.bit_length()))])
-        bounds_passed = F.aggregate(
-            halvings, F.lit(0), lambda at, step: F.when(F.get(bounds, at + step - 1) <= place, at + step).otherwise(at)
-        )
-        return F.when(key_hash.isin(hot_keys), bounds_passed)
+        summary = F.count("*"), F.collect_set("place.key_hash"), F.to_json(F.collect_list("place"))
+        count, key_hashes, as_json = cuts.agg(*summary).first()
+        return count, key_hashes, F.sort_array(F.from_json(F.lit(as_json), ArrayType(cuts.schema["place"].dataType)))
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Add the slice number: how many cuts come up to the row, by binary search; 0 if its key has none."""
+
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(self._cuts, passed + step - 1) <= F.col("_place"), passed + step).otherwise(passed)
+
+        steps = F.lit([2**power for power in reversed(range(self._cut_count.bit_length()))])
+        number = F.when(F.col("_place").isNotNull(), F.aggregate(steps, F.lit(0), advance))
+        placed = rows.withColumn("_place", F.when(self._key_hash.isin(self._cut_keys), self._place))
+        return placed.withColumn(_SLICE, F.coalesce(number, F.lit(0))).drop("_place")
 
 
 def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:

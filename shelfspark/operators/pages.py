@@ -14,7 +14,7 @@ from shelfspark.functions.markup import Page, Selector, selector
 from shelfspark.functions.numbers import parse_price, rating_from_words
 from shelfspark.functions.text import UNKNOWN, WHITE_SPACE
 from shelfspark.functions.urls import is_absolute, resolve_url
-from shelfspark.operators.frames import map_rows
+from shelfspark.operators.frames import last_per_group, map_rows
 
 # Where the shop's markup keeps each field.
 PRODUCT = selector("article.product_pod")
@@ -25,9 +25,9 @@ RATING = selector("p.star-rating")
 BREADCRUMB_LINK = selector("ul.breadcrumb li a")
 CATEGORY_LINK_NUMBER = 3
 
-_PRODUCTS = """
-    products ARRAY<STRUCT<title: STRING, detail_url: STRING, price: STRING, availability: STRING, rating: ARRAY<STRING>>>
-"""
+_PRODUCTS = """products ARRAY<STRUCT<
+    title: STRING, detail_url: STRING, price: STRING, availability: STRING, rating: ARRAY<STRING>
+>>"""
 
 
 def parse_listings(fetches: DataFrame) -> DataFrame:
@@ -38,8 +38,7 @@ def parse_listings(fetches: DataFrame) -> DataFrame:
 
 def latest_listings(fetches: DataFrame) -> DataFrame:
     """The last fetch of each page of each crawl, even if it failed, with its raw `products`."""
-    last = F.max_by(F.struct("url", "status", "products"), "fetch_id").alias("last")
-    return parse_listings(fetches).groupBy("crawl_id", "page_num").agg(last).select("crawl_id", "page_num", "last.*")
+    return last_per_group(parse_listings(fetches), ["crawl_id", "page_num"], "fetch_id", ["url", "status", "products"])
 
 
 def products_of(listings: DataFrame) -> DataFrame:

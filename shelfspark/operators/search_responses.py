@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.functions import json_values
 from shelfspark.functions.books import AUTHOR_SEPARATOR, work_id
 from shelfspark.functions.fetches import fetch_failure, fetch_succeeded
+from shelfspark.functions.json_values import STRING_ONLY, only_strings
 from shelfspark.functions.numbers import parse_integer
-from shelfspark.operators.frames import evaluate_once, union_all
+from shelfspark.operators.frames import union_all, with_json
 
 # The subjects that are searched unless others are named.
 DEFAULT_SUBJECTS = ("fiction", "science", "history", "fantasy", "mystery")
@@ -19,7 +19,13 @@ SUBJECTS_PER_RECORD = 10
 
 RECORD_ORDER = ("response_id", "doc_pos")
 
-_DOC = "struct<title: variant, author_name: variant, first_publish_year: string, subject: variant, key: variant>"
+_RESPONSE = f"""STRUCT<docs: ARRAY<STRUCT<
+    title: {STRING_ONLY},
+    author_name: ARRAY<{STRING_ONLY}>,
+    first_publish_year: STRING,
+    subject: ARRAY<{STRING_ONLY}>,
+    key: {STRING_ONLY}
+>>>"""
 
 
 def for_subjects(responses: DataFrame, subjects: Sequence[str] | None = None) -> DataFrame:
@@ -33,34 +39,27 @@ def parse_responses(responses: DataFrame, limit: int = DOCS_PER_RESPONSE) -> Dat
 
     Only a response with a reason keeps its body.
     """
-    body = F.when(fetch_succeeded(), json_values.parse_strictly(F.col("body")))
-    docs = json_values.elements(json_values.member(F.col("parsed"), "docs"))
-    fault = F.when(F.col("body").isNull(), "no_body").when(F.col("parsed").isNull(), "bad_json")
-    reason = F.coalesce(fetch_failure(), fault.when(docs.isNull(), "no_docs"))
-    return evaluate_once(responses, parsed=body).select(
-        "response_id",
-        "subject",
-        "status",
-        reason.alias("reason"),
-        F.when(reason.isNotNull(), F.col("body")).alias("body"),
-        F.slice(docs, 1, limit).alias("docs"),
+    parsed = with_json(responses, F.when(fetch_succeeded(), F.col("body")), _RESPONSE)
+    fault = F.when(F.col("body").isNull(), "no_body").when(~F.col("is_json"), "bad_json")
+    reason = F.coalesce(fetch_failure(), fault.when(F.col("parsed.docs").isNull(), "no_docs"))
+    body = F.when(F.col("reason").isNotNull(), F.col("body"))
+    return parsed.withColumn("reason", reason).select(
+        "response_id", "subject", "status", "reason", body.alias("body"), F.slice("parsed.docs", 1, limit).alias("docs")
     )
 
 
 def search_records(parsed: DataFrame) -> DataFrame:
     """One flat API record per search hit that has a title. Repeats stay, and nothing is normalized yet."""
-    hits = parsed.select("response_id", "subject", F.posexplode_outer("docs").alias("index", "doc"))
-    hits = hits.withColumn("doc", F.col("doc").try_cast(_DOC))
-    names = json_values.strings_in(F.col("doc.author_name"))
-    records = hits.withColumn("names", names).select(
+    hits = parsed.select("response_id", "subject", F.posexplode("docs").alias("index", "doc"))
+    records = hits.withColumn("names", only_strings(F.col("doc.author_name"))).select(
         "response_id",
         (F.col("index") + 1).alias("doc_pos"),
         "subject",
-        json_values.string_or_null(F.col("doc.title")).alias("title"),
+        F.col("doc.title").cast("string").alias("title"),
         F.when(F.size("names") > 0, F.array_join("names", AUTHOR_SEPARATOR)).alias("author"),
         parse_integer(F.col("doc.first_publish_year")).alias("year"),
-        F.slice(json_values.strings_in(F.col("doc.subject")), 1, SUBJECTS_PER_RECORD).alias("subjects"),
-        json_values.string_or_null(F.col("doc.key")).alias("ol_id"),
+        F.slice(only_strings(F.col("doc.subject")), 1, SUBJECTS_PER_RECORD).alias("subjects"),
+        F.col("doc.key").cast("string").alias("ol_id"),
     )
     return records.where(F.col("title") != "")
 

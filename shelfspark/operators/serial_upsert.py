@@ -63,7 +63,9 @@ def _record_seq() -> Column:
 
 def _contested_claims(claims: DataFrame, shields: DataFrame) -> DataFrame:
     """All claims of the works that may lose an id, each with the next `probe` of its pair and that pair's `shield`."""
-    first_shields = shields.groupBy("pair").agg(F.min("event").alias("shield"), F.max(_record_seq()).alias("last_probe"))
+    first_shields = shields.groupBy("pair").agg(
+        F.min("event").alias("shield"), F.max(_record_seq()).alias("last_probe")
+    )
     probed = lookup(claims.unionByName(shields), first_shields.dropna(subset="last_probe"), "pair", "inner")
     backwards = F.struct(~F.col("event.is_record"), F.bitwise_not("event.number"))
     probed = materialize(probed.withColumn("backwards", backwards))
@@ -131,5 +133,6 @@ def _probe_targets(shields: DataFrame, lost: DataFrame) -> DataFrame:
             lost.select("pair", "probe", "document"),
         ]
     )
-    scanned = Ordering(without_id, ["pair"], ["probe", "document"]).scan(without_id, earlier=min_before(F.col("document")))
+    by_pair = Ordering(without_id, ["pair"], ["probe", "document"])
+    scanned = by_pair.scan(without_id, earlier=min_before(F.col("document")))
     return scanned.where("event.is_record").withColumn("document", F.least("document", "earlier"))

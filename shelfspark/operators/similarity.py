@@ -76,9 +76,10 @@ def _through_subsets(profiles: DataFrame, keep: int, min_similarity: float) -> D
     subset = F.filter("shared", lambda _, index: F.getbit("mask", index) == 1)
     postings = (
         profiles.withColumn("mask", F.explode(all_masks))
-        .where(F.bit_count("mask") / F.col("size") >= min_similarity)
+        .withColumn("common", F.bit_count("mask"))
+        .where(F.col("common") / F.col("size") >= min_similarity)
         .withColumn("subset", subset)
-        .select("profile", "size", "members", F.bit_count("mask").alias("common"), fingerprint("subset").alias("subset"))
+        .select("profile", "size", "members", "common", fingerprint("subset").alias("subset"))
     )
     holders = postings.select("subset", F.col("size").alias("other_size"), F.explode("members").alias("similar_doc_id"))
     smallest = (
@@ -98,21 +99,15 @@ def _through_subsets(profiles: DataFrame, keep: int, min_similarity: float) -> D
 def _through_rare_subjects(profiles: DataFrame, is_long: Column, min_similarity: float) -> DataFrame:
     """All similar pairs that involve a long profile, in both directions.
 
-    A neighbour must hold one of a profile's rarest subjects, because the remaining ones alone are too few.
+    The rarest subject that two similar profiles have in common is among the first few of both, since the subjects
+    after it are all that they can share.
     """
-    probes = (
-        profiles.where(is_long)
-        .select("profile", "size", F.size("shared").alias("available"), F.posexplode("shared").alias("index", "subject"))
-        .where((F.col("available") - F.col("index")) / F.col("size") >= min_similarity)
-    )
-    index = (
-        profiles.where(F.size("shared") / (MAX_ENUMERATED_SUBJECTS + 1) >= min_similarity)
-        .select("profile", "size", F.size("shared").alias("available"), F.posexplode("shared").alias("index", "subject"))
-        .where((F.col("available") - F.col("index")) / F.col("size") >= min_similarity)
-        .select("subject", F.col("profile").alias("other"))
-    )
-    both_ways = F.array(F.struct("profile", "other"), F.struct(F.col("other").alias("profile"), F.col("profile").alias("other")))
-    pairs = probes.join(index, "subject").select(F.inline(both_ways)).distinct()
+    listed = profiles.select("*", F.posexplode("shared").alias("index", "subject"))
+    rarest = listed.where((F.size("shared") - F.col("index")) / F.col("size") >= min_similarity)
+    probes = rarest.where(is_long).select("subject", F.col("profile").alias("long"))
+    partners = rarest.where(F.size("shared") / (MAX_ENUMERATED_SUBJECTS + 1) >= min_similarity)
+    both_ways = F.stack(F.lit(2), "long", "profile", "profile", "long").alias("profile", "other")
+    pairs = probes.join(partners.select("subject", "profile"), "subject").select(both_ways).distinct()
     others = profiles.toDF("other", "other_size", "other_shared", "other_members")
     common = F.size(F.array_intersect("shared", "other_shared"))
     return (

@@ -19,11 +19,8 @@ MIN_SUBJECT_SHARE = 0.0015
 def price_quantiles(records: DataFrame) -> DataFrame:
     """Estimated median and tail prices per category of normalized shop records. Each is a price that was observed."""
     estimates = F.percentile_approx("price", list(PRICE_QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        records.where(F.col("price") > 0)
-        .groupBy("category")
-        .agg(F.count("*").alias("observations"), *(estimates[at].alias(name) for at, name in enumerate(PRICE_QUANTILES)))
-    )
+    quantiles = (estimates[at].alias(name) for at, name in enumerate(PRICE_QUANTILES))
+    return records.where(F.col("price") > 0).groupBy("category").agg(F.count("*").alias("observations"), *quantiles)
 
 
 def daily_title_sketches(records: DataFrame) -> DataFrame:

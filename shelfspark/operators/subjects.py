@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.books import known_category, real_price, subject_set
+from shelfspark.functions.text import fingerprint
 from shelfspark.operators.catalog import offer_by_title
 from shelfspark.operators.frames import lookup, materialize
 
@@ -68,7 +69,7 @@ def subject_pairs(api: DataFrame, min_works: int = MIN_SHARED_WORKS) -> DataFram
 
 
 def _keep_frequent(lists: DataFrame, counts: DataFrame) -> DataFrame:
-    mentions = lists.select(F.md5(F.to_json("subjects")).alias("list_id"), "weight", F.explode("subjects").alias("subject"))
+    mentions = lists.select(fingerprint("subjects").alias("list_id"), "weight", F.explode("subjects").alias("subject"))
     frequent = lookup(mentions, counts, "subject", "left_semi")
     return frequent.groupBy("list_id", "weight").agg(F.sort_array(F.collect_list("subject")).alias("subjects"))
 

@@ -115,7 +115,7 @@ class DailyRun:
 
     def _drain(self) -> dict:
         run_until_drained(self.spark, self.drain.writer(self.topics.stream()))
-        return {row.topic: {"accepted": row.accepted, "rejected": row.rejected} for row in self.drain.counts().collect()}
+        return {row.topic: row.asDict() for row in self.drain.counts().collect()}
 
     def _load(self, feed: Feed) -> dict:
         records = self.drain.records(feed).withColumnRenamed("msg_offset", "seq")

@@ -111,4 +111,5 @@ def catalog_search(
 
 def saved_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each saved dashboard filter finds in the whole catalog. One with an invalid pattern is marked as such."""
-    return catalog.evaluate_searches(catalog_with_authors(spark, data_dir), read_input(spark, data_dir, "saved_searches"))
+    searches = read_input(spark, data_dir, "saved_searches")
+    return catalog.evaluate_searches(catalog_with_authors(spark, data_dir), searches)

@@ -43,7 +43,7 @@ def unusable_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_subject_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many distinct, exclusive and first-found works each searched subject brings, to see which are worth asking."""
+    """How many distinct, exclusive and first-found works each searched subject brings, to see which to keep."""
     responses = read_input(spark, data_dir, "search_responses")
     records = search_responses.search_records(search_responses.parse_responses(spread(responses)))
     return search_responses.subject_yield(responses, records)

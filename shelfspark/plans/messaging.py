@@ -35,14 +35,17 @@ def custom_record_transform(
     return transform_records(spread(read_input(spark, data_dir, SHOP.raw_table)), function, schema, keep=["seq"])
 
 
-def publish_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None) -> DataFrame:
+def publish_feeds(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Append both raw feeds to their topics as JSON, and return all that the topics then hold.
 
     A second call with the same `run_id` sends nothing again.
     """
     store, label = Store(spark, out_dir), run_id or uuid.uuid4().hex
     topics = Topics(store)
-    sent = side_by_side(spark, lambda feed: topics.publish(feed, read_input(spark, data_dir, feed.raw_table), label), FEEDS)
+    records = {feed: read_input(spark, data_dir, feed.raw_table) for feed in FEEDS}
+    sent = side_by_side(spark, lambda feed: topics.publish(feed, records[feed], label), FEEDS)
     store.report("publish_feeds", {feed.topic: count for feed, count in zip(FEEDS, sent)})
 
     message = F.col("payload").cast("string")

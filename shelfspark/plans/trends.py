@@ -16,7 +16,9 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.price_changes(read_records(spark, data_dir, SHOP))
 
 
-def book_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None, after_seq: int | None = None) -> DataFrame:
+def book_versions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, after_seq: int | None = None
+) -> DataFrame:
     """Write each shop book's history as versions with validity periods.
 
     If the written history covers the feed up to `after_seq`, only the books with later records are worked out anew.
@@ -59,9 +61,10 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_titles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store a small sketch of each date's titles, and estimate from these the distinct books per day, week and so far."""
+    """Store a small sketch of each date's titles, and estimate from these the books per day, week and so far."""
     daily = sketches.daily_title_sketches(read_records(spark, data_dir, SHOP))
-    return sketches.distinct_titles(Store(spark, out_dir).table("title_sketches").replace_matching(daily, "seen_date").read())
+    stored = Store(spark, out_dir).table("title_sketches").replace_matching(daily, "seen_date")
+    return sketches.distinct_titles(stored.read())
 
 
 def approx_frequent_subjects(spark: SparkSession, data_dir: str) -> DataFrame:

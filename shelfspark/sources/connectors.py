@@ -82,7 +82,9 @@ def write_mongodb(documents: DataFrame, uri: str, database: str, feed: Feed) ->
 
 def to_mongodb(documents: DataFrame, feed: Feed) -> DataFrame:
     """Documents with their source tag, under an `_id` that sorts like their `doc_id`."""
-    return documents.select(F.format_string("%019d", "doc_id").alias("_id"), *feed.fields, F.lit(feed.source).alias("source"))
+    return documents.select(
+        F.format_string("%019d", "doc_id").alias("_id"), *feed.fields, F.lit(feed.source).alias("source")
+    )
 
 
 def _mongodb_options(uri: str, database: str, feed: Feed) -> dict[str, str]:

@@ -60,7 +60,8 @@ class Table:
         if not self.exists():
             return self.replace(rows)
         stored, new = (side.select(key, F.struct(*rows.columns).alias("row")) for side in (self.read(), rows))
-        return self.replace(stored.join(new, key, "full").select(F.coalesce(new.row, stored.row).alias("row")).select("row.*"))
+        merged = stored.join(new, key, "full").select(F.coalesce(new["row"], stored["row"]).alias("row"))
+        return self.replace(merged.select("row.*"))
 
     def read_labelled(self, label: str) -> DataFrame:
         """The rows that one labelled write brought."""

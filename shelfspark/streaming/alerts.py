@@ -39,8 +39,9 @@ class PriceDropAlerts:
             union_all([prices, remembered]), old_price=previous(F.col("price"))
         )
         drops = with_old.where(F.col("seen_at").isNotNull() & (F.col("price") < self.below * F.col("old_price")))
+        alerts = drops.select("seq", "title", "seen_at", "old_price", F.col("price").alias("new_price"))
         # Alerts go first, so that a retry never works them out from prices that include its own batch.
-        self.alerts.append(drops.select("seq", "title", "seen_at", "old_price", F.col("price").alias("new_price")), label)
+        self.alerts.append(alerts, label)
         self._last_prices.append(latest, label)
 
 

@@ -83,7 +83,8 @@ class PageStream:
             F.coalesce("product.fetch_id", "detail.detail_fetch_id").alias("fetch_id"),
         )
         ordering = Ordering(swept, ["crawl_id", "url", "sweep", "period"], ["at", "is_product", "fetch_id"])
-        return ordering.scan(swept, found=max_before(F.when(~is_product, F.struct("detail", "batch")))).where(is_product)
+        fetched = F.when(~is_product, F.struct("detail", "batch"))
+        return ordering.scan(swept, found=max_before(fetched)).where(is_product)
 
 
 def _last_detail(pairs: DataFrame) -> DataFrame:

@@ -24,15 +24,35 @@ PRICES = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -4.0, 0.05, 8.0, 10.0,
 RATINGS = [None, -1, 0, 1, 3, 3, 5, 5, 9]
 CATEGORIES = [None, "", " ", "unknown", "Unknown", "crime novels", "crime novels", " Crime Novels", "Poesía", "(all)"]
 AVAILABILITIES = [
-    *(None, "", " ", "unknown", "In stock", "In stock", " In stock", "IN STOCK (3 available)", "In stock (7 available)"),
-    *("In stock (1234567890 available)", "In stock\n", "Out of stock", "Out of stock", "out of stock soon", "Pre-order"),
-    "In stoc\N{KELVIN SIGN}",
+    *(None, "", " ", "unknown", "In stock", "In stock", " In stock", "IN STOCK (3 available)"),
+    *(
+        "In stock (1234567890 available)",
+        "In stock\n",
+        "Out of stock",
+        "Out of stock",
+        "out of stock soon",
+        "Pre-order",
+    ),
+    *("In stock (7 available)", "In stoc\N{KELVIN SIGN}"),
 ]
 
 JSON_VALUES = [
     *("null", "true", "false", "0", "-0", "0.0", "0e5", "4", "4.9", "-4.9", "1e2", "1.0", "1e400", "2147483647.5"),
     *("2147483648", "-2147483648", "12345678901234567890123", '""', '" "', '"0"', '"4"', '" +4\\u001f"', '"4.5"'),
-    *('".5"', '"5."', '"1e2"', '"1e400"', '"1d"', '"0x10"', '"1_0"', '"nan"', '"Infinity"', '"true"', '"false"', '"[]"'),
+    *(
+        '".5"',
+        '"5."',
+        '"1e2"',
+        '"1e400"',
+        '"1d"',
+        '"0x10"',
+        '"1_0"',
+        '"nan"',
+        '"Infinity"',
+        '"true"',
+        '"false"',
+        '"[]"',
+    ),
     *('"\\u0664"', '"99999999999"', '"000000000000007"', "[]", "{}", "[0]", '[null, 1.0, "a", {"z": 1, "b": [true]}]'),
     '{"z": 1, "b": 2.5}',
 ]
@@ -54,7 +74,9 @@ LINKS = [
     "<h3><a title>x</a></h3>",
     "<h3>no link</h3>",
 ]
-PRICE_TAGS = ["£12.50", "Â£7.10", "&pound;3", "12,99 £", "1.2.3", "ask", "<b>£9</b><sup>.5</sup>", "4<!-- 9 -->", "9" * 400]
+PRICE_TAGS = [
+    "£12.50", "Â£7.10", "&pound;3", "12,99 £", "1.2.3", "ask", "<b>£9</b><sup>.5</sup>", "4<!-- 9 -->", "9" * 400
+]
 STOCK_TAGS = [
     '<p class="instock availability">\n<i class="tick"></i> In stock&nbsp;</p>',
     '<p class="availability">In <b>stock</b><br> today</p>',
@@ -62,7 +84,9 @@ STOCK_TAGS = [
     '<p class="availability"><script>"</p>"</script> 1 < 2 </p>',
     '<p class="Availability">wrong case</p>',
 ]
-RATING_TAGS = ['<p class="star-rating Three"/>', '<p class="Two star-rating Five"></p>', '<p class="star-rating one"></p>', ""]
+RATING_TAGS = [
+    '<p class="star-rating Three"/>', '<p class="Two star-rating Five"></p>', '<p class="star-rating one"></p>', ""
+]
 DECOYS = [
     '<!-- <article class="product_pod"></article> -->',
     "<script>var x = '<article class=\"product_pod\">';</script>",
@@ -78,7 +102,10 @@ BREADCRUMBS = [
     None,
 ]
 SITE_PAGES = [
-    ("https://a.example/x/y?q=1#top", '<nav><li><a href="../é">one</a><li><a>two</a><li><a href="?p=2&amp;q">3</a></nav>'),
+    (
+        "https://a.example/x/y?q=1#top",
+        '<nav><li><a href="../é">one</a><li><a>two</a><li><a href="?p=2&amp;q">3</a></nav>',
+    ),
     ("https://a.example", '<NAV><ul><li><a href="b"> a <b>b</b>&nbsp;c<style>a{}</style></ul></nav><li><a>no</a>'),
     ("/not/absolute", '<nav><li><a href="https://b.example/">x</a><a href="cut'),
     (None, "<nav><nav><li><li><a href=x>nested"),
@@ -137,7 +164,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
 
     def listing_body() -> str | None:
         def product() -> str:
-            link = pick(LINKS[:3] + LINKS).format(slug=f"b{rng.randrange(8)}", title=pick(["Untitled", " Salt ", "Salt", "Élan"]))
+            link = pick(LINKS[:3] + LINKS).format(
+                slug=f"b{rng.randrange(8)}", title=pick(["Untitled", " Salt ", "Salt", "Élan"])
+            )
             price = pick([f"<p class=price_color>{pick(PRICE_TAGS)}</p>"] * 5 + [""])
             return f'<li><article class="x product_pod">{pick(RATING_TAGS)}{link}{price}{pick(STOCK_TAGS)}</li>'
 
@@ -161,7 +190,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         for page in (*range(last + 1), pick([1, 2, 6, 2**31 - 1])):
             listings.append(fetch(crawl_id, f"{base}catalogue/page-{page}.html", listing_body(), page_num=page))
         listings += pick([[], *[[fetch(crawl_id, base, None, page_num=last + 1, status=404)]] * 4])
-        details += [fetch(crawl_id, f"{base}catalogue/b{rng.randrange(8)}/index.html", pick(BREADCRUMBS)) for _ in range(14)]
+        details += [
+            fetch(crawl_id, f"{base}catalogue/b{rng.randrange(8)}/index.html", pick(BREADCRUMBS)) for _ in range(14)
+        ]
 
     messages = [
         message(partition, offset, topic)
@@ -175,7 +206,11 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
 
     patterns = [None, "", "salt", "^É", "\\w+ \\w+", "(open", "*x", " ", "^-$", "ann"]
     searches = [
-        dict(title_pattern=pick(patterns), author_pattern=pick([None, "", *patterns]), category=pick([*CATEGORIES, "(todas)"]))
+        dict(
+            title_pattern=pick(patterns),
+            author_pattern=pick([None, "", *patterns]),
+            category=pick([*CATEGORIES, "(todas)"]),
+        )
         for _ in range(30)
     ]
     responses = [

@@ -107,7 +107,9 @@ def products_on(fetch):
     for position, article in enumerate(articles, 1):
         row = dict(item_pos=position, title=None, detail_url=fetch["url"], price=0.0, availability="unknown", rating=0)
         for link in article.find("h3 a")[:1]:
-            row.update(title=link.attributes.get("title"), detail_url=urljoin(fetch["url"], link.attributes.get("href")))
+            row.update(
+                title=link.attributes.get("title"), detail_url=urljoin(fetch["url"], link.attributes.get("href"))
+            )
         for label in article.find("p.price_color")[:1]:
             digits = re.sub("[^0-9.]", "", label.text())
             if re.fullmatch(r"\d+\.?\d*|\.\d+", digits) and math.isfinite(float(digits)):
@@ -402,7 +404,9 @@ class Expected:
                 if None in (old, new) or 0 != old != new != 0:
                     change = "added" if old is None else "removed" if new is None else "repriced"
                     crawls = dict(crawl_id=walk["crawl_id"], previous_crawl_id=earlier_id, change_type=change)
-                    yield crawls | dict(detail_url=url, title=(earlier | now)[url]["title"], old_price=old, new_price=new)
+                    yield crawls | dict(
+                        detail_url=url, title=(earlier | now)[url]["title"], old_price=old, new_price=new
+                    )
 
     def title_collisions(self):
         products = [row | {"title": (row["title"] or "").strip()} for row in self.listing_products()]
@@ -417,14 +421,18 @@ class Expected:
         for fetch in self.table("listing_pages"):
             for product in products_on(fetch):
                 candidates = details[fetch["crawl_id"], product["detail_url"]]
-                in_time = [d for d in candidates if timedelta() <= d["fetched_at"] - fetch["fetched_at"] <= timedelta(hours=1)]
+                in_time = [
+                    d for d in candidates if timedelta() <= d["fetched_at"] - fetch["fetched_at"] <= timedelta(hours=1)
+                ]
                 detail = in_time[-1] if in_time else None
                 paired = dict(detail_fetch_id=detail and detail["fetch_id"], category=category_on(detail))
                 yield only(fetch, "fetch_id") | only(product, "item_pos", "title", "price", "detail_url") | paired
 
     @cache
     def messages(self):
-        distinct = {(row["msg_offset"], row["msg_partition"], row["topic"]): row for row in self.table("topic_messages")}
+        distinct = {
+            (row["msg_offset"], row["msg_partition"], row["topic"]): row for row in self.table("topic_messages")
+        }
         return [distinct[place] for place in sorted(distinct)]
 
     @cache
@@ -451,7 +459,9 @@ class Expected:
         for topic in FIELDS:
             total, records = sum(m["topic"] == topic for m in self.messages()), self.records(topic)
             untitled = sum(row["title"] is None for row in records)
-            yield dict(topic=topic, messages=total, accepted=len(records), rejected=total - len(records), untitled=untitled)
+            yield dict(
+                topic=topic, messages=total, accepted=len(records), rejected=total - len(records), untitled=untitled
+            )
 
     def rebuilt(self, topic):
         return upsert([], self.records(topic), FIELDS[topic])
@@ -507,7 +517,9 @@ class Expected:
         for message, outcome in self.decoded():
             time = message["published_at"]
             latest_start = time - (time - time.min) % quarter
-            counts = dict(messages=1, rejected=int(isinstance(outcome, str)), payload_bytes=len(message["payload"] or b""))
+            counts = dict(
+                messages=1, rejected=int(isinstance(outcome, str)), payload_bytes=len(message["payload"] or b"")
+            )
             for back in range(4):
                 totals[message["topic"], latest_start - back * quarter].update(counts)
         for (topic, start), counts in totals.items():
@@ -515,8 +527,12 @@ class Expected:
 
     def after_daily_run(self):
         return (
-            upsert(self.table("stored_api"), self.through_topic("books_api", self.extract_search_records()), API_FIELDS),
-            upsert(self.table("stored_scraped"), self.through_topic("books_scraping", self.scrape_catalog()), SHOP_FIELDS),
+            upsert(
+                self.table("stored_api"), self.through_topic("books_api", self.extract_search_records()), API_FIELDS
+            ),
+            upsert(
+                self.table("stored_scraped"), self.through_topic("books_scraping", self.scrape_catalog()), SHOP_FIELDS
+            ),
         )
 
     def through_topic(self, topic, rows):
@@ -533,7 +549,9 @@ class Expected:
         for feed, documents in zip(("api", "scraped"), self.after_daily_run()):
             before = {row["doc_id"]: row for row in self.table(f"stored_{feed}")}
             hit = [document for document in documents if document["hits"]]
-            loaded = sum(not document["fields"].items() <= before.get(document["doc_id"], {}).items() for document in hit)
+            loaded = sum(
+                not document["fields"].items() <= before.get(document["doc_id"], {}).items() for document in hit
+            )
             records = sum(len(document["hits"]) for document in hit)
             yield dict(feed=feed, extracted=records, published=records, consumed=records, loaded=loaded)
 
@@ -555,13 +573,21 @@ class Expected:
                     seen.add(other["seq"])
                     cluster.append(other)
             ids = len({row["ol_id"] for row in cluster if row["ol_id"]})
-            yield from (dict(seq=r["seq"], cluster_id=first["seq"], records=len(cluster), work_ids=ids) for r in cluster)
+            yield from (
+                dict(seq=r["seq"], cluster_id=first["seq"], records=len(cluster), work_ids=ids) for r in cluster
+            )
 
     def spread_categories_by_author(self):
-        offers = {row["title"]: row["category"] for row in reversed(self.table("stored_scraped")) if row["title"] is not None}
+        offers = {
+            row["title"]: row["category"] for row in reversed(self.table("stored_scraped")) if row["title"] is not None
+        }
         works = self.table("stored_api")
         names = {row["doc_id"]: set((row["author"] or "").split(", ")) - {""} for row in works}
-        news = {row["doc_id"]: offers[row["title"]] for row in works if offers.get(row["title"]) not in (None, "", "unknown")}
+        news = {
+            row["doc_id"]: offers[row["title"]]
+            for row in works
+            if offers.get(row["title"]) not in (None, "", "unknown")
+        }
         assigned, wave = {}, 0
         while news:
             assigned |= {doc_id: (category, wave) for doc_id, category in news.items()}
@@ -589,7 +615,9 @@ class Expected:
                 near = [work for other, work in works.items() if folded and within_one_edit(folded, other)]
             best = max(near, key=lambda work: work["doc_id"], default={})
             found = dict(api_doc_id=best.get("doc_id"), distance=int(folded not in works) if near else None)
-            yield only(book, "doc_id", "title") | found | {"author": "-" if best.get("author") is None else best["author"]}
+            yield only(book, "doc_id", "title") | found | {
+                "author": "-" if best.get("author") is None else best["author"]
+            }
 
     def saved_search_results(self):
         authors = {row["title"]: row["author"] for row in self.table("stored_api") if row["title"] is not None}
@@ -600,7 +628,9 @@ class Expected:
         for saved in self.table("saved_searches"):
             result = dict(search_id=saved["search_id"], valid=False, matches=None, first_doc_id=None, avg_price=None)
             try:
-                patterns = {f: re.compile(saved[f"{f}_pattern"], re.I) for f in ("title", "author") if saved[f"{f}_pattern"]}
+                patterns = {
+                    f: re.compile(saved[f"{f}_pattern"], re.I) for f in ("title", "author") if saved[f"{f}_pattern"]
+                }
             except re.error:
                 yield result
                 continue

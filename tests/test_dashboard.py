@@ -17,7 +17,11 @@ from tests.support import assert_same_rows, dicts, tuples, write_tables
 def shop_dir(spark, tmp_path):
     books = [("Élena", 0.0, 0, None), ("Helena", 10.0, 5, ""), (None, 20.0, 5, "art"), ("Élena", None, 9, "art")]
     shop = [dict(zip(("title", "price", "rating", "category"), book), doc_id=at) for at, book in enumerate(books)]
-    api = [dict(doc_id=1, title="Élena", author="X"), dict(doc_id=2, title="Élena"), dict(doc_id=3, title="Helena", author="Y")]
+    api = [
+        dict(doc_id=1, title="Élena", author="X"),
+        dict(doc_id=2, title="Élena"),
+        dict(doc_id=3, title="Helena", author="Y"),
+    ]
     return write_tables(tmp_path, stored_scraped=shop, stored_api=api)
 
 
@@ -63,8 +67,12 @@ def test_an_invalid_pattern_is_an_error_even_without_books(spark, empty_dir):
 
 
 def test_many_saved_searches_take_several_passes(spark, awkward_dir):
-    books, searches = dashboard.catalog_with_authors(spark, awkward_dir), read_input(spark, awkward_dir, "saved_searches")
-    assert_same_rows(catalog.evaluate_searches(books, searches, per_pass=12), Expected(awkward_dir).saved_search_results())
+    books, searches = dashboard.catalog_with_authors(spark, awkward_dir), read_input(
+        spark, awkward_dir, "saved_searches"
+    )
+    assert_same_rows(
+        catalog.evaluate_searches(books, searches, per_pass=12), Expected(awkward_dir).saved_search_results()
+    )
 
 
 def test_equal_prices_fall_in_the_first_bin(spark, tmp_path):

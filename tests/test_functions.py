@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions import json_values, numbers, text, times
 from shelfspark.functions.fetches import page_url
+from shelfspark.operators.frames import with_json
 from tests.support import frame
 
 
 @pytest.fixture
 def check(spark):
     def check(function, input_type, cases):
-        rows = frame(spark, f"number INT, value {input_type}", [(at, given) for at, (given, _) in enumerate(cases)])
+        numbered = [(at, given) for at, (given, _) in enumerate(cases)]
+        if input_type == "JSON":
+            rows = with_json(frame(spark, "number INT, text STRING", numbered), F.col("text"), "VARIANT")
+            rows = rows.withColumnRenamed("parsed", "value")
+        else:
+            rows = frame(spark, f"number INT, value {input_type}", numbered)
         results = rows.orderBy("number").select(function(F.col("value"))).collect()
         assert [(given, result) for (given, _), (result,) in zip(cases, results)] == cases
 
@@ -56,7 +62,9 @@ def test_rating_words(check):
 
 def test_money_goes_by_the_exact_binary_value(check):
     rng = random.Random(0)
-    amounts = [2.675, 2.665, 0.125, 0.005, 1234567.891, -1.005] + [rng.randrange(10**6) / 100 + 0.005 for _ in range(500)]
+    amounts = [2.675, 2.665, 0.125, 0.005, 1234567.891, -1.005] + [
+        rng.randrange(10**6) / 100 + 0.005 for _ in range(500)
+    ]
     check(numbers.to_pence, "DOUBLE", [(amount, float(f"{amount:.2f}")) for amount in amounts])
     check(numbers.money_label, "DOUBLE", [(amount, f"£{amount:.2f}") for amount in amounts])
 
@@ -67,19 +75,21 @@ def test_page_urls(check):
 
 
 def test_json_must_be_exactly_one_value(check):
-    good, bad = ["{}", ' {"a": [1]}\n', "null", "7"], ["", "{} x", "{}]", "{},1", "{},1]", "{}{}", '{"a":1,"a":1}', "NaN"]
+    good, bad = ["{}", ' {"a": [1]}\n', "null", "7"], [
+        "", "{} x", "{}]", "{},1", "{},1]", "{}{}", '{"a":1,"a":1}', "NaN"
+    ]
     cases = [(value, True) for value in good] + [(value, False) for value in bad]
-    check(lambda value: json_values.parse_strictly(value).isNotNull(), "STRING", cases)
+    check(lambda value: value.isNotNull(), "JSON", cases)
 
 
 def test_json_type_decides_the_conversion(check):
     def loose(value):
-        return json_values.LooseValue.of(json_values.parse_strictly(value))
+        return json_values.LooseValue.unpack(json_values.LooseValue.pack(value))
 
     integers = [("4.5", 4), ('"4"', 4), ('"4.5"', None), ("true", 1), ('"true"', None), ("-0.9", 0), ("3e9", None)]
-    check(lambda value: loose(value).as_integer(), "STRING", integers)
+    check(lambda value: loose(value).as_integer(), "JSON", integers)
     doubles = [('"12.5"', 12.5), ("true", 1.0), ('"£5"', None), ('"1d"', None), ("[1]", None), ("1e400", math.inf)]
-    check(lambda value: loose(value).as_double(), "STRING", doubles)
+    check(lambda value: loose(value).as_double(), "JSON", doubles)
 
 
 def test_stamps_are_utc():

@@ -54,7 +54,9 @@ def test_counts_and_positions_of_a_small_load(spark, tmp_path):
 
 def test_the_two_kinds_of_api_key_never_match(spark, tmp_path):
     arrivals = [("ab", "c", "id"), ("ab", "c", None), ("a", "bc", ""), ("x", "y", "t2:abc"), ("ab", None, "id")]
-    feed = [dict(seq=seq, title=title, author=author, ol_id=ol_id) for seq, (title, author, ol_id) in enumerate(arrivals)]
+    feed = [
+        dict(seq=seq, title=title, author=author, ol_id=ol_id) for seq, (title, author, ol_id) in enumerate(arrivals)
+    ]
     loaded = loading.load_api_collection(spark, write_tables(tmp_path, api_feed=feed))
     assert tuples(loaded.select("origin_id", "author")) == [(0, None), (1, "c"), (2, "bc"), (3, "y")]
 
@@ -71,11 +73,15 @@ def test_serial_matching_equals_applying_records_one_by_one(request, spark, hot)
             for _ in range(count):
                 ol_id = rng.choice([None, "", *[f"{world}/{rng.randrange(ids)}"] * 4])
                 author = rng.choice([None, *[str(world)] * 9])
-                target.append(dict(title=str(rng.randrange(titles)), author=author, year=len(target), subjects=[], ol_id=ol_id))
+                target.append(
+                    dict(title=str(rng.randrange(titles)), author=author, year=len(target), subjects=[], ol_id=ol_id)
+                )
     stored = [dict(doc_id=number, **row) for number, row in enumerate(stored)]
     records = [dict(seq=number, **row) for number, row in enumerate(records, -50)]
 
-    loaded = serial_upsert(frame(spark, API.collection_schema, stored), frame(spark, f"seq BIGINT, {API.record_schema}", records))
+    loaded = serial_upsert(
+        frame(spark, API.collection_schema, stored), frame(spark, f"seq BIGINT, {API.record_schema}", records)
+    )
     assert_same_rows(upsert.with_origin(loaded, API.fields), brute_force.upsert_serially(stored, records))
 
 

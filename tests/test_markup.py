@@ -13,8 +13,8 @@ from tests.brute_force import TreeBuilder
 
 PIECES = [
     *("<ul>", "<UL class='x y'>", "</ul>", "<li>", "<li class=x>", "</LI >", "<a>", '<a href="1>2" class="y">', "</a>"),
-    *("<a/>", "<a href=b/>", "<br>", "<b>", "</b>", "</nothing>", "<!-- <a> -->", "<script>'<a>'</script>", "<!DOCTYPE html>"),
-    *("text", " a b ", "&amp;", "&#163;", "&nbsp;", "1 < 2 "),
+    *("<a/>", "<a href=b/>", "<br>", "<b>", "</b>", "</nothing>", "<!-- <a> -->", "<script>'<a>'</script>"),
+    *("<!DOCTYPE html>", "text", " a b ", "&amp;", "&#163;", "&nbsp;", "1 < 2 "),
 ]
 
 
@@ -53,7 +53,9 @@ def test_hostile_pages_take_linear_time(piece):
 
 def test_attributes():
     page = Page("""<A data-title='no' TITLE = 'It&#39;s "x"' href=a/b?c=d&amp;e empty>""")
-    assert [page.attribute(0, name) for name in ("title", "href", "empty", "absent")] == ['It\'s "x"', "a/b?c=d&e", "", None]
+    assert [
+        page.attribute(0, name) for name in ("title", "href", "empty", "absent")
+    ] == ['It\'s "x"', "a/b?c=d&e", "", None]
 
 
 @pytest.mark.parametrize("css", ["", "a > b", "#id", "a[href]", "a."])

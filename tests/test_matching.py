@@ -15,12 +15,18 @@ def assert_true_neighbours(result, data_dir, neighbours=5, min_similarity=0.6):
     sets = {row["doc_id"]: subjects_of(row) for row in read_rows(data_dir, "stored_api")}
     found = grouped(dicts(result.orderBy("place")), "doc_id")
     for doc_id, own in sets.items():
-        true = {other: len(own & theirs) / len(own | theirs) for other, theirs in sets.items() if other != doc_id and own & theirs}
+        true = {
+            other: len(own & theirs) / len(own | theirs)
+            for other, theirs in sets.items()
+            if other != doc_id and own & theirs
+        }
         rows = found[(doc_id,)]
         best = sorted((value for value in true.values() if value >= min_similarity), reverse=True)[:neighbours]
         assert [row["similarity"] for row in rows] == [true[row["similar_doc_id"]] for row in rows] == best
         assert [row["place"] for row in rows] == list(range(1, len(rows) + 1))
-        assert all((-a["similarity"], a["similar_doc_id"]) < (-b["similarity"], b["similar_doc_id"]) for a, b in pairwise(rows))
+        assert all(
+            (-a["similarity"], a["similar_doc_id"]) < (-b["similarity"], b["similar_doc_id"]) for a, b in pairwise(rows)
+        )
 
 
 def test_similar_works_are_the_true_nearest(spark, data_dir):
@@ -41,7 +47,9 @@ def test_no_near_title_is_missed_in_a_crowded_alphabet(spark, tmp_path):
     rng = random.Random(4)
 
     def documents(count):
-        return [dict(doc_id=n, title="".join(rng.choices("abé", k=rng.randint(1, 8))), author=str(n)) for n in range(count)]
+        return [
+            dict(doc_id=n, title="".join(rng.choices("abé", k=rng.randint(1, 8))), author=str(n)) for n in range(count)
+        ]
 
     data_dir = write_tables(tmp_path, stored_scraped=documents(1500), stored_api=documents(200))
     assert_same_rows(analytics.fuzzy_author_lookup(spark, data_dir), Expected(data_dir).fuzzy_author_lookup())

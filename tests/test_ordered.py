@@ -16,7 +16,10 @@ from tests.support import assert_same_rows, dicts, frame
 @pytest.fixture(params=["1", "7", "100000"])
 def rows(request, spark):
     rng = random.Random(3)
-    made = [(rng.choice(["hot"] * 6 + list("abcdefg")), rng.randrange(9), seq, rng.choice([1, 1, 1, 2, None])) for seq in range(400)]
+    made = [
+        (rng.choice(["hot"] * 6 + list("abcdefg")), rng.randrange(9), seq, rng.choice([1, 1, 1, 2, None]))
+        for seq in range(400)
+    ]
     with session_settings(spark, {ROWS_PER_SLICE_SETTING: request.param}):
         yield frame(spark, "key STRING, day INT, seq INT, value INT", [*made, ("alone", 0, 0, 1)])
 
@@ -51,5 +54,7 @@ def test_runs(rows):
     for _, of_key in groupby(dicts(rows.orderBy("key", "day", "seq")), lambda row: row["key"]):
         runs = [list(run) for _, run in groupby(of_key, lambda row: row["value"])]
         starts = [{"day": run[0]["day"], "seq": run[0]["seq"]} for run in runs] + [None]
-        expected += [run[0] | dict(run_number=n, run_length=len(run), next_run=starts[n]) for n, run in enumerate(runs, 1)]
+        expected += [
+            run[0] | dict(run_number=n, run_length=len(run), next_run=starts[n]) for n, run in enumerate(runs, 1)
+        ]
     assert_same_rows(ordered.runs(rows, ["key"], ["day", "seq"], ["value"]), expected)

@@ -119,7 +119,9 @@ def test_rates(store, deliver, messages, expected):
 def test_bursts(awkward_dir, store, deliver, messages):
     """The messages that hold bursts together come last."""
     rows = [row for batch in messages for row in batch]
-    batches = [[row for row in rows if row["published_at"].second in seconds] for seconds in ([30, 59], [0, 45], [15, 0])]
+    batches = [
+        [row for row in rows if row["published_at"].second in seconds] for seconds in ([30, 59], [0, 45], [15, 0])
+    ]
     job = deliver(PublishBursts(store), topic_messages=batches)
     assert_same_rows(job.bursts(), sql_rows(awkward_dir, equivalent_sql("stream_publish_bursts")))
 
