@@ -20,7 +20,7 @@ def predict_categories(shop: DataFrame, api: DataFrame) -> DataFrame:
             F.concat(title_tokens(), subject_tokens(), price_band).alias("tokens"),
         )
     )
-    return classify(books.where(F.col("role") == "train"), books, "category").drop("tokens")
+    return classify(books, F.when(F.col("role") == "train", F.col("category"))).drop("tokens")
 
 
 def score_categories(predictions: DataFrame) -> dict:

@@ -5,16 +5,15 @@ title words, plus one effect per author. Some stored prices are a hundred times
 residual is clipped, and an outlier weighs no more than a merely dear book.
 """
 
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.books import author_names, real_price, star_rating
 from shelfspark.functions.text import or_unknown
-from shelfspark.learning.features import role, tagged, title_tokens
+from shelfspark.learning.features import commonest, role, tagged, title_tokens, vectorized
 from shelfspark.operators.catalog import work_by_title
-from shelfspark.operators.frames import lookup, save_step
+from shelfspark.operators.frames import lookup, materialize_and_count
 
 VOCABULARY_SIZE = 512
 MAX_RESIDUAL = 0.6
@@ -28,7 +27,7 @@ def predict_prices(shop: DataFrame, api: DataFrame) -> DataFrame:
     """Every shop document with its `role` and its `predicted` price."""
     is_train = F.col("role") == "train"
     facts = tagged("category", F.array(or_unknown("category"))), tagged("stars", F.array(star_rating()))
-    books, train_rows = save_step(
+    books, train_rows = materialize_and_count(
         lookup(shop, work_by_title(api, ["author"]), "title").select(
             "doc_id",
             role(real_price()).alias("role"),
@@ -41,7 +40,8 @@ def predict_prices(shop: DataFrame, api: DataFrame) -> DataFrame:
     if not train_rows:
         return books.select("doc_id", "role", "price", F.lit(None).cast("double").alias("predicted"))
 
-    books = _vectorizer(books.where(is_train)).transform(books).withColumn("log_price", F.log("price"))
+    vocabulary = commonest(books.where(is_train), "tokens", VOCABULARY_SIZE)
+    books = vectorized(books, vocabulary).withColumn("log_price", F.log("price"))
     ridge = LinearRegression(solver="normal", regParam=PRIOR_BOOKS / train_rows, standardization=False)
 
     def fitted(rows: DataFrame, target: Column, name: str) -> DataFrame:
@@ -73,12 +73,5 @@ def score_prices(predictions: DataFrame) -> dict:
     return scores.first().asDict()
 
 
-def _vectorizer(train: DataFrame) -> CountVectorizerModel:
-    """The commonest tokens. `CountVectorizer` would break ties by chance and give another model each time."""
-    counts = train.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    vocabulary = [row.token for row in counts.orderBy(F.desc("count"), "token").limit(VOCABULARY_SIZE).collect()]
-    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features")
-
-
 def _clipped(value: Column, limit: float) -> Column:
     return F.greatest(F.least(value, F.lit(limit)), F.lit(-limit))

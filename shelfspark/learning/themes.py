@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.books import subject_set
-from shelfspark.learning.features import classify, subject_tokens, title_tokens
+from shelfspark.learning.features import classify, commonest, subject_tokens, title_tokens
 from shelfspark.operators.frames import materialize, top_per_group
 from shelfspark.operators.subjects import subject_pairs
 
@@ -27,8 +27,7 @@ SUBJECTS_IN_NAME = 3
 def subject_themes(api: DataFrame, themes: int = THEMES) -> DataFrame:
     """Every API document with its `theme_id` from 1, the `theme`'s name, and the `basis` of the assignment."""
     mentions = api.select("doc_id", F.explode(subject_set()).alias("subject"))
-    counts = mentions.groupBy("subject").count()
-    vocabulary = [row.subject for row in counts.orderBy(F.desc("count"), "subject").limit(VOCABULARY_SIZE).collect()]
+    vocabulary = commonest(api, subject_set(), VOCABULARY_SIZE)
     mentions = materialize(mentions.where(F.col("subject").isin(vocabulary)))
     positions = _subject_positions(mentions, vocabulary, themes)
     if positions is None:
@@ -38,7 +37,7 @@ def subject_themes(api: DataFrame, themes: int = THEMES) -> DataFrame:
     clustered = materialize(_cluster_works(mentions.join(F.broadcast(positions), "subject"), themes))
     works = api.select("doc_id", F.concat(title_tokens(), subject_tokens()).alias("tokens"))
     works = materialize(works.join(clustered, "doc_id", "left"))
-    assigned = classify(works.dropna(subset="cluster"), works, "cluster").select(
+    assigned = classify(works, F.col("cluster")).select(
         "doc_id",
         F.coalesce("cluster", "predicted").alias("cluster"),
         F.when(F.col("cluster").isNull(), "words").otherwise("subjects").alias("basis"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.feeds import SHOP
+from shelfspark.functions.books import is_priced, real_price, star_rating, stock_state
 from shelfspark.functions.fetches import fetch_failure, page_url
 from shelfspark.functions.text import UNKNOWN, trim_to_null
 from shelfspark.operators.frames import lookup, materialize, union_all
@@ -70,10 +71,10 @@ class CrawlWalk:
 
     def differences(self) -> DataFrame:
         """Products added, removed and repriced between consecutive crawls of a shop that both saw all of it."""
-        finished = self.stops.where(F.col("stop_reason").isin(*NORMAL_ENDS) & (F.col("pages_kept") > 0))
+        finished = self._finished()
         crawl_id = F.col("crawl_id")
         neighbours = Ordering(self.crawls, ["base_url"], ["crawl_id"]).scan(
-            finished.select("base_url", "crawl_id", "pages_kept"), before=previous(crawl_id), after=following(crawl_id)
+            finished, before=previous(crawl_id), after=following(crawl_id)
         )
         products = products_of(self._kept_pages(neighbours.drop("base_url"))).where(F.col("detail_url") != F.col("url"))
         # A product is the new side of one comparison and the old side of the next.
@@ -102,6 +103,30 @@ class CrawlWalk:
             new["price"].alias("new_price"),
         ).dropna(subset="change_type")
 
+    def price_levels(self) -> DataFrame:
+        """Per finished crawl: the size of the shop's range, the share of it in stock, and its prices and ratings.
+
+        A product counts once per link, as first listed; one without a link of its own counts each time.
+        """
+        products = products_of(self._kept_pages(self._finished()))
+        unlinked = F.when(F.col("detail_url") == F.col("url"), listing_order())
+        distinct = (
+            products.groupBy("base_url", "crawl_id", "detail_url", unlinked)
+            .agg(F.min_by(F.struct("price", "availability", "rating"), listing_order()).alias("first"))
+            .select("base_url", "crawl_id", "first.*")
+        )
+        return distinct.groupBy("base_url", "crawl_id").agg(
+            F.count("*").alias("products"),
+            F.avg((stock_state(F.col("availability")) == "in").cast("double")).alias("in_stock_share"),
+            F.count_if(~is_priced()).alias("unpriced"),
+            F.exp(F.avg(F.log(real_price()))).alias("typical_price"),
+            F.avg(star_rating()).alias("avg_rating"),
+        )
+
+    def _finished(self) -> DataFrame:
+        saw_all = F.col("stop_reason").isin(*NORMAL_ENDS) & (F.col("pages_kept") > 0)
+        return self.stops.where(saw_all).select("base_url", "crawl_id", "pages_kept")
+
     def _kept_pages(self, stops: DataFrame | None = None) -> DataFrame:
         stops = self.stops.select("crawl_id", "pages_kept") if stops is None else stops
         return lookup(self.pages, stops, "crawl_id", "inner").where(F.col("page_num") <= F.col("pages_kept"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from shelfspark.sources.folders import scratch_folder, shared_folder
+from shelfspark.sources.folders import scratch_folder
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -25,6 +25,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def matching(rows: DataFrame, batch: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in a batch. If the batch is small, the rows are only scanned and not shuffled."""
+    keys = [on] if isinstance(on, str) else list(on)
+    return lookup(rows, batch.select(keys).distinct(), keys, "left_semi")
+
+
 def last_per_group(rows: DataFrame, keys: Sequence[str], order: Column | str, fields: Sequence[str]) -> DataFrame:
     """The fields of each group's last row, nulls included. As an aggregate, it shrinks groups before the shuffle."""
     return rows.groupBy(*keys).agg(F.max_by(F.struct(*fields), order).alias("_last")).select(*keys, "_last.*")
@@ -74,20 +80,20 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows that several branches need once, into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute rows once, into a table in the shared folder, and return them as read back.
 
+    That cuts their lineage and outlives any executor. Unlike a checkpoint, a table also has a true size, by which Spark
+    can tell whether it is safe to broadcast.
+    """
+    path = scratch_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-def save_step(rows: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:
-    """Write one step of a loop to the shared folder. Returns it as read back, and how many rows meet `counted`.
 
-    Unlike a checkpoint, a written table has true size statistics, so estimates don't compound from step to step.
-    """
-    spark, seen = rows.sparkSession, Observation()
-    path = scratch_folder(spark)
-    rows.observe(seen, F.count_if(F.lit(True) if counted is None else counted).alias("rows")).write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), seen.get["rows"]
+def materialize_and_count(rows: DataFrame, counted: Column) -> tuple[DataFrame, int]:
+    """Also returns how many of the rows meet a condition, at no further pass over them."""
+    seen = Observation()
+    return materialize(rows.observe(seen, F.count_if(counted).alias("rows"))), seen.get["rows"]
 
 
 @contextmanager

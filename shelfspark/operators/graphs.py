@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.books import author_names, known_category, title_and_author, work_id
+from shelfspark.functions.text import fingerprint
 from shelfspark.operators.catalog import offer_by_title
-from shelfspark.operators.frames import lookup, save_step, union_all
+from shelfspark.operators.frames import lookup, materialize, materialize_and_count, union_all
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ends = edges.columns
     directed = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    links, moved = save_step(directed.where(node != parent).distinct())
+    links, moved = materialize_and_count(directed.where(node != parent).distinct(), F.lit(True))
     while moved:
         # Large star: every link skips ahead to the least parent of its parent.
         lifted = lookup(links, least_parents(links).withColumnRenamed("node", "parent"), "parent").select(
@@ -39,7 +40,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             least.alias("parent"),
             (F.col("moved") | (parent != least)).alias("moved"),
         )
-        links, moved = save_step(rewired.groupBy("node", "parent").agg(F.max("moved").alias("moved")), F.col("moved"))
+        links, moved = materialize_and_count(
+            rewired.groupBy("node", "parent").agg(F.max("moved").alias("moved")), F.col("moved")
+        )
     return links.select("node", parent.alias("root"))
 
 
@@ -51,9 +54,9 @@ def identity_clusters(records: DataFrame) -> DataFrame:
     """
     work, pair = work_id(), title_and_author()
     linkable = work.isNotNull() | pair.isNotNull()
-    combination = F.to_json(F.struct(work, pair, F.when(~linkable, F.col("seq"))))
+    combination = fingerprint(F.to_json(F.struct(work, pair, F.when(~linkable, F.col("seq")))))
     keyed = records.select("seq", work.alias("work"), pair.alias("pair"), combination.alias("combination"))
-    combinations, _ = save_step(
+    combinations = materialize(
         keyed.groupBy("combination", "work", "pair").agg(F.min("seq").alias("node"), F.count("*").alias("records"))
     )
 
@@ -61,7 +64,7 @@ def identity_clusters(records: DataFrame) -> DataFrame:
     for key in ("work", "pair"):
         firsts = combinations.dropna(subset=key).groupBy(key).agg(F.min("node").alias(f"first_of_{key}"))
         linked = lookup(linked, firsts, key).drop(key)
-    linked, _ = save_step(linked)
+    linked = materialize(linked)
     edges = linked.select("node", F.explode(F.array("first_of_work", "first_of_pair"))).dropna()
 
     roots = connected_components(edges)
@@ -83,11 +86,11 @@ def spread_categories(api: DataFrame, shop: DataFrame) -> DataFrame:
     get the same votes, so the waves run over distinct lists.
     """
     categories = offer_by_title(shop, ["category"]).select("title", known_category().alias("category"))
-    documents, _ = save_step(lookup(api, categories, "title").select("doc_id", "author", "category"))
+    documents = materialize(lookup(api, categories, "title").select("doc_id", "author", "category"))
     lists = documents.dropna(subset="author").groupBy("author", "category").agg(F.count("*").alias("documents"))
     has_category = F.col("category").isNotNull()
 
-    state, reached = save_step(lists, has_category)
+    state, reached = materialize_and_count(lists, has_category)
     waves = [state.limit(0).withColumn("wave", F.lit(0))]
     for wave in count(1):
         if not reached:
@@ -102,7 +105,7 @@ def spread_categories(api: DataFrame, shop: DataFrame) -> DataFrame:
             .agg(F.min(F.struct(-F.col("votes"), "category"))["category"].alias("category"))
         )
         still_open = state.where(~has_category).drop("category")
-        state, reached = save_step(still_open.join(winners, "author", "left"), has_category)
+        state, reached = materialize_and_count(still_open.join(winners, "author", "left"), has_category)
         waves.append(state.where(has_category).withColumn("wave", F.lit(wave)))
 
     spread = union_all(waves).select("author", F.col("category").alias("voted"), "wave")

@@ -41,13 +41,6 @@ def message_seq() -> Column:
     return F.struct("msg_offset", "msg_partition")
 
 
-def message_number(seq: Column, messages: DataFrame) -> Column:
-    """A `message_seq` of these messages as one positive number that sorts the same."""
-    partitions = F.max("msg_partition").cast("bigint") - F.min("msg_partition") + 1
-    ranges = messages.agg(F.struct(F.min("msg_offset"), F.min("msg_partition"), partitions)).scalar()
-    return (seq["msg_offset"] - ranges["col1"]) * ranges["col3"] + seq["msg_partition"] - ranges["col2"] + 1
-
-
 def of_feeds(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     return messages.where(F.col("topic").isin([feed.topic for feed in feeds]))
 
@@ -111,6 +104,31 @@ def last_message_per_key(messages: DataFrame, carry: Sequence[Column | str]) ->
     )
 
 
+def as_documents(last_messages: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's collection from `last_message_per_key`, with ids in the order of the keys' first messages."""
+    kept = of_feeds(last_messages, [feed]).where(F.col("reason").isNull())
+    partition, offset = F.col("first_seq.msg_partition"), F.col("first_seq.msg_offset")
+    extent = F.struct(
+        F.min(offset).alias("offset"),
+        F.min(partition).alias("partition"),
+        (F.max(partition).cast("bigint") - F.min(partition) + 1).alias("partitions"),
+    )
+    start = F.col("extent")
+    doc_id = (offset - start["offset"]) * start["partitions"] + partition - start["partition"] + 1
+    # In a topic of one partition the offset is the record's seq, so a later load can recognize these records.
+    in_one_partition = start["partitions"] == 1
+    return kept.withColumn("extent", kept.agg(extent).scalar()).select(
+        doc_id.alias("doc_id"),
+        F.when(in_one_partition, offset).alias("first_seq"),
+        F.when(in_one_partition, F.col("msg_offset")).alias("last_seq"),
+        "topic",
+        partition.alias("first_partition"),
+        offset.alias("first_offset"),
+        "records",
+        *feed.fields,
+    )
+
+
 def _envelope_fault() -> Column:
     payload = F.col("payload")
     unreadable = (

@@ -1,5 +1,6 @@
 """The metrics snapshot: one nested document that sums up both collections."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,11 @@ def measure_value(measure: str) -> Column:
     return finite(F.col(measure).cast("double"))
 
 
+def rank(measure: str, position: str) -> Column:
+    """A value that sorts books from the highest measure to the lowest, ties by `position`."""
+    return F.struct(-measure_value(measure), position)
+
+
 def top_books(shop: DataFrame, measure: str, limit: int = TOP_N, position: str = "doc_id") -> DataFrame:
     """The books with the highest measure; ties go to the earlier `position`. Each task keeps only `limit` rows."""
     return shop.where(measure_value(measure).isNotNull()).orderBy(F.desc(measure), position).limit(limit)
@@ -32,19 +38,19 @@ def row_count(rows: DataFrame) -> Column:
     return rows.agg(F.count("*")).scalar()
 
 
-def shop_summary(shop: DataFrame) -> DataFrame:
+def shop_summary(shop: DataFrame, weight: Column | int = 1) -> DataFrame:
     """One row with `books`, `price_stats`, `ratings_distribution` and `category_counts`, all from a single pass.
 
-    Zero prices count like any other. An empty collection gives zeros, not nulls.
+    Each row stands for `weight` books. Zero prices count like any other. An empty collection gives zeros, not nulls.
     """
-    price = finite("price")
+    price, weight = finite("price"), F.lit(weight)
     per_category = shop.groupBy(or_unknown("category").alias("category")).agg(
-        F.count("*").alias("books"),
-        F.count(price).alias("prices"),
-        F.sum(price).alias("price_sum"),
+        F.sum(weight).alias("books"),
+        F.sum(F.when(price.isNotNull(), weight)).alias("prices"),
+        F.sum(price * weight).alias("price_sum"),
         F.max(price).alias("max_price"),
         F.min(price).alias("min_price"),
-        *(F.count_if(F.col("rating") == stars).alias(f"rated_{stars}") for stars in STARS),
+        *(F.sum(F.when(F.col("rating") == stars, weight)).alias(f"rated_{stars}") for stars in STARS),
     )
 
     def total(column: str) -> Column:
@@ -65,17 +71,27 @@ def shop_summary(shop: DataFrame) -> DataFrame:
     )
 
 
-def build_snapshot(
-    api: DataFrame, shop: DataFrame, generated_at: datetime | None = None, position: str = "doc_id"
-) -> DataFrame:
+def build_snapshot(api: DataFrame, shop: DataFrame, generated_at: datetime | None = None) -> DataFrame:
     """The snapshot as one row of `schemas.SNAPSHOT`, stamped with `generated_at` or else the present."""
-    return shop_summary(shop).select(
+    candidates = dict.fromkeys(MEASURES, shop)
+    return assemble_snapshot(row_count(api), shop_summary(shop), candidates, generated_at)
+
+
+def assemble_snapshot(
+    api_books: Column,
+    summary: DataFrame,
+    candidates: Mapping[str, DataFrame],
+    generated_at: datetime | None = None,
+    position: str = "doc_id",
+) -> DataFrame:
+    """The snapshot from its parts: a `shop_summary` and, per measure, books among which the top ones are."""
+    return summary.select(
         F.lit(utc_stamp(generated_at)).alias("generated_at"),
-        F.struct(row_count(api).alias("books_api"), F.col("books").alias("books_scraped")).alias("totals"),
+        F.struct(api_books.alias("books_api"), F.col("books").alias("books_scraped")).alias("totals"),
         "price_stats",
         "ratings_distribution",
         "category_counts",
-        *(_top_list(shop, measure, position).alias(name) for name, measure in TOP_LISTS.items()),
+        *(_top_list(candidates[measure], measure, position).alias(name) for name, measure in TOP_LISTS.items()),
     )
 
 
@@ -125,5 +141,5 @@ def headline_figures(api: DataFrame, shop: DataFrame, snapshot: DataFrame) -> Da
 
 def _top_list(shop: DataFrame, measure: str, position: str) -> Column:
     book = F.struct("title", "price", "rating", "category").alias("book")
-    in_order = F.sort_array(F.collect_list(F.struct(-measure_value(measure), position, book)))
+    in_order = F.sort_array(F.collect_list(F.struct(rank(measure, position), book)))
     return top_books(shop, measure, position=position).agg(in_order["book"]).scalar()

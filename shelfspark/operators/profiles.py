@@ -45,7 +45,7 @@ def price_outliers(shop: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame
     ratio = F.col("price") / F.col("median_price")
     direction = F.when(ratio > factor, "high").when(ratio < 1 / factor, "low").alias("direction")
     return (
-        lookup(books, _ranked_prices(books).groupBy("category").agg(median), "category")
+        lookup(books, materialize(_ranked_prices(books).groupBy("category").agg(median)), "category")
         .select("doc_id", "title", "category", "price", "median_price", ratio.alias("ratio"), direction)
         .dropna(subset="direction")
     )

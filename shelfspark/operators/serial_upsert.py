@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.feeds import API
 from shelfspark.functions.books import title_and_author, work_id
-from shelfspark.operators.frames import lookup, materialize, save_step, union_all
+from shelfspark.operators.frames import lookup, materialize, materialize_and_count, union_all
 from shelfspark.operators.ordered import Ordering, following, min_before, sum_before
 from shelfspark.operators.upsert import as_changes, identity
 
@@ -89,7 +89,8 @@ def _contested_claims(claims: DataFrame, shields: DataFrame) -> DataFrame:
 
 def _lost_claims(contested: DataFrame, by_work: Ordering) -> DataFrame:
     """The claims whose document a probe takes, with that `document` and `probe`."""
-    claims, changed = save_step(contested.withColumn("rivals", identity(F.col("pair"), F.col("event"))))
+    grouped = contested.withColumn("rivals", identity(F.col("pair"), F.col("event")))
+    claims, changed = materialize_and_count(grouped, F.lit(True))
     columns = claims.columns
     by_pair = Ordering(claims, ["rivals"], ["probe", "document"])
     while changed:
@@ -97,7 +98,7 @@ def _lost_claims(contested: DataFrame, by_work: Ordering) -> DataFrame:
         ranked = by_pair.scan(_with_documents(claims, by_work), rival=min_before(F.when(in_reach, F.col("document"))))
         lost = in_reach & (F.col("document") < F.least("shield", "rival"))
         judged = ranked.withColumns({"changed": lost != F.col("lost"), "lost": lost})
-        claims, changed = save_step(judged.select(*columns, "changed"), F.col("changed"))
+        claims, changed = materialize_and_count(judged.select(*columns, "changed"), F.col("changed"))
     return claims.where("lost")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.books import subject_set
 from shelfspark.functions.text import fingerprint
-from shelfspark.operators.frames import evaluate_once, lookup, materialize, save_step, top_per_group
+from shelfspark.operators.frames import evaluate_once, lookup, materialize, materialize_and_count, top_per_group
 
 NEIGHBOURS = 5
 MIN_SIMILARITY = 0.6
@@ -28,7 +28,7 @@ def similar_works(api: DataFrame, neighbours: int = NEIGHBOURS, min_similarity:
     works = materialize(_shared_subjects(api).where(F.size("shared") / F.col("size") >= min_similarity))
     is_long = F.size("shared") > MAX_ENUMERATED_SUBJECTS
     # Works that agree in size and shared subjects are interchangeable, so a few members stand for each profile.
-    profiles, long_profiles = save_step(
+    profiles, long_profiles = materialize_and_count(
         top_per_group(works, ["profile"], ["doc_id"], keep)
         .groupBy("profile", "size", "shared")
         .agg(F.collect_list("doc_id").alias("members")),

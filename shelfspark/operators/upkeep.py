@@ -1,10 +1,11 @@
-"""Upkeep of the collections, which upserts alone leave with stale books and missing ids."""
+"""Upkeep of the collections, which upserts alone leave with stale books, repeated keys and missing ids."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.feeds import Feed
 from shelfspark.functions.books import work_id
 from shelfspark.operators.frames import lookup
 
@@ -31,6 +32,25 @@ def id_candidates(api: DataFrame) -> DataFrame:
     )
 
 
+def shadowed(documents: DataFrame, feed: Feed) -> DataFrame:
+    """The documents whose key an earlier one has: the `live_doc_id` that takes their updates, and if it `differs`."""
+    keyed = documents.select("doc_id", "title", feed.key().alias("key"), F.struct(*feed.fields).alias("fields"))
+    repeated = (
+        keyed.groupBy("key")
+        .agg(
+            F.min("doc_id").alias("live_doc_id"),
+            F.min_by("fields", "doc_id").alias("live"),
+            F.count("*").alias("copies"),
+        )
+        .where(F.col("copies") > 1)
+    )
+    later = lookup(keyed, repeated, "key", "inner").where(F.col("doc_id") > F.col("live_doc_id"))
+    differs = ~F.col("fields").eqNullSafe(F.col("live"))
+    return later.select(
+        F.lit(feed.collection).alias("collection"), "doc_id", "title", "live_doc_id", differs.alias("differs")
+    )
+
+
 def with_sightings(shop: DataFrame, records: DataFrame, hours: int = RETIRE_AFTER_HOURS) -> DataFrame:
     """Add when the shop last showed each document's title, and whether that makes it `retired`.
 

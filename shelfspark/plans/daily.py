@@ -58,7 +58,7 @@ class DailyRun:
         self.spark, self.data_dir = spark, data_dir
         self.run_id = run_id or datetime.now(UTC).date().isoformat()
         self.store = Store(spark, out_dir)
-        self.topics = Topics(Store(spark, topic_dir) if topic_dir else self.store.below("topics"))
+        self.topics = Topics(Store(spark, topic_dir)) if topic_dir else Topics.within(self.store)
         self.workspace = self.store.below(f"runs/{self.run_id}")
         self.drain = Drain(self.workspace)
 

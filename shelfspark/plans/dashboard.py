@@ -8,12 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.feeds import API, FEEDS, SHOP, Feed
+from shelfspark.feeds import API, FEEDS, SHOP
 from shelfspark.operators import catalog, charts, metrics, upsert
 from shelfspark.operators.frames import union_all
 from shelfspark.session import side_by_side
 from shelfspark.sources.collections import (
-    collection_table,
     current_collection,
     load_collection,
     read_collection,
@@ -56,13 +55,15 @@ def dashboard_kpis(
     """The headline figures between two snapshots: take one, load both feeds, and show live counts beside its prices."""
     store = Store(spark, out_dir)
     before = {feed: current_collection(store, data_dir, feed) for feed in FEEDS}
-    snapshot = snapshot_table(store).replace(metrics.build_snapshot(before[API], before[SHOP], generated_at))
+    snapshot_table(store).replace(metrics.build_snapshot(before[API], before[SHOP], generated_at))
+    records = {feed: read_records(spark, data_dir, feed) for feed in FEEDS}
+    side_by_side(spark, lambda feed: load_collection(store, feed, before[feed], records[feed]), FEEDS)
+    return headline_figures(spark, store.path)
 
-    def load(feed: Feed) -> DataFrame:
-        load_collection(store, feed, before[feed], read_records(spark, data_dir, feed))
-        return collection_table(store, feed).read()
 
-    return metrics.headline_figures(*side_by_side(spark, load, FEEDS), snapshot.read())
+def headline_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A folder's live document counts beside the prices of its stored snapshot, which are 0 if it has none."""
+    return metrics.headline_figures(*read_collections(spark, data_dir), snapshot_table(Store(spark, data_dir)).read())
 
 
 def most_expensive_books(spark: SparkSession, data_dir: str, limit: int = metrics.TOP_N) -> DataFrame:

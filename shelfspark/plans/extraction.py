@@ -87,6 +87,11 @@ def crawl_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return _walk(spark, data_dir).differences()
 
 
+def shop_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shop's range, stock and geometric mean price per finished crawl; the collection mixes all shops together."""
+    return _walk(spark, data_dir).price_levels()
+
+
 def refetch_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the listing and detail URLs that the fetcher should try again to mend crawls and unknown categories."""
     urls = _walk(spark, data_dir).refetch_list(read_input(spark, data_dir, "detail_pages"))

@@ -17,6 +17,7 @@ from shelfspark.session import side_by_side
 from shelfspark.sources.collections import collection_table, current_collection, load_collection, read_collection
 from shelfspark.sources.inputs import read_input, read_records
 from shelfspark.sources.tables import Store
+from shelfspark.sources.topics import read_messages
 
 
 def load_api_collection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -59,19 +60,16 @@ def upsert_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def rebuild_from_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace both collections with what replaying every retained message into empty ones gives."""
-    retained = read_input(spark, data_dir, "topic_messages")
-    place = ["topic", "first_partition", "first_offset", "records"]
+    retained = read_messages(spark, data_dir)
     with cached(messages.last_message_per_key(retained, carry=[*ALL_FIELDS, messages.rejected_payload()])) as last:
-        documents = last.where(F.col("reason").isNull()).withColumns(
-            {
-                "doc_id": messages.message_number(F.col("first_seq"), retained),
-                "first_partition": F.col("first_seq.msg_partition"),
-                "first_offset": F.col("first_seq.msg_offset"),
-            }
-        )
-        tables = {f.collection: messages.of_feeds(documents, [f]).select("doc_id", *place, *f.fields) for f in FEEDS}
+        tables = {feed.collection: messages.as_documents(last, feed) for feed in FEEDS}
         saved = Store(spark, out_dir).save_all({**tables, "rejected_messages": messages.rejected(last)})
-    return union_all(saved[feed.collection] for feed in FEEDS).drop("doc_id")
+    return union_all(saved[name] for name in tables).drop("doc_id", "first_seq", "last_seq")
+
+
+def shadowed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that no load will ever update, because an earlier one has their key, yet that all metrics count."""
+    return union_all(upkeep.shadowed(read_collection(spark, data_dir, feed), feed) for feed in FEEDS)
 
 
 def api_id_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

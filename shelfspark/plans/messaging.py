@@ -11,9 +11,9 @@ from shelfspark.operators.frames import cached, spread, union_all
 from shelfspark.operators.record_transform import STOCK_LEVEL, RecordFunction, read_stock_level, transform_records
 from shelfspark.schemas import MESSAGE_COLUMNS
 from shelfspark.session import side_by_side
-from shelfspark.sources.inputs import read_input, read_records, stream_input
+from shelfspark.sources.inputs import read_input, read_records
 from shelfspark.sources.tables import Store
-from shelfspark.sources.topics import Topics
+from shelfspark.sources.topics import Topics, read_messages, stream_messages
 from shelfspark.streaming.drain import Drain
 from shelfspark.streaming.runner import run_until_drained
 
@@ -43,13 +43,13 @@ def publish_feeds(
     A second call with the same `run_id` sends nothing again.
     """
     store, label = Store(spark, out_dir), run_id or uuid.uuid4().hex
-    topics = Topics(store)
+    topics = Topics.within(store)
     records = {feed: read_input(spark, data_dir, feed.raw_table) for feed in FEEDS}
     sent = side_by_side(spark, lambda feed: topics.publish(feed, records[feed], label), FEEDS)
     store.report("publish_feeds", {feed.topic: count for feed, count in zip(FEEDS, sent)})
 
     message = F.col("payload").cast("string")
-    return union_all(topics.table(feed).read() for feed in FEEDS).select(
+    return topics.read().select(
         "topic",
         F.col("msg_offset").alias("seq"),
         message.alias("message"),
@@ -78,21 +78,21 @@ def drain_scraped_topic(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def rejected_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the messages that cannot be normalized to a quarantine table, with their reason and original bytes."""
-    decoded = messages.decode_messages(spread(read_input(spark, data_dir, "topic_messages")))
+    decoded = messages.decode_messages(spread(read_messages(spark, data_dir)))
     return Store(spark, out_dir).save("rejected_messages", messages.rejected(decoded).distinct())
 
 
 def compact_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write new topics that hold only each book's last message, so that replaying them is cheap and ends the same."""
-    retained = read_input(spark, data_dir, "topic_messages")
+    retained = read_messages(spark, data_dir)
     with cached(messages.last_message_per_key(retained, carry=["published_at", "payload"])) as last:
         kept = last.where(F.col("reason").isNull()).select(*MESSAGE_COLUMNS, (F.col("records") - 1).alias("superseded"))
-        tables = {feed.topic: messages.of_feeds(kept, [feed]) for feed in FEEDS}
+        tables = {f"{Topics.FOLDER}/{feed.topic}": messages.of_feeds(kept, [feed]) for feed in FEEDS}
         saved = Store(spark, out_dir).save_all({**tables, "rejected_messages": messages.rejected(last)})
-    return union_all(saved[feed.topic] for feed in FEEDS)
+    return union_all(saved[name] for name in tables)
 
 
 def _drain(spark: SparkSession, data_dir: str, out_dir: str | None, *feeds: Feed) -> Drain:
     drain = Drain(Store(spark, out_dir).below("_".join(["drain", *(feed.name for feed in feeds)])), feeds)
-    run_until_drained(spark, drain.writer(stream_input(spark, data_dir, "topic_messages")))
+    run_until_drained(spark, drain.writer(stream_messages(spark, data_dir)))
     return drain

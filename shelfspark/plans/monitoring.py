@@ -6,6 +6,7 @@ from shelfspark.feeds import FEEDS
 from shelfspark.operators import audits
 from shelfspark.operators.frames import union_all
 from shelfspark.sources.inputs import read_input
+from shelfspark.sources.topics import read_messages
 
 _REQUEST_TABLES = {"search": "search_responses", "listing": "listing_pages", "detail": "detail_pages"}
 
@@ -17,12 +18,12 @@ def feed_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and JSON types the messages carry and since when, including fields that the normalizers drop."""
-    return audits.schema_drift(read_input(spark, data_dir, "topic_messages"))
+    return audits.schema_drift(read_messages(spark, data_dir))
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost, redelivered and late messages in each topic partition, to check before a replay."""
-    return audits.offset_audit(read_input(spark, data_dir, "topic_messages"))
+    return audits.offset_audit(read_messages(spark, data_dir))
 
 
 def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,14 @@ from shelfspark.operators.metrics import flatten_snapshot
 from shelfspark.sources.collections import read_collection
 from shelfspark.sources.inputs import read_input
 from shelfspark.sources.tables import Store
+from shelfspark.sources.topics import read_messages
 from shelfspark.streaming.alerts import ALERT_BELOW, PriceDropAlerts
-from shelfspark.streaming.collections import CollectionStream, SnapshotStream
+from shelfspark.streaming.collections import CollectionStream
 from shelfspark.streaming.enrich import AuthorEnrichment
 from shelfspark.streaming.replay import MIN_BATCHES, Replay, run_replay
 from shelfspark.streaming.runner import StreamingJob
 from shelfspark.streaming.scrape import PageStream
+from shelfspark.streaming.snapshot import SnapshotStream
 from shelfspark.streaming.traffic import PublishBursts, TopicRates
 
 # The column that says in which order each table's rows arrived.
@@ -111,8 +113,8 @@ def _upsert(store: Store, data_dir: str, feed: Feed, batches: int) -> DataFrame:
 
 def _replay(job: StreamingJob, data_dir: str, batches: int, *tables: str) -> None:
     spark = job.store.spark
-    replays = [
-        Replay(spread(read_input(spark, data_dir, table)), _ARRIVAL_ORDER[table], job.store.below(table), batches)
-        for table in tables
-    ]
+    replays = []
+    for table in tables:
+        rows = read_messages(spark, data_dir) if table == "topic_messages" else read_input(spark, data_dir, table)
+        replays.append(Replay(spread(rows), _ARRIVAL_ORDER[table], job.store.below(table), batches))
     run_replay(spark, job.writer(*(replay.stream for replay in replays)), *replays)

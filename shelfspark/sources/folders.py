@@ -10,21 +10,19 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors share for intermediate data, made the session's checkpoint folder if need be."""
+    """The folder that all executors share for intermediate data. Only a local session gets one if none is set."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="shelfspark-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfspark-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/shelfspark-{uuid.uuid4().hex}"
+    """A new, unused path in the shared folder. All those of one application have the same parent."""
+    return f"{shared_folder(spark)}/shelfspark-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -1,26 +1,53 @@
 """Message topics kept as folders: one append-only table of messages per topic."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark import schemas
 from shelfspark.feeds import FEEDS, Feed
+from shelfspark.operators.frames import union_all
 from shelfspark.operators.messages import encode_messages
-from shelfspark.sources.inputs import stream_files
+from shelfspark.sources.inputs import read_input, stream_files, stream_input
 from shelfspark.sources.tables import Store, Table
 
 
 class Topics:
+    """The topics in a store of their own."""
+
+    FOLDER = "topics"
+
     def __init__(self, store: Store):
         self.store = store
 
+    @classmethod
+    def within(cls, store: Store) -> "Topics":
+        """The topics at their usual place in an output folder."""
+        return cls(store.below(cls.FOLDER))
+
     def table(self, feed: Feed) -> Table:
         return self.store.table(feed.topic, schemas.MESSAGE)
 
+    def exist(self) -> bool:
+        return any(self.table(feed).exists() for feed in FEEDS)
+
     def publish(self, feed: Feed, records: DataFrame, label: str) -> int:
         """Append one message per record, at most once per label, and return how many the topic holds under it."""
         return self.table(feed).append(encode_messages(records, feed), label).read_labelled(label).count()
 
+    def read(self) -> DataFrame:
+        return union_all(self.table(feed).read() for feed in FEEDS)
+
     def stream(self) -> DataFrame:
-        """The messages of both topics from their start."""
+        """The messages of both topics from their start. What a failed publish left behind comes as redelivered."""
         topics = ",".join(feed.topic for feed in FEEDS)
         return stream_files(self.store.spark, f"{self.store.path}/{{{topics}}}/*", schemas.MESSAGE)
+
+
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A folder's messages: those that jobs published there, or else the folder's input table of retained messages."""
+    topics = Topics.within(Store(spark, data_dir))
+    return topics.read() if topics.exist() else read_input(spark, data_dir, "topic_messages")
+
+
+def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    topics = Topics.within(Store(spark, data_dir))
+    return topics.stream() if topics.exist() else stream_input(spark, data_dir, "topic_messages")

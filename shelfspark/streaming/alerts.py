@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfspark.operators.frames import union_all
+from shelfspark.operators.frames import matching, union_all
 from shelfspark.operators.history import priced
 from shelfspark.operators.normalize import normalize_shop
 from shelfspark.operators.ordered import Ordering, previous
@@ -33,8 +33,7 @@ class PriceDropAlerts:
         return each_batch(prices, self.store, self.apply)
 
     def apply(self, prices: DataFrame, label: str) -> None:
-        latest = _last_price(prices)
-        remembered = self._last_prices.read_unfolded().join(latest, "title", "left_semi")
+        remembered = matching(self._last_prices.read_unfolded(), prices, "title")
         with_old = Ordering(prices, ["title"], ["seq"]).scan(
             union_all([prices, remembered]), old_price=previous(F.col("price"))
         )
@@ -42,7 +41,7 @@ class PriceDropAlerts:
         alerts = drops.select("seq", "title", "seen_at", "old_price", F.col("price").alias("new_price"))
         # Alerts go first, so that a retry never works them out from prices that include its own batch.
         self.alerts.append(alerts, label)
-        self._last_prices.append(latest, label)
+        self._last_prices.append(_last_price(prices), label)
 
 
 def _last_price(prices: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Folding the topics into the collections, and keeping the metrics snapshot current, as messages arrive.
+"""Folding the topics into the collections as messages arrive.
 
 Keys never expire, so the state is the collection itself and not a state store. Since a document remembers its first and
 last message, redelivered, replayed and out-of-order messages need no special care.
@@ -11,17 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfspark import schemas
-from shelfspark.feeds import API, FEEDS, SHOP, Feed
+from shelfspark.feeds import Feed
 from shelfspark.operators import upsert
-from shelfspark.operators.frames import cached
 from shelfspark.operators.messages import accepted, decode_messages, message_seq, rejected, rejected_payload
-from shelfspark.operators.metrics import build_snapshot
 from shelfspark.session import side_by_side
-from shelfspark.sources.collections import snapshot_table
 from shelfspark.sources.tables import Store
 from shelfspark.streaming.runner import each_batch
 
-_SEQ = "STRUCT<msg_offset: BIGINT, msg_partition: INT>"
+MESSAGE_SEQ = "STRUCT<msg_offset: BIGINT, msg_partition: INT>"
 
 
 class CollectionStream:
@@ -33,7 +30,7 @@ class CollectionStream:
         self._tables = {
             feed: store.folded_table(
                 f"streamed_{feed.collection}",
-                f"doc_id BIGINT, first_seq {_SEQ}, last_seq {_SEQ}, {feed.record_schema}",
+                f"doc_id BIGINT, first_seq {MESSAGE_SEQ}, last_seq {MESSAGE_SEQ}, {feed.record_schema}",
                 partial(_fold, feed),
             )
             for feed in feeds
@@ -42,7 +39,7 @@ class CollectionStream:
     def start_from(self, feed: Feed, documents: DataFrame) -> "CollectionStream":
         """Begin with a copy of stored documents, unless the stream has begun already."""
         if not self._tables[feed].exists():
-            untouched = F.lit(None).cast(_SEQ)
+            untouched = F.lit(None).cast(MESSAGE_SEQ)
             self._tables[feed].replace(documents.withColumns({"first_seq": untouched, "last_seq": untouched}))
         return self
 
@@ -51,7 +48,7 @@ class CollectionStream:
         return each_batch(decoded, self.store, self.apply)
 
     def apply(self, decoded: DataFrame, label: str) -> None:
-        writes = [(table, _changes(decoded, feed)) for feed, table in self._tables.items()]
+        writes = [(table, _net_changes(decoded, feed)) for feed, table in self._tables.items()]
         writes.append((self._rejects, rejected(decoded)))
         side_by_side(self.store.spark, lambda write: write[0].append(write[1], label), writes)
 
@@ -72,28 +69,14 @@ class CollectionStream:
         return self._rejects.read().distinct()
 
 
-class SnapshotStream(CollectionStream):
-    """Builds both collections from nothing and replaces the metrics snapshot after every batch.
+def message_changes(decoded: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's accepted messages as changes to its collection."""
+    records = accepted(decoded, feed).withColumn("seq", message_seq())
+    return upsert.as_changes(records).select("first_seq", "last_seq", *feed.fields)
 
-    The snapshot is taken from the updated collections, so whatever a batch overwrites is gone from the maximum and the
-    top lists too, which running totals could not take back.
-    """
 
-    def __init__(self, store: Store):
-        super().__init__(store, *FEEDS)
-        self.snapshot = snapshot_table(store)
-
-    def apply(self, decoded: DataFrame, label: str) -> None:
-        super().apply(decoded, label)
-        self.refresh(label)
-
-    def refresh(self, label: str = "") -> None:
-        with cached(self.documents(SHOP).drop("last_seq", "availability")) as shop:
-            self.snapshot.replace(build_snapshot(self.documents(API), shop, position="first_seq"), label)
-
-
-def _changes(decoded: DataFrame, feed: Feed) -> DataFrame:
-    latest = upsert.latest_per_key(upsert.as_changes(accepted(decoded, feed).withColumn("seq", message_seq())), feed)
+def _net_changes(decoded: DataFrame, feed: Feed) -> DataFrame:
+    latest = upsert.latest_per_key(message_changes(decoded, feed), feed)
     return latest.select(F.lit(None).cast("bigint").alias("doc_id"), "first_seq", "last_seq", *feed.fields)
 
 

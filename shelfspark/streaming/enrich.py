@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shelfspark.feeds import SHOP
 from shelfspark.functions.books import author_or_dash
 from shelfspark.operators.catalog import work_by_title
-from shelfspark.operators.frames import lookup
+from shelfspark.operators.frames import lookup, matching
 from shelfspark.operators.messages import accepted, decode_messages, of_feeds
 from shelfspark.sources.tables import Store
 from shelfspark.streaming.runner import distinct_messages, each_batch
@@ -34,7 +34,7 @@ class AuthorEnrichment:
         return each_batch(records.drop("availability", "rating", "source"), self.store, self.apply)
 
     def apply(self, records: DataFrame, label: str) -> None:
-        enriched = lookup(records, self._works.read(), "title").select(
+        enriched = lookup(records, matching(self._works.read(), records, "title"), "title").select(
             *records.columns, F.col("api_docs").isNotNull().alias("matched"), author_or_dash().alias("author"), "year"
         )
         self.records.append(enriched, label)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shelfspark.functions.fetches import fetch_succeeded
 from shelfspark.functions.text import UNKNOWN
 from shelfspark.functions.times import epoch_seconds, time_literal
-from shelfspark.operators.frames import union_all
+from shelfspark.operators.frames import matching, union_all
 from shelfspark.operators.ordered import Ordering, max_before
 from shelfspark.operators.pages import parse_details, parse_listings, products_of
 from shelfspark.sources.tables import Store
@@ -55,7 +55,7 @@ class PageStream:
         earliest, latest = arrivals.agg(F.min("fetched_at"), F.max("fetched_at")).first()
         wait = F.lit(self.max_wait)
         in_reach = F.col("fetched_at").between(time_literal(earliest) - wait, time_literal(latest) + wait)
-        paired = self._pair(self._arrivals.read().where(in_reach))
+        paired = self._pair(matching(self._arrivals.read().where(in_reach), arrivals, ["crawl_id", "url"]))
         news = paired.where((F.col("batch") == label) | (F.col("found.batch") == label))
         self._pairs.append(_last_detail(news.select("product", "found.detail")), label)
 

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from functools import cache
 from html.parser import HTMLParser
+from statistics import fmean, geometric_mean
 from urllib.parse import urljoin, urlsplit
 
 from tests.support import read_rows
@@ -408,6 +409,23 @@ class Expected:
                         detail_url=url, title=(earlier | now)[url]["title"], old_price=old, new_price=new
                     )
 
+    def shop_price_levels(self):
+        for walk in self.walks():
+            if walk["stop_reason"] not in ("not_found", "empty") or not walk["kept"]:
+                continue
+            listed = [(page, row) for page in walk["kept"] for row in page["products"]]
+            rows = {
+                id(r) if r["detail_url"] == page["url"] else r["detail_url"]: r for page, r in listed[::-1]
+            }.values()
+            prices, ratings = ([row[name] for row in rows if row[name]] for name in ("price", "rating"))
+            yield only(walk, "base_url", "crawl_id") | dict(
+                products=len(rows),
+                in_stock_share=fmean(row["availability"].lower().startswith("in stock") for row in rows),
+                unpriced=len(rows) - len(prices),
+                typical_price=geometric_mean(prices) if prices else None,
+                avg_rating=fmean(ratings) if ratings else None,
+            )
+
     def title_collisions(self):
         products = [row | {"title": (row["title"] or "").strip()} for row in self.listing_products()]
         for (crawl_id, title), rows in grouped(products, "crawl_id", "title").items():

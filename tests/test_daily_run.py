@@ -3,7 +3,7 @@
 import pytest
 
 from shelfspark.feeds import API, FEEDS, SHOP
-from shelfspark.plans import dashboard, extraction
+from shelfspark.plans import dashboard, extraction, loading
 from shelfspark.plans.daily import STAGES, DailyRun
 from shelfspark.sources.tables import Store
 from tests.brute_force import Expected
@@ -68,3 +68,12 @@ def test_lost_crawls_are_reported(spark, awkward_dir, tmp_path):
     store = Store(spark, str(tmp_path))
     assert lost and tuples(store.table("lost_crawls").read().select("crawl_id")) == lost
     assert store.last_report("scrape_catalog") == {"lost_crawls": len(lost)}
+
+
+def test_a_rebuild_from_the_runs_topics_is_recognized_by_the_next_run(spark, awkward_dir, empty_dir, tmp_path):
+    out_dir = str(tmp_path)
+    DailyRun(spark, awkward_dir, out_dir, run_id="day1").run(stop_after="publish_scraped")
+    rebuilt = loading.rebuild_from_topics(spark, out_dir, out_dir)
+    assert rebuilt.where("title IS NULL").count() > 0
+    counts = DailyRun(spark, empty_dir, out_dir, run_id="day2").run().stage_counts()
+    assert counts.where("consumed > 0 AND loaded = 0").count() == len(FEEDS)

@@ -37,6 +37,12 @@ def test_publishing_appends_but_only_once_per_run(spark, tiny_dir, tmp_path):
     assert counts == [counts[0], counts[0], 2 * counts[0]]
 
 
+def test_published_records_drain_to_their_normalized_form(spark, awkward_dir, tmp_path):
+    messaging.publish_feeds(spark, awkward_dir, str(tmp_path))
+    drained = messaging.drain_scraped_topic(spark, str(tmp_path)).withColumnRenamed("msg_offset", "seq")
+    assert_same_rows(drained.drop("msg_partition"), dicts(messaging.normalize_scraped_feed(spark, awkward_dir)))
+
+
 def test_compacted_topics_replay_to_the_same_documents_and_compact_no_further(spark, awkward_dir, tmp_path):
     compacted = dicts(messaging.compact_topics(spark, awkward_dir))
     compacted_dir = write_tables(tmp_path, topic_messages=compacted)

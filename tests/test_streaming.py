@@ -17,11 +17,12 @@ from shelfspark.sources.collections import read_collection
 from shelfspark.sources.inputs import stream_files
 from shelfspark.sources.tables import MAX_PARTS_SETTING, Store
 from shelfspark.streaming.alerts import PriceDropAlerts
-from shelfspark.streaming.collections import CollectionStream, SnapshotStream
+from shelfspark.streaming.collections import CollectionStream
 from shelfspark.streaming.drain import Drain
 from shelfspark.streaming.enrich import AuthorEnrichment
 from shelfspark.streaming.runner import run_until_drained
 from shelfspark.streaming.scrape import PageStream
+from shelfspark.streaming.snapshot import SnapshotStream
 from shelfspark.streaming.traffic import PublishBursts, TopicRates
 from tests.brute_force import Expected
 from tests.support import arrow_table, assert_same_rows, dicts, read_rows, sql_rows
@@ -102,8 +103,9 @@ def test_upserts(spark, awkward_dir, store, deliver, messages, expected):
     assert_same_rows(job.rejects(), expected.rejected_messages())
 
 
-def test_snapshot(store, deliver, messages, expected):
-    job = deliver(SnapshotStream(store), topic_messages=messages)
+@pytest.mark.parametrize("reserve", [12, 1000])
+def test_snapshot(store, deliver, messages, expected, reserve):
+    job = deliver(SnapshotStream(store, reserve), topic_messages=messages)
     assert_same_rows(flatten_snapshot(job.snapshot.read()), expected.stream_metrics_snapshot())
 
 

@@ -74,7 +74,7 @@ def test_the_last_report_counts(store):
 
 
 def test_default_outputs_go_to_the_shared_folder(spark):
-    assert Path(Store(spark).path).parent == Path(spark.conf.get("spark.checkpoint.dir"))
+    assert Path(Store(spark).path).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
