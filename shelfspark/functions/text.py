@@ -10,6 +10,8 @@ WHITE_SPACE = "".join(map(chr, _SPACE_CODES))
 PADDING = WHITE_SPACE + "\x1c\x1d\x1e\x1f"
 
 UNKNOWN = "unknown"
+# The two fields of a fingerprint.
+HALVES = ("high", "low")
 
 
 def as_column(column: Column | str) -> Column:
@@ -61,5 +63,5 @@ def search_pattern(pattern: str) -> str:
 
 
 def fingerprint(*values: Column | str) -> Column:
-    """A 128-bit stand-in for long join keys, wide enough that trillions of them don't collide."""
-    return F.struct(F.xxhash64(*values).alias("high"), F.xxhash64(F.lit(1), *values).alias("low"))
+    """A 128-bit stand-in for long join keys, wide enough that trillions don't collide. Nulls are skipped."""
+    return F.struct(*(F.xxhash64(F.lit(seed), *values).alias(half) for seed, half in enumerate(HALVES)))

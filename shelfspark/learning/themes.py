@@ -28,7 +28,8 @@ def subject_themes(api: DataFrame, themes: int = THEMES) -> DataFrame:
     """Every API document with its `theme_id` from 1, the `theme`'s name, and the `basis` of the assignment."""
     mentions = api.select("doc_id", F.explode(subject_set()).alias("subject"))
     vocabulary = commonest(api, subject_set(), VOCABULARY_SIZE)
-    mentions = materialize(mentions.where(F.col("subject").isin(vocabulary)))
+    common = api.sparkSession.createDataFrame(pa.table({"subject": pa.array(vocabulary, pa.string())}))
+    mentions = materialize(mentions.join(F.broadcast(common), "subject"))
     positions = _subject_positions(mentions, vocabulary, themes)
     if positions is None:
         only_theme = {"theme_id": F.lit(1), "theme": F.lit("all works"), "basis": F.lit("none")}

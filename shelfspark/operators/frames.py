@@ -25,6 +25,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def multiplied(rows: DataFrame) -> DataFrame:
+    """Mark a join side that a generator has blown up. Spark would size it by its source, and might broadcast it."""
+    return rows.hint("merge")
+
+
 def matching(rows: DataFrame, batch: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows whose key occurs in a batch. If the batch is small, the rows are only scanned and not shuffled."""
     keys = [on] if isinstance(on, str) else list(on)
@@ -76,7 +81,8 @@ def with_json(rows: DataFrame, text: Column, shape: str) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a table that is stored in too few files. A large table is left where it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.isStreaming or len(rows.inputFiles()) >= cores else rows.repartition(cores)
+    is_small = rows.rdd.getNumPartitions() <= cores
+    return rows.repartition(cores) if is_small and len(rows.inputFiles()) < cores else rows
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ class Ordering:
         self.keys, self.order = list(keys), list(order)
         self._key_hash = F.xxhash64(F.lit(0), *keys)
         self._place = F.struct(self._key_hash.alias("key_hash"), *order)
-        self._cut_count, self._cut_keys, self._cuts = self._find_cuts(like)
+        self._cut_count, self._is_cut, self._cuts = self._find_cuts(like)
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan."""
@@ -87,7 +87,7 @@ class Ordering:
         group = [*self.keys, _SLICE]
         across = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carried = (
-            self._sliced(rows.where(self._key_hash.isin(self._cut_keys)))
+            self._sliced(rows.where(self._is_cut))
             .groupBy(*group)
             .agg(*(s.slice_total(s.value, F.struct(*self.order)).alias(name) for name, s in scans.items()))
             .select(*group, F.struct(*(s.over(F.col(n), across).alias(n) for n, s in scans.items())).alias("_carried"))
@@ -102,8 +102,8 @@ class Ordering:
             .select(*dict.fromkeys([*rows.columns, *scans]))
         )
 
-    def _find_cuts(self, rows: DataFrame) -> tuple[int, list[int], Column]:
-        """The number of cuts, the hashes of the keys that have any, and the cuts as a constant sorted array."""
+    def _find_cuts(self, rows: DataFrame) -> tuple[int, Column, Column]:
+        """The number of cuts, whether a row's key has any, and the cuts as a constant sorted array."""
         rows_per_slice = int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
         samples_per_slice = min(_SAMPLES_PER_SLICE, rows_per_slice)
         cuts = (
@@ -116,7 +116,8 @@ class Ordering:
         )
         summary = F.count("*"), F.collect_set("place.key_hash"), F.to_json(F.collect_list("place"))
         count, key_hashes, as_json = cuts.agg(*summary).first()
-        return count, key_hashes, F.sort_array(F.from_json(F.lit(as_json), ArrayType(cuts.schema["place"].dataType)))
+        places = F.from_json(F.lit(as_json), ArrayType(cuts.schema["place"].dataType))
+        return count, self._key_hash.isin(key_hashes), F.sort_array(places)
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add the slice number: how many cuts come up to the row, by binary search; 0 if its key has none."""
@@ -126,7 +127,7 @@ class Ordering:
 
         steps = F.lit([2**power for power in reversed(range(self._cut_count.bit_length()))])
         number = F.when(F.col("_place").isNotNull(), F.aggregate(steps, F.lit(0), advance))
-        placed = rows.withColumn("_place", F.when(self._key_hash.isin(self._cut_keys), self._place))
+        placed = rows.withColumn("_place", F.when(self._is_cut, self._place))
         return placed.withColumn(_SLICE, F.coalesce(number, F.lit(0))).drop("_place")
 
 

@@ -7,12 +7,20 @@ held by millions of works thus costs as little per work as one held by two.
 Works with too many subjects to list their subsets are matched through their rarest subjects, which misses nothing.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.books import subject_set
-from shelfspark.functions.text import fingerprint
-from shelfspark.operators.frames import evaluate_once, lookup, materialize, materialize_and_count, top_per_group
+from shelfspark.functions.text import HALVES, fingerprint
+from shelfspark.operators.frames import (
+    evaluate_once,
+    lookup,
+    materialize,
+    materialize_and_count,
+    multiplied,
+    spread,
+    top_per_group,
+)
 
 NEIGHBOURS = 5
 MIN_SIMILARITY = 0.6
@@ -73,24 +81,20 @@ def _jaccard(common: Column, size: Column, other_size: Column) -> Column:
 def _through_subsets(profiles: DataFrame, keep: int, min_similarity: float) -> DataFrame:
     """Candidates with a lower bound on their similarity, which is exact for those that end up among the best."""
     all_masks = F.sequence(F.lit(1), F.call_function("shiftleft", F.lit(1), F.size("shared")) - 1)
-    subset = F.filter("shared", lambda _, index: F.getbit("mask", index) == 1)
+    chosen = (F.when(F.getbit("mask", F.lit(at)) == 1, F.get("shared", at)) for at in range(MAX_ENUMERATED_SUBJECTS))
     postings = (
-        profiles.withColumn("mask", F.explode(all_masks))
+        spread(profiles)
+        .withColumn("mask", F.explode(all_masks))
         .withColumn("common", F.bit_count("mask"))
         .where(F.col("common") / F.col("size") >= min_similarity)
-        .withColumn("subset", subset)
-        .select("profile", "size", "members", "common", fingerprint("subset").alias("subset"))
-    )
-    holders = postings.select("subset", F.col("size").alias("other_size"), F.explode("members").alias("similar_doc_id"))
-    smallest = (
-        top_per_group(holders, ["subset"], ["other_size", "similar_doc_id"], keep)
-        .groupBy("subset")
-        .agg(F.collect_list(F.struct("other_size", "similar_doc_id")).alias("holders"))
-        .where(F.size("holders") > 1)
+        .withColumn("subset", fingerprint(*chosen))
+        .select("profile", "size", "members", "common", "subset.*")
     )
+    holders = postings.select(*HALVES, F.col("size").alias("other_size"), F.explode("members").alias("similar_doc_id"))
+    smallest = top_per_group(holders, HALVES, ["other_size", "similar_doc_id"], keep)
+    has_company = F.count("*").over(Window.partitionBy(*HALVES)) > 1
     return (
-        lookup(postings, smallest, "subset", "inner")
-        .select("profile", "size", "common", F.inline("holders"))
+        lookup(postings, multiplied(smallest.withColumn("useful", has_company).where("useful")), HALVES, "inner")
         .select("profile", "similar_doc_id", _jaccard(F.col("common"), F.col("size"), F.col("other_size")))
         .where(F.col("similarity") >= min_similarity)
     )
@@ -107,7 +111,7 @@ def _through_rare_subjects(profiles: DataFrame, is_long: Column, min_similarity:
     probes = rarest.where(is_long).select("subject", F.col("profile").alias("long"))
     partners = rarest.where(F.size("shared") / (MAX_ENUMERATED_SUBJECTS + 1) >= min_similarity)
     both_ways = F.stack(F.lit(2), "long", "profile", "profile", "long").alias("profile", "other")
-    pairs = probes.join(partners.select("subject", "profile"), "subject").select(both_ways).distinct()
+    pairs = probes.join(multiplied(partners.select("subject", "profile")), "subject").select(both_ways).distinct()
     others = profiles.toDF("other", "other_size", "other_shared", "other_members")
     common = F.size(F.array_intersect("shared", "other_shared"))
     return (

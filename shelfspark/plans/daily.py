@@ -14,6 +14,7 @@ from shelfspark.operators.metrics import build_snapshot, flatten_snapshot
 from shelfspark.operators.ordered import Ordering, rows_before
 from shelfspark.plans import extraction
 from shelfspark.session import side_by_side
+from shelfspark.sources import folders
 from shelfspark.sources.collections import current_collection, load_collection, snapshot_table
 from shelfspark.sources.tables import Store
 from shelfspark.sources.topics import Topics
@@ -40,7 +41,7 @@ _EXTRACTIONS = {
 
 
 class DailyRun:
-    """One run, named by `run_id`, which defaults to today's date.
+    """One run, named by `run_id`, which defaults to that of the last run if it stopped, and else to today's date.
 
     Every stage writes its output and then a report of what it counted. A stage that has its report is finished, so
     running again with the same id and locations goes on after the last finished stage. A stage that stopped halfway is
@@ -56,10 +57,11 @@ class DailyRun:
         run_id: str | None = None,
     ):
         self.spark, self.data_dir = spark, data_dir
-        self.run_id = run_id or datetime.now(UTC).date().isoformat()
         self.store = Store(spark, out_dir)
+        runs = self.store.below("runs")
+        self.run_id = run_id or _stopped_run(runs) or datetime.now(UTC).date().isoformat()
         self.topics = Topics(Store(spark, topic_dir)) if topic_dir else Topics.within(self.store)
-        self.workspace = self.store.below(f"runs/{self.run_id}")
+        self.workspace = runs.below(self.run_id)
         self.drain = Drain(self.workspace)
 
     def run(self, stop_after: str = STAGES[-1]) -> "DailyRun":
@@ -126,6 +128,11 @@ class DailyRun:
         return {}
 
 
+def _stopped_run(runs: Store) -> str | None:
+    names = folders.child_names(runs.spark, runs.path)
+    return names[-1] if names and runs.below(names[-1]).last_report(STAGES[-1]) is None else None
+
+
 def daily_catalog_run(
     spark: SparkSession,
     data_dir: str,

@@ -3,7 +3,9 @@ WITH marked AS (
     FROM (SELECT *, struct_pack(price, availability, rating, category) AS state FROM @normalized_shop_records)
     WHERE title IS NOT NULL
 ),
-numbered AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY title ORDER BY seen_at, seq) AS "version" FROM marked)
+numbered AS (
+    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY title ORDER BY seen_at, seq) AS "version" FROM marked
+)
 SELECT
     title, "version", price, availability, rating, category,
     count(*) AS records,

@@ -10,7 +10,8 @@ checks AS (
         feed,
         seen_at,
         field,
-        regexp_replace(raw, padding, '', 'g') = '' OR (field IN ('availability', 'category') AND raw = 'unknown') AS blank,
+        regexp_replace(raw, padding, '', 'g') = ''
+            OR (field IN ('availability', 'category') AND raw = 'unknown') AS blank,
         regexp_matches(raw, padding) AS odd
     FROM texts, @padding_patterns
     UNION ALL SELECT 'api', seen_at, 'year', year = 0, year < 0 OR year > year(seen_at) FROM api_feed

@@ -1,7 +1,8 @@
 WITH states AS (
     SELECT title, seq, seen_at, regexp_matches(availability, '^[Ii][Nn] [Ss][Tt][Oo][Cc][Kk]') AS in_stock
     FROM @normalized_shop_records
-    WHERE title IS NOT NULL AND (in_stock OR regexp_matches(availability, '^[Oo][Uu][Tt] [Oo][Ff] [Ss][Tt][Oo][Cc][Kk]'))
+    WHERE title IS NOT NULL
+        AND (in_stock OR regexp_matches(availability, '^[Oo][Uu][Tt] [Oo][Ff] [Ss][Tt][Oo][Cc][Kk]'))
 ),
 -- Counted backwards, a spell shares its number with the record that ends it.
 numbered AS (

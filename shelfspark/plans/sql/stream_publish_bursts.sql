@@ -1,5 +1,7 @@
 WITH marked AS (
-    SELECT *, published_at > lag(published_at) OVER (PARTITION BY topic ORDER BY published_at) + INTERVAL 15 SECOND AS starts
+    SELECT
+        *,
+        published_at > lag(published_at) OVER (PARTITION BY topic ORDER BY published_at) + INTERVAL 15 SECOND AS starts
     FROM (SELECT DISTINCT topic, msg_partition, msg_offset, published_at FROM topic_messages)
 )
 SELECT

@@ -60,7 +60,7 @@ def run_until_drained(spark: SparkSession, writer: DataStreamWriter) -> None:
     # Expired state can wait for the next batch that has data.
     with session_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
         query = writer.trigger(availableNow=True).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

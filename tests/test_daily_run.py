@@ -17,7 +17,8 @@ def assert_finished(run: DailyRun) -> None:
 
 def test_stopping_after_every_stage_repeats_none(spark, awkward_dir, tmp_path):
     for stage in STAGES:
-        run = DailyRun(spark, awkward_dir, str(tmp_path), run_id="day1").run(stop_after=stage)
+        # Only the first start names the run; the others find it unfinished.
+        run = DailyRun(spark, awkward_dir, str(tmp_path), run_id="day1" if stage == STAGES[0] else None).run(stage)
         assert [name for name in STAGES if run.workspace.last_report(name) is not None][-1] == stage
     files = set(tmp_path.rglob("*"))
     assert_finished(run.run())

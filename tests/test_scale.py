@@ -111,3 +111,9 @@ def test_filters_and_columns_reach_the_scan(spark, tiny_dir):
 def test_top_lists_are_cut_before_the_shuffle(spark, tiny_dir):
     assert "TakeOrderedAndProject" in plan_of(jobs()["top_chart_series"](spark, tiny_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(jobs()["top_books_per_category"](spark, tiny_dir)))
+
+
+@pytest.mark.parametrize("name", ["similar_works", "fuzzy_author_lookup"])
+def test_exploded_keys_are_never_broadcast_on_the_strength_of_a_small_source(spark, tiny_dir, name):
+    joins = re.findall(r"(\w+Join) \[[^]]*high#", plan_of(jobs()[name](spark, tiny_dir)))
+    assert set(joins) == {"SortMergeJoin"}
