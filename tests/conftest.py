@@ -1,13 +1,18 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from shelfspark.cli import jobs
+from shelfspark.operators.frames import materialize
 from shelfspark.operators.ordered import ROWS_PER_SLICE_SETTING
 from shelfspark.session import build_session, session_settings
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
+THIN_SLICE_ROWS = "5"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,6 +20,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "2",
             "spark.driver.memory": "6g",
             # On tables this small, the JVM's optimizing compiler costs more time than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -52,7 +58,7 @@ def empty_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def thin_slices(spark):
     """Treat every key with more than a few rows as hot."""
-    with session_settings(spark, {ROWS_PER_SLICE_SETTING: "5"}):
+    with session_settings(spark, {ROWS_PER_SLICE_SETTING: THIN_SLICE_ROWS}):
         yield
 
 
@@ -62,3 +68,24 @@ def data_dir(request) -> str:
     if request.param == "awkward":
         request.getfixturevalue("thin_slices")
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module")
+def job_results(request, spark):
+    """Futures of the results that a module's tests ask for, by job name and data folder.
+
+    On small tables a job leaves most cores idle, so several run at once, each in a session of its own.
+    """
+
+    def run(name: str, tables: str, folder: str):
+        session = spark.newSession()
+        if tables == "awkward":
+            session.conf.set(ROWS_PER_SLICE_SETTING, THIN_SLICE_ROWS)
+        return materialize(jobs()[name](session, folder))
+
+    pool, results = ThreadPoolExecutor(max(2, os.cpu_count() * 3 // 4)), {}
+    for case in (item.callspec.params for item in request.session.items if item.module is request.module):
+        folder = request.getfixturevalue(f"{case['data_dir']}_dir")
+        results[case["name"], folder] = pool.submit(run, case["name"], case["data_dir"], folder)
+    yield results
+    pool.shutdown(cancel_futures=True)

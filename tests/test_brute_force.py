@@ -8,5 +8,5 @@ from tests.support import assert_same_rows
 
 
 @pytest.mark.parametrize("name", [name for name in jobs() if hasattr(Expected.__wrapped__, name)])
-def test_job_matches_brute_force(spark, data_dir, name):
-    assert_same_rows(jobs()[name](spark, data_dir), getattr(Expected(data_dir), name)())
+def test_job_matches_brute_force(job_results, data_dir, name):
+    assert_same_rows(job_results[name, data_dir].result(), getattr(Expected(data_dir), name)())

@@ -73,16 +73,17 @@ def test_serial_matching_equals_applying_records_one_by_one(request, spark, hot)
             for _ in range(count):
                 ol_id = rng.choice([None, "", *[f"{world}/{rng.randrange(ids)}"] * 4])
                 author = rng.choice([None, *[str(world)] * 9])
-                target.append(
-                    dict(title=str(rng.randrange(titles)), author=author, year=len(target), subjects=[], ol_id=ol_id)
-                )
+                title = str(rng.randrange(titles))
+                target.append(dict(world=world, title=title, author=author, year=len(target), subjects=[], ol_id=ol_id))
     stored = [dict(doc_id=number, **row) for number, row in enumerate(stored)]
     records = [dict(seq=number, **row) for number, row in enumerate(records, -50)]
 
     loaded = serial_upsert(
         frame(spark, API.collection_schema, stored), frame(spark, f"seq BIGINT, {API.record_schema}", records)
     )
-    assert_same_rows(upsert.with_origin(loaded, API.fields), brute_force.upsert_serially(stored, records))
+    stored_in, records_in = (brute_force.grouped(rows, "world") for rows in (stored, records))
+    worlds = (brute_force.upsert_serially(stored_in[world], records_in[world]) for world in {*stored_in, *records_in})
+    assert_same_rows(upsert.with_origin(loaded, API.fields), [document for world in worlds for document in world])
 
 
 def test_a_rebuild_discards_the_old_collections_and_keeps_message_order(spark, awkward_dir, tmp_path):

@@ -1,4 +1,4 @@
-"""Sliced windows give what plain windows give, and really do split a hot key."""
+"""Sliced windows give what plain windows give."""
 
 import random
 from itertools import groupby
@@ -21,7 +21,7 @@ def rows(request, spark):
         for seq in range(400)
     ]
     with session_settings(spark, {ROWS_PER_SLICE_SETTING: request.param}):
-        yield frame(spark, "key STRING, day INT, seq INT, value INT", [*made, ("alone", 0, 0, 1)])
+        yield frame(spark, "key STRING, day INT, seq INT, value INT", [*made, ("alone", 0, 0, 1)]).repartition(3)
 
 
 @pytest.mark.parametrize("keys", [["key"], []])

@@ -66,7 +66,9 @@ def test_a_lookup_in_a_grouped_table_splits_hot_and_null_keys(skewed):
 
 @pytest.mark.parametrize("operator", [history.price_changes, history.book_versions])
 def test_the_history_of_a_hot_title_is_shared_among_tasks(skewed, operator):
-    assert busiest_task_share(operator(skewed)) < 0.1
+    result = operator(skewed)
+    assert busiest_task_share(result) < 0.1
+    assert "from_json" not in plan_of(result), "the cuts must be a constant, not parsed for every row"
 
 
 def test_an_upsert_spreads_hot_documents_and_keyless_inserts(skewed):
