@@ -67,8 +67,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if isinstance(kind, UnionType):
         kind = typing.get_args(kind)[0]
     is_list = typing.get_origin(kind) is Sequence
-    reader = _READERS.get(typing.get_args(kind)[0] if is_list else kind)
-    if reader:
-        flag = f"--{parameter.name.replace('_', '-')}"
-        nargs = "*" if is_list else None
-        command.add_argument(flag, type=reader, nargs=nargs, default=parameter.default, help="default: %(default)s")
+    flag, common = f"--{parameter.name.replace('_', '-')}", dict(default=parameter.default, help="default: %(default)s")
+    if kind is bool:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, **common)
+    elif reader := _READERS.get(typing.get_args(kind)[0] if is_list else kind):
+        command.add_argument(flag, type=reader, nargs="*" if is_list else None, **common)

@@ -26,6 +26,8 @@ SUBJECTS_IN_NAME = 3
 
 def subject_themes(api: DataFrame, themes: int = THEMES) -> DataFrame:
     """Every API document with its `theme_id` from 1, the `theme`'s name, and the `basis` of the assignment."""
+    if themes < 2:
+        raise ValueError("there must be at least two themes")
     mentions = api.select("doc_id", F.explode(subject_set()).alias("subject"))
     vocabulary = commonest(api, subject_set(), VOCABULARY_SIZE)
     common = api.sparkSession.createDataFrame(pa.table({"subject": pa.array(vocabulary, pa.string())}))

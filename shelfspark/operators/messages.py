@@ -60,6 +60,7 @@ def decode_messages(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataF
     packed = {field: LooseValue.pack(F.col("parsed")[field]) for field in fields}
     values = {field: LooseValue.unpack(F.col(field)) for field in fields}
 
+    # Per output column, one expression for each topic that has it, null on the messages of the other.
     choices: dict[str, list[Column]] = {"reason": [_envelope_fault()]}
     for feed in feeds:
         for name, column in _NORMALIZERS[feed](values).items():

@@ -46,6 +46,9 @@ class DailyRun:
     Every stage writes its output and then a report of what it counted. A stage that has its report is finished, so
     running again with the same id and locations goes on after the last finished stage. A stage that stopped halfway is
     safe to repeat. A run with a new id builds on the collections that the one before left in `out_dir`.
+
+    The topics are drained from their start, which also makes up for an earlier run that never loaded. Without `replay`
+    only the run's own messages are read, so that its cost doesn't grow with the topics.
     """
 
     def __init__(
@@ -55,8 +58,9 @@ class DailyRun:
         out_dir: str | None = None,
         topic_dir: str | None = None,
         run_id: str | None = None,
+        replay: bool = True,
     ):
-        self.spark, self.data_dir = spark, data_dir
+        self.spark, self.data_dir, self.replay = spark, data_dir, replay
         self.store = Store(spark, out_dir)
         runs = self.store.below("runs")
         self.run_id = run_id or _stopped_run(runs) or datetime.now(UTC).date().isoformat()
@@ -116,7 +120,8 @@ class DailyRun:
         return {"messages": sent}
 
     def _drain(self) -> dict:
-        run_until_drained(self.spark, self.drain.writer(self.topics.stream()))
+        messages = self.topics.stream(None if self.replay else self.run_id)
+        run_until_drained(self.spark, self.drain.writer(messages))
         return {row.topic: row.asDict() for row in self.drain.counts().collect()}
 
     def _load(self, feed: Feed) -> dict:
@@ -139,9 +144,10 @@ def daily_catalog_run(
     out_dir: str | None = None,
     topic_dir: str | None = None,
     run_id: str | None = None,
+    replay: bool = True,
 ) -> DataFrame:
     """Extract, publish, drain, load and take the snapshot, or finish a run that stopped. Returns the snapshot."""
-    run = DailyRun(spark, data_dir, out_dir, topic_dir, run_id).run()
+    run = DailyRun(spark, data_dir, out_dir, topic_dir, run_id, replay).run()
     return flatten_snapshot(snapshot_table(run.store).read())
 
 

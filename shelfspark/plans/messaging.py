@@ -44,7 +44,7 @@ def publish_feeds(
     """
     store, label = Store(spark, out_dir), run_id or uuid.uuid4().hex
     topics = Topics.within(store)
-    records = {feed: read_input(spark, data_dir, feed.raw_table) for feed in FEEDS}
+    records = {feed: spread(read_input(spark, data_dir, feed.raw_table)) for feed in FEEDS}
     sent = side_by_side(spark, lambda feed: topics.publish(feed, records[feed], label), FEEDS)
     store.report("publish_feeds", {feed.topic: count for feed, count in zip(FEEDS, sent)})
 

@@ -36,10 +36,13 @@ class Topics:
     def read(self) -> DataFrame:
         return union_all(self.table(feed).read() for feed in FEEDS)
 
-    def stream(self) -> DataFrame:
-        """The messages of both topics from their start. What a failed publish left behind comes as redelivered."""
-        topics = ",".join(feed.topic for feed in FEEDS)
-        return stream_files(self.store.spark, f"{self.store.path}/{{{topics}}}/*", schemas.MESSAGE)
+    def stream(self, label: str | None = None) -> DataFrame:
+        """The messages of both topics from their start, or only those published under a label.
+
+        What a failed publish left behind comes as redelivered.
+        """
+        topics, parts = ",".join(feed.topic for feed in FEEDS), f"*-added-{label}" if label else "*"
+        return stream_files(self.store.spark, f"{self.store.path}/{{{topics}}}/{parts}", schemas.MESSAGE)
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:

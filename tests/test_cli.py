@@ -8,6 +8,7 @@ from shelfspark import cli
 def test_options_follow_the_jobs_parameters():
     parse = cli.build_parser().parse_args
     assert parse(["catalog_as_of", "data", "--moment", "2026-06-03T12:00"]).moment == datetime(2026, 6, 3, 12)
+    assert parse(["daily_catalog_run", "data", "--no-replay"]).replay is False
     options = parse(["extract_search_records", "data", "--out-dir", "out", "--subjects", "sea", "war", "--limit", "3"])
     assert (options.out_dir, options.subjects, options.limit) == ("out", ["sea", "war"], 3)
 

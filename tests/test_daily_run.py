@@ -3,7 +3,7 @@
 import pytest
 
 from shelfspark.feeds import API, FEEDS, SHOP
-from shelfspark.plans import dashboard, extraction, loading
+from shelfspark.plans import dashboard, extraction, loading, messaging
 from shelfspark.plans.daily import STAGES, DailyRun
 from shelfspark.sources.tables import Store
 from tests.brute_force import Expected
@@ -55,6 +55,12 @@ def test_the_next_day_builds_on_the_last(spark, awkward_dir, empty_dir, tmp_path
     assert_same_rows(dashboard.metrics_snapshot(spark, out_dir), Expected(awkward_dir).daily_catalog_run())
 
 
+def test_without_replay_a_run_reads_only_its_own_messages(spark, awkward_dir, tmp_path):
+    messaging.publish_feeds(spark, awkward_dir, str(tmp_path), run_id="before-day1")
+    run = DailyRun(spark, awkward_dir, str(tmp_path), run_id="day1", replay=False).run()
+    assert_same_rows(run.stage_counts(), Expected(awkward_dir).run_stage_counts())
+
+
 def test_subjects_and_limit_narrow_the_extraction(spark, awkward_dir):
     everything = Expected(awkward_dir).extract_search_records()
     by_default = extraction.extract_search_records(spark, awkward_dir, subjects=None)
