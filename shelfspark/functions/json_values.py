@@ -48,7 +48,11 @@ class LooseValue(NamedTuple):
     @staticmethod
     def pack(value: Column) -> Column:
         """All that is needed of a variant, in one column."""
-        return F.struct(value.cast("string").alias("text"), (F.schema_of_variant(value) == "STRING").alias("quoted"))
+        quoted = F.schema_of_variant(value) == "STRING"
+        # Printing is much faster than casting. It only differs in putting quotes around an infinite number.
+        printed = F.btrim(F.to_json(value), F.lit('"'))
+        text = F.when(quoted, value.cast("string")).when(~F.is_variant_null(value), printed)
+        return F.struct(text.alias("text"), quoted.alias("quoted"))
 
     @classmethod
     def unpack(cls, packed: Column) -> "LooseValue":

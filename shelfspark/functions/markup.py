@@ -55,10 +55,12 @@ class Page:
         open_by_tag = defaultdict(list)
         for index, (slash, tag, attribute_text) in enumerate(zip(parts[1::4], tags, self._attribute_texts)):
             if slash:
-                same_tag = open_by_tag[tag]
-                outermost = same_tag[-1] if same_tag else index
-                while stack and stack[-1] >= outermost:
-                    ends[open_by_tag[tags[stack.pop()]].pop()] = index
+                # An end tag closes the innermost open element of its name, if any, and all that are open within it.
+                closed = open_by_tag[tag][-1] if open_by_tag[tag] else index
+                while stack and stack[-1] >= closed:
+                    element = stack.pop()
+                    open_by_tag[tags[element]].pop()
+                    ends[element] = index
             elif tag:
                 by_tag[tag].append(index)
                 if tag in _VOID_TAGS or (attribute_text[-1:] == "/" and _closes_itself(attribute_text)):

@@ -142,6 +142,7 @@ def _envelope_fault() -> Column:
 
 def _normalize_api_message(values: dict[str, LooseValue]) -> dict[str, Column]:
     title, author, year, ol_id = (values[name] for name in ("title", "author", "year", "ol_id"))
+    respelled = ~ol_id.quoted & ol_id.text.rlike(_RESPELLED)
     return {
         "reason": F.when(title.is_not_text(), "bad_title")
         .when(author.is_not_text(), "bad_author")
@@ -150,7 +151,7 @@ def _normalize_api_message(values: dict[str, LooseValue]) -> dict[str, Column]:
         "author": trim_to_null(author.as_text()),
         "year": F.when(~year.is_void(), year.as_integer()),
         "subjects": _subjects(),
-        "ol_id": F.when(~ol_id.quoted & ol_id.text.rlike(_RESPELLED), _as_written("ol_id")).otherwise(ol_id.text),
+        "ol_id": F.when(respelled, _as_written("ol_id")).otherwise(ol_id.text),
         "source": F.lit(API_SOURCE),
     }
 

@@ -413,10 +413,8 @@ class Expected:
         for walk in self.walks():
             if walk["stop_reason"] not in ("not_found", "empty") or not walk["kept"]:
                 continue
-            listed = [(page, row) for page in walk["kept"] for row in page["products"]]
-            rows = {
-                id(r) if r["detail_url"] == page["url"] else r["detail_url"]: r for page, r in listed[::-1]
-            }.values()
+            listed = [(page["url"], row) for page in walk["kept"] for row in page["products"]]
+            rows = {id(r) if r["detail_url"] == url else r["detail_url"]: r for url, r in reversed(listed)}.values()
             prices, ratings = ([row[name] for row in rows if row[name]] for name in ("price", "rating"))
             yield only(walk, "base_url", "crawl_id") | dict(
                 products=len(rows),

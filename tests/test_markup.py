@@ -53,9 +53,8 @@ def test_hostile_pages_take_linear_time(piece):
 
 def test_attributes():
     page = Page("""<A data-title='no' TITLE = 'It&#39;s "x"' href=a/b?c=d&amp;e empty>""")
-    assert [
-        page.attribute(0, name) for name in ("title", "href", "empty", "absent")
-    ] == ['It\'s "x"', "a/b?c=d&e", "", None]
+    values = [page.attribute(0, name) for name in ("title", "href", "empty", "absent")]
+    assert values == ['It\'s "x"', "a/b?c=d&e", "", None]
 
 
 @pytest.mark.parametrize("css", ["", "a > b", "#id", "a[href]", "a."])

@@ -5,6 +5,7 @@ from itertools import pairwise
 
 import pytest
 
+from shelfspark.operators import fuzzy_titles
 from shelfspark.operators.graphs import connected_components
 from shelfspark.plans import analytics
 from tests.brute_force import Expected, grouped, subjects_of
@@ -43,7 +44,9 @@ def test_similar_works_among_dense_sets_of_every_size(spark, tmp_path, neighbour
     assert_true_neighbours(result, data_dir, neighbours, min_similarity)
 
 
-def test_no_near_title_is_missed_in_a_crowded_alphabet(spark, tmp_path):
+@pytest.mark.parametrize("block_letters", [1, 3, fuzzy_titles.BLOCK_LETTERS])
+def test_no_near_title_is_missed_in_a_crowded_alphabet(spark, tmp_path, monkeypatch, block_letters):
+    monkeypatch.setattr(fuzzy_titles, "BLOCK_LETTERS", block_letters)
     rng = random.Random(4)
 
     def documents(count):
@@ -55,6 +58,15 @@ def test_no_near_title_is_missed_in_a_crowded_alphabet(spark, tmp_path):
     assert_same_rows(analytics.fuzzy_author_lookup(spark, data_dir), Expected(data_dir).fuzzy_author_lookup())
 
 
+def test_huge_titles_are_compared_to_their_last_letter(spark, tmp_path):
+    title = "".join(random.Random(5).choices("abcé", k=60_000))
+    variants = [title[:-1], title[:30_000] + "x" + title[30_000:], title[:-2] + "xx", "x" + title + "x"]
+    books = [dict(doc_id=number, title=variant) for number, variant in enumerate(variants)]
+    data_dir = write_tables(tmp_path, stored_scraped=books, stored_api=[dict(doc_id=9, title=title)])
+    found = analytics.fuzzy_author_lookup(spark, data_dir).orderBy("doc_id").collect()
+    assert [row.distance for row in found] == [1, 1, None, None]
+
+
 def test_components_of_long_chains_and_a_hub(spark):
     shuffled = random.Random(6).sample(range(1000, 1300), 300)
     edges = [*pairwise(range(300)), *pairwise(shuffled), *((2999, leaf) for leaf in range(2000, 2300)), (5000, 5000)]

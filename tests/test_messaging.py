@@ -84,9 +84,8 @@ def test_a_books_records_go_to_kafka_under_one_key_and_in_order(spark):
     rows = connectors.to_kafka(frame(spark, f"seq BIGINT, {SHOP.record_schema}", records), SHOP).collect()
     assert len({row.key for row in rows}) == 1
     sent = [brute_force.strict_json(row.value) for row in rows]
-    assert [
-        (record["title"], record["price"]) for record in sent
-    ] == [("Salt", 0), (" Salt", 1), ("Salt", 2), (" Salt", 3)]
+    assert [record["price"] for record in sent] == [0, 1, 2, 3]
+    assert [record["title"] for record in sent] == ["Salt", " Salt", "Salt", " Salt"]
 
 
 def test_documents_keep_their_order_through_a_document_store(spark):

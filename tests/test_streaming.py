@@ -1,6 +1,8 @@
 """Streaming results don't depend on batch boundaries, arrival order, redelivery or crashes."""
 
+import json
 import random
+from datetime import datetime
 from itertools import zip_longest
 
 import pyarrow.parquet as pq
@@ -109,6 +111,22 @@ def test_snapshot(store, deliver, messages, expected, reserve):
     assert_same_rows(flatten_snapshot(job.snapshot.read()), expected.stream_metrics_snapshot())
 
 
+def test_the_snapshot_takes_back_what_a_batch_overwrites(store, deliver):
+    def batch(first_offset, books):
+        place = dict(topic=SHOP.topic, msg_partition=0, published_at=datetime(2026, 6, 1))
+        return [
+            place | dict(msg_offset=n, payload=json.dumps(book).encode()) for n, book in enumerate(books, first_offset)
+        ]
+
+    listed = [dict(title=str(n), price=100 - n, category="dear" if n < 15 else "cheap") for n in range(30)]
+    marked_down = [book | dict(price=1, category="cheap") for book in listed[:15]]
+    job = deliver(SnapshotStream(store, reserve=12), topic_messages=[batch(0, listed), batch(30, marked_down)])
+    (snapshot,) = dicts(job.snapshot.read())
+    assert snapshot["price_stats"] == dict(avg_price=39.5, max_price=85, min_price=1, count=30)
+    assert snapshot["category_counts"] == {"cheap": 30}
+    assert [book["price"] for book in snapshot["top_10_most_expensive"]] == list(range(85, 75, -1))
+
+
 def test_enrichment(spark, awkward_dir, store, deliver, messages, expected):
     job = deliver(AuthorEnrichment(store, read_collection(spark, awkward_dir, API)), topic_messages=messages)
     assert_same_rows(job.records.read(), expected.stream_author_enrich())

@@ -41,18 +41,16 @@ def test_price_quantiles_are_observed_prices_near_their_rank(spark, data_dir):
         prices = sorted(record["price"] for record in categories[(row["category"],)])
         assert row["observations"] == len(prices)
         for name, share in sketches.PRICE_QUANTILES.items():
-            slack, first, last = 0.005 * len(prices) + 1, bisect_left(
-                prices, row[name]
-            ) + 1, bisect_right(prices, row[name])
+            first, last = bisect_left(prices, row[name]) + 1, bisect_right(prices, row[name])
+            slack = 0.005 * len(prices) + 1
             assert first <= last and first - slack <= share * len(prices) <= last + slack
 
 
 def test_distinct_titles_are_within_five_percent(spark, data_dir):
     by_date = grouped([record | {"date": record["seen_at"].date()} for record in shop_records(data_dir)], "date")
     estimates = dicts(trends.approx_distinct_titles(spark, data_dir))
-    assert {
-        (row["seen_date"],): row["records"] for row in estimates
-    } == {date: len(rows) for date, rows in by_date.items()}
+    records = {(row["seen_date"],): row["records"] for row in estimates}
+    assert records == {date: len(rows) for date, rows in by_date.items()}
     for row in estimates:
         for name, days in (("titles_day", 1), ("titles_week", 7), ("titles_total", 9999)):
             period = [rows for (date,), rows in by_date.items() if 0 <= (row["seen_date"] - date).days < days]
