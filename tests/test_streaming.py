@@ -159,6 +159,21 @@ def test_page_pairing(store, deliver, shuffled, expected, late_side):
     assert_same_rows(deliver(PageStream(store), **batches).records(), expected.stream_scrape_pages())
 
 
+def test_one_running_query_takes_batch_after_batch(spark, store, messages, expected, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = TopicRates(store)
+    query = job.writer(stream_files(spark, str(inbox), schemas.MESSAGE)).trigger(processingTime="1 second").start()
+    try:
+        for number, batch in enumerate(messages):
+            pq.write_table(arrow_table(schemas.MESSAGE, batch), tmp_path / "draft")
+            (tmp_path / "draft").rename(inbox / f"{number}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(job.windows.read(), expected.stream_topic_rates())
+
+
 def test_a_replay_has_several_batches_and_a_finished_one_adds_nothing(spark, tiny_dir, tmp_path):
     first = dicts(streams.stream_price_drop_alerts(spark, tiny_dir, str(tmp_path), batches=4))
     assert_same_rows(streams.stream_price_drop_alerts(spark, tiny_dir, str(tmp_path), batches=4), first)
