@@ -5,9 +5,9 @@ from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from shelfspark.sources.folders import scratch_folder
@@ -78,6 +78,13 @@ def with_json(rows: DataFrame, text: Column, shape: str) -> DataFrame:
     return evaluate_once(checked, is_json=F.col("is_json"), parsed=parsed).drop("_text", "_seal", "_sealed")
 
 
+def small_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A table of local rows. It goes through Arrow, so reading it starts no Python worker and Spark knows its size."""
+    fields = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a table that is stored in too few files. A large table is left where it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
