@@ -25,6 +25,9 @@ THRESHOLD = 0.3
 
 _WIDTH = len(FEATURES) + 1
 _BINS = 256
+# Added to every feature's variance, so that a slight oddity in a nearly constant feature cannot condemn a text.
+_LEAST_VARIANCE = 0.005
+_MAX_PRIOR_DISCOUNT = 0.1
 
 
 @dataclass(frozen=True)
@@ -64,7 +67,7 @@ def fit_quality_model(
     corpus, trusted = corpus.reshape(_WIDTH, _WIDTH), trusted.reshape(_WIDTH, _WIDTH)
     prior = estimate_prior(table, corpus, trusted) if prior is None else prior
     # Each weight is penalized in units of its feature's spread, and more strongly the fewer trusted rows there are.
-    ridge = (penalty + 1 / counts[1]) * np.diag(np.diag(corpus) - corpus[-1] ** 2 + 1e-4)
+    ridge = (penalty + 1 / counts[1]) * np.diag(_variances(corpus))
 
     weights, step, least_risk = np.zeros(_WIDTH), np.zeros(_WIDTH), np.inf
     for _ in range(max_steps):
@@ -91,8 +94,7 @@ def estimate_prior(table: DataFrame, corpus_moments: np.ndarray, trusted_moments
     documents' share is the prior. The radius with the least upper bound on that ratio is taken, and its lower bound
     returned, because too high a prior excuses bad text while too low a one only dampens all scores.
     """
-    centre = trusted_moments[-1]
-    spread = np.sqrt(np.diag(corpus_moments) - corpus_moments[-1] ** 2 + 1e-4)
+    centre, spread = trusted_moments[-1], np.sqrt(_variances(corpus_moments))
 
     def histogram(rows: np.ndarray) -> np.ndarray:
         distance = np.linalg.norm((rows - centre) / spread, axis=1)
@@ -103,7 +105,12 @@ def estimate_prior(table: DataFrame, corpus_moments: np.ndarray, trusted_moments
     corpus, trusted = within[:, within[1] > 0]
     error = np.sqrt(corpus * (1 - corpus) / counts[0] + (1 - trusted + 1 / counts[1]) / counts[1]) / trusted
     best = np.argmin(corpus / trusted + 2 * error)
-    return float(np.clip(corpus[best] / trusted[best] - 2 * error[best], 0.01, 0.99))
+    ratio = corpus[best] / trusted[best]
+    return float(min(ratio - min(2 * error[best], _MAX_PRIOR_DISCOUNT * ratio), 0.99))
+
+
+def _variances(moments: np.ndarray) -> np.ndarray:
+    return np.diag(moments) - moments[-1] ** 2 + _LEAST_VARIANCE
 
 
 class _Quadratic(NamedTuple):

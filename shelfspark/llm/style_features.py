@@ -1,6 +1,5 @@
 """A few numbers that describe how a text is written, whatever its topic or language."""
 
-import math
 import operator
 import string
 
@@ -20,18 +19,21 @@ _CHARACTERS = {
     "separators": "|/\\_~",
     "symbols": "#$%&*+<=>@[]^`{}",
 }
-FEATURES = (*_CHARACTERS, "echoed_words", "reused_words", "repeated_phrases", "repeated_lines", "brevity", "is_blank")
+FEATURES = (*_CHARACTERS, "echoed_words", "reused_words", "repeated_phrases", "repeated_lines", "is_blank")
 
 _MEMBERSHIP = np.array([np.isin(np.arange(256), list(members.encode())) for members in _CHARACTERS.values()], float)
 _STRETCH_WORDS = 50
 
 
 def style_features(text: Column | str) -> Column:
-    """An array with one number from 0 to 1 for each of `FEATURES`, from the whole text."""
+    """An array with one number for each of `FEATURES`: the square root of its share of the whole text.
+
+    The root gives small and large shares about the same variance.
+    """
 
     def of_each(texts: pa.Array) -> pa.Array:
         values = np.array([_features(data) for data in texts.cast(pa.binary()).to_pylist()], np.float32)
-        return lists(np.arange(len(texts) + 1) * len(FEATURES), values.ravel())
+        return lists(np.arange(len(texts) + 1) * len(FEATURES), np.sqrt(values).ravel())
 
     return sliced_udf("ARRAY<FLOAT>", lambda: of_each)(whole_text(text))
 
@@ -48,6 +50,5 @@ def _features(text: bytes) -> list[float]:
         (len(words) - varied) / count,
         (max(len(words) - 2, 0) - len(phrases)) / count,
         (len(lines) - len(set(lines))) / max(len(lines), 1),
-        1 / math.sqrt(count),
         not words,
     ]
