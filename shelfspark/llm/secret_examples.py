@@ -81,7 +81,8 @@ def _choose_form(random: Random) -> tuple[str, str]:
         setting, secret = random.choice(_SETTINGS), random.choice(_VALUES * 3 + _KEYS)
     else:
         (setting, secret), cue = _KEY_BLOCK, random.choice(("", "RSA ", "OPENSSH "))
-    return setting.replace("{cue}", cue), secret
+    neighbours = [random.choice(_HARMLESS) if random.random() < 0.25 else "" for _ in range(2)]
+    return f"{neighbours[0]} {setting} {neighbours[1]}".replace("{cue}", cue), secret
 
 
 def _filled(form: str, words: Sequence[str], random: Random) -> str:

@@ -35,7 +35,7 @@ _TRAIT_SIZES = {
     "string": 2 * _SHAPES,
     "texture": (_MAX_SWITCHES + 1) * (_VOWEL_LEVELS + 1),
     "word": _WORDS,
-    "file": 2 ** len(_FILE_SIGNS),
+    "file": 2 * 2 ** len(_FILE_SIGNS),
 }
 _TEMPLATES = (
     *((trait, 0) for trait in _TRAIT_SIZES),
@@ -91,7 +91,7 @@ class Tokens:
             "string": 2 * _shapes(flags, cuts[begins_string])[np.cumsum(begins_string[:-1]) - 1] + begins_string[:-1],
             "texture": vowel_level * (_MAX_SWITCHES + 1) + np.minimum(_count(switches, cuts), _MAX_SWITCHES),
             "word": 2 * words.fill_null(len(_LEXICON)).to_numpy() + after_gap[firsts],
-            "file": np.repeat(2 ** np.arange(len(signs)) @ signs, np.diff(self.bounds)),
+            "file": 2 * np.repeat(2 ** np.arange(len(signs)) @ signs, np.diff(self.bounds)) + after_gap[firsts],
         }
 
     def features(self) -> Iterator[np.ndarray]:
