@@ -53,7 +53,7 @@ class Limits:
     character_distance: float = 0.15
     character_slack: float = 25.0
     word_distance: float = 0.25
-    word_slack: float = 10.0
+    word_slack: float = 6.0
     min_words_to_compare: int = 50
 
 
