@@ -9,22 +9,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2**20
 
-
-def sliced_udf(result_type: str, prepare: Callable[[], Callable[..., pa.Array]]) -> Callable[..., Column]:
+def sliced_udf(result_type: str, function: Callable[..., pa.Array], slice_bytes: int = 2**20) -> Callable[..., Column]:
     """A column function whose first argument is a text or binary column without nulls.
 
-    `prepare` runs once per task and returns the function to apply. That sees whole rows, about `SLICE_BYTES` of them
-    at a time. Marking the result as nondeterministic keeps Spark from copying the call into filters.
+    `function` sees whole rows, about `slice_bytes` of them at a time. Marking the result as nondeterministic keeps Spark
+    from copying the call into filters.
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = prepare()
         for batch in batches:
             arguments = batch.flatten()
             ends = np.cumsum(pc.binary_length(arguments[0]).to_numpy())
-            cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+            cuts = np.flatnonzero(np.diff(ends // slice_bytes)) + 1
             for start, end in pairwise([0, *cuts, len(batch)]):
                 yield function(*(argument[start:end] for argument in arguments))
 

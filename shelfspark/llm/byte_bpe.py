@@ -14,6 +14,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.functions.text import WHITE_SPACE
 from shelfspark.llm.batches import sliced_udf
 from shelfspark.llm.columns import whole_text
 from shelfspark.llm.inputs import ship_vocabulary
@@ -22,20 +23,18 @@ from shelfspark.llm.inputs import ship_vocabulary
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 16_384
 
-# Unicode's White_Space, which is what \s means in that pattern. Python's own \s holds four control characters more.
-_WHITE_SPACE = "\t\n\v\f\r \x85\xa0 " + "".join(map(chr, range(0x2000, 0x200B))) + "    　"
-_SAFE_BOUNDARY = re.compile(f"[{_WHITE_SPACE}][^{_WHITE_SPACE}]")
+# In that pattern \s is Unicode's white space. Python's own \s holds four control characters more.
+_SAFE_BOUNDARY = re.compile(f"[{WHITE_SPACE}][^{WHITE_SPACE}]")
 
 
 def encode(docs: DataFrame, ranks_path: str, text: Column | str = "text", chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """Add `ids`, the tokens of the whole text, and `n_tokens`. A null or empty text has none. No token is special."""
-    ranks = ship_vocabulary(docs.sparkSession, ranks_path)
+    codec = ship_vocabulary(docs.sparkSession, ranks_path, _Codec)
 
-    def prepare():
-        codec = _Codec(ranks.value)
-        return lambda texts: pa.array([codec.encode(text, chunk_chars) for text in texts.to_pylist()], pa.binary())
+    def of_each(texts: pa.Array) -> pa.Array:
+        return pa.array([codec().encode(whole, chunk_chars) for whole in texts.to_pylist()], pa.binary())
 
-    encoded = docs.withColumn("ids", sliced_udf("BINARY", prepare)(whole_text(text)))
+    encoded = docs.withColumn("ids", sliced_udf("BINARY", of_each)(whole_text(text)))
     return encoded.withColumn("n_tokens", F.expr("octet_length(ids) DIV 4"))
 
 
@@ -44,13 +43,12 @@ def decode(rows: DataFrame, ranks_path: str, ids: Column | str = "ids") -> DataF
 
     They stay bytes because a run of tokens may begin or end inside a character. An unknown id fails the job.
     """
-    ranks = ship_vocabulary(rows.sparkSession, ranks_path)
+    codec = ship_vocabulary(rows.sparkSession, ranks_path, _Codec)
 
-    def prepare():
-        codec = _Codec(ranks.value)
-        return lambda packed: pa.array([codec.decode(value) for value in packed.to_pylist()], pa.binary())
+    def of_each(packed: pa.Array) -> pa.Array:
+        return pa.array(list(map(codec().decode, packed.to_pylist())), pa.binary())
 
-    return rows.withColumn("decoded", sliced_udf("BINARY", prepare)(F.coalesce(ids, F.lit(b""))))
+    return rows.withColumn("decoded", sliced_udf("BINARY", of_each)(F.coalesce(ids, F.lit(b""))))
 
 
 def unpack_ids(ids: Column | str) -> Column:
@@ -85,7 +83,7 @@ class _Codec:
         parts = []
         for chunk in safe_chunks(text, chunk_chars):
             # Trailing white space is one match, and a long run of it would overflow the stack of the full pattern.
-            visible = chunk.rstrip(_WHITE_SPACE)
+            visible = chunk.rstrip(WHITE_SPACE)
             for encoding, part in ((self._words, visible), (self._spaces, chunk[len(visible) :])):
                 if part:
                     parts.append(encoding.encode_to_numpy(part, disallowed_special=()).astype("<u4").tobytes())

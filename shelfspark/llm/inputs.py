@@ -1,12 +1,15 @@
 """The corpus tables and the vocabulary files."""
 
 import os
+from collections.abc import Callable
 from pathlib import Path
+from typing import TypeVar
 
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+Built = TypeVar("Built")
+
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
     "labels": "doc_id BIGINT, quality INT, toxic INT",
@@ -38,8 +41,19 @@ def vocabulary_path(name: str) -> str:
     return name if os.path.isabs(name) else os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def ship_vocabulary(spark: SparkSession, path: str) -> Broadcast:
-    """Send a local vocabulary file's text to the executors, which therefore need no copy of it."""
+def ship_vocabulary(spark: SparkSession, path: str, build: Callable[[str], Built]) -> Callable[[], Built]:
+    """Send a local vocabulary file to the executors, which therefore need no copy of it.
+
+    Returns a function for tasks that gives `build(text)`. A Python worker holds a broadcast for as long as its tasks
+    use it, so the result is stored there, and built once per worker and not once per task.
+    """
     if Path(path).stat().st_size > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{path} is too large to be a vocabulary")
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+    shipped = spark.sparkContext.broadcast({"text": Path(path).read_text(encoding="utf-8")})
+
+    def built() -> Built:
+        if "built" not in shipped.value:
+            shipped.value["built"] = build(shipped.value["text"])
+        return shipped.value["built"]
+
+    return built

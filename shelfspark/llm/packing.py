@@ -23,7 +23,10 @@ from shelfspark.session import shuffle_partitions
 
 CAPACITY = 2048
 
+# The more text is encoded at once, the fewer of its words are distinct.
+_SLICE_BYTES = 8 * 2**20
 _GROUPS_PER_PARTITION = 4
+_PIECES = "ARRAY<STRUCT<piece: INT, start: BIGINT, length: BIGINT, ids: BINARY>>"
 _SLOTS = "length BIGINT, first_rank BIGINT, end_rank BIGINT, copies BIGINT, first_sequence BIGINT, first_offset BIGINT"
 
 
@@ -34,13 +37,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACI
     integers. All pieces of a cut document but the first are full. A null or empty text is one piece, the end id alone;
     a repeated row gives its pieces again.
     """
-    definition = ship_vocabulary(docs.sparkSession, tokenizer_path)
-
-    def prepare():
-        encoder = SubwordEncoder(definition.value)
-        return lambda texts: _cut(*encoder.encode(texts), capacity, end_id)
-
-    cut = sliced_udf("ARRAY<STRUCT<piece: INT, start: BIGINT, length: BIGINT, ids: BINARY>>", prepare)
+    encoder = ship_vocabulary(docs.sparkSession, tokenizer_path, SubwordEncoder)
+    cut = sliced_udf(_PIECES, lambda texts: _cut(*encoder().ids(texts), capacity, end_id), _SLICE_BYTES)
     return docs.select("doc_id", cut(whole_text("text")).alias("pieces")).select("doc_id", F.inline("pieces"))
 
 
@@ -138,7 +136,7 @@ def _ranked(pieces: DataFrame, counts: Mapping[int, int]) -> DataFrame:
 
 
 def _cut(tokens: np.ndarray, bounds: np.ndarray, capacity: int, end_id: int) -> pa.Array:
-    ids = np.insert(tokens.ravel(), bounds[1:], end_id)
+    ids = np.insert(tokens, bounds[1:], end_id)
     sizes = np.diff(bounds) + 1
     piece_counts = -(-sizes // capacity)
     piece_bounds = bounds_of(piece_counts)

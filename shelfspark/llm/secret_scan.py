@@ -70,7 +70,7 @@ def find_secrets(docs: DataFrame, tagger: Crf, mask: str = MASK) -> DataFrame:
                 redacted[row] = _masked(texts[row].as_py(), spans, mask)
         return pa.StructArray.from_arrays([pa.array(found, _SPANS), pa.array(redacted, pa.string())], ["secrets", "redacted"])
 
-    return with_fields(docs, sliced_udf(_FINDINGS, lambda: scan)(whole_text("text")))
+    return with_fields(docs, sliced_udf(_FINDINGS, scan)(whole_text("text")))
 
 
 def redact_secrets(docs: DataFrame, tagger: Crf, mask: str = MASK) -> DataFrame:

@@ -48,7 +48,7 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
     def of_each(texts: pa.Array) -> pa.Array:
         return pa.array([_simhash(data, shingle_words) for data in texts.cast(pa.binary()).to_pylist()], pa.int64())
 
-    return sliced_udf("BIGINT", lambda: of_each)(whole_text(text))
+    return sliced_udf("BIGINT", of_each)(whole_text(text))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:

@@ -35,7 +35,7 @@ def style_features(text: Column | str) -> Column:
         values = np.array([_features(data) for data in texts.cast(pa.binary()).to_pylist()], np.float32)
         return lists(np.arange(len(texts) + 1) * len(FEATURES), np.sqrt(values).ravel())
 
-    return sliced_udf("ARRAY<FLOAT>", lambda: of_each)(whole_text(text))
+    return sliced_udf("ARRAY<FLOAT>", of_each)(whole_text(text))
 
 
 def _features(text: bytes) -> list[float]:

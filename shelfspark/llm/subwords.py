@@ -1,90 +1,104 @@
 """Encoding many texts with the `tokenizers` library, which is asked about each distinct word only once."""
 
 import json
+import os
+import string
 from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from shelfspark.llm.batches import binaries, bounds_of, utf8
 
 # Bytes that begin a character that is certainly no white space. Unicode's other spaces begin with C2 or E1 to E3.
 _BEGINS_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
-_MEMO_WORDS = 400_000
-_MEMO_BYTES = 32 * 2**20
-_WORDS_PER_CALL = 1024
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_WORDS_PER_PHRASE = 64
+_PHRASES_PER_CALL = 256
 
 
 class SubwordEncoder:
     """Gives exactly the tokens that the tokenizer gives for each whole text, without special tokens.
 
-    A byte-level tokenizer never merges across the space that leads a word, so texts are cut there and the words' tokens
-    remembered. With any other kind of tokenizer, a text is one word. The string of a special token is ordinary text.
+    A byte-level tokenizer never merges across the edges of words, so the texts are cut there and only their distinct
+    words encoded. Any other kind of tokenizer gets the texts as they are. A special token's string is ordinary text.
     """
 
-    def __init__(self, definition: str, with_spans: bool = False):
+    def __init__(self, definition: str):
+        # A task has one core. The library's own threads would only spin on the cores of others, each with a cache.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_at_spaces = _keeps_words_apart(json.loads(definition))
-        self._with_spans = with_spans
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._token_bytes = _bytes_per_token(json.loads(definition))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of all texts, and each text's bounds among them.
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, as little-endian 32-bit numbers, and each text's bounds among them."""
+        if self._token_bytes is None:
+            return self._encode_each(texts)
+        data, text_bounds = utf8(texts)
+        cuts = _word_bounds(data, text_bounds)
+        words = binaries(data, cuts).dictionary_encode()
+        packed, word_bounds = utf8(self._encode_words(words.dictionary).take(words.indices))
+        return packed.view("<u4"), word_bounds[np.searchsorted(cuts, text_bounds)] // 4
 
-        A token is a row of little-endian 32-bit numbers: its id and, with spans, its first character in its text and
-        the one after its last.
-        """
+    def spans(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's first character and the one after its last, counted through all the texts laid end to end."""
         data, text_bounds = utf8(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_spaces:
-            is_cut[:-2] = (data[:-1] == ord(" ")) & _BEGINS_VISIBLE[data[1:]]
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        characters_before = bounds_of(data & 0xC0 != 0x80)
+        if self._token_bytes is not None:
+            edges = bounds_of(self._token_bytes.take(self.ids(texts)[0]))
+            return characters_before[edges[:-1] + 1] - 1, characters_before[edges[1:]]
 
-        words = binaries(data, cuts).dictionary_encode()
-        packed, byte_bounds = utf8(self._tokens_of(words.dictionary.to_pylist()).take(words.indices))
-        tokens = packed.view("<u4").reshape(-1, 3 if self._with_spans else 1).copy()
-        word_bounds = byte_bounds // (4 * tokens.shape[1])
-        first_words = np.searchsorted(cuts, text_bounds)
-        if self._with_spans:
-            characters_before = bounds_of((data & 0xC0) != 0x80)[cuts]
-            within_text = characters_before[:-1] - np.repeat(characters_before[first_words[:-1]], np.diff(first_words))
-            tokens[:, 1:] += np.repeat(within_text.astype("<u4"), np.diff(word_bounds))[:, None]
-        return tokens, word_bounds[first_words]
-
-    def _tokens_of(self, words: list[bytes]) -> pa.Array:
-        if len(self._memo) > _MEMO_WORDS or self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        memo = self._memo
-        for new_words in batched([word for word in words if word not in memo], _WORDS_PER_CALL):
-            encoded = self._encode_each([word.decode() for word in new_words])
-            memo.update(zip(new_words, encoded.to_pylist()))
-            self._memo_bytes += encoded.nbytes + sum(map(len, new_words))
-        return pa.array([memo[word] for word in words], pa.large_binary())
-
-    def _encode_each(self, words: list[str]) -> pa.Array:
-        encode = self._tokenizer.encode_batch if self._with_spans else self._tokenizer.encode_batch_fast
-        encodings = encode(words, add_special_tokens=False)
-        tokens = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4")[:, None]
-        if self._with_spans:
-            spans = chain.from_iterable(chain.from_iterable(encoding.offsets for encoding in encodings))
-            tokens = np.hstack([tokens, np.fromiter(spans, "<u4").reshape(-1, 2)])
-        return binaries(tokens.ravel(), bounds_of(list(map(len, encodings))) * tokens.shape[1])
-
-
-def _keeps_words_apart(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
+        offsets = [self._tokenizer.encode(text, add_special_tokens=False).offsets for text in texts.to_pylist()]
+        start, end = np.array(list(chain.from_iterable(offsets)), np.int64).reshape(-1, 2).T
+        text = np.repeat(np.arange(len(texts)), list(map(len, offsets)))
+        origin, limit = characters_before[text_bounds[text]], characters_before[text_bounds[text + 1]]
+        # A tokenizer that trims spans may leave one empty; it then stands for the character at that place.
+        start = np.minimum(origin + start, limit - 1)
+        return start, np.maximum(origin + end, start + 1)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Each word's packed ids. A call costs more than a word, so one with a leading space joins the word before."""
+        data, bounds = utf8(words)
+        starts = bounds[:-1]
+        has_space = (data[starts] == ord(" ")) & (np.diff(bounds) > 1) & _BEGINS_VISIBLE[data.take(starts + 1, mode="clip")]
+        has_space[::_WORDS_PER_PHRASE] = False
+        ids, _ = self._encode_each(binaries(data, np.append(starts[~has_space], len(data))).view(pa.string()))
+        return binaries(ids, np.searchsorted(bounds_of(self._token_bytes.take(ids)), bounds))
+
+    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        parts, sizes = [np.empty(0, "<u4")], []
+        for some in batched(texts.to_pylist(), _PHRASES_PER_CALL):
+            each = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            parts.append(np.fromiter(chain.from_iterable(each), "<u4"))
+            sizes += map(len, each)
+        return np.concatenate(parts), bounds_of(sizes)
+
+
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Places where the byte-level split pattern is sure to begin a match, whatever lies further left or right."""
+    is_cut, leads_visible = np.zeros(len(data) + 1, bool), _BEGINS_VISIBLE[data[1:]]
+    leads_visible[text_bounds[(text_bounds > 0) & (text_bounds < len(data))] - 1] = False
+    ends_line = (data[:-1] == ord("\n")) & leads_visible
+    is_cut[:-2] = (data[:-1] == ord(" ")) & leads_visible | ends_line
+    is_cut[1:-1] |= ends_line | _IS_LETTER[data[:-1]] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    is_cut[text_bounds] = True
+    return np.flatnonzero(is_cut)
+
+
+def _bytes_per_token(definition: dict) -> np.ndarray | None:
+    """By id, how many bytes of text a token stands for; None unless the tokenizer is a plain byte-level one."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    is_plain = (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not definition.get("post_processor")
-        and not definition["model"].get("dropout")
+        and not (splitter.get("add_prefix_space") or definition.get("normalizer") or definition.get("post_processor"))
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(token["special"] for token in definition.get("added_tokens", []))
+        and all(letter in model["vocab"] for letter in ByteLevel.alphabet())
     )
+    return np.bincount(list(model["vocab"].values()), list(map(len, model["vocab"]))).astype(np.int32) if is_plain else None

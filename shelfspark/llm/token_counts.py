@@ -20,6 +20,7 @@ from shelfspark.llm.subwords import SubwordEncoder
 
 RULES = ("first", "last", "majority")
 
+_SLICE_BYTES = 3 * 2**20
 _COUNTS = "ARRAY<STRUCT<start: BIGINT, end: BIGINT, n_tokens: BIGINT, n_crossing: BIGINT>>"
 
 
@@ -50,14 +51,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, sections: Column, rule: s
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")
-    definition = ship_vocabulary(docs.sparkSession, tokenizer_path)
-
-    def prepare():
-        encoder = SubwordEncoder(definition.value, with_spans=True)
-        return lambda texts, sizes: _attribute(*encoder.encode(texts), sizes, rule)
-
+    encoder = ship_vocabulary(docs.sparkSession, tokenizer_path, SubwordEncoder)
+    attribute = sliced_udf(_COUNTS, lambda texts, sizes: _attribute(*encoder().spans(texts), sizes, rule), _SLICE_BYTES)
     texts = F.transform("sections.text", whole_text)
-    counts = sliced_udf(_COUNTS, prepare)(F.array_join(texts, ""), F.transform(texts, F.length))
+    counts = attribute(F.array_join(texts, ""), F.transform(texts, F.length))
     return (
         docs.select("doc_id", F.coalesce(sections, F.array()).alias("sections"))
         .select("doc_id", F.col("sections.name").alias("name"), counts.alias("counts"))
@@ -66,14 +63,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, sections: Column, rule: s
     )
 
 
-def _attribute(tokens: np.ndarray, token_bounds: np.ndarray, section_sizes: pa.Array, rule: str) -> pa.Array:
+def _attribute(start: np.ndarray, end: np.ndarray, section_sizes: pa.Array, rule: str) -> pa.Array:
     """All documents are laid end to end on one axis, so that one sorted search joins all their tokens and sections."""
     section_bounds = bounds_of(pc.list_value_length(section_sizes).to_numpy())
     edges = bounds_of(section_sizes.flatten().to_numpy())
-    origins, ends = (np.repeat(edges[at], np.diff(token_bounds)) for at in (section_bounds[:-1], section_bounds[1:]))
-    # A tokenizer that trims spans may leave one empty; it then stands for the character at that place.
-    start = np.minimum(tokens[:, 1] + origins, ends - 1)
-    end = np.maximum(tokens[:, 2] + origins, start + 1)
     first, last = (np.searchsorted(edges, character, "right") - 1 for character in (start, end - 1))
 
     crossing = np.flatnonzero(first != last)
