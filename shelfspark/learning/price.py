@@ -1,64 +1,56 @@
 """Estimating the prices that scraping could not read.
 
-The logarithm of a price is modelled as a sum of effects: a ridge regression over category, rating and the commonest
-title words, plus one effect per author. Some stored prices are a hundred times too high, so after a first fit every
-residual is clipped, and an outlier weighs no more than a merely dear book.
+The logarithm of a price is modelled as the median of its category plus the mean effect of its authors. A book without a
+category that has been priced takes the one that its title and subjects suggest. Some stored prices are a hundred times
+too high, so residuals are clipped, and an outlier weighs no more than a merely dear book.
+
+The model is a table of categories and a table of authors, applied by joins, so it holds any number of either.
 """
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.functions.books import author_names, real_price, star_rating
-from shelfspark.functions.text import or_unknown
-from shelfspark.learning.features import commonest, role, tagged, title_tokens, vectorized
+from shelfspark.functions.books import author_names, known_category, real_price
+from shelfspark.learning.features import classify, exactly, role, subject_tokens, title_tokens
 from shelfspark.operators.catalog import work_by_title
-from shelfspark.operators.frames import lookup, materialize_and_count
+from shelfspark.operators.frames import lookup, materialize
 
-VOCABULARY_SIZE = 512
 MAX_RESIDUAL = 0.6
-# Every effect is shrunk as if this many more books had shown none.
-PRIOR_BOOKS = 3.0
+# An author's effect is shrunk as if this many more books had shown none.
+PRIOR_BOOKS = 2.0
 # The exponential of anything within this is a finite number above 0.
 _MAX_LOG_PRICE = 700.0
 
 
 def predict_prices(shop: DataFrame, api: DataFrame) -> DataFrame:
-    """Every shop document with its `role` and its `predicted` price."""
-    is_train = F.col("role") == "train"
-    facts = tagged("category", F.array(or_unknown("category"))), tagged("stars", F.array(star_rating()))
-    books, train_rows = materialize_and_count(
-        lookup(shop, work_by_title(api, ["author"]), "title").select(
+    """Every shop document with its `role` and its `predicted` price, which is null only without any training row."""
+    books = materialize(
+        lookup(shop, work_by_title(api, ["author", "subjects"]), "title").select(
             "doc_id",
             role(real_price()).alias("role"),
             "price",
-            F.get(author_names(), 0).alias("author"),
-            F.concat(*facts, title_tokens()).alias("tokens"),
-        ),
-        counted=is_train,
+            known_category().alias("category"),
+            author_names().alias("names"),
+            F.concat(title_tokens(), subject_tokens()).alias("tokens"),
+        )
     )
-    if not train_rows:
-        return books.select("doc_id", "role", "price", F.lit(None).cast("double").alias("predicted"))
-
-    vocabulary = commonest(books.where(is_train), "tokens", VOCABULARY_SIZE)
-    books = vectorized(books, vocabulary).withColumn("log_price", F.log("price"))
-    ridge = LinearRegression(solver="normal", regParam=PRIOR_BOOKS / train_rows, standardization=False)
-
-    def fitted(rows: DataFrame, target: Column, name: str) -> DataFrame:
-        model = ridge.fit(rows.where(is_train).select("features", target.alias("label")))
-        return model.setPredictionCol(name).transform(rows)
+    # Rounding bounds the state of the exact medians.
+    log_price = F.when(F.col("role") == "train", F.round(F.log("price"), 3))
+    levels = materialize(books.dropna(subset="category").groupBy("category").agg(F.median(log_price).alias("level")))
 
-    def residual(estimate: str) -> Column:
-        return _clipped(F.col("log_price") - F.col(estimate), MAX_RESIDUAL)
+    levelled, lacks_level = materialize(lookup(books, levels, "category")), F.col("level").isNull()
+    guessed = classify(levelled, F.when(~lacks_level, F.col("category")), wanted=lacks_level)
+    level = F.coalesce("level", "guessed_level", books.agg(F.median(log_price)).scalar())
+    guessed = lookup(guessed.drop("tokens"), levels.toDF("predicted", "guessed_level"), "predicted")
+    placed = materialize(guessed.withColumn("level", level))
 
-    books = fitted(books, F.col("log_price"), "first_fit")
-    books = fitted(books, F.col("first_fit") + residual("first_fit"), "robust_fit")
-    effect = (F.sum(residual("robust_fit")) / (F.count("*") + PRIOR_BOOKS)).alias("author_effect")
-    authors = books.where(is_train).groupBy("author").agg(effect)
-    log_price = _clipped(F.col("robust_fit") + F.coalesce("author_effect", F.lit(0.0)), _MAX_LOG_PRICE)
-    # Four decimals hide the last bits, which depend on the order in which tasks added up their sums.
-    predicted = F.exp(F.bround(log_price, 4)).alias("predicted")
-    return lookup(books, authors, "author").select("doc_id", "role", "price", predicted)
+    residual = F.when(log_price.isNotNull(), exactly(_clipped(log_price - F.col("level"), MAX_RESIDUAL)))
+    credits = placed.select("doc_id", residual.alias("residual"), F.explode("names").alias("name"))
+    authors = credits.groupBy("name").agg(exactly(F.sum("residual") / (F.count("residual") + PRIOR_BOOKS)).alias("own"))
+    effects = lookup(credits, authors, "name").groupBy("doc_id").agg(F.avg("own").alias("effect"))
+    estimate = F.exp(_clipped(F.col("level") + F.zeroifnull("effect"), _MAX_LOG_PRICE))
+    predicted = F.when(~lacks_level, estimate).alias("predicted")
+    return placed.join(effects, "doc_id", "left").select("doc_id", "role", "price", predicted)
 
 
 def score_prices(predictions: DataFrame) -> dict:

@@ -1,49 +1,52 @@
 """A few browsing themes from the API's free-form subjects.
 
-A work has only a handful of subjects, and two works of one theme often share none. So each common subject first gets a
+A work has only a handful of subjects, and two works of one theme often share none. So each subject first gets a
 position from the company it keeps (a spectral embedding of the subjects' co-occurrence), a work lies at the sum of its
-subjects, and k-means groups the works. Works without a common subject join the theme that their words suggest.
+subjects, and k-means groups the works. A work none of whose subjects ever has company joins the theme that its words
+suggest.
 """
 
+import json
+
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.books import subject_set
-from shelfspark.learning.features import classify, commonest, subject_tokens, title_tokens
-from shelfspark.operators.frames import materialize, top_per_group
+from shelfspark.learning.features import classify, subject_tokens, title_tokens
+from shelfspark.operators.frames import lookup, materialize, top_per_group
 from shelfspark.operators.subjects import subject_pairs
 
 THEMES = 16
-# The model: a position for each of at most this many subjects, from a square matrix of that size.
-VOCABULARY_SIZE = 2000
 SUBJECTS_IN_NAME = 3
 
+_POWER_STEPS = 8
+_SPARE_DIMENSIONS = 16
+# Added to the diagonal, so that the greatest eigenvalues are also those furthest from 0.
+_SELF_AFFINITY = 0.2
+
 
 def subject_themes(api: DataFrame, themes: int = THEMES) -> DataFrame:
     """Every API document with its `theme_id` from 1, the `theme`'s name, and the `basis` of the assignment."""
     if themes < 2:
         raise ValueError("there must be at least two themes")
-    mentions = api.select("doc_id", F.explode(subject_set()).alias("subject"))
-    vocabulary = commonest(api, subject_set(), VOCABULARY_SIZE)
-    common = api.sparkSession.createDataFrame(pa.table({"subject": pa.array(vocabulary, pa.string())}))
-    mentions = materialize(mentions.join(F.broadcast(common), "subject"))
-    positions = _subject_positions(mentions, vocabulary, themes)
-    if positions is None:
+    affinities = materialize(_affinities(api))
+    if affinities.isEmpty():
         only_theme = {"theme_id": F.lit(1), "theme": F.lit("all works"), "basis": F.lit("none")}
         return api.select("doc_id").withColumns(only_theme)
 
-    clustered = materialize(_cluster_works(mentions.join(F.broadcast(positions), "subject"), themes))
+    mentions = api.select("doc_id", F.explode(subject_set()).alias("subject"))
+    placed = lookup(mentions, _subject_positions(affinities, themes), "subject", "inner")
+    clustered = materialize(_cluster_works(placed, themes))
     works = api.select("doc_id", F.concat(title_tokens(), subject_tokens()).alias("tokens"))
-    works = materialize(works.join(clustered, "doc_id", "left"))
-    assigned = classify(works, F.col("cluster")).select(
+    works, is_unplaced = materialize(works.join(clustered, "doc_id", "left")), F.col("cluster").isNull()
+    assigned = classify(works, F.col("cluster"), wanted=is_unplaced).select(
         "doc_id",
         F.coalesce("cluster", "predicted").alias("cluster"),
-        F.when(F.col("cluster").isNull(), "words").otherwise("subjects").alias("basis"),
+        F.when(is_unplaced, "words").otherwise("subjects").alias("basis"),
     )
     names = _theme_names(mentions.join(clustered, "doc_id"))
     return assigned.join(F.broadcast(names), "cluster").select(
@@ -51,29 +54,52 @@ def subject_themes(api: DataFrame, themes: int = THEMES) -> DataFrame:
     )
 
 
-def _subject_positions(mentions: DataFrame, vocabulary: list[str], dimensions: int) -> DataFrame | None:
-    """A `position` for each subject that occurs beside another one; None if no subject does."""
-    lists = mentions.groupBy("doc_id").agg(F.collect_list("subject").alias("subjects"))
-    pairs = subject_pairs(lists, min_works=1).select("subject_a", "subject_b", "together").toArrow()
-    if not pairs.num_rows:
-        return None
-    number = {subject: at for at, subject in enumerate(vocabulary)}
-    first, second = ([number[subject] for subject in pairs[side].to_pylist()] for side in ("subject_a", "subject_b"))
-    together = np.zeros((len(vocabulary), len(vocabulary)))
-    together[first, second] = together[second, first] = pairs["together"].to_numpy()
-
+def _affinities(api: DataFrame) -> DataFrame:
+    """A sparse symmetric matrix: how often `subject` and `other` occur together, times the `scale` of each."""
+    both_ways = F.stack(F.lit(2), "subject_a", "subject_b", "subject_b", "subject_a").alias("subject", "other")
+    pairs = materialize(subject_pairs(api, min_works=1).select(both_ways, "together"))
+    degrees = pairs.groupBy("subject").agg(F.sum("together").alias("degree"))
     # Adding the mean degree keeps tiny islands of rare subjects from taking up the leading dimensions.
-    degree = together.sum(axis=1)
-    scale = (degree + degree.mean()) ** -0.5
-    _, vectors = np.linalg.eigh(together * np.outer(scale, scale))
-    leading = np.pad(vectors[:, ::-1][:, :dimensions], ((0, 0), (0, max(0, dimensions - len(vocabulary)))))
-    table = pa.table({"subject": vocabulary, "position": (leading * scale[:, None]).tolist()})
-    return mentions.sparkSession.createDataFrame(table.filter(degree > 0))
+    mean_degree = degrees.agg(F.avg("degree")).scalar()
+    scales = degrees.select("subject", F.pow(F.col("degree") + mean_degree, -0.5).alias("scale"))
+    scaled = lookup(lookup(pairs, scales, "subject"), scales.toDF("other", "other_scale"), "other")
+    diagonal = scales.select("subject", "subject", "scale", F.lit(_SELF_AFFINITY))
+    return scaled.selectExpr("subject", "other", "scale", "together * scale * other_scale AS affinity").union(diagonal)
+
+
+def _subject_positions(affinities: DataFrame, dimensions: int) -> DataFrame:
+    """Each subject's `position` along the leading eigenvectors, by randomized power iteration.
+
+    Multiplying random vectors by the matrix is a join and a sum. Only their small Gram matrix is collected, to turn
+    them into orthogonal axes.
+    """
+    width = dimensions + _SPARE_DIMENSIONS
+    noise = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda axis: F.xxhash64("other", axis) / 2.0**63)
+    neighbours = affinities.withColumn("position", noise)
+    for _ in range(_POWER_STEPS):
+        product = _vector_sum(F.col("affinity"), width).alias("position")
+        vectors = materialize(neighbours.groupBy("subject", "scale").agg(product))
+        neighbours = lookup(affinities, vectors.select(F.col("subject").alias("other"), "position"), "other")
+
+    by_axis = vectors.select("position", F.posexplode("position").alias("axis", "value")).groupBy("axis")
+    gram = [row for _, row in sorted(by_axis.agg(_vector_sum(F.col("value"), width)).collect())]
+    strengths, axes = np.linalg.eigh(gram)
+    leading = (axes / np.sqrt(strengths.clip(min=0) + 1e-9 * strengths[-1]))[:, -dimensions:]
+
+    def along(axis: Column) -> Column:
+        products = F.zip_with("position", axis, lambda a, b: a * b)
+        return F.col("scale") * F.aggregate(products, F.lit(0.0), lambda a, b: a + b)
+
+    constant = F.from_json(F.lit(json.dumps(leading.T.tolist())), "ARRAY<ARRAY<DOUBLE>>")
+    return vectors.select("subject", F.transform(constant, along).alias("position"))
+
+
+def _vector_sum(weight: Column, width: int) -> Column:
+    return F.array(*(F.sum(weight * F.col("position")[axis]) for axis in range(width)))
 
 
 def _cluster_works(placed_mentions: DataFrame, themes: int) -> DataFrame:
-    total = F.array(*(F.sum(F.col("position")[axis]) for axis in range(themes)))
-    works = placed_mentions.groupBy("doc_id").agg(array_to_vector(total).alias("sum"))
+    works = placed_mentions.groupBy("doc_id").agg(array_to_vector(_vector_sum(F.lit(1), themes)).alias("sum"))
     works = materialize(Normalizer(inputCol="sum", outputCol="features").transform(works).drop("sum"))
     model = KMeans(k=themes, seed=0, maxIter=20, tol=1e-2).fit(works)
     return model.transform(works).select("doc_id", F.col("prediction").cast("string").alias("cluster"))
