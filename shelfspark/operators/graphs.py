@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from shelfspark.functions.books import author_names, known_category, title_and_author, work_id
 from shelfspark.functions.text import fingerprint
 from shelfspark.operators.catalog import offer_by_title
-from shelfspark.operators.frames import lookup, materialize, materialize_and_count, union_all
+from shelfspark.operators.frames import lookup, materialize, materialize_and_count
+from shelfspark.sources.tables import Store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -84,31 +85,36 @@ def spread_categories(api: DataFrame, shop: DataFrame) -> DataFrame:
     In each wave, a document without a category takes the one that most documents of its authors have. A name that has
     voted has no open document left, so only the latest wave needs to vote. Documents with the same author list always
     get the same votes, so the waves run over distinct lists.
+
+    The index from names to open lists is written once, and a wave writes only the lists that it assigns. Of those with
+    a category, it can only reach again the ones of the last two waves.
     """
     categories = offer_by_title(shop, ["category"]).select("title", known_category().alias("category"))
     documents = materialize(lookup(api, categories, "title").select("doc_id", "author", "category"))
     lists = documents.dropna(subset="author").groupBy("author", "category").agg(F.count("*").alias("documents"))
     has_category = F.col("category").isNotNull()
+    named = lists.withColumn("name", F.explode(author_names()))
+    open_names = materialize(named.where(~has_category).drop("category"))
 
-    state, reached = materialize_and_count(lists, has_category)
-    waves = [state.limit(0).withColumn("wave", F.lit(0))]
+    assigned = Store(api.sparkSession).table("assigned", "author STRING, category STRING, documents BIGINT, wave INT")
+    voters, recent = named.where(has_category), []
     for wave in count(1):
-        if not reached:
-            break
-        named = state.withColumn("name", F.explode(author_names()))
-        votes = named.where(has_category).groupBy("name", "category").agg(F.sum("documents").alias("votes"))
+        votes = voters.groupBy("name", "category").agg(F.sum("documents").alias("votes"))
+        reached = lookup(open_names, votes, "name", "inner")
+        for earlier in recent:
+            reached = reached.join(earlier, "author", "left_anti")
         winners = (
-            lookup(named.where(~has_category).select("author", "name"), votes, "name", "inner")
-            .groupBy("author", "category")
+            reached.groupBy("author", "documents", "category")
             .agg(F.sum("votes").alias("votes"))
-            .groupBy("author")
+            .groupBy("author", "documents")
             .agg(F.min(F.struct(-F.col("votes"), "category"))["category"].alias("category"))
         )
-        still_open = state.where(~has_category).drop("category")
-        state, reached = materialize_and_count(still_open.join(winners, "author", "left"), has_category)
-        waves.append(state.where(has_category).withColumn("wave", F.lit(wave)))
+        frontier = assigned.append(winners.withColumn("wave", F.lit(wave)), f"wave{wave}").read_labelled(f"wave{wave}")
+        if frontier.isEmpty():
+            break
+        voters, recent = frontier.withColumn("name", F.explode(author_names())), [*recent[-1:], frontier]
 
-    spread = union_all(waves).select("author", F.col("category").alias("voted"), "wave")
+    spread = assigned.read().select("author", F.col("category").alias("voted"), "wave")
     return lookup(documents, spread, "author").select(
         "doc_id",
         F.coalesce("category", "voted").alias("category"),

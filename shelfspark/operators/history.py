@@ -156,12 +156,12 @@ def daily_metrics(records: DataFrame) -> DataFrame:
             *(F.count_if(F.col("rating") == stars).alias(name) for stars, name in zip(STARS, ratings)),
         )
     )
-    observed_dates = dated.select("since").distinct().agg(F.collect_list("since")).scalar()
-    date = F.col("seen_date")
+    observed_dates = dated.select("since").distinct().agg(F.sort_array(F.collect_list("since"))).scalar()
+    first, end = (F.array_position("dates", F.col(name)) for name in ("since", "until"))
+    own_dates = F.slice("dates", first, F.coalesce(end, F.size("dates") + 1) - first)
     days = (
         spans.withColumn("dates", observed_dates)
-        .withColumn("seen_date", F.explode_outer("dates"))
-        .where((date >= F.col("since")) & (F.col("until").isNull() | (date < F.col("until"))))
+        .withColumn("seen_date", F.explode_outer(own_dates))
         .groupBy("seen_date")
         .agg(
             F.sum("books").alias("books"),

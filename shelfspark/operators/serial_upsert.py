@@ -15,14 +15,17 @@ claims are lost. Both steps look only backwards in time, so alternating them set
 as many passes as one lost id causes further ones in a row. Only the works that a probe can reach take part.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.feeds import API
 from shelfspark.functions.books import title_and_author, work_id
-from shelfspark.operators.frames import lookup, materialize, materialize_and_count, union_all
+from shelfspark.operators.frames import last_per_group, lookup, matching, materialize, materialize_and_count, union_all
 from shelfspark.operators.ordered import Ordering, following, min_before, sum_before
 from shelfspark.operators.upsert import as_changes, identity
+from shelfspark.sources.tables import Store
 
 
 def serial_upsert(documents: DataFrame, records: DataFrame) -> DataFrame:
@@ -88,18 +91,33 @@ def _contested_claims(claims: DataFrame, shields: DataFrame) -> DataFrame:
 
 
 def _lost_claims(contested: DataFrame, by_work: Ordering) -> DataFrame:
-    """The claims whose document a probe takes, with that `document` and `probe`."""
+    """The claims whose document a probe takes, with that `document` and `probe`.
+
+    After the first pass, only the works with a newly lost or regained claim get their documents anew, and only the
+    rivals of their claims are judged again. A pass appends just those claims; the others are read but never shuffled.
+    """
     grouped = contested.withColumn("rivals", identity(F.col("pair"), F.col("event")))
-    claims, changed = materialize_and_count(grouped, F.lit(True))
-    columns = claims.columns
-    by_pair = Ordering(claims, ["rivals"], ["probe", "document"])
-    while changed:
+    unsettled, changed = materialize_and_count(grouped, F.lit(True))
+    if not changed:
+        return unsettled
+    by_pair = Ordering(unsettled, ["rivals"], ["probe", "document"])
+    versions, fields = Store(contested.sparkSession).table("claims"), [*unsettled.drop("event").columns, "until"]
+
+    def current(rows: DataFrame) -> DataFrame:
+        return last_per_group(rows, ["event"], "version", fields)
+
+    for version in count():
+        claims = _with_documents(unsettled, by_work).select("event", *fields, F.lit(version).alias("version"))
+        if version:
+            claims = current(union_all([claims, matching(versions.read(), unsettled, "rivals")]))
         in_reach = F.col("probe").isNotNull() & (F.col("until").isNull() | (F.col("probe") < F.col("until")))
-        ranked = by_pair.scan(_with_documents(claims, by_work), rival=min_before(F.when(in_reach, F.col("document"))))
+        ranked = by_pair.scan(claims, rival=min_before(F.when(in_reach, F.col("document"))))
         lost = in_reach & (F.col("document") < F.least("shield", "rival"))
-        judged = ranked.withColumns({"changed": lost != F.col("lost"), "lost": lost})
-        claims, changed = materialize_and_count(judged.select(*columns, "changed"), F.col("changed"))
-    return claims.where("lost")
+        judged = ranked.withColumns({"changed": lost != F.col("lost"), "lost": lost, "version": F.lit(version)})
+        changes = versions.append(judged, f"pass{version}").read_labelled(f"pass{version}").where("changed")
+        if changes.isEmpty():
+            return current(versions.read()).where("lost")
+        unsettled = materialize(current(matching(versions.read(), changes, "work")))
 
 
 def _with_documents(claims: DataFrame, by_work: Ordering) -> DataFrame:

@@ -1,12 +1,15 @@
-"""Each work's nearest neighbours by the Jaccard similarity of their subjects, exactly and without comparing all pairs.
+"""Each work's nearest neighbours by the Jaccard similarity of their subjects, without comparing all pairs.
 
 Two similar works share a large subset of their subjects. So every work posts its large subsets, and each subset keeps
 only its few smallest holders: whoever else holds it can be no more similar through that subset than they are. A subset
 held by millions of works thus costs as little per work as one held by two.
 
-Works with too many subjects to list their subsets are matched through their rarest subjects, which misses nothing.
+That is exact, but the number of subsets grows fast with the number of subjects. Works with more than a few are
+therefore matched by MinHash bands, at a fixed cost per work. There a neighbour may be missed; similarities are exact.
 """
 
+from math import ceil, log
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +27,10 @@ from shelfspark.operators.frames import (
 
 NEIGHBOURS = 5
 MIN_SIMILARITY = 0.6
-MAX_ENUMERATED_SUBJECTS = 10
+MAX_ENUMERATED_SUBJECTS = 7
+# There are so many bands, of two hashes each, that a pair at the least similarity shares none with this chance.
+MISS_CHANCE = 1e-5
+BUCKET_SIZE = 256
 
 
 def similar_works(api: DataFrame, neighbours: int = NEIGHBOURS, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -45,7 +51,7 @@ def similar_works(api: DataFrame, neighbours: int = NEIGHBOURS, min_similarity:
 
     found = _through_subsets(profiles.where(~is_long), keep, min_similarity)
     if long_profiles:
-        found = found.unionByName(_through_rare_subjects(profiles, is_long, min_similarity))
+        found = found.unionByName(_through_bands(profiles, is_long, keep, min_similarity))
     order = [F.desc("similarity"), "similar_doc_id"]
     distinct = found.groupBy("profile", "similar_doc_id").agg(F.max("similarity").alias("similarity"))
     best = (
@@ -100,23 +106,40 @@ def _through_subsets(profiles: DataFrame, keep: int, min_similarity: float) -> D
     )
 
 
-def _through_rare_subjects(profiles: DataFrame, is_long: Column, min_similarity: float) -> DataFrame:
-    """All similar pairs that involve a long profile, in both directions.
+def band_buckets(profiles: DataFrame, is_long: Column, min_similarity: float) -> DataFrame:
+    """Lists of about `BUCKET_SIZE` profiles at most that agree in one band and include a long one.
 
-    The rarest subject that two similar profiles have in common is among the first few of both, since the subjects
-    after it are all that they can share.
+    A crowded bucket is split at random, and differently in every band. Its members are alike, so each part still offers
+    good neighbours, and the bands that hold rarer subjects supply the closest.
     """
-    listed = profiles.select("*", F.posexplode("shared").alias("index", "subject"))
-    rarest = listed.where((F.size("shared") - F.col("index")) / F.col("size") >= min_similarity)
-    probes = rarest.where(is_long).select("subject", F.col("profile").alias("long"))
-    partners = rarest.where(F.size("shared") / (MAX_ENUMERATED_SUBJECTS + 1) >= min_similarity)
-    both_ways = F.stack(F.lit(2), "long", "profile", "profile", "long").alias("profile", "other")
-    pairs = probes.join(multiplied(partners.select("subject", "profile")), "subject").select(both_ways).distinct()
-    others = profiles.toDF("other", "other_size", "other_shared", "other_members")
-    common = F.size(F.array_intersect("shared", "other_shared"))
+
+    def least_hash(seed: Column) -> Column:
+        return F.array_min(F.transform("hashes", lambda subject: F.xxhash64(seed, subject)))
+
+    numbers = F.sequence(F.lit(1), F.lit(ceil(log(MISS_CHANCE) / log(max(1 - min_similarity**2, MISS_CHANCE)))))
+    bands = F.transform(numbers, lambda band: F.xxhash64(least_hash(band), least_hash(-band)))
+    hashed = evaluate_once(spread(profiles), hashes=F.transform("shared", lambda subject: F.xxhash64(subject)))
+    banded = hashed.withColumn("is_long", is_long).withColumn("band", F.explode(bands))
+    crowds = banded.groupBy("band").agg(F.count("*").alias("crowd"), F.max("is_long").alias("has_long"))
+    part = F.pmod(F.xxhash64("band", "profile"), F.ceil(F.col("crowd") / BUCKET_SIZE))
+    together = lookup(multiplied(banded), crowds, "band").where("has_long AND (crowd > 1 OR size(members) > 1)")
+    bucket = F.collect_list(F.struct("profile", "size", "hashes", "members"))
+    return together.groupBy("band", part).agg(bucket.alias("bucket")).select("bucket")
+
+
+def _through_bands(profiles: DataFrame, is_long: Column, keep: int, min_similarity: float) -> DataFrame:
+    """Each profile's best few in each of its buckets. Profiles too short to resemble a long one take no part."""
+
+    def ranked(other: Column) -> Column:
+        common = F.size(F.array_intersect("own.hashes", other["hashes"]))
+        similarity = _jaccard(common, F.col("own.size"), other["size"])
+        return F.struct((-similarity).alias("negated"), F.sort_array(other["members"]).alias("members"))
+
+    within_reach = profiles.where(F.size("shared") / (MAX_ENUMERATED_SUBJECTS + 1) >= min_similarity)
+    similar = F.filter(F.transform("bucket", ranked), lambda other: -other["negated"] >= min_similarity)
     return (
-        lookup(lookup(pairs, profiles, "profile", "inner"), others, "other", "inner")
-        .select("profile", "other_members", _jaccard(common, F.col("size"), F.col("other_size")))
-        .where(F.col("similarity") >= min_similarity)
-        .select("profile", F.explode("other_members").alias("similar_doc_id"), "similarity")
+        band_buckets(within_reach, is_long, min_similarity)
+        .withColumn("own", F.explode("bucket"))
+        .select("own.profile", F.inline(F.slice(F.sort_array(similar), 1, keep)))
+        .select("profile", F.explode("members").alias("similar_doc_id"), (-F.col("negated")).alias("similarity"))
     )

@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import pytest
 
-from shelfspark.operators import fuzzy_titles
+from shelfspark.operators import fuzzy_titles, similarity
 from shelfspark.operators.graphs import connected_components
 from shelfspark.plans import analytics
 from tests.brute_force import Expected, grouped, subjects_of
@@ -44,6 +44,27 @@ def test_similar_works_among_dense_sets_of_every_size(spark, tmp_path, neighbour
     assert_true_neighbours(result, data_dir, neighbours, min_similarity)
 
 
+def test_long_overlapping_lists_cost_linear_work_and_keep_their_neighbours(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(similarity, "BUCKET_SIZE", 16)
+    rng, buckets, band_buckets = random.Random(3), [], similarity.band_buckets
+    monkeypatch.setattr(similarity, "band_buckets", lambda *args: buckets.append(band_buckets(*args)) or buckets[-1])
+    sets = [{*"abcdefgh", *map(str, rng.sample(range(40), 6))} for _ in range(2000)]
+    works = [dict(doc_id=number, subjects=list(subjects)) for number, subjects in enumerate(sets)]
+    found = analytics.similar_works(spark, write_tables(tmp_path, stored_api=works)).where("doc_id < 200").collect()
+    best = [sorted(len(own & other) / len(own | other) for other in sets)[-6:-1] for own in sets[:200]]
+    assert sum(row.similarity for row in found) > 0.9 * sum(map(sum, best))
+    assert buckets[0].selectExpr("max(size(bucket))").first()[0] < 3 * 16
+
+
+def test_a_wave_writes_only_the_lists_that_it_reaches(spark, tmp_path):
+    chain = [dict(doc_id=n, title=f"T{n}", author=f"A{n}, A{n + 1}") for n in range(5)]
+    chain += [dict(doc_id=100 + n, title="unsold", author=f"loner {n}") for n in range(50)]
+    data_dir = write_tables(tmp_path, stored_api=chain, stored_scraped=[dict(doc_id=1, title="T0", category="art")])
+    result = analytics.spread_categories_by_author(spark, data_dir)
+    assert_same_rows(result, Expected(data_dir).spread_categories_by_author())
+    assert spark.read.parquet(*(file for file in result.inputFiles() if "/assigned/" in file)).count() == 4
+
+
 @pytest.mark.parametrize("block_letters", [1, 3, fuzzy_titles.BLOCK_LETTERS])
 def test_no_near_title_is_missed_in_a_crowded_alphabet(spark, tmp_path, monkeypatch, block_letters):
     monkeypatch.setattr(fuzzy_titles, "BLOCK_LETTERS", block_letters)
