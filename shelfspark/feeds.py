@@ -24,6 +24,8 @@ class Feed:
     source: str
     normalize: Callable[[DataFrame], DataFrame]
     key: Callable[[], Column]
+    key_fields: Callable[[], dict[tuple[str, ...], Column]]
+    """The sets of fields that can make the key, in order of preference, each with whether a row has it."""
 
     @property
     def fields(self) -> list[str]:
@@ -33,6 +35,10 @@ class Feed:
     def collection_schema(self) -> str:
         return schemas.INPUTS[self.stored_table]
 
+    @property
+    def streamed_schema(self) -> str:
+        return f"{schemas.MESSAGE_BOOKKEEPING}, {self.record_schema}"
+
 
 def api_key() -> Column:
     """The work id, else title and author together, else null. The tags keep the two kinds from ever matching."""
@@ -54,6 +60,7 @@ API = Feed(
     source=API_SOURCE,
     normalize=normalize_api,
     key=api_key,
+    key_fields=lambda: {("ol_id",): work_id().isNotNull(), ("title", "author"): title_and_author().isNotNull()},
 )
 
 SHOP = Feed(
@@ -66,6 +73,7 @@ SHOP = Feed(
     source=SHOP_SOURCE,
     normalize=normalize_shop,
     key=shop_key,
+    key_fields=lambda: {("title",): shop_key().isNotNull()},
 )
 
 FEEDS = (API, SHOP)

@@ -20,6 +20,12 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(utc_stamp(moment)).cast("timestamp_ntz")
 
 
+def within(time: str, since: datetime | None, before: datetime | None) -> Column:
+    """Whether a time lies in a period that includes its start. None leaves that end open."""
+    not_too_early = F.col(time) >= time_literal(since) if since else F.lit(True)
+    return not_too_early & (F.col(time) < time_literal(before)) if before else not_too_early
+
+
 def as_utc(instant: Column) -> Column:
     """An instant as UTC time without a zone. A cast would go through the session's zone."""
     seconds = F.unix_micros(instant).cast("decimal(20, 0)") / 1_000_000

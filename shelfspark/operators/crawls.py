@@ -1,15 +1,15 @@
 """Crawls as a whole: where the walk through a shop's pages stops, what it yields and how it differs from the last."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.feeds import SHOP
 from shelfspark.functions.books import is_priced, real_price, star_rating, stock_state
 from shelfspark.functions.fetches import fetch_failure, page_url
-from shelfspark.functions.text import UNKNOWN, trim_to_null
+from shelfspark.functions.text import UNKNOWN, WHITE_SPACE, empty_to_null, trim_to_null, trimmed
 from shelfspark.operators.frames import lookup, materialize, union_all
 from shelfspark.operators.ordered import Ordering, following, previous
-from shelfspark.operators.pages import latest_categories, latest_listings, listing_order, products_of
+from shelfspark.operators.pages import latest_categories, latest_details, latest_listings, listing_order, products_of
 
 RECORD_ORDER = ("crawl_id", "page_num", "item_pos")
 
@@ -47,6 +47,32 @@ class CrawlWalk:
             .select(*RECORD_ORDER, *SHOP.fields, "detail_url")
         )
 
+    def repaired_records(self, detail_fetches: DataFrame) -> DataFrame:
+        """The shop records, mended from their detail pages. `price_check` says how the two prices compared.
+
+        A real price on the detail page always wins. Its title and stock text only stand in for missing ones.
+        """
+        products = lookup(products_of(self._kept_pages()), latest_details(detail_fetches), ["crawl_id", "detail_url"])
+        # A product without a link points at its listing, whose first heading and price may be another product's.
+        own = F.when(F.col("detail_url") != F.col("url"), F.col("detail"))
+        listed, checked = F.col("price"), F.when(own["price"] > 0, own["price"])
+        check = F.when(checked.isNull(), "unchecked").when(listed == 0, "filled").when(listed == checked, "confirmed")
+
+        def mended(field: str, is_placeholder: Column = F.lit(False)) -> Column:
+            usable = F.when((trimmed(field, WHITE_SPACE) != "") & ~is_placeholder, F.col(field))
+            return F.coalesce(usable, empty_to_null(own[field]), field).alias(field)
+
+        return products.select(
+            *RECORD_ORDER,
+            mended("title"),
+            F.coalesce(checked, listed).alias("price"),
+            mended("availability", F.col("availability") == UNKNOWN),
+            "rating",
+            F.coalesce("detail.category", F.lit(UNKNOWN)).alias("category"),
+            listed.alias("listed_price"),
+            check.otherwise("corrected").alias("price_check"),
+        )
+
     def refetch_list(self, detail_fetches: DataFrame) -> DataFrame:
         """The URLs whose failure cut a crawl short or left products without a category."""
         listings = self.stops.select(

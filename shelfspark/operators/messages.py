@@ -25,17 +25,24 @@ def json_fields(feed: Feed) -> list[Column]:
     return [finite(field).alias(field) if field == "price" else F.col(field) for field in feed.fields]
 
 
-def encode_messages(records: DataFrame, feed: Feed) -> DataFrame:
-    """One message per record, with the record's `seq` as its offset."""
+def encode_messages(records: DataFrame, feed: Feed, beside: Sequence[str] = ()) -> DataFrame:
+    """One message per record, at the record's `msg_offset`, with any further columns `beside` the payload."""
     return records.select(
         F.lit(feed.topic).alias("topic"),
         F.lit(0).alias("msg_partition"),
-        F.col("seq").alias("msg_offset"),
+        "msg_offset",
         F.lit(utc_stamp()).cast("timestamp_ntz").alias("published_at"),
         json_values.encode_json(*json_fields(feed)).alias("payload"),
+        *beside,
     )
 
 
+def message_key() -> Column:
+    """The upsert key of a decoded message; null if it is rejected or has none."""
+    keys = (F.when((F.col("topic") == feed.topic) & F.col("reason").isNull(), feed.key()) for feed in FEEDS)
+    return F.coalesce(*keys).alias("key")
+
+
 def message_seq() -> Column:
     """The order of messages within a topic."""
     return F.struct("msg_offset", "msg_partition")
@@ -93,9 +100,8 @@ def last_message_per_key(messages: DataFrame, carry: Sequence[Column | str]) ->
     and `records`, the number of its distinct messages.
     """
     decoded = decode_messages(of_feeds(messages).select(*MESSAGE_COLUMNS).distinct())
-    key = F.coalesce(*(F.when((F.col("topic") == f.topic) & F.col("reason").isNull(), f.key()) for f in FEEDS))
     return (
-        decoded.groupBy(identity(key, message_seq()).alias("identity"), "topic")
+        decoded.groupBy(identity(message_key(), message_seq()).alias("identity"), "topic")
         .agg(
             F.min(message_seq()).alias("first_seq"),
             F.count("*").alias("records"),

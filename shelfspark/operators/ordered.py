@@ -5,6 +5,7 @@ each into slices of consecutive rows. The window runs within slices; a second, t
 supplies what crosses the cuts. The result is exactly that of the plain window, wherever the cuts fall.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -12,10 +13,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from shelfspark.operators.frames import materialize
+
 ROWS_PER_SLICE_SETTING = "spark.shelfspark.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 250_000
-# Bounds what is collected and broadcast. Beyond it, slices grow.
-MAX_CUTS = 8191
+# Bounds what is collected and broadcast. Where more would be needed, all slices grow alike.
+MAX_CUTS = 2**16 - 1
+# The most numbers that one numbering may use up through gaps, which leaves room for half a million of them.
+MAX_NUMBER_SPAN = 2**44
 
 _SAMPLES_PER_SLICE = 8
 _SLICE = "_slice"
@@ -76,11 +81,16 @@ class Ordering:
         self.keys, self.order = list(keys), list(order)
         self._key_hash = F.xxhash64(F.lit(0), *keys)
         self._place = F.struct(self._key_hash.alias("key_hash"), *order)
-        self._cut_count, self._is_cut, self._cuts = self._find_cuts(like)
+        rows_per_slice = int(like.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+        self._cut_count, self._is_cut, self._cuts = self._find_cuts(like, rows_per_slice)
+
+    @property
+    def has_cuts(self) -> bool:
+        return self._cut_count > 0
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan."""
-        if not self._cut_count:
+        if not self.has_cuts:
             whole = Window.partitionBy(*self.keys).orderBy(*self.order)
             return rows.withColumns({name: s.combine(s.over(s.value, whole), F.lit(None)) for name, s in scans.items()})
 
@@ -102,20 +112,20 @@ class Ordering:
             .select(*dict.fromkeys([*rows.columns, *scans]))
         )
 
-    def _find_cuts(self, rows: DataFrame) -> tuple[int, Column, Column]:
+    def _find_cuts(self, rows: DataFrame, rows_per_slice: int) -> tuple[int, Column, Column]:
         """The number of cuts, whether a row's key has any, and the cuts as a constant sorted array."""
-        rows_per_slice = int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
         samples_per_slice = min(_SAMPLES_PER_SLICE, rows_per_slice)
         cuts = (
             rows.sample(samples_per_slice / rows_per_slice, seed=0)
             .select(self._place.alias("place"))
             .withColumn("rank", F.row_number().over(Window.partitionBy("place.key_hash").orderBy("place")))
             .where(F.col("rank") % samples_per_slice == 0)
-            .orderBy(F.xxhash64("place"))
-            .limit(MAX_CUTS)
+            .limit(MAX_CUTS + 1)
         )
         summary = F.count("*"), F.collect_set("place.key_hash"), F.to_json(F.collect_list("place"))
         count, key_hashes, as_json = cuts.agg(*summary).first()
+        if count > MAX_CUTS:
+            return self._find_cuts(rows, 4 * rows_per_slice)
         places = F.from_json(F.lit(as_json), ArrayType(cuts.schema["place"].dataType))
         return count, self._key_hash.isin(key_hashes), F.sort_array(places)
 
@@ -131,6 +141,33 @@ class Ordering:
         return placed.withColumn(_SLICE, F.coalesce(number, F.lit(0))).drop("_place")
 
 
+class Numbering:
+    """Numbers that rise with some integer columns, for rows whose values lie within those of `like`.
+
+    Numbers may have gaps, so the columns are simply read as the digits of one number, and nothing is sorted. Only where
+    that would leave enormous gaps are the rows counted one by one.
+    """
+
+    def __init__(self, like: DataFrame, order: Sequence[str]):
+        extents = like.agg(*(F.array(F.min(column), F.max(column)) for column in order)).first()
+        self._digits = {column: (low or 0, (high or 0) - (low or 0) + 1) for column, (low, high) in zip(order, extents)}
+        self.needs_sort = math.prod(radix for _, radix in self._digits.values()) > MAX_NUMBER_SPAN
+
+    def add(self, rows: DataFrame, name: str, first: int) -> DataFrame:
+        """Add the numbers, none of which is below `first`."""
+        if self.needs_sort:
+            counted = Ordering(rows, [], list(self._digits)).scan(rows, _number=rows_before())
+            return counted.withColumn(name, F.col("_number") + first).drop("_number")
+        return rows.withColumn(name, self.number() + first)
+
+    def number(self) -> Column:
+        """A row's number from 0, unless the numbering `needs_sort`."""
+        number = F.lit(0).cast("bigint")
+        for column, (least, radix) in self._digits.items():
+            number = number * radix + (F.col(column).cast("bigint") - least)
+        return number
+
+
 def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The first row of every maximal run of consecutive rows that agree in `values`.
 
@@ -142,6 +179,8 @@ def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Seq
     starts, ends_key = ~state.eqNullSafe(F.col("_before")), F.col("_after").isNull()
     # A key's last row stays for one more step, to tell the last run where it ends.
     borders = marked.withColumn("_starts", starts).where(F.col("_starts") | ends_key)
+    # A scan over cut keys reads its input twice.
+    borders = materialize(borders) if ordering.has_cuts else borders
     border = F.struct("_starts", "_index", F.struct(*order).alias("place"))
     linked = ordering.scan(borders, _runs_before=rows_before(), _next=following(border))
     end = F.when(F.col("_next._starts"), F.col("_next._index")).otherwise(F.coalesce("_next._index", "_index") + 1)

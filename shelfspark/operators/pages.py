@@ -22,6 +22,7 @@ LINK = selector("h3 a")
 PRICE = selector("p.price_color")
 AVAILABILITY = selector("p.availability")
 RATING = selector("p.star-rating")
+HEADING = selector("h1")
 BREADCRUMB_LINK = selector("ul.breadcrumb li a")
 CATEGORY_LINK_NUMBER = 3
 
@@ -70,6 +71,15 @@ def latest_categories(fetches: DataFrame) -> DataFrame:
     )
 
 
+def latest_details(fetches: DataFrame) -> DataFrame:
+    """All that the last fetch of each crawl's `detail_url` says about its product, as the struct `detail`."""
+    output = "detail STRUCT<title: STRING, price: STRING, availability: STRING, category: STRING>"
+    parsed = map_rows(_without_failed_bodies(fetches), _read_detail, ["body"], ["fetch_id", "crawl_id", "url"], output)
+    detail = F.col("detail").withField("price", parse_price("detail.price"))
+    last = F.max_by(detail, "fetch_id").alias("detail")
+    return parsed.groupBy("crawl_id", F.col("url").alias("detail_url")).agg(last)
+
+
 def select_links(pages: DataFrame, css: str) -> DataFrame:
     """Text and link of every element of any site's `html` that matches a selector."""
     output = "links ARRAY<STRUCT<link_text: STRING, href: STRING, link_url: STRING>>"
@@ -105,8 +115,17 @@ def _read_products(url: str, body: str | None) -> list[tuple]:
     return products
 
 
-def _read_category(body: str | None) -> str:
+def _read_detail(body: str | None) -> tuple:
     page = Page(body or "")
+    firsts = (next(iter(page.select(part)), None) for part in (HEADING, PRICE, AVAILABILITY))
+    return *(page.text(element, WHITE_SPACE) for element in firsts), _category(page)
+
+
+def _read_category(body: str | None) -> str:
+    return _category(Page(body or ""))
+
+
+def _category(page: Page) -> str:
     links = page.select(BREADCRUMB_LINK)[CATEGORY_LINK_NUMBER - 1 :]
     return page.text(links[0], WHITE_SPACE) if links else UNKNOWN
 

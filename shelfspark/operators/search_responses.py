@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.books import AUTHOR_SEPARATOR, work_id
 from shelfspark.functions.fetches import fetch_failure, fetch_succeeded
 from shelfspark.functions.json_values import STRING_ONLY, only_strings
 from shelfspark.functions.numbers import parse_integer
-from shelfspark.operators.frames import union_all, with_json
+from shelfspark.operators.frames import evaluate_once, union_all, with_json
 
 # The subjects that are searched unless others are named.
 DEFAULT_SUBJECTS = ("fiction", "science", "history", "fantasy", "mystery")
@@ -19,13 +19,15 @@ SUBJECTS_PER_RECORD = 10
 
 RECORD_ORDER = ("response_id", "doc_pos")
 
-_RESPONSE = f"""STRUCT<docs: ARRAY<STRUCT<
+_HIT = f"""STRUCT<
     title: {STRING_ONLY},
     author_name: ARRAY<{STRING_ONLY}>,
-    first_publish_year: STRING,
+    first_publish_year: VARIANT,
     subject: ARRAY<{STRING_ONLY}>,
     key: {STRING_ONLY}
->>>"""
+>"""
+_UNTYPED_HIT = "title VARIANT, author_name VARIANT, first_publish_year VARIANT, subject VARIANT, key VARIANT"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def for_subjects(responses: DataFrame, subjects: Sequence[str] | None = None) -> DataFrame:
@@ -39,25 +41,32 @@ def parse_responses(responses: DataFrame, limit: int = DOCS_PER_RESPONSE) -> Dat
 
     Only a response with a reason keeps its body.
     """
-    parsed = with_json(responses, F.when(fetch_succeeded(), F.col("body")), _RESPONSE)
+    text = F.when(fetch_succeeded(), F.col("body"))
+    is_json, docs = _with_repeated_keys(text)
+    parsed = evaluate_once(
+        with_json(responses, text, f"STRUCT<docs: ARRAY<{_HIT}>>"),
+        docs=F.when(F.col("is_json"), F.col("parsed.docs")).when(is_json, docs),
+        is_json=F.col("is_json") | is_json,
+    )
     fault = F.when(F.col("body").isNull(), "no_body").when(~F.col("is_json"), "bad_json")
-    reason = F.coalesce(fetch_failure(), fault.when(F.col("parsed.docs").isNull(), "no_docs"))
+    reason = F.coalesce(fetch_failure(), fault.when(F.col("docs").isNull(), "no_docs"))
     body = F.when(F.col("reason").isNotNull(), F.col("body"))
     return parsed.withColumn("reason", reason).select(
-        "response_id", "subject", "status", "reason", body.alias("body"), F.slice("parsed.docs", 1, limit).alias("docs")
+        "response_id", "subject", "status", "reason", body.alias("body"), F.slice("docs", 1, limit).alias("docs")
     )
 
 
 def search_records(parsed: DataFrame) -> DataFrame:
     """One flat API record per search hit that has a title. Repeats stay, and nothing is normalized yet."""
     hits = parsed.select("response_id", "subject", F.posexplode("docs").alias("index", "doc"))
+    year = F.col("doc.first_publish_year")
     records = hits.withColumn("names", only_strings(F.col("doc.author_name"))).select(
         "response_id",
         (F.col("index") + 1).alias("doc_pos"),
         "subject",
         F.col("doc.title").cast("string").alias("title"),
         F.when(F.size("names") > 0, F.array_join("names", AUTHOR_SEPARATOR)).alias("author"),
-        parse_integer(F.col("doc.first_publish_year")).alias("year"),
+        F.when(F.schema_of_variant(year).isin("BIGINT", "STRING"), parse_integer(year.cast("string"))).alias("year"),
         F.slice(only_strings(F.col("doc.subject")), 1, SUBJECTS_PER_RECORD).alias("subjects"),
         F.col("doc.key").cast("string").alias("ol_id"),
     )
@@ -91,3 +100,15 @@ def subject_yield(responses: DataFrame, records: DataFrame) -> DataFrame:
         F.count_if(overall & is_work & (F.col("subjects") == 1)).alias("exclusive_works"),
         F.count_if(overall & is_work).alias("first_found"),
     )
+
+
+def _with_repeated_keys(text: Column) -> tuple[Column, Column]:
+    """Whether a body is one JSON value, and its hits, by a slower parser for which the last of repeated keys counts.
+
+    As in `with_json`, the text's own hash behind it shows that nothing is left over.
+    """
+    seal = F.xxhash64(text).cast("string")
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "ARRAY<STRING>", _STRICT)
+    hits = F.from_json(text, "docs ARRAY<STRING>", _STRICT)["docs"]
+    typed = F.transform(hits, lambda hit: F.from_json(hit, _UNTYPED_HIT, _STRICT).try_cast(_HIT))
+    return F.get(elements, 1).eqNullSafe(seal), typed

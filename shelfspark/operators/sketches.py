@@ -1,10 +1,11 @@
 """Estimates over the whole history of observations, from mergeable summaries of a fixed size."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.books import subject_set
 from shelfspark.functions.times import utc_date
+from shelfspark.operators.frames import lookup, materialize
 
 PRICE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by about 1 / accuracy of the category's observations at most.
@@ -24,31 +25,57 @@ def price_quantiles(records: DataFrame) -> DataFrame:
 
 
 def daily_title_sketches(records: DataFrame) -> DataFrame:
-    """Per date of normalized shop records: their exact number and a HyperLogLog sketch of their titles."""
+    """Per date of a batch of normalized shop records: a HyperLogLog sketch of the titles, and what it covers."""
     return records.groupBy(utc_date("seen_at").alias("seen_date")).agg(
-        F.count("*").alias("records"), F.hll_sketch_agg("title", TITLE_SKETCH_BITS).alias("titles")
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+        *_tally(),
+        F.hll_sketch_agg("title", TITLE_SKETCH_BITS).alias("titles"),
     )
 
 
+def extend_sketches(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """Stored sketches and those of another batch. Late records add to their date; records that come again don't.
+
+    A stored sketch gives way if the new batch holds exactly its records, so repeats and grown feeds count once.
+    """
+    extent = ["seen_date", "first_seq", "last_seq"]
+    dated = records.withColumn("seen_date", utc_date("seen_at"))
+    within = lookup(dated, stored.select(extent).distinct(), "seen_date").where("seq BETWEEN first_seq AND last_seq")
+    repeated = within.groupBy(extent).agg(*_tally())
+    return stored.join(repeated, repeated.columns, "left_anti").unionByName(daily_title_sketches(records))
+
+
 def distinct_titles(sketches: DataFrame) -> DataFrame:
-    """Estimated distinct titles per date, in its trailing week and so far, from the daily sketches alone."""
+    """Estimated distinct titles per date, in its trailing week and so far, from the sketches alone."""
+    united = F.sum("records").alias("records"), F.hll_union_agg("titles").alias("titles")
+    days = sketches.groupBy("seen_date").agg(*united)
     by_date = Window.orderBy(F.unix_date("seen_date"))
     periods = {"titles_day": 0, "titles_week": -6, "titles_total": Window.unboundedPreceding}
     estimates = (
         F.hll_sketch_estimate(F.hll_union_agg("titles").over(by_date.rangeBetween(start, 0))).alias(name)
         for name, start in periods.items()
     )
-    return sketches.select("seen_date", "records", *estimates)
+    return days.select("seen_date", "records", *estimates)
 
 
 def frequent_subjects(records: DataFrame, min_share: float = MIN_SUBJECT_SHARE) -> DataFrame:
-    """The subjects estimated to have at least `min_share` of all mentions. The long tail is never shuffled."""
-    # Every task hands one summary to the final merge, so their number follows the cores and not the input.
-    tasks = 4 * records.sparkSession.sparkContext.defaultParallelism
-    mentions = records.coalesce(tasks).select(F.explode(subject_set()).alias("subject"))
+    """The subjects estimated to have at least `min_share` of all mentions. The long tail is never shuffled.
+
+    Each task of the scan sums up its own mentions in a summary of fixed size. The summaries' counts are then added up
+    by subject, in parallel, and their errors add up to no more than that of one summary over everything.
+    """
+    mentions = records.select(F.spark_partition_id().alias("task"), F.explode(subject_set()).alias("subject"))
     leaders = F.call_function("approx_top_k", F.col("subject"), F.lit(TRACKED_SUBJECTS), F.lit(TRACKED_SUBJECTS))
+    summaries = materialize(mentions.groupBy("task").agg(leaders.alias("leaders"), F.count("*").alias("mentions")))
     return (
-        mentions.agg(leaders.alias("leaders"), F.count("*").alias("mentions"))
-        .select(F.inline("leaders").alias("subject", "estimate"), "mentions")
+        summaries.select(F.inline("leaders").alias("subject", "count"))
+        .groupBy("subject")
+        .agg(F.sum("count").alias("estimate"))
+        .withColumn("mentions", summaries.agg(F.sum("mentions")).scalar())
         .where(F.col("estimate") >= min_share * F.col("mentions"))
     )
+
+
+def _tally() -> list[Column]:
+    return [F.count("*").alias("records"), F.bit_xor(F.xxhash64("seq", "seen_at", "title")).alias("checksum")]

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.feeds import Feed
+from shelfspark.operators.frames import materialize
+from shelfspark.operators.ordered import Numbering
 
 
 def as_changes(records: DataFrame) -> DataFrame:
@@ -40,11 +42,13 @@ def latest_per_key(changes: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def compare(documents: DataFrame, changes: DataFrame, feed: Feed) -> DataFrame:
+def compare(documents: DataFrame, changes: DataFrame, feed: Feed, others: Sequence[str] = ()) -> DataFrame:
     """One row per resulting document, with its fields `before` (null if inserted) and `after` the load.
 
     A change goes to the document of its key with the lowest `doc_id`. It overwrites the fields that it has, nulls
     included, and leaves the others. `records` is null where no record came, and `doc_id` where one is inserted.
+    `is_news` marks a change other than the one that the document holds already. The documents' columns named in
+    `others` are carried along.
     """
     targets = (
         documents.select(identity(feed.key(), F.col("first_seq")).alias("identity"), "doc_id")
@@ -58,8 +62,9 @@ def compare(documents: DataFrame, changes: DataFrame, feed: Feed) -> DataFrame:
         F.when(F.col("doc_id").isNull(), F.xxhash64("identity")).otherwise(F.xxhash64("doc_id")).alias("scatter"),
         F.struct(*latest.drop("identity").columns).alias("new"),
     )
-    stored = documents.select(
-        "doc_id", F.xxhash64("doc_id").alias("scatter"), "first_seq", "last_seq", F.struct(*feed.fields).alias("before")
+    carried = {"before": F.struct(*feed.fields)} | ({"others": F.struct(*others)} if others else {})
+    stored = documents.withColumns(carried).select(
+        "doc_id", F.xxhash64("doc_id").alias("scatter"), "first_seq", "last_seq", *carried
     )
 
     applies = F.col("new").isNotNull() & (F.col("last_seq").isNull() | (F.col("new.last_seq") >= F.col("last_seq")))
@@ -69,26 +74,49 @@ def compare(documents: DataFrame, changes: DataFrame, feed: Feed) -> DataFrame:
         kept = F.col("before")[field]
         return (F.when(applies, F.col("new")[field]).otherwise(kept) if field in latest.columns else kept).alias(field)
 
+    fields = F.struct(*map(after, feed.fields))
+    is_repeat = F.col("new.last_seq").eqNullSafe(F.col("last_seq")) & fields.eqNullSafe(F.col("before"))
     return stored.join(incoming, ["scatter", "doc_id"], "full").select(
         "doc_id",
         F.when(was_inserted, F.least("first_seq", "new.first_seq")).alias("first_seq"),
         F.greatest("last_seq", "new.last_seq").alias("last_seq"),
         "new.records",
-        "before",
-        F.struct(*map(after, feed.fields)).alias("after"),
+        *carried,
+        fields.alias("after"),
+        (F.col("new").isNotNull() & ~is_repeat).alias("is_news"),
     )
 
 
 def merged(compared: DataFrame) -> DataFrame:
     """The collection after a load."""
-    return compared.select("doc_id", "first_seq", "last_seq", "after.*")
+    fields = (f"{name}.*" for name in ("after", "others") if name in compared.columns)
+    return compared.select("doc_id", "first_seq", "last_seq", *fields)
 
 
-def with_new_ids(collection: DataFrame, documents: DataFrame, records: DataFrame) -> DataFrame:
-    """Give inserted documents ids above all earlier ones, in record order. Ids may have gaps, so nothing is sorted."""
-    next_id = documents.agg(F.coalesce(F.max("doc_id"), F.lit(0)) + 1).scalar()
-    least_seq = records.agg(F.min("seq")).scalar()
-    return collection.withColumn("doc_id", F.coalesce("doc_id", next_id + (F.col("first_seq") - least_seq)))
+def fold(feed: Feed, rows: DataFrame) -> DataFrame:
+    """The collection that documents and changes, which have no `doc_id`, make together.
+
+    A document that a change inserted is alone with its key, so it can be treated as just another change.
+    """
+    is_stored = F.col("doc_id").isNotNull()
+    return merged(compare(rows.where(is_stored), rows.where(~is_stored), feed))
+
+
+def with_new_ids(
+    collection: DataFrame, changes: DataFrame, greatest_id: int | None, order: Sequence[str] = ("first_seq",)
+) -> DataFrame:
+    """Give the documents that `changes` inserted ids above all earlier ones, in the order of their first records."""
+    numbering, first, is_new = Numbering(changes, order), (greatest_id or 0) + 1, F.col("doc_id").isNull()
+    if not numbering.needs_sort:
+        return collection.withColumn("doc_id", F.coalesce("doc_id", numbering.number() + first))
+    collection = materialize(collection)
+    return collection.where(~is_new).unionByName(numbering.add(collection.where(is_new), "doc_id", first))
+
+
+def with_message_ids(collection: DataFrame) -> DataFrame:
+    """The same for a collection whose `first_seq` is the place of a message."""
+    greatest_id, order = collection.agg(F.max("doc_id")).first()[0], ["first_seq.msg_offset", "first_seq.msg_partition"]
+    return with_new_ids(collection, collection.where(F.col("doc_id").isNull()), greatest_id, order)
 
 
 def with_origin(collection: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -107,7 +135,7 @@ def load_counts() -> list[Column]:
         F.count_if(~_is_inserted() & F.col("records").isNotNull()).alias("matched"),
         F.count_if(_is_modified()).alias("modified"),
         F.count_if(_is_inserted()).alias("inserted"),
-        F.count_if(_is_inserted() | _is_modified()).alias("affected"),
+        F.count_if(is_affected()).alias("affected"),
         F.count("*").alias("documents"),
     ]
 
@@ -115,7 +143,7 @@ def load_counts() -> list[Column]:
 def change_feed(compared: DataFrame, key_fields: Sequence[str]) -> DataFrame:
     """One row per inserted or modified document, with the old and new value of every field outside the key."""
     values = [field for field in compared.schema["after"].dataType.names if field not in key_fields]
-    return compared.where(_is_inserted() | _is_modified()).select(
+    return compared.where(is_affected()).select(
         F.when(_is_inserted(), "insert").otherwise("update").alias("change_type"),
         F.coalesce("doc_id", "first_seq").alias("origin_id"),
         *(f"after.{field}" for field in key_fields),
@@ -127,6 +155,10 @@ def change_feed(compared: DataFrame, key_fields: Sequence[str]) -> DataFrame:
     )
 
 
+def is_affected() -> Column:
+    return _is_inserted() | _is_modified()
+
+
 def _is_inserted() -> Column:
     return F.col("before").isNull()
 

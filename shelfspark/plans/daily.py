@@ -1,23 +1,28 @@
 """The daily run: from stored responses and pages, through the topics, to both collections and the snapshot."""
 
+import hashlib
 import logging
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.feeds import API, FEEDS, SHOP, Feed
 from shelfspark.operators import crawls, search_responses
-from shelfspark.operators.frames import union_all
+from shelfspark.operators.frames import lookup, union_all
 from shelfspark.operators.metrics import build_snapshot, flatten_snapshot
-from shelfspark.operators.ordered import Ordering, rows_before
+from shelfspark.operators.search_responses import ALL_SUBJECTS, DOCS_PER_RESPONSE
 from shelfspark.plans import extraction
 from shelfspark.session import side_by_side
 from shelfspark.sources import folders
 from shelfspark.sources.collections import current_collection, load_collection, snapshot_table
+from shelfspark.sources.document_store import open_document_store
+from shelfspark.sources.endpoints import Endpoint
 from shelfspark.sources.tables import Store
-from shelfspark.sources.topics import Topics
+from shelfspark.sources.topics import Topics, open_topics
 from shelfspark.streaming.drain import Drain
 from shelfspark.streaming.runner import run_until_drained
 
@@ -33,22 +38,35 @@ STEPS = (
 )
 STAGES = tuple(stage for step in STEPS for stage in step)
 
-# Per feed: the job that extracts it, the table that it writes, and the columns that order its records.
-_EXTRACTIONS = {
-    API: (extraction.extract_search_records, extraction.SEARCH_RECORDS, search_responses.RECORD_ORDER),
-    SHOP: (extraction.scrape_catalog, extraction.SCRAPED_RECORDS, crawls.RECORD_ORDER),
+_FETCHED_TABLES = ("search_responses", "crawls", "listing_pages", "detail_pages")
+# Per feed: the table that extraction writes, and the columns that order its records.
+_EXTRACTED = {
+    API: (extraction.SEARCH_RECORDS, search_responses.RECORD_ORDER),
+    SHOP: (extraction.SCRAPED_RECORDS, crawls.RECORD_ORDER),
 }
 
 
+@dataclass(frozen=True)
+class Intake:
+    """Which stored responses and crawls a run takes: those of these subjects, fetched or started in this period."""
+
+    subjects: Sequence[str] | None = ALL_SUBJECTS
+    limit: int = DOCS_PER_RESPONSE
+    since: datetime | None = None
+    before: datetime | None = None
+
+
 class DailyRun:
-    """One run, named by `run_id`, which defaults to that of the last run if it stopped, and else to today's date.
+    """One run over one state of the input. Unless `run_id` names it, the same input means the same run.
 
     Every stage writes its output and then a report of what it counted. A stage that has its report is finished, so
-    running again with the same id and locations goes on after the last finished stage. A stage that stopped halfway is
-    safe to repeat. A run with a new id builds on the collections that the one before left in `out_dir`.
+    running again goes on after the last finished stage, and a stage that stopped halfway is safe to repeat. New input
+    starts a new run, which builds on the collections that the one before left; under a used `run_id` it is refused.
+
+    All runs share one drain of the topics, so a message is decoded and stored once. A run loads what no run has loaded
+    yet, which makes up for one that was given up. With `replay` it loads all that was ever drained.
 
-    The topics are drained from their start, which also makes up for an earlier run that never loaded. Without `replay`
-    only the run's own messages are read, so that its cost doesn't grow with the topics.
+    Topics and collections are kept in `out_dir`, unless `topics` or `documents` name another place.
     """
 
     def __init__(
@@ -56,17 +74,24 @@ class DailyRun:
         spark: SparkSession,
         data_dir: str,
         out_dir: str | None = None,
-        topic_dir: str | None = None,
         run_id: str | None = None,
-        replay: bool = True,
+        intake: Intake = Intake(),
+        replay: bool = False,
+        topics: Endpoint | None = None,
+        documents: Endpoint | None = None,
     ):
-        self.spark, self.data_dir, self.replay = spark, data_dir, replay
+        self.spark, self.data_dir, self.intake, self.replay = spark, data_dir, intake, replay
         self.store = Store(spark, out_dir)
-        runs = self.store.below("runs")
-        self.run_id = run_id or _stopped_run(runs) or datetime.now(UTC).date().isoformat()
-        self.topics = Topics(Store(spark, topic_dir)) if topic_dir else Topics.within(self.store)
-        self.workspace = runs.below(self.run_id)
-        self.drain = Drain(self.workspace)
+        self.run_id = self._claim(run_id)
+        self.workspace = self.store.below(f"runs/{self.run_id}")
+        topics = topics or Endpoint("parquet", {"path": Topics.within(self.store).store.path})
+        self.topics = open_topics(spark, topics)
+        self.drain = Drain(self.store.below(f"drains/{topics.digest(self.store.path)}"))
+        self.collections = (
+            open_document_store(spark, documents, data_dir)
+            if documents
+            else _OwnCollections(self.store, data_dir, self.topics.seq())
+        )
 
     def run(self, stop_after: str = STAGES[-1]) -> "DailyRun":
         if stop_after not in STAGES:
@@ -76,9 +101,6 @@ class DailyRun:
             side_by_side(self.spark, self._run_stage, [stage for stage in step if stage in wanted])
         return self
 
-    def collection(self, feed: Feed) -> DataFrame:
-        return current_collection(self.store, self.data_dir, feed)
-
     def stage_counts(self) -> DataFrame:
         """Per feed of a finished run: the records that each stage counted for itself."""
         report = self.workspace.last_report
@@ -95,6 +117,21 @@ class DailyRun:
 
         return self.spark.tvf.inline(F.array(*map(row, FEEDS)))
 
+    def _claim(self, run_id: str | None) -> str:
+        """The run's id, which is tied for good to a digest of the input files and the intake."""
+        files = folders.signature(self.spark, [f"{self.data_dir}/{table}.parquet" for table in _FETCHED_TABLES])
+        intake = replace(self.intake, subjects=sorted(self.intake.subjects or ()))
+        digest = hashlib.sha256(f"{files} {intake}".encode()).hexdigest()[:16]
+        same_input = self.store.last_report(f"runs/{digest}") or {"run_id": f"{datetime.now(UTC):%Y-%m-%d}-{digest}"}
+        run_id = run_id or same_input["run_id"]
+        workspace = self.store.below(f"runs/{run_id}")
+        if (claimed := workspace.last_report("input")) is None:
+            self.store.report(f"runs/{digest}", {"run_id": run_id})
+            workspace.report("input", {"digest": digest})
+        elif claimed["digest"] != digest:
+            raise ValueError(f"run {run_id} began with other input; leave run_id out or choose a new one")
+        return run_id
+
     def _run_stage(self, stage: str) -> None:
         if self.workspace.last_report(stage) is not None:
             logger.info("run %s: %s is already finished", self.run_id, stage)
@@ -106,49 +143,84 @@ class DailyRun:
         self.workspace.report(stage, actions[stage]())
 
     def _extract(self, feed: Feed) -> dict:
-        extract, _, _ = _EXTRACTIONS[feed]
-        return {"records": extract(self.spark, self.data_dir, self.workspace.path).count()}
+        search = partial(extraction.extract_search_records, subjects=self.intake.subjects, limit=self.intake.limit)
+        extract = search if feed is API else extraction.scrape_catalog
+        period = dict(since=self.intake.since, before=self.intake.before)
+        return {"records": extract(self.spark, self.data_dir, self.workspace.path, **period).count()}
 
     def _publish(self, feed: Feed) -> dict:
-        """Offsets follow record order, and go on above all that the topic or the collection has seen."""
-        _, table, order = _EXTRACTIONS[feed]
-        records = self.workspace.table(table).read()
-        offsets = self.topics.table(feed).read().select("msg_offset").union(self.collection(feed).select("last_seq"))
-        first_offset = offsets.agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).scalar()
-        numbered = Ordering(records, [], order).scan(records, index=rows_before())
-        sent = self.topics.publish(feed, numbered.withColumn("seq", first_offset + F.col("index")), self.run_id)
-        return {"messages": sent}
+        """Offsets go on above all that the collection has seen, even if the topic is a new one."""
+        table, order = _EXTRACTED[feed]
+        records, above = self.workspace.table(table).read(), self.collections.last_offset(feed)
+        return {"messages": self.topics.publish(feed, records, order, self.run_id, above)}
 
     def _drain(self) -> dict:
-        messages = self.topics.stream(None if self.replay else self.run_id)
-        run_until_drained(self.spark, self.drain.writer(messages))
-        return {row.topic: row.asDict() for row in self.drain.counts().collect()}
+        run_until_drained(self.drain.writer(self.topics.stream()))
+        batches = dict(first=0 if self.replay else self.drain.loaded_batches(), end=self.drain.batches())
+        return {"batches": batches} | {row.topic: row.asDict() for row in self.drain.counts(batches["first"]).collect()}
 
     def _load(self, feed: Feed) -> dict:
-        records = self.drain.records(feed).withColumnRenamed("msg_offset", "seq")
-        return load_collection(self.store, feed, self.collection(feed), records)
+        return self.collections.load(feed, self.drain.records(feed, self._batches()["first"]))
 
     def _take_snapshot(self) -> dict:
-        snapshot_table(self.store).replace(build_snapshot(self.collection(API), self.collection(SHOP)))
+        self.drain.mark_loaded(self._batches()["end"])
+        self.collections.replace_snapshot(build_snapshot(*map(self.collections.read, FEEDS)))
         return {}
 
+    def _batches(self) -> dict[str, int]:
+        return self.workspace.last_report("drain")["batches"]
+
 
-def _stopped_run(runs: Store) -> str | None:
-    names = folders.child_names(runs.spark, runs.path)
-    return names[-1] if names and runs.below(names[-1]).last_report(STAGES[-1]) is None else None
+@dataclass
+class _OwnCollections:
+    """The collections and snapshot of an output folder, handled like those of a `DocumentStore`."""
+
+    store: Store
+    data_dir: str
+    seq: Column
+
+    def read(self, feed: Feed) -> DataFrame:
+        return current_collection(self.store, self.data_dir, feed)
+
+    def last_offset(self, feed: Feed) -> int:
+        return self.read(feed).agg(F.coalesce(F.max("last_seq"), F.lit(-1))).first()[0]
+
+    def load(self, feed: Feed, records: DataFrame) -> dict[str, int]:
+        return load_collection(self.store, feed, self.read(feed), records.withColumn("seq", self.seq), old_seq="late")
+
+    def read_snapshot(self) -> DataFrame:
+        return snapshot_table(self.store).read()
+
+    def replace_snapshot(self, snapshot: DataFrame) -> None:
+        snapshot_table(self.store).replace(snapshot)
 
 
 def daily_catalog_run(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    topic_dir: str | None = None,
     run_id: str | None = None,
-    replay: bool = True,
+    subjects: Sequence[str] | None = ALL_SUBJECTS,
+    limit: int = DOCS_PER_RESPONSE,
+    since: datetime | None = None,
+    before: datetime | None = None,
+    replay: bool = False,
+    topic_format: str = "parquet",
+    topic_options: Sequence[str] = (),
+    store_format: str | None = None,
+    store_options: Sequence[str] = (),
 ) -> DataFrame:
-    """Extract, publish, drain, load and take the snapshot, or finish a run that stopped. Returns the snapshot."""
-    run = DailyRun(spark, data_dir, out_dir, topic_dir, run_id, replay).run()
-    return flatten_snapshot(snapshot_table(run.store).read())
+    """Extract, publish, drain, load and take the snapshot, or finish a run that stopped. Returns the snapshot.
+
+    A format and its options, written as name=value, move the topics or the collections out of `out_dir`: to other
+    files with path=FOLDER, to Kafka, or to MongoDB.
+    """
+    store = Store(spark, out_dir)
+    topics = Endpoint.parse(topic_format, topic_options, Topics.within(store).store.path)
+    documents = Endpoint.parse(store_format, store_options, f"{store.path}/documents") if store_format else None
+    intake = Intake(subjects, limit, since, before)
+    run = DailyRun(spark, data_dir, store.path, run_id, intake, replay, topics, documents).run()
+    return flatten_snapshot(run.collections.read_snapshot())
 
 
 def daily_run_restart(
@@ -156,19 +228,63 @@ def daily_run_restart(
 ) -> DataFrame:
     """A recovery drill: stop the daily run after a stage, start it anew, and return both finished collections."""
     stopped = DailyRun(spark, data_dir, out_dir).run(stop_after)
-    resumed = DailyRun(spark, data_dir, stopped.store.path, run_id=stopped.run_id).run()
+    resumed = DailyRun(spark, data_dir, stopped.store.path).run()
     return union_all(
-        resumed.collection(feed).select(F.lit(feed.collection).alias("collection"), *feed.fields) for feed in FEEDS
+        resumed.collections.read(feed).select(F.lit(feed.collection).alias("collection"), *feed.fields)
+        for feed in FEEDS
     )
 
 
-def run_stage_counts(
+def daily_run_next_day(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    topic_dir: str | None = None,
-    run_id: str | None = None,
+    cut: datetime | None = None,
+    subjects: Sequence[str] | None = ALL_SUBJECTS,
+    limit: int = DOCS_PER_RESPONSE,
+) -> DataFrame:
+    """Two runs in a row, over the input before `cut` and from then on, with what the second did to each document.
+
+    `cut` defaults to the start of today. The second run replays the first one's messages along with its own. Every
+    document comes with the run that inserted it and the response or page of its first record.
+    """
+    cut = cut or datetime.combine(datetime.now(UTC), datetime.min.time())
+    first = DailyRun(spark, data_dir, out_dir, intake=Intake(subjects, limit, before=cut)).run()
+    left_by_first = {feed: _contents_after(first, feed) for feed in FEEDS}
+    second = DailyRun(spark, data_dir, first.store.path, intake=Intake(subjects, limit, since=cut), replay=True).run()
+
+    def traced(feed: Feed) -> DataFrame:
+        origins = union_all([_origins(first, feed, 1), _origins(second, feed, 2)])
+        documents = second.collections.read(feed).join(left_by_first[feed], "doc_id", "left")
+        documents = lookup(documents, origins, "first_seq")
+        return documents.withColumn("origin_id", F.coalesce("origin_id", "doc_id")).select(
+            F.lit(feed.collection).alias("collection"),
+            *(F.zeroifnull(name).alias(name) for name in ("added_run", "origin_id", "origin_page", "origin_pos")),
+            (~F.struct(*feed.fields).eqNullSafe(F.col("content"))).alias("changed"),
+            *feed.fields,
+        )
+
+    return union_all(map(traced, FEEDS))
+
+
+def run_stage_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Write how many records each feed extracted, published, consumed and loaded, finishing the run if need be."""
-    run = DailyRun(spark, data_dir, out_dir, topic_dir, run_id).run()
+    run = DailyRun(spark, data_dir, out_dir, run_id).run()
     return run.workspace.save("run_report", run.stage_counts())
+
+
+def _contents_after(run: DailyRun, feed: Feed) -> DataFrame:
+    """The documents as a run left them. They are stored with the run when first asked for, and outlast later runs."""
+    contents = run.collections.read(feed).select("doc_id", F.struct(*feed.fields).alias("content"))
+    return run.workspace.table(feed.collection).replace(contents, label="end").read()
+
+
+def _origins(run: DailyRun, feed: Feed, number: int) -> DataFrame:
+    """Where each record that a run published was found. A search response has no pages."""
+    source, *page, position = _EXTRACTED[feed][1]
+    beside = ", ".join([f"{source} BIGINT", *(f"{name} INT" for name in (*page, position))])
+    messages = run.topics.table(feed, beside).read_labelled(run.run_id)
+    places = messages.select("msg_offset", F.lit(number), source, *(page or [F.lit(0)]), position)
+    return places.toDF("first_seq", "added_run", "origin_id", "origin_page", "origin_pos")

@@ -37,20 +37,18 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     api, shop = read_collections(spark, data_dir)
 
     def refresh(name: str) -> DataFrame:
+        table = store.published(name)
         if name == "catalog":
-            rows = charts.as_panel(store.save(name, catalog.with_authors(shop, api)), 1, None, F.count("*"))
+            rows = charts.as_panel(table.replace(catalog.with_authors(shop, api)).read(), 1, None, F.count("*"))
         else:
-            rows = store.save(name, charts.panel(name, api, shop))
+            rows = table.replace(charts.panel(name, api, shop)).read()
         return rows.select(F.lit(name).alias("panel"), "*")
 
     return union_all(side_by_side(spark, refresh, [*charts.PANELS, "catalog"]))
 
 
 def dashboard_kpis(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    generated_at: datetime = datetime(2026, 6, 1, microsecond=250_000),
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, generated_at: datetime | None = None
 ) -> DataFrame:
     """The headline figures between two snapshots: take one, load both feeds, and show live counts beside its prices."""
     store = Store(spark, out_dir)
@@ -100,13 +98,9 @@ def catalog_with_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_search(
-    spark: SparkSession,
-    data_dir: str,
-    title_pattern: str = "the .*(of|at) |é",
-    author_pattern: str = "^[a-m]|^-$",
-    category: str = "crime novels",
+    spark: SparkSession, data_dir: str, title_pattern: str = "", author_pattern: str = "", category: str = ""
 ) -> DataFrame:
-    """The catalog filtered by title, author and category together. The defaults are an example; '' turns one off."""
+    """The catalog filtered by title, author and category together. An empty filter lets everything pass."""
     return catalog.search(catalog_with_authors(spark, data_dir), title_pattern, author_pattern, category)
 
 

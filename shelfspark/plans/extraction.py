@@ -1,33 +1,41 @@
 """Jobs that turn stored search responses and shop pages into records."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfspark.functions.times import within
 from shelfspark.operators import crawls, pages, search_responses
 from shelfspark.operators.crawls import CrawlWalk
 from shelfspark.operators.frames import cached, spread
-from shelfspark.operators.search_responses import ALL_SUBJECTS, DOCS_PER_RESPONSE
+from shelfspark.operators.search_responses import DOCS_PER_RESPONSE
 from shelfspark.sources.inputs import read_input
 from shelfspark.sources.tables import Store
 
 SEARCH_RECORDS = "search_records"
 SCRAPED_RECORDS = "scraped_records"
 
+_PAGE_TABLES = ("listing_pages", "detail_pages")
+
 
 def extract_search_records(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    subjects: Sequence[str] | None = ALL_SUBJECTS,
+    subjects: Sequence[str] | None = None,
     limit: int = DOCS_PER_RESPONSE,
+    since: datetime | None = None,
+    before: datetime | None = None,
 ) -> DataFrame:
     """Write one API record per titled hit among the first `limit` of each stored search response.
 
-    `subjects` narrows the responses; an empty list or None means the five default subjects. Failed requests and
-    unparsable bodies are set aside with their reason.
+    Without `subjects` the five default ones are taken, and '*' takes all. `since` and `before` bound the time of the
+    fetch. Failed requests and unparsable bodies are set aside with their reason.
     """
     responses = search_responses.for_subjects(read_input(spark, data_dir, "search_responses"), subjects)
+    responses = responses.where(within("fetched_at", since, before))
     with cached(search_responses.parse_responses(spread(responses), limit)) as parsed:
         tables = {
             SEARCH_RECORDS: search_responses.search_records(parsed),
@@ -49,18 +57,36 @@ def search_subject_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_responses.subject_yield(responses, records)
 
 
-def scrape_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def scrape_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    since: datetime | None = None,
+    before: datetime | None = None,
+) -> DataFrame:
     """Write one shop record per product on the pages that each crawl keeps, with its detail page's category.
 
-    Crawls that an HTTP error voids are written to `lost_crawls` and counted in the report.
+    `since` and `before` bound the start of the crawls, each of which brings all its pages. Crawls that an HTTP error
+    voids are written to `lost_crawls` and counted in the report.
     """
-    store, walk = Store(spark, out_dir), _walk(spark, data_dir)
-    records = walk.records(spread(read_input(spark, data_dir, "detail_pages")))
+    started, may_belong = read_input(spark, data_dir, "crawls").where(within("started_at", since, before)), F.lit(True)
+    if since or before:
+        # A range of ids reaches the scan, where a join would shuffle the bodies. The walk drops any other crawl in it.
+        may_belong = F.col("crawl_id").between(*started.agg(F.min("crawl_id"), F.max("crawl_id")).first())
+    listings, details = (spread(read_input(spark, data_dir, table).where(may_belong)) for table in _PAGE_TABLES)
+    store, walk = Store(spark, out_dir), CrawlWalk(started, listings)
+    records = walk.records(details)
     saved = store.save_all({SCRAPED_RECORDS: records, "lost_crawls": walk.lost()})
     store.report("scrape_catalog", {"lost_crawls": saved["lost_crawls"].count()})
     return saved[SCRAPED_RECORDS]
 
 
+def repair_from_detail_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the shop records with prices checked against their detail pages, and lost titles and stock filled in."""
+    repaired = _walk(spark, data_dir).repaired_records(spread(read_input(spark, data_dir, "detail_pages")))
+    return Store(spark, out_dir).save("repaired_records", repaired)
+
+
 def listing_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title, link, price, availability and stars of every product on the last fetch of each listing page."""
     listings = pages.latest_listings(spread(read_input(spark, data_dir, "listing_pages")))

@@ -2,6 +2,9 @@
 
 A job that changes a collection starts from the copy in `out_dir` if there is one, else from the data folder's, which it
 never touches. The earlier state stays readable until the new one is completely written.
+
+A load refuses a feed whose `seq` falls back among those already taken, unless it only repeats them. Set `old_seq` to
+'restart' for a feed that counts from the start again, or to 'late' for records that belong among the earlier ones.
 """
 
 from collections.abc import Sequence
@@ -12,39 +15,86 @@ from pyspark.sql import functions as F
 from shelfspark.feeds import ALL_FIELDS, API, FEEDS, SHOP, Feed
 from shelfspark.operators import messages, upkeep, upsert
 from shelfspark.operators.frames import cached, union_all
+from shelfspark.operators.metrics import build_snapshot
 from shelfspark.operators.serial_upsert import serial_upsert
 from shelfspark.session import side_by_side
 from shelfspark.sources.collections import collection_table, current_collection, load_collection, read_collection
+from shelfspark.sources.document_store import SNAPSHOT_COLLECTION, DocumentStore, open_document_store
+from shelfspark.sources.endpoints import Endpoint
 from shelfspark.sources.inputs import read_input, read_records
 from shelfspark.sources.tables import Store
-from shelfspark.sources.topics import read_messages
+from shelfspark.sources.topics import read_messages, stream_endpoint, stream_messages
+from shelfspark.streaming.drain import Drain
+from shelfspark.streaming.runner import run_until_drained
 
 
-def load_api_collection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_api_collection(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, old_seq: str = "refuse"
+) -> DataFrame:
     """Upsert the API feed by work id, or else by title and author, and return the written collection."""
-    return _load(Store(spark, out_dir), data_dir, API, API.fields)
+    return _load(Store(spark, out_dir), data_dir, API, API.fields, old_seq)
 
 
-def load_scraped_collection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_scraped_collection(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, old_seq: str = "refuse"
+) -> DataFrame:
     """Upsert the shop feed by title, the last record winning, and return the written collection."""
-    return _load(Store(spark, out_dir), data_dir, SHOP, SHOP.fields)
+    return _load(Store(spark, out_dir), data_dir, SHOP, SHOP.fields, old_seq)
 
 
 def partial_field_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, fields: Sequence[str] = ("price",)
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    fields: Sequence[str] = ("price",),
+    old_seq: str = "refuse",
 ) -> DataFrame:
     """Refresh only some fields of the shop collection from the feed; the others keep their stored values."""
-    return _load(Store(spark, out_dir), data_dir, SHOP, list(dict.fromkeys(["title", *fields])))
+    return _load(Store(spark, out_dir), data_dir, SHOP, list(dict.fromkeys(["title", *fields])), old_seq)
 
 
 def load_api_serial_matching(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the API feed as if record by record, where one without an id may take over a document that has one."""
     store = Store(spark, out_dir)
     documents, records = current_collection(store, data_dir, API), read_records(spark, data_dir, API)
-    loaded = upsert.with_new_ids(serial_upsert(documents, records), documents, records)
+    greatest_id = documents.agg(F.max("doc_id")).first()[0]
+    loaded = upsert.with_new_ids(serial_upsert(documents, records), upsert.as_changes(records), greatest_id)
     return upsert.with_origin(collection_table(store, API).replace(loaded).read(), API.fields)
 
 
+def sync_document_store(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    topic_format: str = "parquet",
+    topic_options: Sequence[str] = (),
+    store_format: str = "parquet",
+    store_options: Sequence[str] = (),
+    replays: int = 0,
+) -> DataFrame:
+    """Bring a document store that others read up to date with both topics, replace its snapshot, and read it back.
+
+    A format and its options, written as name=value, say where each is: files with path=FOLDER, Kafka or MongoDB. By
+    default the messages are the data folder's and the store is `documents` in `out_dir`, which also keeps the progress
+    and the rejected messages. After the new messages, all are applied again from the earliest `replays` times; that
+    undoes outside edits and otherwise changes nothing.
+    """
+    work = Store(spark, out_dir)
+    source = Endpoint.parse(topic_format, topic_options, data_dir)
+    store = open_document_store(spark, Endpoint.parse(store_format, store_options, f"{work.path}/documents"), data_dir)
+    drain = Drain(work.below(f"sync/{source.digest(work.path)}"))
+    stream = stream_endpoint(spark, source) if topic_options else stream_messages(spark, data_dir)
+    run_until_drained(drain.writer(stream))
+
+    for first_batch in (drain.loaded_batches(), *[0] * replays):
+        records = {feed: drain.records(feed, first_batch) for feed in FEEDS}
+        counts = side_by_side(spark, lambda load: store.load(*load), records.items())
+        store.replace_snapshot(build_snapshot(*map(store.read, FEEDS)))
+        drain.mark_loaded(drain.batches())
+        work.report("sync_document_store", dict(zip((feed.collection for feed in FEEDS), counts)))
+    return _contents(store)
+
+
 def upsert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of both loads: how many documents each would match, modify and insert."""
     return union_all(
@@ -102,15 +152,30 @@ def export_collections(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     def export(feed: Feed) -> DataFrame:
         documents = read_collection(spark, data_dir, feed).select(*messages.json_fields(feed))
-        dump = store.table(feed.collection, feed.record_schema, "json").replace(documents)
+        dump = store.published(feed.collection, feed.record_schema, "json").replace(documents)
         return dump.read().select(F.lit(feed.collection).alias("collection"), "*")
 
     return union_all(side_by_side(spark, export, FEEDS))
 
 
-def _load(store: Store, data_dir: str, feed: Feed, fields: Sequence[str]) -> DataFrame:
+def _contents(store: DocumentStore) -> DataFrame:
+    """All books, with `kept_id` for those that no message inserted, and one row for the snapshot's main figures."""
+    kept_id = F.when(F.col("first_seq").isNull(), F.col("doc_id")).alias("kept_id")
+    books = (store.read(f).select(F.lit(f.collection).alias("collection"), "doc_id", kept_id, *f.fields) for f in FEEDS)
+    figures = store.read_snapshot().select(
+        F.lit(SNAPSHOT_COLLECTION).alias("collection"),
+        F.col("totals.books_api").alias("api_books"),
+        F.col("totals.books_scraped").alias("scraped_books"),
+        "price_stats.avg_price",
+        "price_stats.max_price",
+    )
+    return union_all([*books, figures])
+
+
+def _load(store: Store, data_dir: str, feed: Feed, fields: Sequence[str], old_seq: str) -> DataFrame:
     records = feed.normalize(read_input(store.spark, data_dir, feed.raw_table).select("seq", *fields))
-    store.report(f"load_{feed.name}", load_collection(store, feed, current_collection(store, data_dir, feed), records))
+    documents = current_collection(store, data_dir, feed)
+    store.report(f"load_{feed.name}", load_collection(store, feed, documents, records, old_seq))
     return upsert.with_origin(collection_table(store, feed).read(), feed.fields)
 
 

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.feeds import API, FEEDS, SHOP, Feed
-from shelfspark.operators import messages
-from shelfspark.operators.frames import cached, spread, union_all
+from shelfspark.operators import messages, recovery
+from shelfspark.operators.frames import cached, materialize, spread, union_all
 from shelfspark.operators.record_transform import STOCK_LEVEL, RecordFunction, read_stock_level, transform_records
-from shelfspark.schemas import MESSAGE_COLUMNS
+from shelfspark.schemas import MESSAGE_COLUMNS, MESSAGE_ID
 from shelfspark.session import side_by_side
 from shelfspark.sources.inputs import read_input, read_records
-from shelfspark.sources.tables import Store
+from shelfspark.sources.tables import Store, Table
 from shelfspark.sources.topics import Topics, read_messages, stream_messages
 from shelfspark.streaming.drain import Drain
 from shelfspark.streaming.runner import run_until_drained
@@ -40,18 +40,18 @@ def publish_feeds(
 ) -> DataFrame:
     """Append both raw feeds to their topics as JSON, and return all that the topics then hold.
 
-    A second call with the same `run_id` sends nothing again.
+    Offsets go on above the earlier ones whatever the records' `seq`. A second call with a `run_id` sends nothing again.
     """
     store, label = Store(spark, out_dir), run_id or uuid.uuid4().hex
     topics = Topics.within(store)
     records = {feed: spread(read_input(spark, data_dir, feed.raw_table)) for feed in FEEDS}
-    sent = side_by_side(spark, lambda feed: topics.publish(feed, records[feed], label), FEEDS)
+    sent = side_by_side(spark, lambda feed: topics.publish(feed, records[feed], ["seq"], label), FEEDS)
     store.report("publish_feeds", {feed.topic: count for feed, count in zip(FEEDS, sent)})
 
     message = F.col("payload").cast("string")
-    return topics.read().select(
+    return topics.read(beside="seq BIGINT").select(
         "topic",
-        F.col("msg_offset").alias("seq"),
+        "seq",
         message.alias("message"),
         F.from_json(message, "title STRING")["title"].alias("title"),
         F.size(F.json_object_keys(message)).alias("field_count"),
@@ -82,6 +82,29 @@ def rejected_messages(spark: SparkSession, data_dir: str, out_dir: str | None =
     return Store(spark, out_dir).save("rejected_messages", messages.rejected(decoded).distinct())
 
 
+def recover_rejected_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mend rejected messages that are only wrongly encoded or wrapped, and publish again those that nothing overtook.
+
+    They go to the topics in `out_dir`, which begin as a copy of the data folder's. Each carries its old place beside
+    its payload, so no later call publishes it again. What cannot be mended is written to `quarantine`.
+    """
+    store = Store(spark, out_dir)
+    topics, retained = Topics.within(store), read_messages(spark, data_dir)
+    outcomes = materialize(recovery.recover(spread(retained)))
+    store.save("quarantine", messages.rejected(outcomes.where(F.col("outcome") == "rejected")))
+
+    def republish(feed: Feed) -> int:
+        topic, old_place = topics.table(feed, "old_offset BIGINT, old_partition INT"), ["old_offset", "old_partition"]
+        if store.path != data_dir.rstrip("/") or not topic.exists():
+            _mirror(messages.of_feeds(retained, [feed]), topic)
+        recovered = messages.of_feeds(outcomes, [feed]).where(F.col("outcome") == "republished")
+        records = recovered.select("msg_offset", "msg_partition", *feed.fields).toDF(*old_place, *feed.fields)
+        return topics.publish(feed, records.join(topic.read(), old_place, "left_anti"), old_place, uuid.uuid4().hex)
+
+    store.report("republished", dict(zip((feed.topic for feed in FEEDS), side_by_side(spark, republish, FEEDS))))
+    return outcomes.drop("payload")
+
+
 def compact_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write new topics that hold only each book's last message, so that replaying them is cheap and ends the same."""
     retained = read_messages(spark, data_dir)
@@ -92,7 +115,15 @@ def compact_topics(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return union_all(saved[name] for name in tables)
 
 
+def _mirror(retained: DataFrame, topic: Table) -> None:
+    """Copy a topic once. The copy then gives out offsets of its own, so later messages can no longer join it."""
+    if not topic.exists():
+        topic.append(retained)
+    elif not retained.join(topic.read().where(F.col("old_offset").isNull()), list(MESSAGE_ID), "left_anti").isEmpty():
+        raise ValueError(f"{topic.path} lacks messages of the data folder; recover into a new folder, or in place")
+
+
 def _drain(spark: SparkSession, data_dir: str, out_dir: str | None, *feeds: Feed) -> Drain:
     drain = Drain(Store(spark, out_dir).below("_".join(["drain", *(feed.name for feed in feeds)])), feeds)
-    run_until_drained(spark, drain.writer(stream_messages(spark, data_dir)))
+    run_until_drained(drain.writer(stream_messages(spark, data_dir)))
     return drain

@@ -1,4 +1,4 @@
-"""What the jobs return with their default parameters, stated in plain DuckDB SQL over the input tables.
+"""What the jobs return, stated in plain DuckDB SQL over the input tables. Filters and moments are examples.
 
 The statements ignore scale on purpose. They document the jobs, and the tests compare each job with its statement.
 `@name` in a statement stands for the statement of that name as a subquery.

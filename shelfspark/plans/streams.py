@@ -1,120 +1,106 @@
-"""The streaming jobs, run over stored history.
+"""The streaming jobs, over the files of a data folder.
 
-Each replays its input in at least `batches` micro-batches, stopping and resuming in between, and returns the table
-that it then holds. To follow a live source instead, use the classes of `shelfspark.streaming` directly.
+Each reads the files that it has not seen yet where they lie, in about `batches` micro-batches of whole files, and then
+stops and returns the table that it holds. Called again with the same `out_dir`, it goes on with the files that have
+come since. To keep one running, or to follow a broker, use the classes of `shelfspark.streaming` directly.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.feeds import API, SHOP, Feed
-from shelfspark.operators.frames import spread
 from shelfspark.operators.metrics import flatten_snapshot
-from shelfspark.sources.collections import read_collection
-from shelfspark.sources.inputs import read_input
+from shelfspark.sources.collections import LIVE_METRICS, read_collection, upsert_stream_store
+from shelfspark.sources.inputs import stream_input
 from shelfspark.sources.tables import Store
-from shelfspark.sources.topics import read_messages
+from shelfspark.sources.topics import stream_messages
 from shelfspark.streaming.alerts import ALERT_BELOW, PriceDropAlerts
 from shelfspark.streaming.collections import CollectionStream
 from shelfspark.streaming.enrich import AuthorEnrichment
-from shelfspark.streaming.replay import MIN_BATCHES, Replay, run_replay
-from shelfspark.streaming.runner import StreamingJob
+from shelfspark.streaming.runner import StreamingJob, run_until_drained
 from shelfspark.streaming.scrape import PageStream
 from shelfspark.streaming.snapshot import SnapshotStream
 from shelfspark.streaming.traffic import PublishBursts, TopicRates
 
-# The column that says in which order each table's rows arrived.
-_ARRIVAL_ORDER = {
-    "topic_messages": "msg_offset",
-    "scraped_feed": "seq",
-    "listing_pages": "fetch_id",
-    "detail_pages": "fetch_id",
-}
+BATCHES = 3
 
 
 def stream_upsert_scraped(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = MIN_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Fold the shop topic batch by batch into a copy of the shop collection."""
-    return _upsert(Store(spark, out_dir).below("upsert_scraped"), data_dir, SHOP, batches)
+    return _upsert(Store(spark, out_dir), data_dir, SHOP, batches)
 
 
 def stream_upsert_api(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = MIN_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Fold the API topic batch by batch into a copy of the API collection."""
-    return _upsert(Store(spark, out_dir).below("upsert_api"), data_dir, API, batches)
+    return _upsert(Store(spark, out_dir), data_dir, API, batches)
 
 
 def stream_metrics_snapshot(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = MIN_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep the metrics snapshot current while both topics fill two empty collections."""
-    job = SnapshotStream(Store(spark, out_dir).below("live_metrics"))
-    _replay(job, data_dir, batches, "topic_messages")
+    job = SnapshotStream(Store(spark, out_dir).below(LIVE_METRICS))
+    _follow_topics(job, data_dir, batches)
     if not job.snapshot.exists():
         job.refresh()
     return flatten_snapshot(job.snapshot.read())
 
 
 def stream_author_enrich(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = MIN_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Add the stored author and year of publication to the shop topic's records as they arrive."""
     job = AuthorEnrichment(Store(spark, out_dir).below("author_enrichment"), read_collection(spark, data_dir, API))
-    _replay(job, data_dir, batches, "topic_messages")
+    _follow_topics(job, data_dir, batches)
     return job.records.read()
 
 
 def stream_topic_rates(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = MIN_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Messages, rejects and bytes per topic in windows of an hour that start every quarter hour."""
     job = TopicRates(Store(spark, out_dir).below("rates"))
-    _replay(job, data_dir, batches, "topic_messages")
+    _follow_topics(job, data_dir, batches)
     return job.windows.read()
 
 
 def stream_publish_bursts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = MIN_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Each topic's traffic split into bursts at the idle time that ends a drain."""
     job = PublishBursts(Store(spark, out_dir).below("bursts"))
-    _replay(job, data_dir, batches, "topic_messages")
+    _follow_topics(job, data_dir, batches)
     return job.bursts()
 
 
 def stream_price_drop_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    batches: int = MIN_BATCHES,
-    below: float = ALERT_BELOW,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES, below: float = ALERT_BELOW
 ) -> DataFrame:
     """An alert for every arriving shop record whose price is less than `below` times its book's last known price."""
     job = PriceDropAlerts(Store(spark, out_dir).below("alerts"), below)
-    _replay(job, data_dir, batches, "scraped_feed")
+    run_until_drained(job.writer(stream_input(spark, data_dir, SHOP.raw_table, batches)))
     return job.alerts.read()
 
 
 def stream_scrape_pages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = MIN_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Shop records from listing pages as they arrive, each with the detail page that follows within an hour."""
     job = PageStream(Store(spark, out_dir).below("live_scrape"))
-    _replay(job, data_dir, batches, "listing_pages", "detail_pages")
+    pages = (stream_input(spark, data_dir, table, batches) for table in ("listing_pages", "detail_pages"))
+    run_until_drained(job.writer(*pages))
     return job.records()
 
 
 def _upsert(store: Store, data_dir: str, feed: Feed, batches: int) -> DataFrame:
-    job = CollectionStream(store, feed).start_from(feed, read_collection(store.spark, data_dir, feed))
-    _replay(job, data_dir, batches, "topic_messages")
+    job = CollectionStream(upsert_stream_store(store, feed), feed)
+    job.start_from(feed, read_collection(store.spark, data_dir, feed))
+    _follow_topics(job, data_dir, batches)
     return job.with_origin(feed)
 
 
-def _replay(job: StreamingJob, data_dir: str, batches: int, *tables: str) -> None:
-    spark = job.store.spark
-    replays = []
-    for table in tables:
-        rows = read_messages(spark, data_dir) if table == "topic_messages" else read_input(spark, data_dir, table)
-        replays.append(Replay(spread(rows), _ARRIVAL_ORDER[table], job.store.below(table), batches))
-    run_replay(spark, job.writer(*(replay.stream for replay in replays)), *replays)
+def _follow_topics(job: StreamingJob, data_dir: str, batches: int) -> None:
+    run_until_drained(job.writer(stream_messages(job.store.spark, data_dir, batches)))

@@ -1,6 +1,7 @@
 """Jobs over the history of observations, which the collections do not keep."""
 
-from datetime import datetime
+from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +40,9 @@ def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.stale_overwrites(read_records(spark, data_dir, SHOP))
 
 
-def catalog_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2026, 6, 15)) -> DataFrame:
-    """The catalog with authors as the sources showed it at a past moment."""
+def catalog_as_of(spark: SparkSession, data_dir: str, moment: datetime | None = None) -> DataFrame:
+    """The catalog with authors as the sources showed it at a past moment, or now."""
+    moment = moment or datetime.now(UTC)
     return history.catalog_as_of(read_records(spark, data_dir, SHOP), read_records(spark, data_dir, API), moment)
 
 
@@ -62,9 +64,9 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_titles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a small sketch of each date's titles, and estimate from these the books per day, week and so far."""
-    daily = sketches.daily_title_sketches(read_records(spark, data_dir, SHOP))
-    stored = Store(spark, out_dir).table("title_sketches").replace_matching(daily, "seen_date")
-    return sketches.distinct_titles(stored.read())
+    table, records = Store(spark, out_dir).table("title_sketches"), read_records(spark, data_dir, SHOP)
+    sketch = partial(sketches.extend_sketches, table.read()) if table.exists() else sketches.daily_title_sketches
+    return sketches.distinct_titles(table.replace(sketch(records)).read())
 
 
 def approx_frequent_subjects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,10 @@ REJECTED_MESSAGE = "topic STRING, msg_partition INT, msg_offset BIGINT, reason S
 # record that last wrote it; both read as null from a collection that no load of this library has touched.
 BOOKKEEPING = "doc_id BIGINT, first_seq BIGINT, last_seq BIGINT"
 
+# The same where messages take the place of numbered records.
+MESSAGE_SEQ = "STRUCT<msg_offset: BIGINT, msg_partition: INT>"
+MESSAGE_BOOKKEEPING = f"doc_id BIGINT, first_seq {MESSAGE_SEQ}, last_seq {MESSAGE_SEQ}"
+
 _FETCH = "url STRING, fetched_at TIMESTAMP_NTZ, status INT, body STRING"
 
 INPUTS = {

@@ -1,27 +1,54 @@
 """The two keyed book collections and the metrics snapshot, as tables of a store."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shelfspark import schemas
-from shelfspark.feeds import API, SHOP, Feed
+from shelfspark.feeds import API, FEEDS, SHOP, Feed
 from shelfspark.operators import upsert
+from shelfspark.operators.ordered import Numbering
+from shelfspark.sources import folders
 from shelfspark.sources.inputs import read_input
-from shelfspark.sources.tables import Store, Table
+from shelfspark.sources.tables import FoldedTable, PublishedTable, Store, Table
+
+LIVE_METRICS = "live_metrics"
+# What to make of records whose seq doesn't exceed all that the collection has taken.
+OLD_SEQ_CHOICES = ("refuse", "late", "restart")
 
 
 def collection_table(store: Store, feed: Feed) -> Table:
     return store.table(feed.collection, feed.collection_schema)
 
 
-def snapshot_table(store: Store) -> Table:
+def upsert_stream_store(store: Store, feed: Feed) -> Store:
+    """Where the stream that upserts one feed works within an output folder."""
+    return store.below(f"upsert_{feed.name}")
+
+
+def streamed_table(store: Store, feed: Feed) -> FoldedTable:
+    """The collection as a stream keeps it. Inserted documents have no `doc_id`; their `first_seq` names them."""
+    return store.folded_table(f"streamed_{feed.collection}", feed.streamed_schema, partial(upsert.fold, feed))
+
+
+def snapshot_table(store: Store) -> PublishedTable:
     """One row, the latest snapshot; none before the first is written."""
-    return store.table("metrics_snapshot", schemas.SNAPSHOT)
+    return store.published("metrics_snapshot", schemas.SNAPSHOT)
 
 
 def read_collection(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """A folder's collection: as a load wrote it there, or else the folder's input table of stored documents."""
-    loaded = collection_table(Store(spark, data_dir), feed)
-    return loaded.read() if loaded.exists() else read_input(spark, data_dir, feed.stored_table)
+    """A folder's collection: as a load wrote it there, else as a stream did, else its input table of stored documents.
+
+    In a folder where jobs have written only the other collection, it is empty.
+    """
+    store = Store(spark, data_dir)
+    if written := _written_collection(store, feed):
+        return _as_loaded(written.read()) if isinstance(written, FoldedTable) else written.read()
+    has_input = folders.exists(spark, f"{data_dir}/{feed.stored_table}.parquet")
+    if not has_input and any(_written_collection(store, other) for other in FEEDS):
+        return collection_table(store, feed).read()
+    return read_input(spark, data_dir, feed.stored_table)
 
 
 def read_collections(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -35,12 +62,56 @@ def current_collection(store: Store, data_dir: str, feed: Feed) -> DataFrame:
     return own.read() if own.exists() else read_collection(store.spark, data_dir, feed)
 
 
-def load_collection(store: Store, feed: Feed, documents: DataFrame, records: DataFrame) -> dict[str, int]:
+def load_collection(
+    store: Store, feed: Feed, documents: DataFrame, records: DataFrame, old_seq: str = "refuse"
+) -> dict[str, int]:
     """Upsert normalized records into `documents` and make the result the store's collection.
 
-    Returns the counts of `upsert.load_counts`, which are taken during the write.
+    Returns the counts of `upsert.load_counts`, which are taken during the write. Without records, a collection that
+    the store has already is not written again. `in_sequence` explains `old_seq`.
     """
-    counts = Observation()
-    compared = upsert.compare(documents, upsert.as_changes(records), feed).observe(counts, *upsert.load_counts())
-    collection_table(store, feed).replace(upsert.with_new_ids(upsert.merged(compared), documents, records))
+    table, counts = collection_table(store, feed), Observation()
+    greatest_id, greatest_seq = documents.agg(F.max("doc_id"), F.max("last_seq")).first()
+    changes = upsert.as_changes(in_sequence(documents, records, feed, greatest_seq, old_seq))
+    compared = upsert.compare(documents, changes, feed)
+    if table.exists() and records.isEmpty():
+        return compared.limit(0).agg(*upsert.load_counts()).first().asDict() | {"documents": documents.count()}
+    merged = upsert.merged(compared.observe(counts, *upsert.load_counts()))
+    table.replace(upsert.with_new_ids(merged, changes, greatest_id))
     return counts.get
+
+
+def in_sequence(
+    documents: DataFrame, records: DataFrame, feed: Feed, greatest_seq: int | None, old_seq: str
+) -> DataFrame:
+    """The records, made fit to follow those up to `greatest_seq` that the documents have taken.
+
+    Records with an older seq may be a repeat, a `late` batch, or a feed that counts from the start again, and nothing
+    in them tells the last two apart. Unless they only repeat what the documents hold, the default is to `refuse` them.
+    With `restart`, all records are numbered anew above `greatest_seq`.
+    """
+    if old_seq not in OLD_SEQ_CHOICES:
+        raise ValueError(f"old_seq must be one of {', '.join(OLD_SEQ_CHOICES)}")
+    if greatest_seq is None or old_seq == "late":
+        return records
+    if old_seq == "restart":
+        return Numbering(records, ["seq"]).add(records, "seq", greatest_seq + 1)
+    old = upsert.as_changes(records.where(F.col("seq") <= greatest_seq))
+    if not old.isEmpty() and not upsert.compare(documents, old, feed).where("is_news").isEmpty():
+        raise ValueError(
+            f"{feed.collection} has taken other records with seq up to {greatest_seq}; pass old_seq='restart' if this "
+            "feed counts from the start again, or old_seq='late' if its records belong among the earlier ones"
+        )
+    return records
+
+
+def _written_collection(store: Store, feed: Feed) -> Table | None:
+    if (loaded := collection_table(store, feed)).exists():
+        return loaded
+    places = (store, upsert_stream_store(store, feed), store.below(LIVE_METRICS))
+    return next((table for place in places if (table := streamed_table(place, feed)).exists()), None)
+
+
+def _as_loaded(streamed: DataFrame) -> DataFrame:
+    untouched = F.lit(None).cast("bigint")
+    return upsert.with_message_ids(streamed).withColumns({"first_seq": untouched, "last_seq": untouched})

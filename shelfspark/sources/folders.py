@@ -5,6 +5,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -38,6 +39,20 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def size(spark: SparkSession, pattern: str) -> int:
+    """The bytes in and below all paths that match a pattern."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in matches)
+
+
+def signature(spark: SparkSession, paths: list[str]) -> int | None:
+    """A number that changes when a file in or below the paths is added, removed or rewritten. No content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    described = F.xxhash64(F.substring_index("path", "/", -1), "length", "modificationTime")
+    return files.agg(F.sum(described.cast("decimal(38)"))).first()[0]
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Make a finished file or folder appear under its final name in one step."""
     file_system, origin = _locate(spark, source)

@@ -1,12 +1,16 @@
 """The input tables, each a Parquet file or folder named `<table>.parquet` in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfspark import schemas
 from shelfspark.feeds import Feed
+from shelfspark.sources import folders
 
 # A backlog is worked off in micro-batches of at most this much input.
 MAX_BYTES_PER_BATCH = 256 * 2**30
+# Spark would otherwise skip, without a word, any new file that is dated a week before the newest.
+_NEVER_EXPIRES = "100000d"
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -18,10 +22,19 @@ def read_records(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return feed.normalize(read_input(spark, data_dir, feed.raw_table))
 
 
-def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def stream_input(spark: SparkSession, data_dir: str, table: str, batches: int = 1) -> DataFrame:
     """The table's files as a stream. The path is a pattern because the file source refuses a single plain file."""
-    return stream_files(spark, f"{data_dir}/{{{table}.parquet}}", schemas.INPUTS[table])
+    return stream_files(spark, f"{data_dir}/{{{table}.parquet}}", schemas.INPUTS[table], batches)
 
 
-def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(path)
+def stream_files(
+    spark: SparkSession, path: str, schema: str, batches: int = 1, file_format: str = "parquet"
+) -> DataFrame:
+    """Files as a stream, read where they lie. Those there now come in `batches` batches or more, if that many."""
+    share = folders.size(spark, path) // batches if batches > 1 else 0
+    return file_reader(spark, schema, min(share, MAX_BYTES_PER_BATCH)).load(path, file_format)
+
+
+def file_reader(spark: SparkSession, schema: str, batch_bytes: int = 0) -> DataStreamReader:
+    limits = dict(maxBytesPerTrigger=batch_bytes or MAX_BYTES_PER_BATCH, maxFileAge=_NEVER_EXPIRES)
+    return spark.readStream.schema(schema).options(**limits)

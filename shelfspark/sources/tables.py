@@ -1,7 +1,8 @@
 """Output tables on plain files.
 
 A job cannot safely overwrite the folder it reads, and a failed overwrite leaves nothing to read. Every write therefore
-goes to a new numbered folder, a part, which counts once Spark has put its `_SUCCESS` marker there.
+goes to a new numbered folder, a part, which counts once Spark has put its `_SUCCESS` marker there. A table that others
+read is then moved to a fixed path.
 """
 
 import json
@@ -39,6 +40,7 @@ class Table:
     path: str
     schema: StructType | str | None = None
     file_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def exists(self) -> bool:
         return bool(self.current_parts())
@@ -47,12 +49,12 @@ class Table:
         """The current rows; none, if the table has a schema and was never written."""
         return self._read(self.current_parts())
 
-    def replace(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> "Table":
-        self._write(rows, "full", label, partition_by)
+    def replace(self, rows: DataFrame, label: str = "") -> "Table":
+        self._write(rows, "full", label)
         return self
 
-    def append(self, rows: DataFrame, label: str = "") -> "Table":
-        self._write(rows, "added", label)
+    def append(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> "Table":
+        self._write(rows, "added", label, partition_by)
         return self
 
     def replace_matching(self, rows: DataFrame, key: str) -> "Table":
@@ -68,7 +70,7 @@ class Table:
         return self._read(self._labelled(self._parts(), label))
 
     def current_parts(self) -> list[str]:
-        """The folders that hold the current rows, oldest first, for readers outside this library."""
+        """The folders that hold the current rows, oldest first."""
         current = []
         for part in filter(self._is_finished, reversed(self._parts())):
             current.append(f"{self.path}/{part.string}")
@@ -78,7 +80,7 @@ class Table:
 
     def _read(self, paths: list[str]) -> DataFrame:
         if paths:
-            return self.spark.read.load(paths, format=self.file_format, schema=self.schema)
+            return self.spark.read.load(paths, format=self.file_format, schema=self.schema, **self.options)
         if self.schema is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
@@ -93,7 +95,7 @@ class Table:
             return
         number = int(parts[-1]["number"]) + 1 if parts else 1
         name = f"{number:08d}-{kind}-{label}" if label else f"{number:08d}-{kind}"
-        writer = rows.write.format(self.file_format).options(**_WRITE_OPTIONS)
+        writer = rows.write.format(self.file_format).options(**_WRITE_OPTIONS | self.options)
         writer.save(f"{self.path}/{name}", mode="errorifexists", partitionBy=list(partition_by) or None)
 
     def _parts(self) -> list[re.Match]:
@@ -133,6 +135,34 @@ class FoldedTable(Table):
         return self
 
 
+class PublishedTable(Table):
+    """A table for readers without this library: its path always holds the current rows as plain files, and no others.
+
+    A new version is written in full beside it and then moved there. The version before is kept in `_history`. If a job
+    stops between the two moves, whoever opens the table next finishes the exchange.
+    """
+
+    def current_parts(self) -> list[str]:
+        if not folders.exists(self.spark, self.path):
+            if not (drafts := self._drafts().current_parts()):
+                return []
+            folders.move(self.spark, drafts[-1], self.path)
+        return [self.path]
+
+    def _write(self, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str] = ()) -> None:
+        if kind != "full":
+            raise ValueError("a published table can only be replaced as a whole")
+        self.schema = self.schema or rows.schema
+        drafts = self._drafts().replace(rows)
+        if folders.exists(self.spark, self.path):
+            folders.move(self.spark, self.path, f"{drafts.path}/until-{_now()}")
+        folders.move(self.spark, drafts.current_parts()[-1], self.path)
+
+    def _drafts(self) -> Table:
+        parent, _, name = self.path.rpartition("/")
+        return Table(self.spark, f"{parent}/_history/{name}", self.schema, self.file_format, self.options)
+
+
 class Store:
     """The folder that holds a job's tables and reports. Without a path it is a new one in the shared folder."""
 
@@ -146,6 +176,9 @@ class Store:
     def table(self, name: str, schema: str | None = None, file_format: str = "parquet") -> Table:
         return Table(self.spark, f"{self.path}/{name}", schema, file_format)
 
+    def published(self, name: str, schema: str | None = None, file_format: str = "parquet") -> PublishedTable:
+        return PublishedTable(self.spark, f"{self.path}/{name}", schema, file_format)
+
     def folded_table(self, name: str, schema: str, fold: Callable[[DataFrame], DataFrame]) -> FoldedTable:
         max_parts = int(self.spark.conf.get(MAX_PARTS_SETTING, str(DEFAULT_MAX_PARTS)))
         return FoldedTable(self.spark, f"{self.path}/{name}", schema, fold=fold, max_parts=max_parts)
@@ -161,9 +194,13 @@ class Store:
         """Log a few figures about a job and keep them as a small JSON file."""
         text = json.dumps(figures)
         logger.info("%s: %s", name, text)
-        folders.write_text(self.spark, f"{self.path}/reports/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}.json", text)
+        folders.write_text(self.spark, f"{self.path}/reports/{name}/{_now()}.json", text)
 
     def last_report(self, name: str) -> dict | None:
         folder = f"{self.path}/reports/{name}"
         names = [file for file in folders.child_names(self.spark, folder) if file.endswith(".json")]
         return json.loads(folders.read_text(self.spark, f"{folder}/{names[-1]}")) if names else None
+
+
+def _now() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"

@@ -1,48 +1,117 @@
-"""Message topics kept as folders: one append-only table of messages per topic."""
+"""Where the messages are kept: in folders of any file format, or in Kafka."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shelfspark import schemas
 from shelfspark.feeds import FEEDS, Feed
-from shelfspark.operators.frames import union_all
-from shelfspark.operators.messages import encode_messages
-from shelfspark.sources.inputs import read_input, stream_files, stream_input
+from shelfspark.functions.json_values import encode_json
+from shelfspark.functions.times import as_utc
+from shelfspark.operators.frames import lookup, union_all
+from shelfspark.operators.messages import encode_messages, json_fields
+from shelfspark.operators.ordered import Numbering
+from shelfspark.sources.endpoints import Endpoint
+from shelfspark.sources.inputs import file_reader, read_input, stream_files, stream_input
 from shelfspark.sources.tables import Store, Table
 
+MAX_MESSAGES_PER_BATCH = 500_000_000
+MAX_KAFKA_PARTITIONS = 2**16
+
+# Wait for all replicas, retry three times, and gather messages for 10 ms before sending.
+PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "3", "kafka.linger.ms": "10"}
+
 
 class Topics:
-    """The topics in a store of their own."""
+    """Topics in a store of their own, each an append-only table of messages with one partition."""
 
     FOLDER = "topics"
 
-    def __init__(self, store: Store):
-        self.store = store
+    def __init__(self, store: Store, file_format: str = "parquet"):
+        self.store, self.file_format = store, file_format
 
     @classmethod
     def within(cls, store: Store) -> "Topics":
         """The topics at their usual place in an output folder."""
         return cls(store.below(cls.FOLDER))
 
-    def table(self, feed: Feed) -> Table:
-        return self.store.table(feed.topic, schemas.MESSAGE)
+    def table(self, feed: Feed, beside: str = "") -> Table:
+        """`beside` declares columns that `publish` kept next to the payload."""
+        return self.store.table(feed.topic, ", ".join(filter(None, [schemas.MESSAGE, beside])), self.file_format)
 
     def exist(self) -> bool:
         return any(self.table(feed).exists() for feed in FEEDS)
 
-    def publish(self, feed: Feed, records: DataFrame, label: str) -> int:
-        """Append one message per record, at most once per label, and return how many the topic holds under it."""
-        return self.table(feed).append(encode_messages(records, feed), label).read_labelled(label).count()
+    def publish(self, feed: Feed, records: DataFrame, order: Sequence[str], label: str, above: int = -1) -> int:
+        """Append one message per raw record, at most once per label, and return how many the topic holds under it.
+
+        Offsets follow the `order` columns, which are kept beside the payload. They exceed `above` and all earlier ones.
+        """
+        table = self.table(feed)
+        greatest = table.read().agg(F.max("msg_offset")).first()[0] if table.exists() else None
+        first = max(above, above if greatest is None else greatest) + 1
+        numbered = Numbering(records, order).add(records, "msg_offset", first)
+        return table.append(encode_messages(numbered, feed, order), label).read_labelled(label).count()
+
+    def read(self, beside: str = "") -> DataFrame:
+        return union_all(self.table(feed, beside).read() for feed in FEEDS)
+
+    def stream(self, batches: int = 1) -> DataFrame:
+        """The messages of both topics from their start. What a failed publish left behind comes as redelivered."""
+        path = f"{self.store.path}/{{{','.join(feed.topic for feed in FEEDS)}}}/*"
+        return stream_files(self.store.spark, path, schemas.MESSAGE, batches, self.file_format)
+
+    @staticmethod
+    def seq() -> Column:
+        """A message's place in its topic as one number."""
+        return F.col("msg_offset")
 
-    def read(self) -> DataFrame:
-        return union_all(self.table(feed).read() for feed in FEEDS)
 
-    def stream(self, label: str | None = None) -> DataFrame:
-        """The messages of both topics from their start, or only those published under a label.
+class KafkaTopics:
+    """Topics in a broker. The session needs Spark's Kafka package, and the options at least the bootstrap servers."""
 
-        What a failed publish left behind comes as redelivered.
+    def __init__(self, spark: SparkSession, endpoint: Endpoint):
+        self.spark, self.endpoint = spark, endpoint
+
+    def publish(self, feed: Feed, records: DataFrame, order: Sequence[str], label: str, above: int = -1) -> int:
+        """Send raw records and return their number. The broker assigns the offsets, and knows no labels.
+
+        A publish that is repeated after a failure therefore sends its records again, which doubles the keyless ones.
         """
-        topics, parts = ",".join(feed.topic for feed in FEEDS), f"*-added-{label}" if label else "*"
-        return stream_files(self.store.spark, f"{self.store.path}/{{{topics}}}/{parts}", schemas.MESSAGE)
+        sent = 0
+        for wave in kafka_waves(records, feed, order):
+            seen = Observation()
+            writer = wave.observe(seen, F.count("*").alias("messages")).write.format(self.endpoint.format)
+            writer.options(**PRODUCER_OPTIONS | self.endpoint.options).save(mode="append")
+            sent += seen.get["messages"]
+        return sent
+
+    def stream(self) -> DataFrame:
+        """The messages of both topics from their earliest offsets."""
+        defaults = {
+            "subscribe": ",".join(feed.topic for feed in FEEDS),
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": MAX_MESSAGES_PER_BATCH,
+        }
+        reader = self.spark.readStream.format(self.endpoint.format)
+        return from_kafka(reader.options(**defaults | self.endpoint.options).load())
+
+    @staticmethod
+    def seq() -> Column:
+        return F.col("msg_offset") * MAX_KAFKA_PARTITIONS + F.col("msg_partition")
+
+
+def open_topics(spark: SparkSession, endpoint: Endpoint) -> Topics | KafkaTopics:
+    return Topics(Store(spark, endpoint.path), endpoint.format) if endpoint.path else KafkaTopics(spark, endpoint)
+
+
+def stream_endpoint(spark: SparkSession, endpoint: Endpoint) -> DataFrame:
+    """The messages of a broker, of a folder of topics, or of plain files with the columns of `schemas.MESSAGE`."""
+    topics = open_topics(spark, endpoint)
+    if endpoint.path and not topics.exist():
+        return file_reader(spark, schemas.MESSAGE).format(endpoint.format).options(**endpoint.options).load()
+    return topics.stream()
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +120,31 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.read() if topics.exist() else read_input(spark, data_dir, "topic_messages")
 
 
-def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_messages(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
     topics = Topics.within(Store(spark, data_dir))
-    return topics.stream() if topics.exist() else stream_input(spark, data_dir, "topic_messages")
+    return topics.stream(batches) if topics.exist() else stream_input(spark, data_dir, "topic_messages", batches)
+
+
+def from_kafka(rows: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source as messages of `schemas.MESSAGE`."""
+    return rows.select(
+        "topic",
+        F.col("partition").alias("msg_partition"),
+        F.col("offset").alias("msg_offset"),
+        as_utc(F.col("timestamp")).alias("published_at"),
+        F.col("value").alias("payload"),
+    )
+
+
+def kafka_waves(records: DataFrame, feed: Feed, order: Sequence[str]) -> list[DataFrame]:
+    """Raw records as rows for Spark's Kafka sink: first those that a later one supersedes, and then the rest.
+
+    A book's messages share a key and hence a partition, where its last record must arrive last. Two waves see to that
+    without sending all records of a frequent title through one task.
+    """
+    value = encode_json(*json_fields(feed)).alias("value")
+    encoded = records.select(F.struct(*order).alias("place"), value, *feed.fields)
+    keyed = feed.normalize(encoded).select(F.lit(feed.topic).alias("topic"), feed.key().alias("key"), "value", "place")
+    rows = lookup(keyed, keyed.groupBy("key").agg(F.max("place").alias("last")), "key")
+    is_superseded = F.coalesce(F.col("place") < F.col("last"), F.lit(False))
+    return [rows.where(wave).select("topic", "key", "value") for wave in (is_superseded, ~is_superseded)]

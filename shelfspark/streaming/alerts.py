@@ -17,15 +17,17 @@ _ALERT = "seq BIGINT, title STRING, seen_at TIMESTAMP_NTZ, old_price DOUBLE, new
 
 
 class PriceDropAlerts:
-    """Appends to `alerts` whenever a record's price is below a share of its book's price before.
+    """Appends to `alerts` whenever a record's price is below a share of its book's price before, going by `seq`.
 
-    Batches must follow `seq`. Each title's last price is kept in a table: per-key state in Python would send all of a
-    hot title's records through one task.
+    Each title's last price is kept in a table: per-key state in Python would send all of a hot title's records through
+    one task. The earlier prices are kept too, but read only if a batch brings a record out of order. Such a record can
+    make or void the alert of the one after it, so the alerts of that batch's titles are then worked out anew.
     """
 
     def __init__(self, store: Store, below: float = ALERT_BELOW):
         self.store, self.below = store, below
         self.alerts = store.table("price_drop_alerts", _ALERT)
+        self._prices = store.table("prices", "title STRING, seq BIGINT, price DOUBLE, seen_at TIMESTAMP_NTZ")
         self._last_prices = store.folded_table("last_prices", "title STRING, seq BIGINT, price DOUBLE", _last_price)
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
@@ -34,15 +36,23 @@ class PriceDropAlerts:
 
     def apply(self, prices: DataFrame, label: str) -> None:
         remembered = matching(self._last_prices.read_unfolded(), prices, "title")
-        with_old = Ordering(prices, ["title"], ["seq"]).scan(
-            union_all([prices, remembered]), old_price=previous(F.col("price"))
-        )
-        drops = with_old.where(F.col("seen_at").isNotNull() & (F.col("price") < self.below * F.col("old_price")))
-        alerts = drops.select("seq", "title", "seen_at", "old_price", F.col("price").alias("new_price"))
+        firsts = prices.groupBy("title").agg(F.min("seq").alias("first_seq"))
         # Alerts go first, so that a retry never works them out from prices that include its own batch.
-        self.alerts.append(alerts, label)
+        if remembered.join(firsts, "title").where("seq >= first_seq").isEmpty():
+            self.alerts.append(self._drops(union_all([prices, remembered]), like=prices), label)
+        else:
+            history = union_all([prices, matching(self._prices.read(), prices, "title")])
+            unaffected = self.alerts.read().join(firsts, "title", "left_anti")
+            self.alerts.replace(union_all([self._drops(history, like=history), unaffected]), label)
+        self._prices.append(prices, label)
         self._last_prices.append(_last_price(prices), label)
 
+    def _drops(self, prices: DataFrame, like: DataFrame) -> DataFrame:
+        """A price without `seen_at` is only remembered, and raises no alert again."""
+        with_old = Ordering(like, ["title"], ["seq"]).scan(prices, old_price=previous(F.col("price")))
+        drops = with_old.where(F.col("seen_at").isNotNull() & (F.col("price") < self.below * F.col("old_price")))
+        return drops.select("seq", "title", "seen_at", "old_price", F.col("price").alias("new_price"))
+
 
 def _last_price(prices: DataFrame) -> DataFrame:
     return prices.groupBy("title").agg(F.max("seq").alias("seq"), F.max_by("price", "seq").alias("price"))

@@ -4,8 +4,6 @@ Keys never expire, so the state is the collection itself and not a state store.
 last message, redelivered, replayed and out-of-order messages need no special care.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,11 +13,10 @@ from shelfspark.feeds import Feed
 from shelfspark.operators import upsert
 from shelfspark.operators.messages import accepted, decode_messages, message_seq, rejected, rejected_payload
 from shelfspark.session import side_by_side
+from shelfspark.sources.collections import streamed_table
 from shelfspark.sources.tables import Store
 from shelfspark.streaming.runner import each_batch
 
-MESSAGE_SEQ = "STRUCT<msg_offset: BIGINT, msg_partition: INT>"
-
 
 class CollectionStream:
     """Upserts the messages of the feeds' topics into their collections, and sets rejected messages aside."""
@@ -27,19 +24,12 @@ class CollectionStream:
     def __init__(self, store: Store, *feeds: Feed):
         self.store = store
         self._rejects = store.table("rejected_messages", schemas.REJECTED_MESSAGE)
-        self._tables = {
-            feed: store.folded_table(
-                f"streamed_{feed.collection}",
-                f"doc_id BIGINT, first_seq {MESSAGE_SEQ}, last_seq {MESSAGE_SEQ}, {feed.record_schema}",
-                partial(_fold, feed),
-            )
-            for feed in feeds
-        }
+        self._tables = {feed: streamed_table(store, feed) for feed in feeds}
 
     def start_from(self, feed: Feed, documents: DataFrame) -> "CollectionStream":
         """Begin with a copy of stored documents, unless the stream has begun already."""
         if not self._tables[feed].exists():
-            untouched = F.lit(None).cast(MESSAGE_SEQ)
+            untouched = F.lit(None).cast(schemas.MESSAGE_SEQ)
             self._tables[feed].replace(documents.withColumns({"first_seq": untouched, "last_seq": untouched}))
         return self
 
@@ -78,9 +68,3 @@ def message_changes(decoded: DataFrame, feed: Feed) -> DataFrame:
 def _net_changes(decoded: DataFrame, feed: Feed) -> DataFrame:
     latest = upsert.latest_per_key(message_changes(decoded, feed), feed)
     return latest.select(F.lit(None).cast("bigint").alias("doc_id"), "first_seq", "last_seq", *feed.fields)
-
-
-def _fold(feed: Feed, rows: DataFrame) -> DataFrame:
-    """A document that a message inserted is alone with its key, so it can be treated as just another change."""
-    is_stored = F.col("doc_id").isNotNull()
-    return upsert.merged(upsert.compare(rows.where(is_stored), rows.where(~is_stored), feed))

@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfspark import schemas
 from shelfspark.feeds import FEEDS, Feed
-from shelfspark.operators.frames import union_all
 from shelfspark.operators.messages import decode_messages, of_feeds, rejected_payload
+from shelfspark.sources import folders
 from shelfspark.sources.tables import Store
-from shelfspark.streaming.runner import checkpointed, distinct_messages
+from shelfspark.streaming.runner import each_new_batch
 
 _REJECTED = "rejected"
 
@@ -19,43 +19,58 @@ _REJECTED = "rejected"
 class Drain:
     """Sends each message through its topic's normalizer, into one folder per feed and one for the rejects.
 
-    The three folders are partitions of one file sink, so a message is decoded once and a batch is committed to all of
-    them or to none.
+    The three folders are partitions of one write, so a message is decoded once and a batch is committed to all of them
+    or to none. Readers may skip the batches before `first_batch`, counted from 0.
     """
 
     def __init__(self, store: Store, feeds: Sequence[Feed] = FEEDS):
         self.store, self.feeds = store, feeds
-        self._path = f"{store.path}/drained"
+        self._table = store.table("drained")
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        decoded = decode_messages(distinct_messages(of_feeds(messages, self.feeds)), self.feeds)
+        return each_new_batch(of_feeds(messages, self.feeds).drop("published_at"), self.store, self.apply)
+
+    def apply(self, messages: DataFrame, label: str) -> None:
         output = F.when(F.col("reason").isNull(), F.col("topic")).otherwise(_REJECTED)
-        routed = decoded.drop("published_at").withColumns({"output": output, "payload": rejected_payload()})
-        return checkpointed(routed, self.store).format("parquet").partitionBy("output").option("path", self._path)
+        routed = decode_messages(messages, self.feeds).withColumns({"output": output, "payload": rejected_payload()})
+        self._table.append(routed, label, partition_by=["output"])
+
+    def batches(self) -> int:
+        return len(self._table.current_parts())
+
+    def loaded_batches(self) -> int:
+        """How many batches the drain's reader has marked as loaded."""
+        return (self.store.last_report("loaded") or {"batches": 0})["batches"]
+
+    def mark_loaded(self, batches: int) -> None:
+        self.store.report("loaded", {"batches": batches})
 
-    def records(self, feed: Feed) -> DataFrame:
+    def records(self, feed: Feed, first_batch: int = 0) -> DataFrame:
         """The feed's normalized records so far, with their place in the topic."""
-        return self._read(feed.topic, f"msg_partition INT, msg_offset BIGINT, {feed.record_schema}, source STRING")
+        schema = f"msg_partition INT, msg_offset BIGINT, {feed.record_schema}, source STRING"
+        return self._read([feed.topic], schema, first_batch)
 
     def rejects(self) -> DataFrame:
-        return self._read(_REJECTED, schemas.REJECTED_MESSAGE)
+        return self._read([_REJECTED], schemas.REJECTED_MESSAGE, 0)
 
-    def counts(self) -> DataFrame:
+    def counts(self, first_batch: int = 0) -> DataFrame:
         """One row per topic, counted from what was written: messages, accepted, rejected and untitled records."""
+        topics = [feed.topic for feed in self.feeds]
+        written = self._read([*topics, _REJECTED], "topic STRING, reason STRING, title STRING", first_batch)
 
-        def of_feed(feed: Feed) -> DataFrame:
-            written = union_all([self.records(feed), self.rejects().where(F.col("topic") == feed.topic)])
-            is_accepted = F.col("reason").isNull()
-            return written.agg(
-                F.lit(feed.topic).alias("topic"),
-                F.count("*").alias("messages"),
-                F.count_if(is_accepted).alias("accepted"),
-                F.count_if(~is_accepted).alias("rejected"),
-                F.count_if(is_accepted & F.col("title").isNull()).alias("untitled"),
+        def of_topic(topic: str) -> Column:
+            is_own, is_accepted = F.col("topic") == topic, F.col("reason").isNull()
+            return F.struct(
+                F.lit(topic).alias("topic"),
+                F.count_if(is_own).alias("messages"),
+                F.count_if(is_own & is_accepted).alias("accepted"),
+                F.count_if(is_own & ~is_accepted).alias("rejected"),
+                F.count_if(is_own & is_accepted & F.col("title").isNull()).alias("untitled"),
             )
 
-        return union_all(map(of_feed, self.feeds))
+        return written.agg(F.array(*map(of_topic, topics)).alias("topics")).select(F.inline("topics"))
 
-    def _read(self, output: str, schema: str) -> DataFrame:
-        drained = self.store.spark.read.schema(f"{schema}, output STRING").parquet(self._path)
-        return drained.where(F.col("output") == output).drop("output")
+    def _read(self, outputs: Sequence[str], schema: str, first_batch: int) -> DataFrame:
+        spark, parts = self.store.spark, self._table.current_parts()[first_batch:]
+        paths = [f"{part}/output={output}" for part in parts for output in outputs]
+        return spark.read.schema(schema).parquet(*(path for path in paths if folders.exists(spark, path)))

@@ -7,10 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from shelfspark.feeds import SHOP
 from shelfspark.functions.books import author_or_dash
 from shelfspark.operators.catalog import work_by_title
-from shelfspark.operators.frames import lookup, matching
+from shelfspark.operators.frames import cached, lookup, matching
 from shelfspark.operators.messages import accepted, decode_messages, of_feeds
 from shelfspark.sources.tables import Store
-from shelfspark.streaming.runner import distinct_messages, each_batch
+from shelfspark.streaming.runner import each_new_batch
 
 _ENRICHED = """
     msg_partition INT, msg_offset BIGINT, title STRING, price DOUBLE, category STRING,
@@ -30,11 +30,11 @@ class AuthorEnrichment:
         self._works = store.table("works_by_title").replace(work_by_title(api, ["author", "year"]), label="start")
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        records = accepted(decode_messages(distinct_messages(of_feeds(messages, [SHOP])), [SHOP]), SHOP)
-        return each_batch(records.drop("availability", "rating", "source"), self.store, self.apply)
-
-    def apply(self, records: DataFrame, label: str) -> None:
-        enriched = lookup(records, matching(self._works.read(), records, "title"), "title").select(
-            *records.columns, F.col("api_docs").isNotNull().alias("matched"), author_or_dash().alias("author"), "year"
-        )
-        self.records.append(enriched, label)
+        return each_new_batch(of_feeds(messages, [SHOP]), self.store, self.apply)
+
+    def apply(self, messages: DataFrame, label: str) -> None:
+        decoded = accepted(decode_messages(messages, [SHOP]), SHOP).drop("availability", "rating", "source")
+        found = F.col("api_docs").isNotNull().alias("matched"), author_or_dash().alias("author"), "year"
+        with cached(decoded) as records:
+            enriched = lookup(records, matching(self._works.read(), records, "title"), "title")
+            self.records.append(enriched.select(*records.columns, *found), label)

@@ -7,17 +7,19 @@ it to `run_until_drained`.
 from collections.abc import Callable
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfspark.operators.frames import cached
+from shelfspark.operators.frames import cached, matching
 from shelfspark.schemas import MESSAGE_ID
-from shelfspark.session import session_settings
-from shelfspark.sources.tables import Store
+from shelfspark.sources.tables import FoldedTable, Store
 
-REDELIVERY_HORIZON_SETTING = "spark.shelfspark.redeliveryHorizon"
-DEFAULT_REDELIVERY_HORIZON = "30 days"
+Apply = Callable[[DataFrame, str], None]
+
+# Delivered positions are kept as one bit each, in words of 64 consecutive offsets.
+_WORD = ["topic", "msg_partition", "word"]
+_DELIVERED = "topic STRING, msg_partition INT, word BIGINT, bits BIGINT, deliveries BIGINT"
 
 
 class StreamingJob(Protocol):
@@ -26,41 +28,55 @@ class StreamingJob(Protocol):
     def writer(self, *streams: DataFrame) -> DataStreamWriter: ...
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """A stream of messages without their redelivered copies.
-
-    A position is remembered for the redelivery horizon, which should exceed the time that the topic retains a message.
-    The horizon runs on arrival time: that bounds the state, and unlike a watermark on `published_at` it never drops a
-    message for being late.
-    """
-    horizon = messages.sparkSession.conf.get(REDELIVERY_HORIZON_SETTING, DEFAULT_REDELIVERY_HORIZON)
-    stamped = messages.withColumn("_arrived_at", F.current_timestamp()).withWatermark("_arrived_at", horizon)
-    return stamped.dropDuplicatesWithinWatermark(list(MESSAGE_ID)).drop("_arrived_at")
-
-
-def checkpointed(stream: DataFrame, store: Store) -> DataStreamWriter:
-    return stream.writeStream.option("checkpointLocation", f"{store.path}/progress")
-
-
-def each_batch(stream: DataFrame, store: Store, apply: Callable[[DataFrame, str], None]) -> DataStreamWriter:
+def each_batch(stream: DataFrame, store: Store, apply: Apply) -> DataStreamWriter:
     """Call `apply(batch, label)` for every micro-batch. Writes that carry the label are not repeated on a retry."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # A stateful stream turns adaptive execution off, and with it the splitting of hot keys in the batch's joins.
-        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}), cached(batch):
-            # The state of a batch is only saved once all of it has been read, which a retry might otherwise skip.
+    def handle(batch: DataFrame, label: str) -> None:
+        with cached(batch):
             if batch.count():
-                apply(batch, f"batch{batch_id}")
+                apply(batch, label)
+
+    return _checkpointed(stream, store, handle)
 
-    return checkpointed(stream, store).foreachBatch(handle)
 
+def each_new_batch(messages: DataFrame, store: Store, apply: Apply) -> DataStreamWriter:
+    """Like `each_batch`, but without redelivered copies of messages, however long after the first they come."""
+    delivered = store.folded_table("delivered_offsets", _DELIVERED, _unite)
+    return _checkpointed(messages, store, lambda batch, label: apply(_undelivered(batch, delivered, label), label))
 
-def run_until_drained(spark: SparkSession, writer: DataStreamWriter) -> None:
+
+def run_until_drained(writer: DataStreamWriter) -> None:
     """Resume from the saved progress, work off all that the source holds now, and stop."""
-    # Expired state can wait for the next batch that has data.
-    with session_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-        query = writer.trigger(availableNow=True).start()
+    query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _checkpointed(stream: DataFrame, store: Store, apply: Apply) -> DataStreamWriter:
+    writer = stream.writeStream.option("checkpointLocation", f"{store.path}/progress")
+    return writer.foreachBatch(lambda batch, batch_id: apply(batch, f"batch{batch_id}"))
+
+
+def _undelivered(messages: DataFrame, delivered: FoldedTable, label: str) -> DataFrame:
+    """The batch's first deliveries. They are noted under its label, so a retry finds the same ones.
+
+    A batch without any copy, which is the usual case, passes as it is and is never shuffled.
+    """
+    placed = messages.withColumn("word", F.shiftright("msg_offset", 6))
+    bit = F.expr("shiftleft(1L, CAST(msg_offset & 63 AS INT))")
+    words = _unite(placed.withColumns({"bits": bit, "deliveries": F.lit(1)}))
+    if delivered.exists():
+        earlier = _unite(matching(delivered.read_unfolded(), words, _WORD)).select(*_WORD, F.col("bits").alias("known"))
+        unknown = F.expr("bits & ~coalesce(known, 0)")
+        words = words.join(earlier, _WORD, "left").withColumn("bits", unknown).drop("known")
+    news = delivered.append(words, label).read_labelled(label)
+    if news.where(F.bit_count("bits") < F.col("deliveries")).isEmpty():
+        return messages
+    firsts = placed.join(news, _WORD).where(F.col("bits").bitwiseAND(bit) != 0)
+    return firsts.dropDuplicates([*MESSAGE_ID, "word"]).select(messages.columns)
+
+
+def _unite(words: DataFrame) -> DataFrame:
+    return words.groupBy(_WORD).agg(F.bit_or("bits").alias("bits"), F.sum("deliveries").alias("deliveries"))

@@ -27,12 +27,12 @@ class PageStream:
 
     A watermarked stream join would drop late pages and hold back products until their wait is over. Here a product is
     written at once and corrected when a detail page turns up, whichever side arrives first. Parsed pages are kept in a
-    table, of which a batch reads only the stretch of time that it can pair with.
+    table that is sorted by time whenever its parts are merged, so a batch reads only the stretch it can pair with.
     """
 
     def __init__(self, store: Store, max_wait: timedelta = MAX_WAIT):
         self.store, self.max_wait = store, max_wait
-        self._arrivals = store.table("parsed_pages", _ARRIVAL)
+        self._arrivals = store.folded_table("parsed_pages", _ARRIVAL, lambda pages: pages.sort("fetched_at"))
         self._pairs = store.folded_table("scraped_records", f"product {_PRODUCT}, detail {_DETAIL}", _last_detail)
 
     def writer(self, listing_fetches: DataFrame, detail_fetches: DataFrame) -> DataStreamWriter:
@@ -55,7 +55,7 @@ class PageStream:
         earliest, latest = arrivals.agg(F.min("fetched_at"), F.max("fetched_at")).first()
         wait = F.lit(self.max_wait)
         in_reach = F.col("fetched_at").between(time_literal(earliest) - wait, time_literal(latest) + wait)
-        paired = self._pair(matching(self._arrivals.read().where(in_reach), arrivals, ["crawl_id", "url"]))
+        paired = self._pair(matching(self._arrivals.read_unfolded().where(in_reach), arrivals, ["crawl_id", "url"]))
         news = paired.where((F.col("batch") == label) | (F.col("found.batch") == label))
         self._pairs.append(_last_detail(news.select("product", "found.detail")), label)
 

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from shelfspark.feeds import API, FEEDS, SHOP, Feed
 from shelfspark.operators import metrics, upsert
 from shelfspark.operators.frames import matching, union_all
+from shelfspark.schemas import MESSAGE_SEQ
 from shelfspark.session import side_by_side
 from shelfspark.sources.collections import snapshot_table
 from shelfspark.sources.tables import Store
-from shelfspark.streaming.collections import MESSAGE_SEQ, CollectionStream, message_changes
+from shelfspark.streaming.collections import CollectionStream, message_changes
 
 RESERVE = 1000
 
@@ -50,9 +51,9 @@ class SnapshotStream(CollectionStream):
             *(partial(self._rerank, measure, updated, label) for measure in metrics.MEASURES),
         ]
         side_by_side(self.store.spark, call, updates)
-        self.refresh(label)
+        self.refresh()
 
-    def refresh(self, label: str = "") -> None:
+    def refresh(self) -> None:
         tallies = self._tallies.read()
         api, shop = (tallies.where(F.col("collection") == feed.collection) for feed in (API, SHOP))
         snapshot = metrics.assemble_snapshot(
@@ -61,7 +62,7 @@ class SnapshotStream(CollectionStream):
             {measure: table.read() for measure, table in self._leaders.items()},
             position="first_seq",
         )
-        self.snapshot.replace(snapshot, label)
+        self.snapshot.replace(snapshot)
 
     def _revisions(self, decoded: DataFrame, feed: Feed) -> DataFrame:
         """Each book that the batch touches: as it was, with `books` -1, and as it becomes, with `books` 1."""

@@ -8,7 +8,7 @@ from shelfspark.functions.times import epoch_seconds, seconds_between
 from shelfspark.operators.frames import union_all
 from shelfspark.operators.messages import decode_messages, of_feeds
 from shelfspark.sources.tables import Store
-from shelfspark.streaming.runner import distinct_messages, each_batch
+from shelfspark.streaming.runner import each_new_batch
 
 # A consumer that has been idle for this long takes its topic to be drained.
 IDLE_SECONDS = 15
@@ -31,16 +31,16 @@ class TopicRates:
         self.windows = store.folded_table("topic_rates", _WINDOW, _add_up)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        measured = decode_messages(distinct_messages(of_feeds(messages))).select(
+        return each_new_batch(of_feeds(messages), self.store, self.apply)
+
+    def apply(self, messages: DataFrame, label: str) -> None:
+        measured = decode_messages(messages).select(
             "topic",
             "published_at",
             F.lit(1).alias("messages"),
             F.col("reason").isNotNull().cast("int").alias("rejected"),
             F.coalesce(F.length("payload"), F.lit(0)).alias("payload_bytes"),
         )
-        return each_batch(measured, self.store, self.apply)
-
-    def apply(self, measured: DataFrame, label: str) -> None:
         windowed = measured.withColumn("window", F.window("published_at", self.length, self.slide))
         bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
         self.windows.append(_add_up(windowed.withColumns(bounds)), label)
@@ -59,7 +59,7 @@ class PublishBursts:
         self._table = store.table("publish_bursts", _BURST)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return each_batch(distinct_messages(messages.drop("payload")), self.store, self.apply)
+        return each_new_batch(messages.drop("payload"), self.store, self.apply)
 
     def apply(self, messages: DataFrame, label: str) -> None:
         cell = F.floor(epoch_seconds(F.col("published_at")) / self.idle_seconds).alias("cell")

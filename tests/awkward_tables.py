@@ -7,6 +7,7 @@ import json
 import math
 import random
 from datetime import datetime, timedelta
+from itertools import cycle
 
 NBSP, WIDE_SPACE, ZERO_WIDTH = "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}", "\N{ZERO WIDTH SPACE}"
 
@@ -61,8 +62,16 @@ BROKEN_PAYLOADS = [
     *(b'{"title": "\xff"}', b'{"title": "\xed\xa0\x80"}', b'{"a": 1, "a": 2}', b'{"a": {"b": 1, "b": 1}}', b"{} x"),
     *(b"{}{}", b"{}]", b"{},0", b"{},0]", b'{"a": 1,}', b'{"a": 01}', b"\xef\xbb\xbf{}", b'{"title": "a\tb"}'),
     *(b" {}\n", b'{"Title": 7, "a.b": 1, "": null}', b'{"absent": [1]}'),
+    *(b'"{\\"title\\": \\"Wrapped\\", \\"price\\": NaN}"', b'[{"title": "Salt", "ol_id": 1.0}]', b"[[{}]]", b'"[{}]"'),
+    *(b'{"title": "Caf\xe9 \xc3\xa9", "author": "A"}', b'{"title": "x", "title": "Wrapped", "year": 1e400}'),
 ]
 BROKEN_BODIES = [None, "", "<html>", '{"docs": [', '{"docs": null}', '{"docs": {}}', "[]", "{}", '{"docs": []} x']
+UNUSUAL_BODIES = [
+    '{"q": 1, "q": 2, "docs": [{"title": "A", "key": 1, "key": "/w/9", "subject": [1, "sea"]}, 3, null, {"title": 4}]}',
+    '{"docs": [{"title": "Overruled"}], "docs": [{"title": "x", "title": "Last", "first_publish_year": "1999"}]}',
+    '{"docs": [{"title": "Point", "first_publish_year": 1999.0}, {"title": "Power", "first_publish_year": 1e3}]}',
+    *('{"q": 1, "q": 2}', '{"q": 1, "q": 2, "docs": [{"title": "More"}]} x', '{"q": 1, "q": NaN, "docs": []}'),
+]
 STATUSES = [200] * 14 + [301, 403, 404, 500, None]
 
 LINKS = [
@@ -101,6 +110,12 @@ BREADCRUMBS = [
     '<ul class="breadcrumbs"><li><a>1</a></li><li><a>2</a></li><li><a>3</a></li></ul>',
     None,
 ]
+PRODUCT_DETAILS = [
+    "",
+    '<h1> Full <i>title</i></h1><h1>No</h1><p class="price_color">£12.50</p><p class="availability">In stock (3)</p>',
+    '<h1></h1><p class="price_color">£8</p><p class="price_color">£1</p><p class="availability"> </p>',
+    '<h1>Unpriced</h1><p class="price_color">ask</p>',
+]
 SITE_PAGES = [
     (
         "https://a.example/x/y?q=1#top",
@@ -193,6 +208,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         details += [
             fetch(crawl_id, f"{base}catalogue/b{rng.randrange(8)}/index.html", pick(BREADCRUMBS)) for _ in range(14)
         ]
+    for detail, product in zip(details, cycle(PRODUCT_DETAILS)):
+        detail["body"] = detail["body"] and product + detail["body"]
 
     messages = [
         message(partition, offset, topic)
@@ -217,8 +234,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         dict(fetched_at=moment(), subject=pick(["fiction", "Fiction", "sea", "war"]), status=pick(STATUSES), body=body)
         for body in [*BROKEN_BODIES, *(search_body() for _ in range(14))]
     ]
+    unusual = [(-100 - n, datetime(2026, 6, 20), "sea", 200, body) for n, body in enumerate(UNUSUAL_BODIES)]
     return {
-        "search_responses": numbered("response_id", responses),
+        "search_responses": numbered("response_id", responses) + unusual,
         "crawls": crawls,
         "listing_pages": numbered("fetch_id", listings),
         "detail_pages": numbered("fetch_id", details),

@@ -9,9 +9,10 @@ import math
 import re
 import unicodedata
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import cache
 from html.parser import HTMLParser
+from itertools import zip_longest
 from statistics import fmean, geometric_mean
 from urllib.parse import urljoin, urlsplit
 
@@ -168,6 +169,34 @@ def open_payload(payload):
     return value if isinstance(value, dict) else "not_object"
 
 
+def open_body(body):
+    """The same for a search response, in which keys may repeat."""
+    try:
+        value = json.loads(body or "", parse_constant=int)
+    except ValueError:
+        return "bad_json"
+    return value if isinstance(value, dict) else "not_object"
+
+
+def read_leniently(payload):
+    """A payload as strict JSON after the repairs that recovery makes, or None."""
+    text, rest = "", payload or b""
+    while rest:
+        try:
+            text, rest = text + rest.decode(), b""
+        except UnicodeDecodeError as error:
+            text, rest = text + rest[: error.start].decode() + chr(rest[error.start]), rest[error.start + 1 :]
+    try:
+        match value := json.loads(text, parse_constant=lambda _: None):
+            case str():
+                value = json.loads(value, parse_constant=lambda _: None)
+            case [element]:
+                value = element
+    except ValueError:
+        return None
+    return re.sub(r'(?<!")Infinity', "1e400", json.dumps(value)).encode()
+
+
 def decode(message):
     """The message's normalized fields, or the reason for rejecting it."""
     sent = open_payload(message["payload"])
@@ -282,7 +311,7 @@ class Expected:
     def extract_search_records(self):
         rows = []
         for response in filter(succeeded, self.table("search_responses")):
-            body = open_payload((response["body"] or "").encode())
+            body = open_body(response["body"])
             docs = body.get("docs") if isinstance(body, dict) else None
             for position, doc in enumerate(docs[:50] if isinstance(docs, list) else [], 1):
                 if not isinstance(doc, dict) or not isinstance(doc.get("title"), str) or doc["title"] == "":
@@ -302,10 +331,10 @@ class Expected:
 
     def unusable_responses(self):
         for response in self.table("search_responses"):
-            body = open_payload((response["body"] or "").encode())
+            body = open_body(response["body"])
             if not succeeded(response):
                 reason = {None: "no_connection", 404: "not_found"}.get(response["status"], "http_error")
-            elif body in ("no_payload", "bad_json"):
+            elif body == "bad_json":
                 reason = "no_body" if response["body"] is None else "bad_json"
             elif body == "not_object" or not isinstance(body.get("docs"), list):
                 reason = "no_docs"
@@ -380,6 +409,24 @@ class Expected:
         products = [product for walk in self.walks() for page in walk["kept"] for product in page["products"]]
         return [row | {"category": category_on(details.get((row["crawl_id"], row["detail_url"])))} for row in products]
 
+    def repair_from_detail_pages(self):
+        details = last_fetches(self.table("detail_pages"), "crawl_id", "url")
+        for row in self.scrape_catalog():
+            fetch = details.get((row["crawl_id"], row["detail_url"]))
+            is_linked = row["detail_url"] != self.listings()[row["crawl_id"], row["page_num"]]["url"]
+            page = TreeBuilder(fetch["body"] if fetch and succeeded(fetch) and is_linked else "").root
+            parts = (page.find(css) for css in ("h1", "p.price_color", "p.availability"))
+            title, label, stock = (found[0].text() if found else "" for found in parts)
+            price = decimal_number(re.sub("[^0-9.]", "", label))
+            check = {0: "filled", price: "confirmed"}.get(row["price"], "corrected") if price else "unchecked"
+            mended = row | dict(price=price or row["price"], listed_price=row["price"], price_check=check)
+            if title and not (row["title"] or "").strip(SPACES):
+                mended["title"] = title
+            if stock and (row["availability"] == "unknown" or not row["availability"].strip(SPACES)):
+                mended["availability"] = stock
+            del mended["detail_url"]
+            yield mended
+
     def refetch_list(self):
         for walk in self.walks():
             if (reason := walk["stop_reason"]) in ("missing", "no_connection", "http_error"):
@@ -471,6 +518,19 @@ class Expected:
             if isinstance(reason, str):
                 yield only(message, "topic", "msg_partition", "msg_offset", "payload") | {"reason": reason}
 
+    def recover_rejected_messages(self):
+        seen_later = set()
+        for message, reason in reversed(self.decoded()):
+            mended = message | {"payload": read_leniently(message["payload"])}
+            fields = reason if isinstance(reason, dict) else decode(mended)
+            outcome, fields = ("republished", fields) if isinstance(fields, dict) else ("rejected", {})
+            if fields and key_of(fields):
+                outcome = "superseded" if (message["topic"], key_of(fields)) in seen_later else outcome
+                seen_later.add((message["topic"], key_of(fields)))
+            if isinstance(reason, str):
+                place = only(message, "topic", "msg_partition", "msg_offset")
+                yield NO_FIELDS | fields | place | dict(reason=reason, outcome=outcome)
+
     def drain_topics(self):
         for topic in FIELDS:
             total, records = sum(m["topic"] == topic for m in self.messages()), self.records(topic)
@@ -561,6 +621,25 @@ class Expected:
         for name, documents in zip(("books_api", "books_scraped"), self.after_daily_run()):
             yield from (NO_FIELDS | document["fields"] | {"collection": name} for document in documents)
 
+    def daily_run_next_day(self):
+        sources = (
+            ("api", "books_api", self.extract_search_records(), "search_responses", "response_id", "fetched_at"),
+            ("scraped", "books_scraping", self.scrape_catalog(), "crawls", "crawl_id", "started_at"),
+        )
+        for name, topic, records, table, source, time in sources:
+            runs = {row[source]: 1 if row[time] < datetime(2026, 6, 15) else 2 for row in self.table(table)}
+            first, second = (self.through_topic(topic, [r for r in records if runs[r[source]] == n]) for n in (1, 2))
+            stored = self.table(f"stored_{name}")
+            before, after = (upsert(stored, rows, FIELDS[topic]) for rows in (first, first + second))
+            for old, new in zip_longest(before, after):
+                origin = dict(added_run=0, origin_id=new["doc_id"], origin_page=0, origin_pos=0)
+                if new["doc_id"] is None:
+                    hit = new["hits"][0]
+                    place = dict(origin_page=hit.get("page_num", 0), origin_pos=hit.get("item_pos") or hit["doc_pos"])
+                    origin = dict(added_run=runs[hit[source]], origin_id=hit[source]) | place
+                changed = old is None or old["fields"] != new["fields"]
+                yield NO_FIELDS | new["fields"] | origin | dict(collection=f"books_{name}", changed=changed)
+
     def run_stage_counts(self):
         for feed, documents in zip(("api", "scraped"), self.after_daily_run()):
             before = {row["doc_id"]: row for row in self.table(f"stored_{feed}")}

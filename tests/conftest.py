@@ -1,5 +1,6 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -13,6 +14,15 @@ from tests.support import write_tables
 
 THIN_SLICE_ROWS = "5"
 
+# The arguments that the SQL statements and the row-by-row versions of these jobs assume.
+JOB_ARGUMENTS = {
+    "catalog_as_of": dict(moment=datetime(2026, 6, 15)),
+    "catalog_search": dict(title_pattern="the .*(of|at) |é", author_pattern="^[a-m]|^-$", category="crime novels"),
+    "daily_run_next_day": dict(cut=datetime(2026, 6, 15)),
+    "dashboard_kpis": dict(generated_at=datetime(2026, 6, 1, microsecond=250_000)),
+    "extract_search_records": dict(subjects=["*"]),
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -36,13 +46,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples) -> str:
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def tiny_dir(samples) -> str:
+    return str(samples / "sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -81,7 +98,7 @@ def job_results(request, spark):
         session = spark.newSession()
         if tables == "awkward":
             session.conf.set(ROWS_PER_SLICE_SETTING, THIN_SLICE_ROWS)
-        return materialize(jobs()[name](session, folder))
+        return materialize(jobs()[name](session, folder, **JOB_ARGUMENTS.get(name, {})))
 
     pool, results = ThreadPoolExecutor(max(2, os.cpu_count() * 3 // 4)), {}
     for case in (item.callspec.params for item in request.session.items if item.module is request.module):

@@ -1,23 +1,29 @@
 """The daily run across stops, failures and days."""
 
+import json
+from datetime import datetime
+
+import pyarrow.parquet as pq
 import pytest
 
 from shelfspark.feeds import API, FEEDS, SHOP
-from shelfspark.plans import dashboard, extraction, loading, messaging
+from shelfspark.plans import daily, dashboard, extraction, loading
 from shelfspark.plans.daily import STAGES, DailyRun
+from shelfspark.sources.endpoints import Endpoint
 from shelfspark.sources.tables import Store
 from tests.brute_force import Expected
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, tuples, write_tables
 
 
 def assert_finished(run: DailyRun) -> None:
     for feed, documents in zip((API, SHOP), Expected(run.data_dir).after_daily_run()):
-        assert_same_rows(run.collection(feed).select(*feed.fields), [document["fields"] for document in documents])
+        found = run.collections.read(feed).select(*feed.fields)
+        assert_same_rows(found, [document["fields"] for document in documents])
 
 
 def test_stopping_after_every_stage_repeats_none(spark, awkward_dir, tmp_path):
     for stage in STAGES:
-        # Only the first start names the run; the others find it unfinished.
+        # Only the first start names the run; the others know it by its input.
         run = DailyRun(spark, awkward_dir, str(tmp_path), run_id="day1" if stage == STAGES[0] else None).run(stage)
         assert [name for name in STAGES if run.workspace.last_report(name) is not None][-1] == stage
     files = set(tmp_path.rglob("*"))
@@ -48,22 +54,37 @@ def test_a_crash_between_a_stages_write_and_its_report_doubles_nothing(spark, aw
 @pytest.mark.parametrize("topics_kept", [True, False])
 def test_the_next_day_builds_on_the_last(spark, awkward_dir, empty_dir, tmp_path, topics_kept):
     out_dir = str(tmp_path / "out")
-    first = DailyRun(spark, awkward_dir, out_dir, str(tmp_path / "topics"), "day1").run()
-    second = DailyRun(spark, empty_dir, out_dir, str(tmp_path / ("topics" if topics_kept else "new")), "day2").run()
+    first = DailyRun(spark, awkward_dir, out_dir, "day1").run()
+    topics = None if topics_kept else Endpoint("parquet", {"path": str(tmp_path / "new")})
+    second = DailyRun(spark, empty_dir, out_dir, "day2", replay=True, topics=topics).run()
     assert_finished(first)
     assert tuples(second.stage_counts().select("published", "loaded")) == [(0, 0)] * len(FEEDS)
     assert_same_rows(dashboard.metrics_snapshot(spark, out_dir), Expected(awkward_dir).daily_catalog_run())
 
 
-def test_without_replay_a_run_reads_only_its_own_messages(spark, awkward_dir, tmp_path):
-    messaging.publish_feeds(spark, awkward_dir, str(tmp_path), run_id="before-day1")
-    run = DailyRun(spark, awkward_dir, str(tmp_path), run_id="day1", replay=False).run()
-    assert_same_rows(run.stage_counts(), Expected(awkward_dir).run_stage_counts())
+def test_new_input_on_the_same_day_is_loaded_and_history_is_stored_once(spark, tmp_path):
+    def arrive(title: str) -> str:
+        body = json.dumps({"docs": [{"title": title}, {"title": "beyond the limit"}]})
+        responses = [(n, datetime(2026, 6, 1), subject, 200, body) for n, subject in enumerate(["sea", "war"])]
+        return write_tables(tmp_path / "data", search_responses=responses)
+
+    out_dir = tmp_path / "out"
+    for books, title in enumerate(["One", "Second", "The third"], 1):
+        snapshot = daily.daily_catalog_run(spark, arrive(title), str(out_dir), subjects=["sea"], limit=1)
+        assert snapshot.where("entry = 'books_api'").first().amount == books
+    assert sum(pq.read_metadata(file).num_rows for file in out_dir.glob("**/drained/**/*.parquet")) == 3
+    assert len(list((out_dir / SHOP.collection).iterdir())) == 1, "a run without shop records rewrites no collection"
+
+
+def test_a_run_id_is_refused_for_other_input(spark, awkward_dir, empty_dir, tmp_path):
+    DailyRun(spark, awkward_dir, str(tmp_path), "day1")
+    with pytest.raises(ValueError, match="other input"):
+        DailyRun(spark, empty_dir, str(tmp_path), "day1")
 
 
 def test_subjects_and_limit_narrow_the_extraction(spark, awkward_dir):
     everything = Expected(awkward_dir).extract_search_records()
-    by_default = extraction.extract_search_records(spark, awkward_dir, subjects=None)
+    by_default = extraction.extract_search_records(spark, awkward_dir)
     assert_same_rows(by_default, [row for row in everything if row["subject"] == "fiction"])
     narrowed = extraction.extract_search_records(spark, awkward_dir, subjects=["sea", "war"], limit=2)
     assert_same_rows(narrowed, [row for row in everything if row["subject"] in ("sea", "war") and row["doc_pos"] <= 2])

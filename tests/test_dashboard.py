@@ -29,7 +29,7 @@ def test_the_snapshot_is_one_nested_document(spark, shop_dir, tmp_path):
     out_dir = str(tmp_path / "out")
     dashboard.metrics_snapshot(spark, shop_dir, out_dir)
     dashboard.metrics_snapshot(spark, shop_dir, out_dir, generated_at=datetime(2026, 6, 2))
-    (snapshot,) = dicts(snapshot_table(Store(spark, out_dir)).read())
+    (snapshot,) = dicts(spark.read.parquet(f"{out_dir}/metrics_snapshot", recursiveFileLookup=True))
     assert [book["price"] for book in snapshot.pop("top_10_most_expensive")] == [20.0, 10.0, 0.0]
     assert [book["price"] for book in snapshot.pop("top_10_best_rated")] == [None, 10.0, 20.0, 0.0]
     assert snapshot == {

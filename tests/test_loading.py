@@ -2,7 +2,6 @@
 
 import json
 import random
-from pathlib import Path
 
 import pytest
 
@@ -29,13 +28,34 @@ def test_batches_in_any_order_and_repeats_equal_one_load(spark, awkward_dir, tmp
     out_dir = str(tmp_path / "out")
     for number, batch in enumerate([records[::2], [], records[1::2], records]):
         batch_dir = write_tables(tmp_path / str(number), **{feed.raw_table: batch, feed.stored_table: stored})
-        loaded = load(spark, batch_dir, out_dir)
+        loaded = load(spark, batch_dir, out_dir, old_seq="refuse" if batch is records else "late")
     assert Store(spark, out_dir).last_report(f"load_{feed.name}")["affected"] == 0
     assert_same_rows(loaded, sql_rows(awkward_dir, equivalent_sql(load.__name__)))
     ids = [row.doc_id for row in read_collection(spark, out_dir, feed).collect()]
     assert None not in ids and len(set(ids)) == len(ids)
 
 
+def test_a_feed_that_counts_from_the_start_again_is_refused_or_applied_but_never_misapplied(spark, tmp_path):
+    def feed(name: str, *records: tuple) -> str:
+        rows = [dict(zip(("seq", "title", "price"), record)) for record in records]
+        return write_tables(tmp_path / name, scraped_feed=rows)
+
+    out_dir, restarted = str(tmp_path / "out"), feed("second", (1, None, 3.0), (2, "Salt", 4.0))
+    loading.load_scraped_collection(spark, feed("first", (1, None, 1.0), (9, "Salt", 2.0)), out_dir)
+    with pytest.raises(ValueError, match="old_seq='restart'"):
+        loading.load_scraped_collection(spark, restarted, out_dir)
+    loaded = loading.load_scraped_collection(spark, restarted, out_dir, old_seq="restart")
+    assert tuples(loaded.select("title", "price")) == [(None, 1.0), (None, 3.0), ("Salt", 4.0)]
+
+
+def test_huge_ids_load(spark, tmp_path):
+    records = [dict(seq=-5 * 10**18, title="early"), dict(seq=5 * 10**18, title="late")]
+    data_dir = write_tables(tmp_path, stored_scraped=[dict(doc_id=5 * 10**18, title="stored")], scraped_feed=records)
+    loading.load_scraped_collection(spark, data_dir, f"{tmp_path}/out")
+    found = tuples(read_collection(spark, f"{tmp_path}/out", SHOP).select("doc_id", "title"))
+    assert found == list(enumerate(["stored", "early", "late"], 5 * 10**18))
+
+
 def test_counts_and_positions_of_a_small_load(spark, tmp_path):
     def book(title, price):
         return dict(title=title, price=price, availability="In stock", rating=1, category="art")
@@ -106,6 +126,7 @@ def test_an_export_replaces_the_last_and_is_plain_json_lines(spark, awkward_dir,
     loading.export_collections(spark, tiny_dir, str(tmp_path))
     exported = loading.export_collections(spark, awkward_dir, str(tmp_path))
     assert_same_rows(exported, sql_rows(awkward_dir, equivalent_sql("export_collections")))
-    (folder,) = Store(spark, str(tmp_path / "export")).table(SHOP.collection).current_parts()
-    lines = [line for file in Path(folder).glob("*.json") for line in file.read_bytes().splitlines()]
+    dump = tmp_path / "export" / SHOP.collection
+    lines = [line for file in dump.glob("*.json") for line in file.read_bytes().splitlines()]
+    assert len(lines) == len(read_rows(awkward_dir, SHOP.stored_table)) and not list(dump.glob("*/"))
     assert {tuple(json.loads(line)) for line in lines} == {tuple(SHOP.fields)}

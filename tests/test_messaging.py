@@ -2,15 +2,13 @@
 
 import math
 import re
-from datetime import UTC, datetime
+from operator import itemgetter
 
 from pyspark.sql import functions as F
 
 from shelfspark.feeds import FEEDS, SHOP
 from shelfspark.operators.record_transform import transform_records
-from shelfspark.plans import messaging
-from shelfspark.schemas import MESSAGE_COLUMNS
-from shelfspark.sources import connectors
+from shelfspark.plans import loading, messaging
 from shelfspark.sources.tables import Store
 from tests import brute_force
 from tests.support import assert_same_rows, dicts, frame, read_rows, tuples, write_tables
@@ -39,8 +37,9 @@ def test_publishing_appends_but_only_once_per_run(spark, tiny_dir, tmp_path):
 
 def test_published_records_drain_to_their_normalized_form(spark, awkward_dir, tmp_path):
     messaging.publish_feeds(spark, awkward_dir, str(tmp_path))
-    drained = messaging.drain_scraped_topic(spark, str(tmp_path)).withColumnRenamed("msg_offset", "seq")
-    assert_same_rows(drained.drop("msg_partition"), dicts(messaging.normalize_scraped_feed(spark, awkward_dir)))
+    drained = messaging.drain_scraped_topic(spark, str(tmp_path)).orderBy("msg_offset")
+    normalized = messaging.normalize_scraped_feed(spark, awkward_dir).orderBy("seq")
+    assert drained.drop("msg_partition", "msg_offset").collect() == normalized.drop("seq").collect()
 
 
 def test_compacted_topics_replay_to_the_same_documents_and_compact_no_further(spark, awkward_dir, tmp_path):
@@ -72,23 +71,22 @@ def test_a_result_that_does_not_fit_the_schema_fails_only_its_record(spark):
     assert tuples(result.select("number", "size").where("error != ''")) == [(1, None), (2, None), (3, None), (5, None)]
 
 
-def test_kafka_rows_become_messages(spark):
-    schema = "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY"
-    moment = datetime(2026, 10, 4, 2, 15, 0, 123456)
-    messages = connectors.from_kafka(frame(spark, schema, [("t", 1, 2, moment.replace(tzinfo=UTC), b"{}")]))
-    assert dicts(messages) == [dict(zip(MESSAGE_COLUMNS, ("t", 1, 2, moment, b"{}")))]
-
-
-def test_a_books_records_go_to_kafka_under_one_key_and_in_order(spark):
-    records = [dict(seq=seq, title=" Salt" if seq % 2 else "Salt", price=float(seq)) for seq in (3, 1, 2, 0)]
-    rows = connectors.to_kafka(frame(spark, f"seq BIGINT, {SHOP.record_schema}", records), SHOP).collect()
-    assert len({row.key for row in rows}) == 1
-    sent = [brute_force.strict_json(row.value) for row in rows]
-    assert [record["price"] for record in sent] == [0, 1, 2, 3]
-    assert [record["title"] for record in sent] == ["Salt", " Salt", "Salt", " Salt"]
-
-
-def test_documents_keep_their_order_through_a_document_store(spark):
-    documents = frame(spark, SHOP.collection_schema, [dict(doc_id=100, title="late"), dict(doc_id=9, title="early")])
-    read_back = connectors.from_mongodb(connectors.to_mongodb(documents, SHOP), SHOP)
-    assert tuples(read_back.select("doc_id", "title")) == [(1, "early"), (2, "late")]
+def test_two_feeds_with_the_same_seq_drain_in_full(spark, tmp_path):
+    for name in "ab":
+        records = [dict(seq=seq, title=f"{name}{place}") for place, seq in enumerate((-(2**63), 1, 2**63 - 1))]
+        messaging.publish_feeds(spark, write_tables(tmp_path / name, scraped_feed=records), f"{tmp_path}/out")
+    drained = messaging.drain_scraped_topic(spark, f"{tmp_path}/out").orderBy("msg_offset")
+    assert [row.title for row in drained.collect()] == ["a0", "a1", "a2", "b0", "b1", "b2"]
+
+
+def test_recovered_messages_are_published_once_and_overwrite_nothing_newer(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        result = messaging.recover_rejected_messages(spark, awkward_dir, str(tmp_path))
+    outcomes = brute_force.grouped(dicts(result), "outcome")
+    expected = brute_force.Expected(awkward_dir)
+    recovered = [row for row in outcomes["republished",] + outcomes["superseded",] if row["topic"] == SHOP.topic]
+    in_old_places = sorted(expected.records(SHOP.topic) + recovered, key=itemgetter("msg_offset", "msg_partition"))
+    rebuilt = loading.rebuild_from_topics(spark, str(tmp_path)).where(F.col("topic") == SHOP.topic).select(SHOP.fields)
+    assert_same_rows(rebuilt, [document["fields"] for document in brute_force.upsert([], in_old_places, SHOP.fields)])
+    assert len(outcomes) == 3 and all(outcomes.values())
+    assert Store(spark, str(tmp_path)).table("quarantine").read().count() == len(outcomes["rejected",])

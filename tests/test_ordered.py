@@ -58,3 +58,10 @@ def test_runs(rows):
             run[0] | dict(run_number=n, run_length=len(run), next_run=starts[n]) for n, run in enumerate(runs, 1)
         ]
     assert_same_rows(ordered.runs(rows, ["key"], ["day", "seq"], ["value"]), expected)
+
+
+def test_slices_stay_even_where_a_key_would_need_too_many_cuts(spark, thin_slices, monkeypatch):
+    monkeypatch.setattr(ordered, "MAX_CUTS", 63)
+    rows = spark.range(5000)
+    sizes = [row["count"] for row in Ordering(rows, [], ["id"])._sliced(rows).groupBy("_slice").count().collect()]
+    assert len(sizes) <= 64 and max(sizes) < 2.5 * 5000 / len(sizes)

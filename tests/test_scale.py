@@ -104,7 +104,7 @@ def test_a_payload_is_parsed_once_whatever_is_filtered(spark, tiny_dir):
 
 
 def test_filters_and_columns_reach_the_scan(spark, tiny_dir):
-    assert "EqualTo(category,crime novels)" in plan_of(jobs()["catalog_search"](spark, tiny_dir))
+    assert "EqualTo(category,poetry)" in plan_of(jobs()["catalog_search"](spark, tiny_dir, category="poetry"))
     assert "LessThanOrEqual(seen_at" in plan_of(jobs()["catalog_as_of"](spark, tiny_dir))
     assert "ReadSchema: struct<rating:int>" in plan_of(jobs()["rating_shares"](spark, tiny_dir))
     assert "payload" not in plan_of(jobs()["topic_offset_audit"](spark, tiny_dir))

@@ -1,7 +1,9 @@
 """Streaming results don't depend on batch boundaries, arrival order, redelivery or crashes."""
 
 import json
+import os
 import random
+import time
 from datetime import datetime
 from itertools import zip_longest
 
@@ -10,11 +12,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfspark import schemas
+from shelfspark.cli import jobs
 from shelfspark.feeds import API, SHOP
 from shelfspark.operators.metrics import flatten_snapshot
-from shelfspark.plans import streams
+from shelfspark.plans import dashboard, streams
 from shelfspark.plans.sql import equivalent_sql
-from shelfspark.session import session_settings
+from shelfspark.session import session_settings, side_by_side
 from shelfspark.sources.collections import read_collection
 from shelfspark.sources.inputs import stream_files
 from shelfspark.sources.tables import MAX_PARTS_SETTING, Store
@@ -26,8 +29,10 @@ from shelfspark.streaming.runner import run_until_drained
 from shelfspark.streaming.scrape import PageStream
 from shelfspark.streaming.snapshot import SnapshotStream
 from shelfspark.streaming.traffic import PublishBursts, TopicRates
-from tests.brute_force import Expected
-from tests.support import arrow_table, assert_same_rows, dicts, read_rows, sql_rows
+from tests.brute_force import Expected, snapshot_rows, upsert
+from tests.support import arrow_table, assert_same_rows, dicts, read_rows, sql_rows, write_tables
+
+STREAMED = ("topic_messages", "scraped_feed", "listing_pages", "detail_pages")
 
 
 @pytest.fixture
@@ -70,11 +75,11 @@ def deliver(spark, tmp_path):
                 inbox.mkdir(exist_ok=True)
                 pq.write_table(arrow_table(schemas.INPUTS[table], batch), inbox / f"{number}.parquet")
             sources = [stream_files(spark, str(inbox), schemas.INPUTS[table]) for table, inbox in inboxes.items()]
-            if number == 1 and hasattr(job, "apply"):
+            if number == 1:
                 with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
                     patch.setattr(job, "apply", then_crash(job.apply))
-                    run_until_drained(spark, job.writer(*sources))
-            run_until_drained(spark, job.writer(*sources))
+                    run_until_drained(job.writer(*sources))
+            run_until_drained(job.writer(*sources))
         return job
 
     return deliver
@@ -174,7 +179,36 @@ def test_one_running_query_takes_batch_after_batch(spark, store, messages, expec
     assert_same_rows(job.windows.read(), expected.stream_topic_rates())
 
 
-def test_a_replay_has_several_batches_and_a_finished_one_adds_nothing(spark, tiny_dir, tmp_path):
-    first = dicts(streams.stream_price_drop_alerts(spark, tiny_dir, str(tmp_path), batches=4))
-    assert_same_rows(streams.stream_price_drop_alerts(spark, tiny_dir, str(tmp_path), batches=4), first)
-    assert len(Store(spark, str(tmp_path / "alerts")).table("price_drop_alerts").current_parts()) == 4
+def test_every_job_takes_in_new_files_however_old_their_date_and_copies_none(spark, awkward_dir, expected, tmp_path):
+    stored = {feed.stored_table: expected.table(feed.stored_table) for feed in (API, SHOP)}
+    data_dir, out_dir = write_tables(tmp_path / "data", **stored), str(tmp_path / "out")
+    names = [name for name in jobs() if name.startswith("stream_")] + ["drain_topics"]
+    tables = {table: read_rows(awkward_dir, table) for table in STREAMED}
+
+    def arrive(name: str, part: slice, days_old: int = 0) -> None:
+        for table, rows in tables.items():
+            file = tmp_path / "data" / f"{table}.parquet" / f"{name}.parquet"
+            pq.write_table(arrow_table(schemas.INPUTS[table], rows[part]), file)
+            os.utime(file, (time.time() - days_old * 86_400,) * 2)
+
+    def run_all() -> list:
+        return side_by_side(spark, lambda name: jobs()[name](spark.newSession(), data_dir, out_dir), names)
+
+    for table in STREAMED:
+        (tmp_path / "data" / f"{table}.parquet").unlink()
+        (tmp_path / "data" / f"{table}.parquet").mkdir()
+    arrive("a", slice(0, None, 3))
+    arrive("b", slice(1, None, 3))
+    run_all()
+    assert len(list((tmp_path / "out" / "rates" / "progress" / "commits").glob("[0-9]*"))) == 2
+    arrive("c", slice(2, None, 3), days_old=400)
+    for name, result in zip(names, run_all()):
+        assert_same_rows(result, getattr(expected, name, lambda: sql_rows(awkward_dir, equivalent_sql(name)))())
+    assert not any("body" in pq.read_schema(file).names for file in (tmp_path / "out").rglob("*.parquet"))
+
+
+def test_dashboard_jobs_read_streamed_collections(spark, awkward_dir, expected, tmp_path):
+    streams.stream_upsert_scraped(spark, awkward_dir, str(tmp_path))
+    shop = upsert(expected.table(SHOP.stored_table), expected.records(SHOP.topic), SHOP.fields)
+    assert_same_rows(dashboard.metrics_snapshot(spark, str(tmp_path)), snapshot_rows([], shop))
+    assert dashboard.catalog_search(spark, str(tmp_path)).select("doc_id").dropna().distinct().count() == len(shop)

@@ -42,6 +42,22 @@ def test_a_failed_write_raises_and_leaves_the_table_as_it_was(spark, store):
     assert tuples(table.replace(frame(spark, SCHEMA, [("b", 2)]), "second").read()) == [("b", 2)]
 
 
+def test_a_published_table_outlives_a_failed_write_and_a_stop_between_its_moves(spark, store, monkeypatch):
+    table, move = store.published("t", SCHEMA).replace(frame(spark, SCHEMA, [("a", 1)])), folders.move
+    with pytest.raises(PySparkException):
+        table.replace(table.read().withColumn("key", F.raise_error("disk full").cast("string")))
+    assert tuples(spark.read.parquet(table.path)) == [("a", 1)]
+
+    def move_and_stop(*arguments):
+        move(*arguments)
+        raise OSError("stop")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stop"):
+        patch.setattr(folders, "move", move_and_stop)
+        table.replace(frame(spark, SCHEMA, [("b", 2)]))
+    assert tuples(table.read()) == tuples(spark.read.parquet(table.path)) == [("b", 2)]
+
+
 def test_a_labelled_write_happens_once(spark, store):
     table, rows = store.table("t", SCHEMA), frame(spark, SCHEMA, [("a", 1)])
     assert table.append(rows, "batch1").append(rows, "batch1").append(rows, "batch10").read().count() == 2

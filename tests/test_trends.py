@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -63,6 +64,14 @@ def test_longer_periods_come_from_the_stored_sketches(spark, tiny_dir, empty_dir
     assert_same_rows(trends.approx_distinct_titles(spark, empty_dir, str(tmp_path)), first)
 
 
+def test_late_rows_add_to_a_stored_date_and_repeated_ones_do_not(spark, tmp_path):
+    day = [dict(seq=seq, seen_at=datetime(2026, 6, 1), title=str(seq)) for seq in range(101)]
+    for number, (feed, true) in enumerate([(day[:100], 100), (day[100:], 101), (day[100:], 101), (day, 101)]):
+        data_dir = write_tables(tmp_path / str(number), scraped_feed=feed)
+        (row,) = trends.approx_distinct_titles(spark, data_dir, f"{tmp_path}/out").collect()
+        assert row[1:] == (true,) * 4
+
+
 def assert_frequent(reported, true: Counter):
     total, estimates = true.total(), {row.subject: row for row in reported.collect()}
     assert all(subject in estimates for subject, count in true.items() if count >= 0.002 * total)
