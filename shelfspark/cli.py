@@ -6,7 +6,7 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from types import UnionType
+from types import ModuleType, UnionType
 
 from shelfspark.plans import (
     analytics,
@@ -26,20 +26,20 @@ _MODULES = (daily, extraction, messaging, loading, dashboard, analytics, trends,
 _READERS = {str: str, int: int, float: float, datetime: datetime.fromisoformat}
 
 
-def jobs() -> dict[str, Callable]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable]:
     """Every public function of the job modules, by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shelfspark", description="Book catalog and price analytics on Apache Spark.")
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="shelfspark", description="Run a Spark job over a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder of the input tables")
@@ -49,9 +49,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    job, save_to = jobs()[options.pop("job")], options.pop("save")
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
+    options = vars(build_parser(modules).parse_args(arguments))
+    job, save_to = jobs(modules)[options.pop("job")], options.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelfspark").setLevel(logging.INFO)
     result = job(build_session(), **options)
