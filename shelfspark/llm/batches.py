@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 def sliced_udf(result_type: str, function: Callable[..., pa.Array], slice_bytes: int = 2**20) -> Callable[..., Column]:
     """A column function whose first argument is a text or binary column without nulls.
 
-    `function` sees whole rows, about `slice_bytes` of them at a time. Marking the result as nondeterministic keeps Spark
-    from copying the call into filters.
+    `function` sees whole rows, about `slice_bytes` of them at a time. Marking the result as nondeterministic keeps
+    Spark from copying the call into filters.
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -48,8 +48,8 @@ def bounds_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
-def structs(**fields) -> pa.Array:
-    return pa.StructArray.from_arrays([pa.array(values) for values in fields.values()], list(fields))
+def structs(**fields: pa.Array | np.ndarray) -> pa.Array:
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
 def lists(bounds: np.ndarray, values: pa.Array | np.ndarray) -> pa.Array:

@@ -40,7 +40,8 @@ class Crf:
 
         scores = emissions[unsettled].astype(np.float64)
         for depth, at in enumerate(steps):
-            scores[at] += (scores[at - 1, :, None] + self.transitions).max(axis=1) if depth else self.transitions[OUTSIDE]
+            arriving = (scores[at - 1, :, None] + self.transitions).max(axis=1) if depth else self.transitions[OUTSIDE]
+            scores[at] += arriving
         tags, following = np.full(len(emissions), OUTSIDE, np.int8), np.full(len(unsettled), OUTSIDE)
         for depth, at in reversed(list(enumerate(steps))):
             tags[unsettled[at]] = chosen = (scores[at] + self.transitions.T[following[at]]).argmax(axis=1)

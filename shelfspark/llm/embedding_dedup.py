@@ -32,7 +32,7 @@ _ROW_BITS = 33
 
 @dataclass(frozen=True)
 class Search:
-    """`recall` is the least chance that a pair right at the threshold is found; the number of passes follows from it."""
+    """`recall` is the least chance of finding a pair right at the threshold; the number of passes follows from it."""
 
     threshold: float = THRESHOLD
     recall: float = 0.999
@@ -72,7 +72,8 @@ def near_duplicate_vectors(vectors: DataFrame, search: Search = Search()) -> Dat
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
     )
 
-    nodes = materialize(distinct.join(_places(distinct, search), "digest").withColumn("node", F.col("places")[0]["rank"]))
+    placed = distinct.join(_places(distinct, search), "digest")
+    nodes = materialize(placed.withColumn("node", F.col("places")[0]["rank"]))
     found = materialize(_compare_windows(nodes, search))
     link_counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     classes = with_component_ids(nodes.select("node", "digest", "copies", "least_id"), found.select("node", "other"))

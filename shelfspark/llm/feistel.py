@@ -6,6 +6,7 @@ the network is a bijection on the values of one format, and it needs no cycle wa
 """
 
 import hashlib
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,9 +27,10 @@ def permute(digits: Column, radices: Column, tweak: Column, key: str, inverse: b
 
         def shifted(seed: Column, digit: Column, place: Column) -> Column:
             shift = F.conv(F.substring(F.sha2(F.concat(seed, place.cast("string")), 256), 1, 15), 16, 10).cast("long")
-            return F.when(place % 2 == step % 2, F.pmod(digit + sign * shift, bases[place]).cast("int")).otherwise(digit)
+            moved = F.pmod(digit + sign * shift, bases[place]).cast("int")
+            return F.when(place % 2 == step % 2, moved).otherwise(digit)
 
-        return let(F.sha2(message, 256), lambda seed: F.transform(state, lambda digit, place: shifted(seed, digit, place)))
+        return let(F.sha2(message, 256), lambda seed: F.transform(state, partial(shifted, seed)))
 
     start = digits.cast("ARRAY<INT>")
-    return let(radices, lambda bases: F.aggregate(F.lit(list(steps)), start, lambda state, step: one_round(bases, state, step)))
+    return let(radices, lambda bases: F.aggregate(F.lit(list(steps)), start, partial(one_round, bases)))

@@ -32,7 +32,7 @@ def pack_documents(
 
 
 def judge_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's repetition counts, its distance from the prose of the nearest language, and whether it is kept."""
+    """Each document's repetition counts, its distance from prose in the nearest language, and whether it is kept."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     return quality_rules.judge(docs, quality_rules.fit_references(docs)).drop("text", "lang")
 

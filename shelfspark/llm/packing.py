@@ -49,7 +49,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     break ties, so they may be null or repeated.
     """
     spark = pieces.sparkSession
-    stored = materialize(pieces.select("length", F.xxhash64("doc_id", "piece").alias("tie"), F.struct("*").alias("row")))
+    tie = F.xxhash64("doc_id", "piece").alias("tie")
+    stored = materialize(pieces.select("length", tie, F.struct("*").alias("row")))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(stored.groupBy(fitting).count().collect())
     if None in counts:
@@ -143,5 +144,5 @@ def _cut(tokens: np.ndarray, bounds: np.ndarray, capacity: int, end_id: int) ->
     piece = np.arange(piece_bounds[-1]) - np.repeat(piece_bounds[:-1], piece_counts)
     end = np.repeat((sizes - 1) % capacity + 1, piece_counts) + piece * capacity
     length = np.minimum(end, capacity)
-    fields = structs(piece=piece.astype(np.int32), start=end - length, length=length, ids=binaries(ids, bounds_of(length)))
-    return lists(piece_bounds, fields)
+    packed = binaries(ids, bounds_of(length))
+    return lists(piece_bounds, structs(piece=piece.astype(np.int32), start=end - length, length=length, ids=packed))

@@ -11,6 +11,7 @@ key stands in the query plan, so guard plans and event logs like the key.
 
 import string
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -52,13 +53,14 @@ def pseudonymize(docs: DataFrame, key: str, inverse: bool = False) -> DataFrame:
     anywhere = "|".join(f"(?:{kind.pattern})" for kind in KINDS)
 
     def rewrite(text: Column, found: Column) -> Column:
-        pieces = F.zip_with(F.split(text, anywhere), found["value"], lambda gap, value: F.concat_ws("", gap, value))
+        rewritten = F.when(F.size(found) > 0, _fill(text, found["value"], anywhere)).otherwise(F.col("text"))
         counts = {f"n_{kind.name}": F.size(found) - F.size(F.array_remove(found["kind"], kind.name)) for kind in KINDS}
-        return record(text=F.when(F.size(found) > 0, F.array_join(pieces, "")).otherwise(F.col("text")), **counts)
+        return record(text=rewritten, **counts)
 
     def scrub(text: Column) -> Column:
         candidates = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(anywhere), 0)).otherwise(F.array())
-        return let(F.transform(candidates, lambda value: _replace(value, key, inverse)), lambda found: rewrite(text, found))
+        found = F.transform(candidates, lambda value: _replace(value, key, inverse))
+        return let(found, partial(rewrite, text))
 
     return with_fields(docs, let(whole_text("text"), scrub))
 
@@ -102,8 +104,8 @@ def _as_decimal(digits: Column) -> Column:
 
 def _fill(value: Column, replacements: Column, pattern: str = "[0-9]") -> Column:
     """The value with its matches of the pattern replaced in order."""
-    pieces = F.zip_with(F.split(value, pattern), replacements, lambda gap, new: F.concat_ws("", gap, new.cast("string")))
-    return F.array_join(pieces, "")
+    gaps, texts = F.split(value, pattern), replacements.cast("ARRAY<STRING>")
+    return F.array_join(F.zip_with(gaps, texts, lambda gap, new: F.concat_ws("", gap, new)), "")
 
 
 def _all_but_last(digits: Column) -> Column:
@@ -130,6 +132,8 @@ def _long_number(name: str, is_valid: Callable[[Column], Column]) -> Kind:
 
 def _phone() -> Kind:
     """North American and international layouts with 8 to 15 digits. A country code that is set apart stays."""
+    north_american = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
+    international = r"\+\d{8,15}|\+\d{1,3}(?:[ .-]\d{1,8}){1,5}"
     country = r"^(?:\+\d{1,3}(?=[ .(-]))?"
 
     def national(value: Column) -> Column:
@@ -137,7 +141,7 @@ def _phone() -> Kind:
 
     return Kind(
         "phone",
-        _alone(r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d{8,15}|\+\d{1,3}(?:[ .-]\d{1,8}){1,5}"),
+        _alone(f"{north_american}|{international}"),
         lambda value: F.size(_decimals(value)).between(8, 15),
         lambda value: _as_decimal(_decimals(national(value))),
         lambda value, digits: F.concat(F.regexp_extract(value, country, 0), _fill(national(value), digits)),
@@ -176,7 +180,8 @@ def _ip_address() -> Kind:
         return _fill(value, F.zip_with(_numbers(value), digits, lambda old, digit: least(old) + digit), "[0-9]+")
 
     octet = r"(?:0|[1-9]\d{0,2})"
-    return Kind("ip", _alone(rf"{octet}(?:\.{octet}){{3}}"), lambda value: F.array_max(_numbers(value)) < 256, read, write)
+    pattern = _alone(rf"{octet}(?:\.{octet}){{3}}")
+    return Kind("ip", pattern, lambda value: F.array_max(_numbers(value)) < 256, read, write)
 
 
 def _date() -> Kind:

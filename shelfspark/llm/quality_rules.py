@@ -5,8 +5,9 @@ language's reference by Jensen-Shannon distance. Everything is a built-in expres
 Python runs on the executors, and no word is shuffled.
 """
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -107,7 +108,7 @@ def judge(docs: DataFrame, references: Sequence[Reference], limits: Limits = Lim
     - `n_words`, `word_chars`, `n_symbols`, and `n_dup_lines`: lines with a word that equal an earlier line.
     - `n_repeat_words`: words within any window that occurs twice or more.
     - `base_failed`: there are too few words, or too many of them repeat.
-    - `nearest_lang`, `character_distance`, `word_distance`: the reference that fits best, and the distances from 0 to 1.
+    - `nearest_lang`, `character_distance`, `word_distance`: the reference that fits best, and how far off it is.
     - `kept`: the base rules pass and some reference is near enough, so a wrong or null `lang` does no harm. Only the
       base rules apply where `lang` names a language without a reference, or if there is no reference at all.
 
@@ -141,7 +142,8 @@ def judge(docs: DataFrame, references: Sequence[Reference], limits: Limits = Lim
 
 def drop_rejected(docs: DataFrame, references: Sequence[Reference], limits: Limits = Limits()) -> DataFrame:
     """The rows, unchanged, that `judge` keeps."""
-    return judge(docs.select("text", "lang", F.struct("*").alias("row")), references, limits).where("kept").select("row.*")
+    judged = judge(docs.select("text", "lang", F.struct("*").alias("row")), references, limits)
+    return judged.where("kept").select("row.*")
 
 
 def jensen_shannon_distance(left: Column, right: Column) -> Column:
@@ -169,22 +171,23 @@ def _nearest(text: Column, words: Column, references: Sequence[Reference], limit
 
     def compare(profile: Column, reference: Column) -> Column:
         word_shares = _shares(_word_counts(profile["tally"], reference["words"]))
-        characters = jensen_shannon_distance(profile["classes"], reference["class_shares"])
         distances = record(
-            lang=reference["lang"], characters=characters, words=jensen_shannon_distance(word_shares, reference["word_shares"])
+            lang=reference["lang"],
+            characters=jensen_shannon_distance(profile["classes"], reference["class_shares"]),
+            words=jensen_shannon_distance(word_shares, reference["word_shares"]),
         )
         return let(distances, with_strain)
 
     known = _as_column(references)
     tally = _tally(words, {reference.lang: reference.words for reference in references})
     profile = record(classes=_shares(_class_counts(text)), tally=tally)
-    return F.when(F.size(words) > 0, let(profile, lambda own: F.array_min(F.transform(known, lambda one: compare(own, one)))))
+    nearest = let(profile, lambda own: F.array_min(F.transform(known, lambda reference: compare(own, reference))))
+    return F.when(F.size(words) > 0, nearest)
 
 
 def _as_column(references: Sequence[Reference]) -> Column:
-    rows = (F.struct(F.lit(r.lang), *(F.lit(list(x)) for x in (r.words, r.word_shares, r.class_shares))) for r in references)
     shape = "lang: STRING, words: ARRAY<STRING>, word_shares: ARRAY<DOUBLE>, class_shares: ARRAY<DOUBLE>"
-    return F.array(*rows).cast(f"ARRAY<STRUCT<{shape}>>")
+    return F.from_json(F.lit(json.dumps(list(map(asdict, references)))), f"ARRAY<STRUCT<{shape}>>")
 
 
 def _words(text: Column | str) -> Column:
@@ -201,9 +204,10 @@ def _tally(words: Column, common_words: Mapping[str, Sequence[str]]) -> Column:
 
         return F.map_from_entries(F.transform(F.array_distinct(common), entry))
 
-    return let(
-        words, lambda all_: record(size=F.size(all_), counts=let(F.filter(all_, lambda w: w.isin(vocabulary)), count_each))
-    )
+    def of_all(every: Column) -> Column:
+        return record(size=F.size(every), counts=let(F.filter(every, lambda word: word.isin(vocabulary)), count_each))
+
+    return let(words, of_all)
 
 
 def _word_counts(tally: Column, listed: Column) -> Column:
@@ -240,7 +244,10 @@ def _repeated_words(words: Column, width: int) -> Column:
     def covered(windows: Column) -> Column:
         ordered = F.sort_array(F.transform(windows, lambda window, start: record(window=window, start=start)))
         starts = F.sort_array(F.array_compact(let(ordered, starts_of_equal_neighbours)))
-        return let(starts, lambda at: total(F.transform(at, lambda start, i: F.least(F.get(at, i + 1) - start, F.lit(width)))))
+        return let(starts, words_from)
+
+    def words_from(starts: Column) -> Column:
+        return total(F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(width))))
 
     def starts_of_equal_neighbours(ordered: Column) -> Column:
         def start_if_repeated(one: Column, i: Column) -> Column:

@@ -28,8 +28,8 @@ _PLACEHOLDER = re.compile(r"<(\w+)(?: (\d+) (\d+))?>")
 # Published formats of access keys, which are secrets wherever they stand.
 _KEYS = (
     *("AKIA<upper 16 16>", "ghp_<mixed 36 36>", "glpat-<urlsafe 20 20>", "AIza<urlsafe 35 35>", "hf_<mixed 34 34>"),
-    *("xoxb-<digit 10 13>-<digit 10 13>-<mixed 24 24>", "sk_live_<mixed 24 32>", "sk-<mixed 32 48>", "npm_<mixed 36 36>"),
-    *("eyJ<urlsafe 17 40>.eyJ<urlsafe 20 60>.<urlsafe 43 43>", "<base64 32 64>", "<mixed 24 48>"),
+    *("xoxb-<digit 10 13>-<digit 10 13>-<mixed 24 24>", "sk_live_<mixed 24 32>", "sk-<mixed 32 48>"),
+    *("npm_<mixed 36 36>", "eyJ<urlsafe 17 40>.eyJ<urlsafe 20 60>.<urlsafe 43 43>", "<base64 32 64>", "<mixed 24 48>"),
 )
 # Values that only their setting makes secret, and such settings.
 _VALUES = ("<hex 12 64>", "<upperhex 16 40>", "<mixed 8 20>", "<lower 10 32>", "<base64 22 43>=", "<Name><digit 2 4>")
@@ -41,17 +41,20 @@ _CUES = (
     *("password", "passwd", "pwd", "passphrase", "secret", "token", "api_key", "apikey", "access_key", "auth_token"),
     *("client_secret", "private_key", "secret_key", "db_pass", "credentials"),
 )
-_KEY_BLOCK = ("\n-----BEGIN {cue}PRIVATE KEY-----\n{}\n-----END {cue}PRIVATE KEY-----\n", "<base64 64 64>\n" * 2 + "<base64 8 40>=")
+_KEY_BLOCK = (
+    "\n-----BEGIN {cue}PRIVATE KEY-----\n{}\n-----END {cue}PRIVATE KEY-----\n",
+    "<base64 64 64>\n<base64 64 64>\n<base64 8 40>=",
+)
 _HARMLESS = (
     *("<name>.<digit 1 3>@<name><digit 0 1>.example.com", "+<digit 1 2> (<digit 3 3>) <digit 3 3>-<digit 4 4>"),
     *("<digit 1 3>.<digit 1 3>.<digit 1 3>.<digit 1 3>", "<digit 1 20>", "<digit 4 4>-<digit 2 2>-<digit 2 2>"),
-    *("https://www.<name>.org/<name>/<name>-<name>-<digit 2 6>?id=<digit 1 8>", "/usr/<name>/<name><digit 1 2>/<Name>.py"),
+    *("https://www.<name>.org/<name>/<name>-<name>-<digit 2 6>?id=<digit 1 8>", "v<digit 1 2>.<digit 1 2>.<digit 1 2>"),
     *("<hex 8 8>-<hex 4 4>-<hex 4 4>-<hex 4 4>-<hex 12 12>", "commit <hex 7 12>", "#<hex 6 6>", "<NAME>-<upper 2 8>"),
-    *("<name><Name><Name><Name>();\n", "<Name><Name><digit 1 2><Name>", "<name>_<name>_<name>_<digit 1 4>", "<NAME>_<NAME>"),
-    *("<name><name><name><name>", "<NAME><NAME><NAME>", "v<digit 1 2>.<digit 1 2>.<digit 1 2>", "id=<lower 4 12>"),
-    *("\n<name>=<digit 1 6>\n", '<name> = "<name>"', '"<name>": "<Name>",', "<name>: <name>", "<name>=<name><digit 1 2>"),
-    *("{cue} = null", "{cue} = None", "{cue}: true", '{cue} = ""', "{cue}=$<NAME>", "{cue}: ********", "{cue} is <name>"),
-    *("the {cue} <name>", '{cue} = environ["<NAME>"]', "{cue}=[REDACTED]"),
+    *("<name><Name><Name><Name>();\n", "<Name><Name><digit 1 2><Name>", "<name>_<name>_<name>_<digit 1 4>"),
+    *("<NAME>_<NAME>", "<name><name><name><name>", "<NAME><NAME><NAME>", "/usr/<name>/<name><digit 1 2>/<Name>.py"),
+    *("\n<name>=<digit 1 6>\n", '<name> = "<name>"', '"<name>": "<Name>",', "<name>: <name>", "id=<lower 4 12>"),
+    *("<name>=<name><digit 1 2>", "{cue} = null", "{cue} = None", "{cue}: true", '{cue} = ""', "{cue}=$<NAME>"),
+    *("{cue}: ********", "{cue} is <name>", "the {cue} <name>", '{cue} = environ["<NAME>"]', "{cue}=[REDACTED]"),
 )
 _PROSE_WORD = re.compile(r"(?:[^\W\d_A-Z]+|[^\W\d_a-z]+|[A-Z][^\W\d_A-Z]+)[^\w=:]*")
 

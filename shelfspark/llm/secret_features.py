@@ -29,7 +29,7 @@ _SHAPES = _SHAPE_FLAGS * (len(_LENGTH_STEPS) + 1)
 _MAX_SWITCHES, _VOWEL_LEVELS = 7, 8
 _WORDS = 2 * (len(_LEXICON) + 1)
 
-# Each template reads one trait of the token at an offset, and has that trait's number of values plus one for "no token".
+# A template reads one trait of the token at an offset. It has the trait's values, and one more for "no token".
 _TRAIT_SIZES = {
     "shape": _SHAPES,
     "string": 2 * _SHAPES,

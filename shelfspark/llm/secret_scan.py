@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.llm.batches import sliced_udf, utf8
+from shelfspark.llm.batches import sliced_udf, structs, utf8
 from shelfspark.llm.columns import whole_text, with_fields
 from shelfspark.llm.crf import BEGIN, INSIDE, OUTSIDE, Crf, fit_crf
 from shelfspark.llm.secret_examples import planted_examples
@@ -51,7 +51,8 @@ def train_tagger(examples: Sequence[tuple[str, str, str]]) -> Crf:
     tokens = Tokens(pa.array(["".join(parts) for parts in examples]))
     edges = np.cumsum([[len(before.encode()), len(secret.encode())] for before, secret, _ in examples], axis=1)
     start, end = np.repeat(edges, np.diff(tokens.bounds), axis=0).T
-    tags = np.select([(tokens.starts < start) | (tokens.starts >= end), tokens.starts == start], [OUTSIDE, BEGIN], INSIDE)
+    is_outside = (tokens.starts < start) | (tokens.starts >= end)
+    tags = np.select([is_outside, tokens.starts == start], [OUTSIDE, BEGIN], INSIDE)
     return fit_crf(list(tokens.features()), FEATURE_COUNT, tags, tokens.bounds)
 
 
@@ -59,8 +60,8 @@ def find_secrets(docs: DataFrame, tagger: Crf, mask: str = MASK) -> DataFrame:
     """Add `secrets`, each `text`'s spans as `kind`, `start` and `end`, and the `redacted` text if it has any.
 
     Positions are in code points, and the end is exclusive. Spans are sorted by start, then by kind in the order of
-    `PATTERNS`, with the tagger's last. The patterns' spans all stay, overlapping ones too; the tagger's are added unless
-    one of those covers them. A null or empty text has no spans. Repeated rows get the same result.
+    `PATTERNS`, with the tagger's last. The patterns' spans all stay, overlapping ones too; the tagger's are added
+    unless one of those covers them. A null or empty text has no spans. Repeated rows get the same result.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
@@ -68,20 +69,21 @@ def find_secrets(docs: DataFrame, tagger: Crf, mask: str = MASK) -> DataFrame:
         for row, spans in enumerate(found):
             if spans:
                 redacted[row] = _masked(texts[row].as_py(), spans, mask)
-        return pa.StructArray.from_arrays([pa.array(found, _SPANS), pa.array(redacted, pa.string())], ["secrets", "redacted"])
+        return structs(secrets=pa.array(found, _SPANS), redacted=pa.array(redacted, pa.string()))
 
     return with_fields(docs, sliced_udf(_FINDINGS, scan)(whole_text("text")))
 
 
 def redact_secrets(docs: DataFrame, tagger: Crf, mask: str = MASK) -> DataFrame:
-    """Replace every stretch of `text` that secrets cover with the mask. Other texts, null ones too, stay as they are."""
+    """Put the mask in place of every stretch of `text` that secrets cover. Other texts, null ones too, are kept."""
     found = find_secrets(docs.select("text", F.struct("*").alias("row")), tagger, mask)
     return found.select(F.col("row").withField("text", F.coalesce("redacted", "text")).alias("row")).select("row.*")
 
 
 def span_list(spans: Column) -> Column:
     """Spans as text, such as "assign:9:17,hex:40:72"."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(each, ",")
 
 
 def _spans(texts: pa.Array, tagger: Crf) -> list[list[Span]]:

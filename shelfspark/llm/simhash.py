@@ -5,7 +5,7 @@ Two fingerprints differ in at least as many bits as their counts do, so tiles wh
 radius never meet. All other pairs of tiles are compared in full, with exclusive-or and bit counts.
 
 By itself that is quadratic. Once there are more fingerprints than a few scopes hold, tiles are therefore formed within
-scopes of fingerprints that agree on some bits, chosen so that every near pair shares a scope. No link is lost either way.
+scopes of fingerprints that agree on some bits, chosen so that every near pair shares a scope. That loses no link.
 """
 
 import re
@@ -83,7 +83,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
 def near_links(
     nodes: DataFrame, count: int, radius: int = RADIUS, tile_size: int = TILE_SIZE, scope_size: int = SCOPE_SIZE
 ) -> DataFrame:
-    """Links that connect exactly those of `count` distinct fingerprints, in `node`, that chains of near pairs connect."""
+    """For `count` distinct fingerprints in `node`: few links that connect the same ones as all their near pairs do."""
     cell = ["mask", "scope", "ones"]
     placed = nodes.select("node", F.explode(F.lit(scope_masks(count, radius, scope_size))).alias("mask")).withColumns(
         {"scope": F.col("node").bitwiseAND(F.col("mask")), "ones": F.bit_count("node")}
@@ -135,11 +135,10 @@ def _groups(prints: DataFrame, radius: int) -> DataFrame:
 
 def _near(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Compare two tiles in full, in strips that fit the processor's cache, and return stars over the near pairs."""
-    rows, unsigned = max(1, _PAIRS_AT_ONCE // len(right)), right.view(np.uint64)
-    hits = [
-        np.flatnonzero(np.bitwise_count(left[top : top + rows, None].view(np.uint64) ^ unsigned) <= radius) + top * len(right)
-        for top in range(0, len(left), rows)
-    ]
+    rows, hits = max(1, _PAIRS_AT_ONCE // len(right)), []
+    for top in range(0, len(left), rows):
+        differences = (left[top : top + rows, None] ^ right).view(np.uint64)
+        hits.append(np.flatnonzero(np.bitwise_count(differences) <= radius) + top * len(right))
     row, column = np.divmod(np.concatenate(hits), len(right))
     return spanning_stars(left[row], right[column])
 

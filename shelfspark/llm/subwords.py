@@ -64,8 +64,8 @@ class SubwordEncoder:
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Each word's packed ids. A call costs more than a word, so one with a leading space joins the word before."""
         data, bounds = utf8(words)
-        starts = bounds[:-1]
-        has_space = (data[starts] == ord(" ")) & (np.diff(bounds) > 1) & _BEGINS_VISIBLE[data.take(starts + 1, mode="clip")]
+        starts, second_bytes = bounds[:-1], data.take(bounds[:-1] + 1, mode="clip")
+        has_space = (data[starts] == ord(" ")) & (np.diff(bounds) > 1) & _BEGINS_VISIBLE[second_bytes]
         has_space[::_WORDS_PER_PHRASE] = False
         ids, _ = self._encode_each(binaries(data, np.append(starts[~has_space], len(data))).view(pa.string()))
         return binaries(ids, np.searchsorted(bounds_of(self._token_bytes.take(ids)), bounds))
@@ -101,4 +101,6 @@ def _bytes_per_token(definition: dict) -> np.ndarray | None:
         and all(token["special"] for token in definition.get("added_tokens", []))
         and all(letter in model["vocab"] for letter in ByteLevel.alphabet())
     )
-    return np.bincount(list(model["vocab"].values()), list(map(len, model["vocab"]))).astype(np.int32) if is_plain else None
+    if not is_plain:
+        return None
+    return np.bincount(list(model["vocab"].values()), list(map(len, model["vocab"]))).astype(np.int32)

@@ -39,8 +39,8 @@ def site_rules(rules: DataFrame) -> DataFrame:
 def pattern_rules(rules: DataFrame) -> DataFrame:
     """Compile rules of `verdict` and `pattern`, which may match anywhere in the URL, whatever the case of A to Z.
 
-    `*` stands for any text, `^` for an end of the URL or a character that is no ASCII letter or digit, and `|` at either
-    end of the pattern for that end of the URL. A rule without verdict or pattern is ignored.
+    `*` stands for any text, `^` for an end of the URL or a character that is no ASCII letter or digit, and `|` at
+    either end of the pattern for that end of the URL. A rule without verdict or pattern is ignored.
     """
     pattern = ascii_lower("pattern")
 
@@ -92,13 +92,14 @@ def index_rules(rules: DataFrame, postings: DataFrame) -> DataFrame:
     used = postings.select("token").join(choices.select("token").distinct(), "token", "left_semi")
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     counted = lookup(choices, used.groupBy("token").count(), "token")
-    return materialize(counted.groupBy("name", "verdict", "is_site", "regex").agg(F.min(rarity)["token"].alias("token")))
+    per_rule = counted.groupBy("name", "verdict", "is_site", "regex")
+    return materialize(per_rule.agg(F.min(rarity)["token"].alias("token")))
 
 
 def _compiled(rules: DataFrame, name: Column, is_site: bool, regex: Column, outline: Column) -> DataFrame:
-    """`outline` is the rule's literal text with `*` wherever a URL may go on. A run next to a `*` may be part of a token.
+    """`outline` is the rule's literal text, with `*` wherever a URL may go on.
 
-    A rule without a whole token gets one that every URL is given.
+    A run next to a `*` may be only part of a token. A rule without a whole token gets one that every URL is given.
     """
     tokens = F.regexp_extract_all(outline, F.lit(f"(?<![a-z0-9*]){_TOKEN}+(?!\\*)"), 0)
     return rules.select(

@@ -13,8 +13,8 @@ from tests.support import frame
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu an er ing".split()
 
 # Names that operators use for their results or along the way, and one that needs quoting.
-CLASHING = """row node id count ids n_tokens pieces tie salt rank length kept N_WORDS secrets redacted features is_trusted
-    sections name counts component_id digest copies token host verdict page won n_email a.b""".split()
+CLASHING = """row node id count ids n_tokens pieces tie salt rank length kept N_WORDS secrets redacted features
+    is_trusted sections name counts component_id digest copies token host verdict page won n_email a.b""".split()
 
 
 def prose(words: int, seed: int, lang: str = "en") -> str:
@@ -26,7 +26,8 @@ def prose(words: int, seed: int, lang: str = "en") -> str:
         else:
             word = "".join(random.choices(_SYLLABLES, k=random.randint(2, 4)))
         starts_sentence = not written or "." in written[-1]
-        written.append((word.capitalize() if starts_sentence else word) + random.choice([" "] * 20 + [", ", ". ", ".\n"]))
+        gap = random.choice([" "] * 20 + [", ", ". ", ".\n"])
+        written.append((word.capitalize() if starts_sentence else word) + gap)
     return "".join(written).rstrip()
 
 
@@ -38,7 +39,8 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         *("<|endoftext|> stays text", "line\r\nline\r\n\nline\n \n \n#*$%&|<> ", "x" * 5000, "la " * 400),
         *(prose(60, 1), prose(60, 1), prose(700, 2), prose(60_000, 3)),
     ]
-    return [*enumerate(texts), (13, texts[13]), (3, prose(90, 4)), (None, prose(80, 5)), (None, None), (-(2**63), "least")]
+    odd_ids = [(13, texts[13]), (3, prose(90, 4)), (None, prose(80, 5)), (None, None), (-(2**63), "least")]
+    return [*enumerate(texts), *odd_ids]
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]], lang: str | None = "en") -> DataFrame:

@@ -20,7 +20,7 @@ VALUES = {
     "ssn": ["078-05-1120"],
     "phone": ["+1 (202) 555-0143", "202-555-0143", "+44 20 7946 0958", "+442079460958"],
 }
-INVALID = ["2023-02-30", "13/13/2020", "1850-01-01", "300.1.1.1", "1.2.3.4.5", "666-12-3456", "123456", "x4111111111111111"]
+INVALID = "2023-02-30 13/13/2020 1850-01-01 300.1.1.1 1.2.3.4.5 666-12-3456 123456 x4111111111111111".split()
 
 
 def scrubbed(spark, texts, key=KEY, inverse=False) -> list:
@@ -44,7 +44,7 @@ def replaced(spark) -> dict:
 
 def test_the_network_permutes_every_value_of_a_mixed_format(spark):
     digits, radices = F.expr("array(id % 7, id DIV 7 % 3, id DIV 21)"), F.lit([7, 3, 10])
-    there = spark.range(210).select(digits.alias("plain"), feistel.permute(digits, radices, F.lit("t"), KEY).alias("new"))
+    there = spark.range(210).withColumns({"plain": digits, "new": feistel.permute(digits, radices, F.lit("t"), KEY)})
     rows = there.withColumn("back", feistel.permute(F.col("new"), radices, F.lit("t"), KEY, inverse=True)).collect()
     assert sorted(row.new for row in rows) == sorted(row.plain for row in rows)
     assert all(row.back == row.plain for row in rows) and sum(row.new == row.plain for row in rows) < 6

@@ -18,13 +18,15 @@ def trusted(spark, ids):
 def spoiled(seed: int) -> str:
     """Deliberately corrupted text, made up for the test."""
     text = prose(120, seed)
-    return [text.upper(), text.replace(" ", " $$ "), " ".join(word for word in text.split() for _ in range(5))][seed % 3]
+    echoing = " ".join(word for word in text.split() for _ in range(5))
+    return [text.upper(), text.replace(" ", " $$ "), echoing][seed % 3]
 
 
 @pytest.mark.parametrize("good", [300, 480, 600])
 def test_prior_and_bad_texts_are_learned_from_positives_alone(spark, good):
     docs = documents(spark, [(i, prose(120, i) if i < good else spoiled(i)) for i in range(600)])
-    model = quality_classifier.fit_quality_model(quality_classifier.feature_table(docs, trusted(spark, range(0, good, 3))))
+    table = quality_classifier.feature_table(docs, trusted(spark, range(0, good, 3)))
+    model = quality_classifier.fit_quality_model(table)
     assert good / 600 - 0.08 < model.prior <= good / 600
     assert sorted(row.doc_id for row in quality_classifier.drop_rejected(docs, model).collect()) == list(range(good))
 

@@ -61,8 +61,8 @@ def test_text_unlike_prose_is_rejected_and_prose_is_kept_under_any_label(spark,
 
 def test_only_the_base_rules_apply_without_a_reference(spark, references):
     rows = [(1, JUNK["shouting"]), (2, "too short")]
-    assert [row.doc_id for row in quality_rules.drop_rejected(documents(spark, rows, "fi"), references).collect()] == [1]
-    assert [row.doc_id for row in quality_rules.drop_rejected(documents(spark, rows, None), []).collect()] == [1]
+    for lang, known in (("fi", references), (None, [])):
+        assert [row.doc_id for row in quality_rules.drop_rejected(documents(spark, rows, lang), known).collect()] == [1]
 
 
 def test_a_flood_of_copies_does_not_become_the_reference(spark, references):

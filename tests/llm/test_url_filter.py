@@ -94,7 +94,8 @@ def test_no_pages_or_no_rules(spark):
 
 def test_sample(spark, sample_dir):
     patterns = [("block", pattern) for pattern in url_filter.JUNK_PATTERNS]
-    expected = [trying_every_rule(row["page_id"], row["url"], SITES, patterns) for row in read_rows(sample_dir, "pages")]
+    pages = read_rows(sample_dir, "pages")
+    expected = [trying_every_rule(page["page_id"], page["url"], SITES, patterns) for page in pages]
     found = jobs.filter_urls(spark, sample_dir)
     assert found.columns == COLUMNS and any(row[-1] for row in expected)
     assert_same_bag(found.collect(), expected)
