@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.llm.columns import total
+from shelfspark.llm.columns import let, total
 from shelfspark.llm.style_features import FEATURES, style_features
 from shelfspark.operators.frames import lookup, materialize
 
@@ -38,9 +38,13 @@ class QualityModel:
     """The estimated share of good documents in the corpus."""
 
     def score(self, features: Column) -> Column:
-        """The probability that the text with these `style_features` is good."""
-        margin = total(F.zip_with(features, F.lit(self.weights), lambda value, weight: value * weight), 0.0)
-        return 1 / (1 + F.exp(-margin - self.bias))
+        """The probability that the text with these `style_features` is good. That of a null or blank text is 0."""
+
+        def of(values: Column) -> Column:
+            margin = total(F.zip_with(values, F.lit(self.weights), lambda value, weight: value * weight), 0.0)
+            return F.when(values[FEATURES.index("is_blank")] > 0, 0.0).otherwise(1 / (1 + F.exp(-margin - self.bias)))
+
+        return let(features, of)
 
 
 def feature_table(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -59,7 +63,7 @@ def fit_quality_model(
     """Fit on a `feature_table`, all of whose rows count as unlabelled. The prior is estimated unless it is given.
 
     Training takes Newton steps until one promises less than `tolerance`. Without any trusted row there is nothing to
-    learn, and every text scores 0.5.
+    learn, and every text with a word scores 0.5.
     """
     (corpus, trusted), counts = _means(table, lambda rows: rows.T @ rows)
     if not counts[1]:

@@ -56,8 +56,8 @@ def test_every_odd_row_gets_a_score(spark):
     assert len(scores) == len(odd_rows()) and all(0 <= score <= 1 for score in scores)
 
 
-@pytest.mark.parametrize("rows", [[], [(1, None), (2, "text")]])
-def test_without_trusted_documents_nothing_is_rejected(spark, rows):
+@pytest.mark.parametrize("rows, kept", [([], []), ([(1, None), (2, "text"), (3, " "), (4, spoiled(1))], [2, 4])])
+def test_without_trusted_documents_only_blank_texts_are_rejected(spark, rows, kept):
     docs = documents(spark, rows)
     model = quality_classifier.fit_quality_model(quality_classifier.feature_table(docs, trusted(spark, [])))
-    assert quality_classifier.drop_rejected(docs, model).count() == len(rows)
+    assert sorted(row.doc_id for row in quality_classifier.drop_rejected(docs, model).collect()) == kept
