@@ -220,13 +220,25 @@ def _word_counts(tally: Column, listed: Column) -> Column:
     return let(tally, with_rest)
 
 
-def _class_counts(text: Column, classes: Sequence[str] = tuple(CHARACTER_CLASSES.values())) -> Column:
-    """Characters per class, and lastly those in none. Each class is looked for only in what the earlier ones left."""
+def _class_counts(text: Column) -> Column:
+    """Characters per class, and lastly those in none. Plain letters and spaces go first, as they form long runs."""
+
+    def with_plain(rest: Column) -> Column:
+        spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+        plain = let(spaces, lambda count: F.array(F.octet_length(text) - F.octet_length(rest) - count, count))
+        others = _count_in_turn(rest, list(CHARACTER_CLASSES.values()))
+        return F.zip_with(others, plain, lambda count, more: count + F.coalesce(more, F.lit(0)))
+
+    return let(F.regexp_replace(text, "[a-z ]+", ""), with_plain)
+
+
+def _count_in_turn(text: Column, classes: Sequence[str]) -> Column:
+    """Each class is looked for only in what the earlier ones left."""
     if not classes:
         return F.array(F.length(text))
     return let(
         F.regexp_replace(text, f"[{classes[0]}]+", ""),
-        lambda rest: F.array_prepend(_class_counts(rest, classes[1:]), F.length(text) - F.length(rest)),
+        lambda rest: F.array_prepend(_count_in_turn(rest, classes[1:]), F.length(text) - F.length(rest)),
     )
 
 
@@ -258,6 +270,7 @@ def _repeated_words(words: Column, width: int) -> Column:
 
     starts = F.sequence(F.lit(0), F.size(words) - width)
     windows = F.transform(starts, lambda start: F.concat_ws(" ", *(words[start + step] for step in range(width))))
-    # Most texts repeat no window, which a hash set shows without sorting.
-    count = let(windows, lambda each: F.when(F.size(F.array_distinct(each)) < F.size(each), covered(each)).otherwise(0))
-    return F.when(F.size(words) > width, count).otherwise(0)
+    # Most texts repeat no window. Hashes of every other word show that without spelling out or sorting any.
+    outlines = F.transform(starts, lambda start: F.xxhash64(*(words[start + step] for step in range(0, width, 2))))
+    all_differ = F.size(F.array_distinct(outlines)) > F.size(words) - width
+    return F.when(F.size(words) <= width, 0).when(all_differ, 0).otherwise(covered(windows))
