@@ -25,7 +25,7 @@ CAPACITY = 2048
 
 # The more text is encoded at once, the fewer of its words are distinct.
 _SLICE_BYTES = 8 * 2**20
-_GROUPS_PER_PARTITION = 4
+_GROUPS_PER_PARTITION = 32
 _PIECES = "ARRAY<STRUCT<piece: INT, start: BIGINT, length: BIGINT, ids: BINARY>>"
 _SLOTS = "length BIGINT, first_rank BIGINT, end_rank BIGINT, copies BIGINT, first_sequence BIGINT, first_offset BIGINT"
 
@@ -129,9 +129,12 @@ def _ranked(pieces: DataFrame, counts: Mapping[int, int]) -> DataFrame:
     group_size = sum(counts.values()) / (_GROUPS_PER_PARTITION * shuffle_partitions(spark))
     salts = small_table(spark, "length BIGINT, salts BIGINT", ((n, ceil(c / group_size)) for n, c in counts.items()))
     salted = pieces.join(F.broadcast(salts), "length").withColumn("salt", F.pmod("tie", "salts"))
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
-    # One row per group: at most one for each length and a few for each shuffle partition.
-    groups = salted.groupBy("length", "salt").count().select("length", "salt", earlier.alias("earlier"))
+    # There is at most one group for each length, and a fixed number more for each shuffle partition.
+    so_far, starts = Counter(), []
+    for length, salt, size in sorted(salted.groupBy("length", "salt").count().collect()):
+        starts.append((length, salt, so_far[length]))
+        so_far[length] += size
+    groups = small_table(spark, "length BIGINT, salt BIGINT, earlier BIGINT", starts)
     numbered = salted.withColumn("number", F.row_number().over(Window.partitionBy("length", "salt").orderBy("tie")))
     return numbered.join(F.broadcast(groups), ["length", "salt"]).withColumn("rank", F.expr("earlier + number - 1"))
 
