@@ -1,23 +1,24 @@
 """Estimating the prices that scraping could not read.
 
-The logarithm of a price is modelled as the median of its category plus the mean effect of its authors. A book without a
-category that has been priced takes the one that its title and subjects suggest. Some stored prices are a hundred times
-too high, so residuals are clipped, and an outlier weighs no more than a merely dear book.
+The logarithm of a price is modelled as the median of its category plus the mean effect of its authors and the effects
+of its title's words. A book without a category that has been priced takes the one that its title and subjects suggest.
+Some stored prices are a hundred times too high, so residuals are clipped, and an outlier weighs no more than a merely
+dear book.
 
-The model is a table of categories and a table of authors, applied by joins, so it holds any number of either.
+The model is a table of categories and a table of effects, applied by joins, so it holds any number of either.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.books import author_names, known_category, real_price
-from shelfspark.learning.features import classify, exactly, role, subject_tokens, title_tokens
+from shelfspark.learning.features import classify, exactly, role, subject_tokens, tagged, title_tokens
 from shelfspark.operators.catalog import work_by_title
 from shelfspark.operators.frames import lookup, materialize
 
 MAX_RESIDUAL = 0.6
-# An author's effect is shrunk as if this many more books had shown none.
-PRIOR_BOOKS = 2.0
+# An effect is shrunk as if this many more books had shown none. Most words mean nothing for the price.
+PRIOR_BOOKS = {"author": 2.0, "title": 50.0}
 # The exponential of anything within this is a finite number above 0.
 _MAX_LOG_PRICE = 700.0
 
@@ -30,7 +31,7 @@ def predict_prices(shop: DataFrame, api: DataFrame) -> DataFrame:
             role(real_price()).alias("role"),
             "price",
             known_category().alias("category"),
-            author_names().alias("names"),
+            F.concat(tagged("author", F.coalesce(author_names(), F.array())), title_tokens()).alias("clues"),
             F.concat(title_tokens(), subject_tokens()).alias("tokens"),
         )
     )
@@ -45,9 +46,12 @@ def predict_prices(shop: DataFrame, api: DataFrame) -> DataFrame:
     placed = materialize(guessed.withColumn("level", level))
 
     residual = F.when(log_price.isNotNull(), exactly(_clipped(log_price - F.col("level"), MAX_RESIDUAL)))
-    credits = placed.select("doc_id", residual.alias("residual"), F.explode("names").alias("name"))
-    authors = credits.groupBy("name").agg(exactly(F.sum("residual") / (F.count("residual") + PRIOR_BOOKS)).alias("own"))
-    effects = lookup(credits, authors, "name").groupBy("doc_id").agg(F.avg("own").alias("effect"))
+    mentions = placed.select("doc_id", residual.alias("residual"), F.explode("clues").alias("clue"))
+    is_author, own = F.col("clue").startswith("author:"), F.col("own")
+    evidence = F.count("residual") + F.when(is_author, PRIOR_BOOKS["author"]).otherwise(PRIOR_BOOKS["title"])
+    clues = mentions.groupBy("clue").agg(exactly(F.sum("residual") / evidence).alias("own"))
+    effect = F.zeroifnull(F.avg(F.when(is_author, own))) + F.zeroifnull(F.sum(F.when(~is_author, own)))
+    effects = lookup(mentions, clues, "clue").groupBy("doc_id").agg(effect.alias("effect"))
     estimate = F.exp(_clipped(F.col("level") + F.zeroifnull("effect"), _MAX_LOG_PRICE))
     predicted = F.when(~lacks_level, estimate).alias("predicted")
     return placed.join(effects, "doc_id", "left").select("doc_id", "role", "price", predicted)
