@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfspark.operators.frames import cached, matching
 from shelfspark.schemas import MESSAGE_ID
+from shelfspark.session import shuffle_partitions
 from shelfspark.sources.tables import FoldedTable, Store
 
 Apply = Callable[[DataFrame, str], None]
@@ -75,7 +76,9 @@ def _undelivered(messages: DataFrame, delivered: FoldedTable, label: str) -> Dat
     if news.where(F.bit_count("bits") < F.col("deliveries")).isEmpty():
         return messages
     firsts = placed.join(news, _WORD).where(F.col("bits").bitwiseAND(bit) != 0)
-    return firsts.dropDuplicates([*MESSAGE_ID, "word"]).select(messages.columns)
+    # Decoding follows and costs far more than the rows' size suggests, so these partitions must not be merged.
+    dealt = firsts.repartition(shuffle_partitions(messages.sparkSession), *_WORD)
+    return dealt.dropDuplicates([*MESSAGE_ID, "word"]).select(messages.columns)
 
 
 def _unite(words: DataFrame) -> DataFrame:
