@@ -7,7 +7,7 @@ from shelfspark.feeds import SHOP
 from shelfspark.functions.books import is_priced, real_price, star_rating, stock_state
 from shelfspark.functions.fetches import fetch_failure, page_url
 from shelfspark.functions.text import UNKNOWN, WHITE_SPACE, empty_to_null, trim_to_null, trimmed
-from shelfspark.operators.frames import lookup, materialize, union_all
+from shelfspark.operators.frames import lookup, materialize, top_per_group, union_all
 from shelfspark.operators.ordered import Ordering, following, previous
 from shelfspark.operators.pages import latest_categories, latest_details, latest_listings, listing_order, products_of
 
@@ -149,6 +149,22 @@ class CrawlWalk:
             F.avg(star_rating()).alias("avg_rating"),
         )
 
+    def current_offers(self) -> DataFrame:
+        """What each shop offers now: the products of its last finished crawl, once per link and as first listed.
+
+        A product without a link of its own, a title or a readable price is no offer.
+        """
+        latest = self._finished().groupBy("base_url").agg(F.max(F.struct("crawl_id", "pages_kept")).alias("crawl"))
+        return (
+            products_of(self._kept_pages(latest.select("base_url", "crawl.*")))
+            .where(F.col("detail_url") != F.col("url"))
+            .groupBy("base_url", "crawl_id", "detail_url")
+            .agg(F.min(F.struct("page_num", "item_pos", "title", "price", "availability")).alias("first"))
+            .select("base_url", "crawl_id", "detail_url", "first.*")
+            .withColumn("title", trim_to_null("title"))
+            .where(F.col("title").isNotNull() & (F.col("price") != 0))
+        )
+
     def _finished(self) -> DataFrame:
         saw_all = F.col("stop_reason").isin(*NORMAL_ENDS) & (F.col("pages_kept") > 0)
         return self.stops.where(saw_all).select("base_url", "crawl_id", "pages_kept")
@@ -183,6 +199,35 @@ def title_collisions(products: DataFrame) -> DataFrame:
     return per_title.where(F.col("products") > 1)
 
 
+def cheapest_offers(offers: DataFrame) -> DataFrame:
+    """Per title: its range of prices, the cheapest offer in stock, and the lowest price in stock at any other shop.
+
+    Ties go to the offer that was crawled first. Offers shrink to one row per title and shop, and only a title's two
+    cheapest shops leave a task, so a placeholder title that every shop lists is never gathered.
+    """
+    in_stock = stock_state(F.col("availability")) == "in"
+    per_shop = materialize(
+        offers.groupBy("title", "base_url").agg(
+            F.count("*").alias("offers"),
+            F.min("price").alias("min_price"),
+            F.max("price").alias("max_price"),
+            F.min(F.when(in_stock, F.struct("price", *RECORD_ORDER, "base_url", "detail_url"))).alias("best"),
+        )
+    )
+    per_title = per_shop.groupBy("title").agg(
+        F.sum("offers").alias("offers"),
+        F.count("*").alias("shops"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+        F.min("best")["base_url"].alias("best_shop"),
+        F.min("best")["detail_url"].alias("best_url"),
+        F.min("best")["price"].alias("best_price"),
+    )
+    stocked = per_shop.select("title", F.col("best.price").alias("rival_price")).dropna()
+    runners_up = top_per_group(stocked, ["title"], ["rival_price"], 2).where(F.col("place") == 2).drop("place")
+    return per_title.join(runners_up, "title", "left")
+
+
 def _find_stops(crawls: DataFrame, pages: DataFrame) -> DataFrame:
     """The walk as aggregates, so that no task has to hold a whole crawl.
 

@@ -118,6 +118,11 @@ def shop_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _walk(spark, data_dir).price_levels()
 
 
+def cheapest_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book's current prices across shops, and where it is cheapest in stock; the upsert keeps only one of them."""
+    return crawls.cheapest_offers(_walk(spark, data_dir).current_offers())
+
+
 def refetch_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the listing and detail URLs that the fetcher should try again to mend crawls and unknown categories."""
     urls = _walk(spark, data_dir).refetch_list(read_input(spark, data_dir, "detail_pages"))

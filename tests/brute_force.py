@@ -471,6 +471,29 @@ class Expected:
                 avg_rating=fmean(ratings) if ratings else None,
             )
 
+    def cheapest_offers(self):
+        shops = {w["base_url"]: w for w in self.walks() if w["stop_reason"] in ("not_found", "empty") and w["kept"]}
+        offers = []
+        for walk in sorted(shops.values(), key=lambda walk: walk["crawl_id"]):
+            listed = [row for page in walk["kept"] for row in page["products"] if row["detail_url"] != page["url"]]
+            for first, *_ in grouped(listed, "detail_url").values():
+                if (title := (first["title"] or "").strip()) and first["price"]:
+                    offers.append(first | dict(title=title, shop=walk["base_url"]))
+        for (title,), rows in grouped(offers, "title").items():
+            by_price = sorted(rows, key=lambda row: row["price"])
+            best, *others = [row for row in by_price if row["availability"].lower().startswith("in stock")] or [{}]
+            yield dict(
+                title=title,
+                offers=len(rows),
+                shops=len(grouped(rows, "shop")),
+                min_price=by_price[0]["price"],
+                max_price=by_price[-1]["price"],
+                best_shop=best.get("shop"),
+                best_url=best.get("detail_url"),
+                best_price=best.get("price"),
+                rival_price=next((row["price"] for row in others if row["shop"] != best["shop"]), None),
+            )
+
     def title_collisions(self):
         products = [row | {"title": (row["title"] or "").strip()} for row in self.listing_products()]
         for (crawl_id, title), rows in grouped(products, "crawl_id", "title").items():

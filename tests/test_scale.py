@@ -112,7 +112,8 @@ def test_filters_and_columns_reach_the_scan(spark, tiny_dir):
 
 def test_top_lists_are_cut_before_the_shuffle(spark, tiny_dir):
     assert "TakeOrderedAndProject" in plan_of(jobs()["top_chart_series"](spark, tiny_dir))
-    assert re.search(r"WindowGroupLimit .* Partial", plan_of(jobs()["top_books_per_category"](spark, tiny_dir)))
+    for name in ("top_books_per_category", "cheapest_offers"):
+        assert re.search(r"WindowGroupLimit .* Partial", plan_of(jobs()[name](spark, tiny_dir)))
 
 
 @pytest.mark.parametrize("name", ["similar_works", "fuzzy_author_lookup"])
