@@ -29,6 +29,25 @@ _LOWER_ALPHABETS = (
 )
 _ALPHABETS = [string.digits, *_LOWER_ALPHABETS, *(alphabet.upper() for alphabet in _LOWER_ALPHABETS)]
 
+# The countries whose international bank account numbers have each length.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE RS",
+    23: "AE IL",
+    24: "CZ ES PK RO SA SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC",
+    28: "CY HU PL",
+    29: "BR UA",
+    31: "MT",
+}
+
 # Dates are permuted within the years 1900 to 2099, which have 17 x 4297 days.
 _FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
 
@@ -130,6 +149,35 @@ def _long_number(name: str, is_valid: Callable[[Column], Column]) -> Kind:
     return Kind(name, pattern, is_valid, lambda value: _as_decimal(_all_but_last(_decimals(value))), write)
 
 
+def _iban() -> Kind:
+    """The digits of the account. The two check digits keep the remainder modulo 97, so a mistyped one stays invalid."""
+
+    def account(value: Column) -> Column:
+        return F.substr(value, F.lit(5))
+
+    def remainder(value: Column) -> Column:
+        characters = F.regexp_extract_all(F.concat(account(value), F.substring(value, 1, 4)), F.lit(r"\w"), 0)
+        numbers = F.transform(characters, lambda character: F.conv(character, 36, 10).cast("int"))
+        return F.aggregate(numbers, F.lit(0), lambda so_far, n: (so_far * F.when(n < 10, 10).otherwise(100) + n) % 97)
+
+    def write(value: Column, digits: Column) -> Column:
+        country, new = F.substring(value, 1, 2), _fill(account(value), digits)
+        check = 2 + F.pmod(remainder(value) - remainder(F.concat(country, F.lit("02"), new)), F.lit(97))
+        return F.format_string("%s%02d%s", country, check, new)
+
+    layouts = "|".join(
+        rf"(?:{countries.replace(' ', '|')})(?!00|01|99)\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    )
+    return Kind(
+        "iban",
+        _alone(layouts, start=r"[A-Z]{2}\d"),
+        lambda value: F.size(_decimals(account(value))) >= 8,
+        lambda value: _as_decimal(_decimals(account(value))),
+        write,
+    )
+
+
 def _phone() -> Kind:
     """North American and international layouts with 8 to 15 digits. A country code that is set apart stays."""
     north_american = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
@@ -233,14 +281,15 @@ def _email_address() -> Kind:
     return Kind("email", pattern, lambda value: F.length(value) <= 254, read, write)
 
 
-def _alone(pattern: str) -> str:
-    """Only where the match is no part of a longer word or dotted number."""
-    return rf"(?=[\d+(])(?<![\p{{L}}\p{{N}}])(?<!\d\.)(?:{pattern})(?![\p{{L}}\p{{N}}]|\.\d)"
+def _alone(pattern: str, start: str = r"[\d+(]") -> str:
+    """Only where the match is no part of a longer word or dotted number. Its `start` rules out most places cheaply."""
+    return rf"(?={start})(?<![\p{{L}}\p{{N}}])(?<!\d\.)(?:{pattern})(?![\p{{L}}\p{{N}}]|\.\d)"
 
 
 # A value is of the first kind that it is valid as. A long number that fails the card checksum may still be an account.
 KINDS = (
     _email_address(),
+    _iban(),
     _long_number("card", lambda value: _luhn_remainder(_decimals(value)) == 0),
     _long_number("account", lambda value: _luhn_remainder(_decimals(value)) != 0),
     _ip_address(),

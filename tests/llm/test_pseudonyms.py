@@ -13,6 +13,7 @@ from tests.support import read_rows
 KEY = "made-up key"
 VALUES = {
     "email": ["jo.doe+7@mail.example.com", "Änne_ß@example.org"],
+    "iban": ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO9486011117947"],
     "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"],
     "account": ["4111111111111112"],
     "ip": ["192.0.2.44", "10.255.100.9"],
@@ -32,6 +33,10 @@ def passes_luhn(number: str) -> bool:
     return (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
 
 
+def iban_remainder(iban: str) -> int:
+    return int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4] if character != " ")) % 97
+
+
 def layout(value: str) -> list[str]:
     return ["9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in value]
 
@@ -58,11 +63,13 @@ def test_values_change_within_their_format_and_stay_valid(spark, replaced):
             assert replaced[value][f"n_{kind}"] == again[value][f"n_{kind}"] == 1 and again[value].text == value
     assert all(passes_luhn(replaced[value].text) for value in VALUES["card"])
     assert not passes_luhn(replaced[VALUES["account"][0]].text)
+    assert [iban_remainder(replaced[value].text) for value in VALUES["iban"]] == [1, 1, 1, 2]
 
 
 def test_equal_values_stay_linked_across_documents_and_layouts(spark, replaced):
     new = {value: row.text for value, row in replaced.items()}
     assert new["4111 1111 1111 1111"].replace(" ", "") == new["4111111111111111"]
+    assert new["DE89 3704 0044 0532 0130 00"].replace(" ", "") == new["DE89370400440532013000"]
     assert new["29.02.1984"].split(".")[::-1] == new["1984-02-29"].split("-")
     assert re.sub(r"\D", "", new["+1 (202) 555-0143"]) == "1" + new["202-555-0143"].replace("-", "")
     long = prose(30_000, 0)
