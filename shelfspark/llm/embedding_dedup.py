@@ -1,17 +1,21 @@
 """Near-duplicate vectors, found in sorted projection passes.
 
 Each pass hashes every vector to the signs of random projections and sorts by those bits, which brings vectors at a
-small angle together. A vector is compared, by exact cosine, with its window: the block of the order that it lies in
-and a margin on either side. Where more vectors share their leading bits than a window holds, the rest of that run is
-compared too, block against block, so a crowded neighbourhood loses no link to the window's size.
-
-A pair counts in the first pass that brings it together. The passes are thus united without ever listing pairs: a task
-emits one count and one link per vector. Equal vectors collapse beforehand and cost nothing; n distinct vectors that
-are all near each other cost n x n multiplications, spread over many tasks.
+small angle together. A vector's window is the block of the order that it lies in and a margin on either side. Where
+more vectors share their leading bits than a window holds, the rest of that run is compared too, block against block,
+so a crowded neighbourhood loses no link to the window's size. Two vectors meet if they share a window and their hashes
+differ in few bits, and the exact cosine then decides whether they are linked.
+
+The passes shuffle hashes only. A vector is fetched just for the windows where it meets another for the first time, so
+its dimension hardly matters to the cost. That also unites the passes without ever listing pairs: a task emits one count
+and one link per vector. Equal vectors collapse beforehand and cost nothing; n distinct vectors that are all near each
+other cost n x n multiplications, spread over many tasks.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from math import acos, ceil, log, pi
+from itertools import accumulate
+from math import acos, ceil, comb, log, pi
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +30,16 @@ from shelfspark.operators.frames import lookup, materialize, small_table
 THRESHOLD = 0.98
 
 _HASH_BITS = 62
+# The least chance that the hashes of a linked pair are close enough to meet. Further passes make up for the rest.
+_CLOSE_HASHES = 0.99
 # Spark numbers the rows of a partition in the low bits of `monotonically_increasing_id`.
 _ROW_BITS = 33
 
+_GROUP = ["label", "dimension"]
+# A window is named by its lower and its higher block, and a run by the rank of its first vector.
+_WINDOW = ["pass", *_GROUP, "low", "high"]
+_PLACE = ["rank", "run", "hash"]
+
 
 @dataclass(frozen=True)
 class Search:
@@ -44,13 +55,23 @@ class Search:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.block > 0 and self.margin > 0):
             raise ValueError("threshold must lie in (0, 1] and recall in (0, 1); block and margin must be positive")
 
+    def flip_chance(self) -> float:
+        """The chance that a random projection gives different signs to a pair right at the threshold."""
+        return acos(self.threshold) / pi
+
+    def hash_radius(self) -> int:
+        """The most bits in which the hashes of two vectors that meet may differ."""
+        flip = self.flip_chance()
+        chances = (comb(_HASH_BITS, n) * flip**n * (1 - flip) ** (_HASH_BITS - n) for n in range(_HASH_BITS + 1))
+        return sum(within < _CLOSE_HASHES for within in accumulate(chances))
+
     def run_bits(self, largest_group: int) -> int:
         """So many leading bits that, by chance alone, fewer vectors share them than a margin holds."""
         return (largest_group // self.margin).bit_length()
 
     def passes(self, largest_group: int) -> int:
-        same_run = (1 - acos(self.threshold) / pi) ** self.run_bits(largest_group)
-        return 1 if same_run >= self.recall else ceil(log(1 - self.recall) / log(1 - same_run))
+        meet = _CLOSE_HASHES * (1 - self.flip_chance()) ** self.run_bits(largest_group)
+        return ceil(log(1 - self.recall) / log(1 - meet))
 
 
 def near_duplicate_vectors(vectors: DataFrame, search: Search = Search()) -> DataFrame:
@@ -66,21 +87,28 @@ def near_duplicate_vectors(vectors: DataFrame, search: Search = Search()) -> Dat
     is_usable = F.col("label").isNotNull() & is_finite & F.exists(vector, lambda value: value != 0)
     digest = F.when(is_usable, F.struct(*(F.xxhash64(F.lit(half), "label", vector) for half in range(2))))
     rows = vectors.select("vec_id", "label", "embedding", digest.alias("digest"))
-    distinct = materialize(
-        rows.dropna(subset="digest")
-        .groupBy("digest", "label", F.size(vector).alias("dimension"), "embedding")
-        .agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
+    usable = rows.dropna(subset="digest")
+
+    largest = vectors.dropna(subset="label").groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    nodes = materialize(
+        usable.withColumn("hashes", _hashes(vector, search.passes(largest), search.seed))
+        .groupBy("digest", "label", F.size(vector).alias("dimension"))
+        .agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"), F.first("hashes").alias("hashes"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
+    members = _first_meetings(_windows(nodes, search, search.run_bits(largest)), search)
 
-    placed = distinct.join(_places(distinct, search), "digest")
-    nodes = materialize(placed.withColumn("node", F.col("places")[0]["rank"]))
-    found = materialize(_compare_windows(nodes, search))
+    nodes = nodes.select("node", "digest", "copies", "least_id")
+    fetched = lookup(usable, nodes.join(members, "node", "left_semi"), "digest", "inner")
+    fetched = fetched.select("node", "copies", "embedding").dropDuplicates(["node"])
+    verified = lookup(members, fetched, "node", "inner").groupBy(_WINDOW)
+    found = materialize(verified.applyInArrow(lambda own: _links(own, search), "node LONG, links LONG, other LONG"))
     link_counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-    classes = with_component_ids(nodes.select("node", "digest", "copies", "least_id"), found.select("node", "other"))
-    classes = classes.join(link_counts, "node", "left").fillna(0, "links")
+    classes = with_component_ids(nodes.join(link_counts, "node"), found.select("node", "other"))
+    classes = nodes.join(classes.select("node", "links", "component_id"), "node", "left").fillna(0, "links")
 
-    component_id = F.coalesce("component_id", "vec_id")
-    return lookup(rows.select("vec_id", "digest"), classes, "digest").select(
+    component_id = F.coalesce("component_id", "least_id", "vec_id")
+    return lookup(rows.select("vec_id", "digest"), classes.where("links + copies > 1"), "digest").select(
         "vec_id",
         F.coalesce(F.expr("links + copies - 1"), F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
@@ -88,22 +116,6 @@ def near_duplicate_vectors(vectors: DataFrame, search: Search = Search()) -> Dat
     )
 
 
-def _places(distinct: DataFrame, search: Search) -> DataFrame:
-    """Each vector's `places`: per pass, its `rank` in the order and the `first` and `last` rank of its run."""
-    group = ["label", "dimension"]
-    largest = distinct.groupBy(group).count().agg(F.max("count")).first()[0] or 0
-    hashes = _hashes(F.col("embedding"), search.passes(largest), search.seed)
-    hashed = distinct.select("digest", *group, hashes.alias("hashes"))
-    hashed = hashed.select("digest", *group, F.posexplode("hashes").alias("pass", "hash"))
-    ranked = _ranked(hashed, ["pass", *group, "hash", "digest"])
-    ranked = ranked.withColumn("run", F.shiftright("hash", _HASH_BITS - search.run_bits(largest)))
-
-    run = ["pass", *group, "run"]
-    runs = ranked.groupBy(run).agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
-    places = F.sort_array(F.collect_list(F.struct("rank", "first", "last")))
-    return lookup(ranked, runs, run).groupBy("digest").agg(places.alias("places"))
-
-
 def _hashes(vector: Column, passes: int, seed: int) -> Column:
     def of_each(vectors: pa.Array) -> pa.Array:
         sizes = pc.list_value_length(vectors).to_numpy()
@@ -128,49 +140,80 @@ def _ranked(rows: DataFrame, order: list[str]) -> DataFrame:
     return joined.select(*rows.columns, (F.col("earlier") + F.col("row") % 2**_ROW_BITS).alias("rank"))
 
 
-def _compare_windows(nodes: DataFrame, search: Search) -> DataFrame:
-    """Rows of `node`, how many `links` it gained, and an `other` node of its component. No group exceeds two blocks."""
-    own, lowest, highest = (
-        F.expr(f"({rank}) DIV {search.block}")
-        for rank in (
-            "place.rank",
-            f"greatest(0, least(place.first, place.rank - {search.margin}))",
-            f"greatest(place.last, place.rank + {search.margin})",
-        )
-    )
-    windows = (
-        nodes.select("*", F.posexplode("places").alias("pass", "place"))
+def _windows(nodes: DataFrame, search: Search, run_bits: int) -> DataFrame:
+    """One row for each `node` in each window that it lies in, with its place. No window exceeds two blocks."""
+    hashed = nodes.select("node", *_GROUP, F.posexplode("hashes").alias("pass", "hash"))
+    ranked = _ranked(hashed, ["pass", *_GROUP, "hash", "node"])
+    ranked = ranked.withColumn("leading", F.shiftright("hash", _HASH_BITS - run_bits))
+    same_run = ["pass", *_GROUP, "leading"]
+    runs = ranked.groupBy(same_run).agg(F.min("rank").alias("run"), F.max("rank").alias("run_end"))
+
+    reach = (f"greatest(0, least(run, rank - {search.margin}))", f"greatest(run_end, rank + {search.margin})")
+    own, lowest, highest = (F.expr(f"{rank} DIV {search.block}") for rank in ("rank", *reach))
+    return (
+        lookup(ranked, runs, same_run)
         .withColumn("partner", F.explode(F.sequence(lowest, highest)))
-        .select(
-            *("pass", "label", "dimension", "node", "copies", "embedding"),
-            F.least(own, "partner").alias("low"),
-            F.greatest(own, "partner").alias("high"),
-            F.slice("places.rank", 1, F.col("pass") + 1).alias("ranks"),
-            F.slice("places.first", 1, F.col("pass") + 1).alias("runs"),
-        )
+        .withColumns({"low": F.least(own, "partner"), "high": F.greatest(own, "partner")})
+        .select(*_WINDOW, "node", *_PLACE)
     )
 
-    def compare(members: pa.Table) -> pa.Table:
-        return _new_links(members, search)
 
-    grouped = windows.groupBy("pass", "label", "dimension", "low", "high")
-    return grouped.applyInArrow(compare, "node BIGINT, links BIGINT, other BIGINT")
+def _first_meetings(windows: DataFrame, search: Search) -> DataFrame:
+    """The rows of the windows whose node meets another there for the first time, with its `earlier` places.
+
+    A node can only have met another in a pass where it met any, so those are the only places that it carries.
+    """
+
+    def involved(members: DataFrame, pairs_of: Callable) -> DataFrame:
+        def keep(own: pa.Table) -> pa.Table:
+            return own.filter(np.bincount(np.concatenate(pairs_of(own, search)), minlength=len(own)) > 0)
+
+        return materialize(members.groupBy(_WINDOW).applyInArrow(keep, members.schema))
+
+    meeting = involved(windows, _pairs)
+    places = meeting.groupBy("node").agg(F.collect_set(F.struct("pass", *_PLACE)).alias("earlier"))
+    earlier = F.filter("earlier", lambda place: place["pass"] < F.col("pass"))
+    return involved(lookup(meeting, places, "node").withColumn("earlier", earlier), _new_pairs)
+
+
+def _meet(places: pa.Table, a: np.ndarray, b: np.ndarray, search: Search) -> np.ndarray:
+    """For pairs of rows that hold places in one pass: whether they share a window and have close hashes."""
+    rank, run, hashes = (places[name].to_numpy() for name in _PLACE)
+    block = rank // search.block
+    together = (block[a] == block[b]) | (run[a] == run[b]) | (np.abs(rank[a] - rank[b]) <= search.margin)
+    return together & (np.bitwise_count(hashes[a] ^ hashes[b]) <= search.hash_radius())
+
 
+def _pairs(members: pa.Table, search: Search) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows that meet within a window's one block, or between its two."""
+    rank, hashes = (members[name].to_numpy() for name in ("rank", "hash"))
+    low, high = (np.flatnonzero(rank // search.block == members[side][0].as_py()) for side in ("low", "high"))
+    is_close = np.bitwise_count(hashes[low, None] ^ hashes[high]) <= search.hash_radius()
+    a, b = np.nonzero(is_close & (rank[low, None] < rank[high]))
+    meet = _meet(members, low[a], high[b], search)
+    return low[a[meet]], high[b[meet]]
 
-def _new_links(members: pa.Table, search: Search) -> pa.Table:
-    """Verify the pairs within one block, or between two, that this pass is the first to bring together."""
+
+def _new_pairs(members: pa.Table, search: Search) -> tuple[np.ndarray, np.ndarray]:
+    """Those of a window's pairs that met in no earlier pass."""
+    a, b = _pairs(members, search)
+    earlier = members["earlier"].combine_chunks()
+    places, owners = pa.Table.from_struct_array(earlier.flatten()), earlier.value_parent_indices().to_numpy()
+    passes = places["pass"].to_numpy()
+    for turn in np.unique(passes):
+        place = np.full(len(members), -1)
+        place[owners[passes == turn]] = np.flatnonzero(passes == turn)
+        met = (place[a] >= 0) & (place[b] >= 0) & _meet(places, place[a], place[b], search)
+        a, b = a[~met], b[~met]
+    return a, b
+
+
+def _links(members: pa.Table, search: Search) -> pa.Table:
+    """Verify a window's new pairs: per `node`, how many `links` it gains, and an `other` node of its component."""
     node, copies = (members[name].to_numpy() for name in ("node", "copies"))
-    ranks, runs = (_matrix(members[name]).T for name in ("ranks", "runs"))
-    blocks, directions = ranks // search.block, _unit_rows(members["embedding"])
-
-    low, high = (np.flatnonzero(blocks[-1] == members[side][0].as_py()) for side in ("low", "high"))
-    is_near = directions[low] @ directions[high].T >= search.threshold
-    a, b = np.nonzero(is_near & (ranks[-1, low, None] < ranks[-1, high]))
-    a, b = low[a], high[b]
-    for turn, (rank, run, block) in enumerate(zip(ranks, runs, blocks), 1):
-        together = (block[a] == block[b]) | (run[a] == run[b]) | (np.abs(rank[a] - rank[b]) <= search.margin)
-        counted = together if turn == len(ranks) else ~together
-        a, b = a[counted], b[counted]
+    (a, b), directions = _new_pairs(members, search), _unit_rows(members["embedding"])
+    is_near = (directions @ directions.T)[a, b] >= search.threshold
+    a, b = a[is_near], b[is_near]
 
     links = (np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))).astype(np.int64)
     leaves, roots = spanning_stars(a, b)
@@ -179,11 +222,7 @@ def _new_links(members: pa.Table, search: Search) -> pa.Table:
     return pa.table({"node": node, "links": links, "other": other}).filter(links > 0)
 
 
-def _matrix(rows: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(rows).to_numpy().reshape(len(rows), -1)
-
-
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    values = _matrix(vectors).astype(np.float64)
+    values = pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1).astype(np.float64)
     values /= np.abs(values).max(axis=1, keepdims=True)
     return values / np.linalg.norm(values, axis=1, keepdims=True)
