@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.feeds import Feed
-from shelfspark.operators.frames import materialize
+from shelfspark.operators.frames import materialize, union_all
 from shelfspark.operators.ordered import Numbering
 
 
@@ -42,13 +42,18 @@ def latest_per_key(changes: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def compare(documents: DataFrame, changes: DataFrame, feed: Feed, others: Sequence[str] = ()) -> DataFrame:
+def compare(
+    documents: DataFrame, changes: DataFrame, feed: Feed, others: Sequence[str] = (), staged: bool = False
+) -> DataFrame:
     """One row per resulting document, with its fields `before` (null if inserted) and `after` the load.
 
     A change goes to the document of its key with the lowest `doc_id`. It overwrites the fields that it has, nulls
     included, and leaves the others. `records` is null where no record came, and `doc_id` where one is inserted.
     `is_news` marks a change other than the one that the document holds already. The documents' columns named in
     `others` are carried along.
+
+    If `staged`, the changes are matched at once and written to the shared folder. Spark then knows their true size, and
+    broadcasts a small batch, so that of the collection only the keys are shuffled.
     """
     targets = (
         documents.select(identity(feed.key(), F.col("first_seq")).alias("identity"), "doc_id")
@@ -67,6 +72,12 @@ def compare(documents: DataFrame, changes: DataFrame, feed: Feed, others: Sequen
         "doc_id", F.xxhash64("doc_id").alias("scatter"), "first_seq", "last_seq", *carried
     )
 
+    if staged:
+        incoming, is_matched = materialize(incoming.drop("scatter")), F.col("doc_id").isNotNull()
+        paired = union_all([stored.join(incoming.where(is_matched), "doc_id", "left"), incoming.where(~is_matched)])
+    else:
+        paired = stored.join(incoming, ["scatter", "doc_id"], "full")
+
     applies = F.col("new").isNotNull() & (F.col("last_seq").isNull() | (F.col("new.last_seq") >= F.col("last_seq")))
     was_inserted = F.col("before").isNull() | F.col("first_seq").isNotNull()
 
@@ -76,7 +87,7 @@ def compare(documents: DataFrame, changes: DataFrame, feed: Feed, others: Sequen
 
     fields = F.struct(*map(after, feed.fields))
     is_repeat = F.col("new.last_seq").eqNullSafe(F.col("last_seq")) & fields.eqNullSafe(F.col("before"))
-    return stored.join(incoming, ["scatter", "doc_id"], "full").select(
+    return paired.select(
         "doc_id",
         F.when(was_inserted, F.least("first_seq", "new.first_seq")).alias("first_seq"),
         F.greatest("last_seq", "new.last_seq").alias("last_seq"),

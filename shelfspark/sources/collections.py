@@ -16,6 +16,8 @@ from shelfspark.sources.tables import FoldedTable, PublishedTable, Store, Table
 LIVE_METRICS = "live_metrics"
 # What to make of records whose seq doesn't exceed all that the collection has taken.
 OLD_SEQ_CHOICES = ("refuse", "late", "restart")
+# Staging costs a write of the batch and saves a shuffle of the collection, so it pays below about this ratio of rows.
+STAGED_BELOW = 0.1
 
 
 def collection_table(store: Store, feed: Feed) -> Table:
@@ -71,11 +73,12 @@ def load_collection(
     the store has already is not written again. `in_sequence` explains `old_seq`.
     """
     table, counts = collection_table(store, feed), Observation()
-    greatest_id, greatest_seq = documents.agg(F.max("doc_id"), F.max("last_seq")).first()
+    greatest_id, greatest_seq, stored = documents.agg(F.max("doc_id"), F.max("last_seq"), F.count("*")).first()
     changes = upsert.as_changes(in_sequence(documents, records, feed, greatest_seq, old_seq))
-    compared = upsert.compare(documents, changes, feed)
-    if table.exists() and records.isEmpty():
-        return compared.limit(0).agg(*upsert.load_counts()).first().asDict() | {"documents": documents.count()}
+    arriving = records.count()
+    compared = upsert.compare(documents, changes, feed, staged=0 < arriving < STAGED_BELOW * stored)
+    if table.exists() and not arriving:
+        return compared.limit(0).agg(*upsert.load_counts()).first().asDict() | {"documents": stored}
     merged = upsert.merged(compared.observe(counts, *upsert.load_counts()))
     table.replace(upsert.with_new_ids(merged, changes, greatest_id))
     return counts.get

@@ -1,6 +1,7 @@
 """What must hold across several loads of a collection."""
 
 import json
+import math
 import random
 
 import pytest
@@ -35,6 +36,16 @@ def test_batches_in_any_order_and_repeats_equal_one_load(spark, awkward_dir, tmp
     assert None not in ids and len(set(ids)) == len(ids)
 
 
+@pytest.mark.parametrize(("feed", "load"), LOADS)
+def test_staged_batches_equal_one_load(spark, awkward_dir, tmp_path, monkeypatch, feed, load):
+    monkeypatch.setattr("shelfspark.sources.collections.STAGED_BELOW", math.inf)
+    records, stored = read_rows(awkward_dir, feed.raw_table), read_rows(awkward_dir, feed.stored_table)
+    for number, batch in enumerate([records[::2], records[1::2]]):
+        batch_dir = write_tables(tmp_path / str(number), **{feed.raw_table: batch, feed.stored_table: stored})
+        loaded = load(spark, batch_dir, str(tmp_path / "out"), old_seq="late")
+    assert_same_rows(loaded, sql_rows(awkward_dir, equivalent_sql(load.__name__)))
+
+
 def test_a_feed_that_counts_from_the_start_again_is_refused_or_applied_but_never_misapplied(spark, tmp_path):
     def feed(name: str, *records: tuple) -> str:
         rows = [dict(zip(("seq", "title", "price"), record)) for record in records]

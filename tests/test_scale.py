@@ -71,10 +71,27 @@ def test_the_history_of_a_hot_title_is_shared_among_tasks(skewed, operator):
     assert "from_json" not in plan_of(result), "the cuts must be a constant, not parsed for every row"
 
 
-def test_an_upsert_spreads_hot_documents_and_keyless_inserts(skewed):
+def as_documents(records: DataFrame) -> DataFrame:
     untouched = F.lit(None).cast("bigint")
-    documents = skewed.withColumns({"doc_id": F.col("seq"), "first_seq": untouched, "last_seq": untouched})
-    assert busiest_task_share(upsert.compare(documents, upsert.as_changes(skewed), SHOP)) < 0.05
+    return records.withColumns({"doc_id": F.col("seq"), "first_seq": untouched, "last_seq": untouched})
+
+
+def test_an_upsert_spreads_hot_documents_and_keyless_inserts(skewed):
+    assert busiest_task_share(upsert.compare(as_documents(skewed), upsert.as_changes(skewed), SHOP)) < 0.05
+
+
+def test_a_staged_upsert_spreads_them_too(spark, skewed):
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "32"}):
+        compared = upsert.compare(as_documents(skewed), upsert.as_changes(skewed), SHOP, staged=True)
+        assert busiest_task_share(compared) < 0.05
+
+
+def test_a_small_staged_batch_is_applied_without_shuffling_the_documents(spark, skewed):
+    batch = upsert.as_changes(skewed.where("seq < 30").withColumn("rating", F.lit(5)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        staged = upsert.compare(as_documents(skewed), batch, SHOP, staged=True)
+        assert "hashpartitioning" not in plan_of(staged)
+        assert tuple(staged.agg(*upsert.load_counts()).first()) == (30, 11, 11, 10, 21, ROWS + 10)
 
 
 @pytest.mark.parametrize(
