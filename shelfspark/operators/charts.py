@@ -1,4 +1,10 @@
-"""The data behind the dashboard's charts. Windows here only ever see the few rows that a chart draws."""
+"""The data behind the dashboard's charts. Windows here only ever see the few rows that a chart draws.
+
+Where a chart takes a `weight`, each row stands for that many books, so it can be drawn from a `tally` as well.
+"""
+
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,15 +16,20 @@ from shelfspark.operators.metrics import MEASURES, TOP_N, measure_value, row_cou
 HISTOGRAM_BINS = 30
 
 
-def price_histogram(shop: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+def tally(shop: DataFrame) -> DataFrame:
+    """The number of `books` with each category, rating and price."""
+    return shop.groupBy("category", "rating", "price").agg(F.count("*").alias("books"))
+
+
+def price_histogram(shop: DataFrame, bins: int = HISTOGRAM_BINS, weight: Column | int = 1) -> DataFrame:
     """Books in equal-width bins from the least to the greatest finite price, empty bins included."""
-    prices = shop.select(finite("price").alias("price")).dropna()
+    prices = shop.withColumn("price", finite("price")).dropna(subset="price")
     low, high = prices.agg(F.min("price"), F.max("price")).first()
     all_bins = shop.sparkSession.range(1, 1 if low is None else bins + 1, numPartitions=1)
     low, span = (0.0, 0.0) if low is None else (low, high - low)
 
     bin_of_price = F.least(F.floor(bins * (F.col("price") - low) / span), F.lit(bins - 1)) + 1 if span else F.lit(1)
-    counts = prices.groupBy(bin_of_price.alias("id")).agg(F.count("*").alias("books"))
+    counts = prices.groupBy(bin_of_price.alias("id")).agg(_books(weight))
     return all_bins.join(counts, "id", "left").select(
         F.col("id").cast("int").alias("bin"),
         (low + (F.col("id") - 1) * span / bins).alias("bin_start"),
@@ -27,18 +38,18 @@ def price_histogram(shop: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     )
 
 
-def category_frequency(shop: DataFrame) -> DataFrame:
+def category_frequency(shop: DataFrame, weight: Column | int = 1) -> DataFrame:
     """Books per category, with its place among the bars and among the filter's options.
 
     Unlike the snapshot, the chart leaves null categories out and shows the empty one apart from 'unknown'.
     """
-    counts = shop.dropna(subset="category").groupBy("category").agg(F.count("*").alias("books"))
+    counts = shop.dropna(subset="category").groupBy("category").agg(_books(weight))
     return counts.withColumns({"bar_pos": _position(F.desc("books"), "category"), "option_pos": _position("category")})
 
 
-def rating_shares(shop: DataFrame) -> DataFrame:
+def rating_shares(shop: DataFrame, weight: Column | int = 1) -> DataFrame:
     """Count and share of every rating that occurs, 0 and other values outside the stars included."""
-    counts = shop.dropna(subset="rating").groupBy("rating").agg(F.count("*").alias("books"))
+    counts = shop.dropna(subset="rating").groupBy("rating").agg(_books(weight))
     return counts.withColumn("share", F.col("books") / F.sum("books").over(Window.partitionBy()))
 
 
@@ -55,9 +66,21 @@ def top_series(shop: DataFrame, measure: str, limit: int = TOP_N) -> DataFrame:
     )
 
 
-def panel(name: str, api: DataFrame, shop: DataFrame) -> DataFrame:
-    """One of `PANELS` in the form that every chart is drawn from: `slot`, `label` and `amount`."""
-    return _PANEL_BUILDERS[name](api, shop)
+def panels(api: DataFrame, shop: DataFrame, tallied: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """By name, what builds each panel in the form that every chart is drawn from: `slot`, `label` and `amount`.
+
+    Only the top lists read the shop itself. All others are drawn from its `tally`.
+    """
+    books, category, rating = F.col("books"), F.col("category"), F.col("rating")
+    categories = category_frequency(tallied, books)
+    return {
+        "kpi": lambda: _kpi_panel(api, shop_summary(tallied, books)),
+        "price_histogram": lambda: as_panel(price_histogram(tallied, weight=books), F.col("bin"), None, books),
+        "categories": lambda: as_panel(categories, F.col("bar_pos"), category, books),
+        "ratings": lambda: as_panel(rating_shares(tallied, books), _position(rating), rating, books),
+        **{f"top_{measure}": partial(_top_panel, shop, measure) for measure in MEASURES},
+        "category_options": partial(_options_panel, categories),
+    }
 
 
 def as_panel(rows: DataFrame, slot: Column | int, label: Column | None, amount: Column | None) -> DataFrame:
@@ -72,32 +95,21 @@ def _position(*order: Column | str) -> Column:
     return F.row_number().over(Window.orderBy(*order))
 
 
-def _kpi_panel(api: DataFrame, shop: DataFrame) -> DataFrame:
+def _books(weight: Column | int) -> Column:
+    return F.sum(F.lit(weight)).alias("books")
+
+
+def _kpi_panel(api: DataFrame, summary: DataFrame) -> DataFrame:
     labels = ["books_api", "books_scraped", "avg_price", "max_price"]
-    figures = shop_summary(shop).select(
-        row_count(api).alias("books_api"), F.col("books").alias("books_scraped"), "price_stats.*"
-    )
+    figures = summary.select(row_count(api).alias("books_api"), F.col("books").alias("books_scraped"), "price_stats.*")
     amounts = figures.select(F.posexplode(F.array(*labels)).alias("index", "amount"))
     return as_panel(amounts, F.col("index") + 1, F.get(F.lit(labels), "index"), F.col("amount"))
 
 
-def _options_panel(_api: DataFrame, shop: DataFrame) -> DataFrame:
-    everything = as_panel(shop.sparkSession.range(1, numPartitions=1), 1, F.lit(ALL_CATEGORIES), None)
-    return everything.union(as_panel(category_frequency(shop), F.col("option_pos") + 1, F.col("category"), None))
-
-
-def _top_panel(measure: str):
-    return lambda _api, shop: as_panel(top_series(shop, measure), F.col("bar_pos"), F.col("title"), F.col("amount"))
+def _options_panel(categories: DataFrame) -> DataFrame:
+    everything = as_panel(categories.sparkSession.range(1, numPartitions=1), 1, F.lit(ALL_CATEGORIES), None)
+    return everything.union(as_panel(categories, F.col("option_pos") + 1, F.col("category"), None))
 
 
-_PANEL_BUILDERS = {
-    "kpi": _kpi_panel,
-    "price_histogram": lambda _api, shop: as_panel(price_histogram(shop), F.col("bin"), None, F.col("books")),
-    "categories": lambda _api, shop: as_panel(
-        category_frequency(shop), F.col("bar_pos"), F.col("category"), F.col("books")
-    ),
-    "ratings": lambda _api, shop: as_panel(rating_shares(shop), _position("rating"), F.col("rating"), F.col("books")),
-    **{f"top_{measure}": _top_panel(measure) for measure in MEASURES},
-    "category_options": _options_panel,
-}
-PANELS = tuple(_PANEL_BUILDERS)
+def _top_panel(shop: DataFrame, measure: str) -> DataFrame:
+    return as_panel(top_series(shop, measure), F.col("bar_pos"), F.col("title"), F.col("amount"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.feeds import API, FEEDS, SHOP
 from shelfspark.operators import catalog, charts, metrics, upsert
-from shelfspark.operators.frames import union_all
+from shelfspark.operators.frames import cached, union_all
 from shelfspark.session import side_by_side
 from shelfspark.sources.collections import (
     current_collection,
@@ -41,10 +41,12 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
         if name == "catalog":
             rows = charts.as_panel(table.replace(catalog.with_authors(shop, api)).read(), 1, None, F.count("*"))
         else:
-            rows = table.replace(charts.panel(name, api, shop)).read()
+            rows = table.replace(panels[name]()).read()
         return rows.select(F.lit(name).alias("panel"), "*")
 
-    return union_all(side_by_side(spark, refresh, [*charts.PANELS, "catalog"]))
+    with cached(charts.tally(shop)) as tallied:
+        panels = charts.panels(api, shop, tallied)
+        return union_all(side_by_side(spark, refresh, [*panels, "catalog"]))
 
 
 def dashboard_kpis(
