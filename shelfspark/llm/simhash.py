@@ -4,8 +4,9 @@ Copies collapse first, so only distinct fingerprints are compared. A tile holds
 Two fingerprints differ in at least as many bits as their counts do, so tiles whose counts lie further apart than the
 radius never meet. All other pairs of tiles are compared in full, with exclusive-or and bit counts.
 
-By itself that is quadratic. Once there are more fingerprints than a few scopes hold, tiles are therefore formed within
-scopes of fingerprints that agree on some bits, chosen so that every near pair shares a scope. That loses no link.
+By itself that is quadratic. Tiles are therefore formed within scopes of a few thousand fingerprints that agree on some
+bits, chosen so that every near pair shares a scope. That loses no link. A scope travels as one block and is tiled in
+the task that compares it. Only one that near copies crowd is cut into several blocks, whose pairs go to many tasks.
 """
 
 import re
@@ -22,19 +23,25 @@ from pyspark.sql import functions as F
 from shelfspark.llm.batches import sliced_udf
 from shelfspark.llm.columns import whole_text
 from shelfspark.llm.components import spanning_stars, with_component_ids
-from shelfspark.operators.frames import lookup, materialize, materialize_and_count, multiplied
+from shelfspark.operators.frames import lookup, materialize, materialize_and_count
 from shelfspark.session import shuffle_partitions
 
 SHINGLE_WORDS = 3
 RADIUS = 3
 SEED = 42
-TILE_SIZE = 4096
-SCOPE_SIZE = 65_536
+SCOPE_SIZE = 4096
+BLOCK_SIZE = 16_384
 
 _BITS = 64
 _SPACE = re.compile(rb"\s")
 _BYTES_AT_ONCE = 2**18
 _PAIRS_AT_ONCE = 2**16
+_NO_LINKS = np.empty((2, 0), np.int64)
+
+_SCOPE = ["mask", "scope"]
+_BLOCK_PAIR = [*_SCOPE, "low", "high"]
+
+Tiles = dict[int, np.ndarray]
 
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -81,35 +88,38 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
 
 
 def near_links(
-    nodes: DataFrame, count: int, radius: int = RADIUS, tile_size: int = TILE_SIZE, scope_size: int = SCOPE_SIZE
+    nodes: DataFrame, count: int, radius: int = RADIUS, block_size: int = BLOCK_SIZE, scope_size: int = SCOPE_SIZE
 ) -> DataFrame:
     """For `count` distinct fingerprints in `node`: few links that connect the same ones as all their near pairs do."""
-    cell = ["mask", "scope", "ones"]
-    placed = nodes.select("node", F.explode(F.lit(scope_masks(count, radius, scope_size))).alias("mask")).withColumns(
-        {"scope": F.col("node").bitwiseAND(F.col("mask")), "ones": F.bit_count("node")}
-    )
-    # However crowded a cell is, hashing cuts it into tiles of about `tile_size`.
-    cells = placed.groupBy(cell).agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    tiles = materialize(
-        lookup(placed, cells, cell)
-        .groupBy(*cell, F.pmod(F.xxhash64("node"), "tiles").alias("tile"))
-        .agg(F.collect_list("node").alias("nodes"))
-    )
 
-    # Pairs of tiles are listed by name first, and then spread evenly, since each costs far more than its size suggests.
-    name, other_name = [*cell, "tile"], ["mask", "scope", "other_ones", "other_tile"]
-    others = tiles.toDF(*other_name, "other_nodes")
-    reach = F.explode(F.sequence("ones", F.col("ones") + radius)).alias("other_ones")
-    pairs = multiplied(tiles.select(*name, reach)).join(others.select(other_name), other_name[:3])
-    pairs = pairs.where("ones < other_ones OR tile <= other_tile").join(tiles, name).join(others, other_name)
-    dealt = pairs.repartition(shuffle_partitions(nodes.sparkSession), *name, *other_name[2:])
+    def compare(pair: pa.Table) -> pa.Table:
+        blocks = [_tiles(block.values.to_numpy()) for block in pair["nodes"]]
+        found = [_near(left, right, radius) for left, right in _tile_pairs(blocks[0], blocks[-1], radius)]
+        return pa.table(list(spanning_stars(*np.hstack([_NO_LINKS, *found]))), ["node", "other"])
+
+    # A pair of blocks costs far more than its size suggests, so these partitions must not be merged.
+    paired = paired_blocks(nodes, scope_masks(count, radius, scope_size), block_size)
+    dealt = paired.repartition(shuffle_partitions(nodes.sparkSession), *_BLOCK_PAIR)
+    return dealt.groupBy(_BLOCK_PAIR).applyInArrow(compare, "node BIGINT, other BIGINT")
+
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [_near(a.values.to_numpy(), b.values.to_numpy(), radius) for a, b in zip(*batch.columns)]
-            yield pa.record_batch(list(spanning_stars(*map(np.concatenate, zip(*found)))), ["node", "other"])
+def paired_blocks(nodes: DataFrame, masks: list[int], block_size: int) -> DataFrame:
+    """Each block's `nodes`, once for every pair of blocks `low` and `high` of its scope that it belongs to.
 
-    return dealt.select("nodes", "other_nodes").mapInArrow(compare, "node BIGINT, other BIGINT")
+    However crowded a scope is, hashing cuts it into blocks of at most about `block_size`.
+    """
+    masked = nodes.select("node", F.explode(F.lit(masks)).alias("mask"))
+    placed = masked.withColumn("scope", F.col("node").bitwiseAND(F.col("mask")))
+    sizes = placed.groupBy(_SCOPE).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    blocks = (
+        lookup(placed, materialize(sizes.where("blocks > 1")), _SCOPE)
+        .fillna(1, "blocks")
+        .groupBy(*_SCOPE, "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("own"))
+        .agg(F.collect_list("node").alias("nodes"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    )
+    ends = F.least("own", "partner").alias("low"), F.greatest("own", "partner").alias("high")
+    return blocks.select(*_SCOPE, *ends, "nodes")
 
 
 def scope_masks(count: int, radius: int, scope_size: int) -> list[int]:
@@ -133,6 +143,19 @@ def _groups(prints: DataFrame, radius: int) -> DataFrame:
     return with_component_ids(nodes, near_links(nodes, count, radius))
 
 
+def _tiles(block: np.ndarray) -> Tiles:
+    """A block's fingerprints by their population count."""
+    counts = np.bitwise_count(block.view(np.uint64))
+    return {ones: block[counts == ones] for ones in np.unique(counts).tolist()}
+
+
+def _tile_pairs(left: Tiles, right: Tiles, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of tiles whose population counts lie within the radius. Those of one block come in one order only."""
+    for ones, tile in left.items():
+        within_reach = range(ones if left is right else ones - radius, ones + radius + 1)
+        yield from ((tile, right[other]) for other in within_reach if other in right)
+
+
 def _near(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Compare two tiles in full, in strips that fit the processor's cache, and return stars over the near pairs."""
     rows, hits = max(1, _PAIRS_AT_ONCE // len(right)), []
