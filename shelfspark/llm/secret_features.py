@@ -62,10 +62,19 @@ _IS_IN_STRING = (_FLAGS > 0) | _among("+/_-")
 _LENGTH_CLASS = np.searchsorted(_LENGTH_STEPS, np.arange(_LENGTH_STEPS[-1] + 1), "right")
 
 
+def file_kinds(texts: pa.Array) -> np.ndarray:
+    """Per text, a number with one bit for each sign of a kind of file that it shows anywhere."""
+    signs = [pc.match_substring_regex(texts, sign).to_numpy(zero_copy_only=False) for sign in _FILE_SIGNS]
+    return 2 ** np.arange(len(signs)) @ signs
+
+
 class Tokens:
-    """`bounds` delimits each text's tokens. A token covers the bytes from `starts` to `ends` of its own text."""
+    """`bounds` delimits each text's tokens. A token covers the bytes from `starts` to `ends` of its own text.
+
+    The texts may be parts of files. `files` holds the `file_kinds` of the whole ones.
+    """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, files: np.ndarray):
         data, text_bounds = utf8(texts)
         places = np.flatnonzero(_IS_VISIBLE.take(data))
         visible, first_bytes = data.take(places), np.searchsorted(places, text_bounds)
@@ -85,13 +94,12 @@ class Tokens:
         switches[firsts] = False
         vowel_level = _VOWEL_LEVELS * _count(_IS_VOWEL.take(visible), cuts) // lengths
         words = pc.index_in(pc.ascii_lower(binaries(visible, cuts).view(pa.string())), pa.array(_LEXICON))
-        signs = [pc.match_substring_regex(texts, sign).to_numpy(zero_copy_only=False) for sign in _FILE_SIGNS]
         self._traits = {
             "shape": _shapes(flags, cuts),
             "string": 2 * _shapes(flags, cuts[begins_string])[np.cumsum(begins_string[:-1]) - 1] + begins_string[:-1],
             "texture": vowel_level * (_MAX_SWITCHES + 1) + np.minimum(_count(switches, cuts), _MAX_SWITCHES),
             "word": 2 * words.fill_null(len(_LEXICON)).to_numpy() + after_gap[firsts],
-            "file": 2 * np.repeat(2 ** np.arange(len(signs)) @ signs, np.diff(self.bounds)) + after_gap[firsts],
+            "file": 2 * np.repeat(files, np.diff(self.bounds)) + after_gap[firsts],
         }
 
     def features(self) -> Iterator[np.ndarray]:

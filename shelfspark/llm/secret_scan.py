@@ -17,7 +17,7 @@ from shelfspark.llm.batches import sliced_udf, structs, utf8
 from shelfspark.llm.columns import whole_text, with_fields
 from shelfspark.llm.crf import BEGIN, INSIDE, OUTSIDE, Crf, fit_crf
 from shelfspark.llm.secret_examples import planted_examples
-from shelfspark.llm.secret_features import FEATURE_COUNT, Tokens
+from shelfspark.llm.secret_features import FEATURE_COUNT, Tokens, file_kinds
 
 # By kind: a pattern whose group is the secret, and the least length of that.
 PATTERNS = {
@@ -29,6 +29,8 @@ TAGGED = "tagged"
 MASK = "[REDACTED]"
 
 _PASSAGE_CHARS = 400
+_STRETCH_BYTES = 2**20
+_CONTEXT_BYTES = 2**14
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _FINDINGS = "STRUCT<secrets: ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>, redacted: STRING>"
 
@@ -48,7 +50,8 @@ def fit_tagger(docs: DataFrame, examples: int = 3000, seed: int = 0) -> Crf:
 
 def train_tagger(examples: Sequence[tuple[str, str, str]]) -> Crf:
     """Train on texts given in three parts, of which the middle one is a secret or empty."""
-    tokens = Tokens(pa.array(["".join(parts) for parts in examples]))
+    texts = pa.array(["".join(parts) for parts in examples])
+    tokens = Tokens(texts, file_kinds(texts))
     edges = np.cumsum([[len(before.encode()), len(secret.encode())] for before, secret, _ in examples], axis=1)
     start, end = np.repeat(edges, np.diff(tokens.bounds), axis=0).T
     is_outside = (tokens.starts < start) | (tokens.starts >= end)
@@ -99,16 +102,29 @@ def _spans(texts: pa.Array, tagger: Crf) -> list[list[Span]]:
 
 
 def _tagged_spans(texts: pa.Array, tagger: Crf) -> Iterator[tuple[int, list[Span]]]:
-    tokens = Tokens(texts)
+    """A very long text is tagged a stretch at a time, which bounds the memory. Spans that meet at a seam are joined."""
+    raw, files = texts.cast(pa.binary()), file_kinds(texts)
+    seams = range(0, pc.max(pc.binary_length(raw)).as_py() or 1, _STRETCH_BYTES)
+    found = np.hstack([_tag_stretch(raw, files, tagger, seam) for seam in seams])
+    owners, starts, ends = found[:, np.argsort(found[0], kind="stable")]
+    opens = (np.diff(owners, prepend=-1) > 0) | (starts != np.roll(ends, 1)) | (starts % _STRETCH_BYTES > 0)
+    rows, first_spans = np.unique(owners[opens], return_index=True)
+    in_bytes = np.column_stack([starts[opens], ends[np.roll(opens, -1)]])
+    for row, spans in zip(rows.tolist(), np.split(in_bytes, first_spans[1:])):
+        continuations = np.flatnonzero(utf8(texts[row : row + 1])[0] & 0xC0 == 0x80)
+        yield row, [(TAGGED, *span) for span in (spans - np.searchsorted(continuations, spans)).tolist()]
+
+
+def _tag_stretch(texts: pa.Array, files: np.ndarray, tagger: Crf, seam: int) -> np.ndarray:
+    """Rows, starts and ends, in bytes, of the secrets in each text's stretch after a seam, read with their context."""
+    origin, limit = max(seam - _CONTEXT_BYTES, 0), seam + _STRETCH_BYTES
+    tokens = Tokens(pc.binary_slice(texts, origin, limit + _CONTEXT_BYTES), files)
     tags = tagger.viterbi(tagger.emissions(tokens.features()), tokens.bounds)
     secret = np.flatnonzero(tags != OUTSIDE)
     opens = (tags[secret] == BEGIN) | (np.diff(secret, prepend=-2) > 1) | np.isin(secret, tokens.bounds)
     firsts, lasts = secret[opens], secret[np.roll(opens, -1)]
-    rows, first_spans = np.unique(np.searchsorted(tokens.bounds, firsts, "right") - 1, return_index=True)
-    in_bytes = np.column_stack([tokens.starts[firsts], tokens.ends[lasts]])
-    for row, spans in zip(rows.tolist(), np.split(in_bytes, first_spans[1:])):
-        continuations = np.flatnonzero(utf8(texts[row : row + 1])[0] & 0xC0 == 0x80)
-        yield row, [(TAGGED, *span) for span in (spans - np.searchsorted(continuations, spans)).tolist()]
+    starts, ends = np.clip([origin + tokens.starts[firsts], origin + tokens.ends[lasts]], seam, limit)
+    return np.array([np.searchsorted(tokens.bounds, firsts, "right") - 1, starts, ends])[:, starts < ends]
 
 
 def _without_covered(spans: Sequence[Span]) -> Iterator[Span]:
