@@ -1,10 +1,10 @@
 """A few numbers that describe how a text is written, whatever its topic or language."""
 
-import operator
 import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from shelfspark.llm.batches import lists, sliced_udf
@@ -23,6 +23,9 @@ FEATURES = (*_CHARACTERS, "echoed_words", "reused_words", "repeated_phrases", "r
 
 _MEMBERSHIP = np.array([np.isin(np.arange(256), list(members.encode())) for members in _CHARACTERS.values()], float)
 _STRETCH_WORDS = 50
+_BYTES_AT_ONCE = 2**20
+# An odd multiplier that mixes the numbers of several words into one 64-bit key: 2**64 over the golden ratio.
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def style_features(text: Column | str) -> Column:
@@ -32,23 +35,37 @@ def style_features(text: Column | str) -> Column:
     """
 
     def of_each(texts: pa.Array) -> pa.Array:
-        values = np.array([_features(data) for data in texts.cast(pa.binary()).to_pylist()], np.float32)
+        values = np.array(list(map(_features, texts.cast(pa.binary()).to_pylist(), _numbered_words(texts))), np.float32)
         return lists(np.arange(len(texts) + 1) * len(FEATURES), np.sqrt(values).ravel())
 
     return sliced_udf("ARRAY<FLOAT>", of_each)(whole_text(text))
 
 
-def _features(text: bytes) -> list[float]:
-    words, lines = text.split(), [line for line in text.splitlines() if line.strip()]
+def _numbered_words(texts: pa.Array) -> list[np.ndarray]:
+    """Each text's words as numbers, equal for equal words. These take a fraction of the memory of Python objects."""
+    trimmed = pc.ascii_trim_whitespace(texts)
+    words = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+    numbers = words.flatten().dictionary_encode().indices.to_numpy().astype(np.uint64)
+    return np.split(numbers, words.offsets.to_numpy()[1:-1])
+
+
+def _features(text: bytes, words: np.ndarray) -> list[float]:
+    data, lines = np.frombuffer(text, np.uint8), [line for line in text.splitlines() if line.strip()]
+    parts = (data[start : start + _BYTES_AT_ONCE] for start in range(0, len(data) + 1, _BYTES_AT_ONCE))
     count = max(len(words), 1)
     # Variety is measured within stretches, since over a whole text it falls with the length.
-    varied = sum(len(set(words[start : start + _STRETCH_WORDS])) for start in range(0, len(words), _STRETCH_WORDS))
-    phrases = set(zip(words, words[1:], words[2:]))
+    stretch = np.arange(len(words), dtype=np.uint64) // _STRETCH_WORDS
     return [
-        *(_MEMBERSHIP @ np.bincount(np.frombuffer(text, np.uint8), minlength=256) / max(len(text), 1)),
-        sum(map(operator.eq, words, words[1:])) / count,
-        (len(words) - varied) / count,
-        (max(len(words) - 2, 0) - len(phrases)) / count,
+        *(_MEMBERSHIP @ sum(np.bincount(part, minlength=256) for part in parts) / max(len(text), 1)),
+        np.count_nonzero(words[1:] == words[:-1]) / count,
+        _repeats(stretch * _MIX + words) / count,
+        _repeats((words[:-2] * _MIX + words[1:-1]) * _MIX + words[2:]) / count,
         (len(lines) - len(set(lines))) / max(len(lines), 1),
-        not words,
+        not len(words),
     ]
+
+
+def _repeats(keys: np.ndarray) -> int:
+    """How many keys equal an earlier one. They are sorted in place."""
+    keys.sort()
+    return np.count_nonzero(keys[1:] == keys[:-1])

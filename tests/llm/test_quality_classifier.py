@@ -1,4 +1,5 @@
 import zlib
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.llm import jobs, quality_classifier
 from shelfspark.llm.inputs import SCHEMAS
+from shelfspark.llm.style_features import FEATURES, style_features
 from tests.llm.corpus import documents, odd_documents, odd_rows, prose
 from tests.support import arrow_table, frame, read_rows
 
@@ -22,6 +24,18 @@ def spoiled(seed: int) -> str:
     return [text.upper(), text.replace(" ", " $$ "), echoing][seed % 3]
 
 
+def test_word_features_equal_plain_counting(spark):
+    texts = [text for _, text in odd_rows()] + [spoiled(2), " la la  di la\t"]
+    places = [FEATURES.index(name) for name in ("echoed_words", "reused_words", "repeated_phrases", "is_blank")]
+    for text, features in documents(spark, enumerate(texts)).select("text", style_features("text")).collect():
+        words = (text or "").encode().split()
+        phrases = list(zip(words, words[1:], words[2:]))
+        echoed = sum(word == following for word, following in pairwise(words))
+        reused = sum(len(stretch) - len(set(stretch)) for stretch in batched(words, 50))
+        shares = np.array([echoed, reused, len(phrases) - len(set(phrases)), not words]) / max(len(words), 1)
+        assert np.square(features)[places] == pytest.approx(shares, rel=1e-5)
+
+
 @pytest.mark.parametrize("good", [300, 480, 600])
 def test_prior_and_bad_texts_are_learned_from_positives_alone(spark, good):
     docs = documents(spark, [(i, prose(120, i) if i < good else spoiled(i)) for i in range(600)])
