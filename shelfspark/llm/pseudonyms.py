@@ -9,6 +9,7 @@ Formats as small as a date can be guessed from context or frequency, as with any
 key stands in the query plan, so guard plans and event logs like the key.
 """
 
+import calendar
 import string
 from collections.abc import Callable
 from functools import partial
@@ -233,7 +234,7 @@ def _ip_address() -> Kind:
 
 
 def _date() -> Kind:
-    """2031-12-24, 24.12.2031 or 12/24/2031. One day gets the same pseudonym in all three."""
+    """2031-12-24, also in a timestamp, 24.12.2031 or 12/24/2031. One day gets the same pseudonym in all three."""
     rows, columns = _DAY_RADICES
 
     def day_number(value: Column) -> Column:
@@ -251,13 +252,41 @@ def _date() -> Kind:
 
     return Kind(
         "date",
-        _alone(r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}"),
+        _alone(r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}", sequel=r"T\d\d:"),
         lambda value: day_number(value).between(0, rows * columns - 1),
         lambda value: let(day_number(value), read),
         write,
     )
 
 
+def _day_first_date() -> Kind:
+    """24/12/2031, where the first number is too high for a month. It stays so, and a leap day stays a leap day."""
+    lengths = {month: calendar.monthrange(1900, month)[1] for month in range(1, 13)}
+    days = [f"{day}/{month:02d}" for month, length in lengths.items() for day in range(13, length + 1)]
+
+    def year(value: Column) -> Column:
+        return F.substring(value, 7, 4).cast("int")
+
+    def is_valid(value: Column) -> Column:
+        day = F.regexp_replace(value, "(..)/(..)/(.*)", "$3-$2-$1").try_cast("date")
+        return (F.day(day) > 12) & year(value).between(1900, 2099)
+
+    def read(value: Column) -> Column:
+        place = F.array_position(F.lit(days), F.substring(value, 1, 5)).cast("int") - 1
+        ordinary = record(digits=F.array(place, year(value) - 1900), radices=F.lit([len(days), 200]))
+        # The 49 leap years from 1904 on, as two digits.
+        nth = ((year(value) - 1904) / 4).cast("int")
+        leap = record(digits=F.array((nth / 7).cast("int"), nth % 7), radices=F.lit([7, 7]))
+        return F.when(value.startswith("29/02"), leap).otherwise(ordinary)
+
+    def write(value: Column, digits: Column) -> Column:
+        ordinary = F.format_string("%s/%d", F.lit(days)[digits[0]], 1900 + digits[1])
+        leap = F.format_string("29/02/%d", 1904 + 4 * (7 * digits[0] + digits[1]))
+        return F.when(value.startswith("29/02"), leap).otherwise(ordinary)
+
+    return Kind("day_first_date", _alone(r"\d\d/\d\d/\d{4}"), is_valid, read, write)
+
+
 def _email_address() -> Kind:
     """All letters and digits before the top-level domain. Spellings that differ in case keep differing only in case."""
     replaced = f"[{''.join(_ALPHABETS)}](?=.*\\.)"
@@ -281,9 +310,12 @@ def _email_address() -> Kind:
     return Kind("email", pattern, lambda value: F.length(value) <= 254, read, write)
 
 
-def _alone(pattern: str, start: str = r"[\d+(]") -> str:
-    """Only where the match is no part of a longer word or dotted number. Its `start` rules out most places cheaply."""
-    return rf"(?={start})(?<![\p{{L}}\p{{N}}])(?<!\d\.)(?:{pattern})(?![\p{{L}}\p{{N}}]|\.\d)"
+def _alone(pattern: str, start: str = r"[\d+(]", sequel: str = r"\z") -> str:
+    """Only where the match is no part of a longer word or dotted number, though a `sequel` may follow at once.
+
+    Its `start` rules out most places cheaply.
+    """
+    return rf"(?={start})(?<![\p{{L}}\p{{N}}])(?<!\d\.)(?:{pattern})(?:(?={sequel})|(?![\p{{L}}\p{{N}}]|\.\d))"
 
 
 # A value is of the first kind that it is valid as. A long number that fails the card checksum may still be an account.
@@ -294,6 +326,7 @@ KINDS = (
     _long_number("account", lambda value: _luhn_remainder(_decimals(value)) != 0),
     _ip_address(),
     _date(),
+    _day_first_date(),
     _social_security_number(),
     _phone(),
 )

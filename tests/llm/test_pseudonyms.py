@@ -17,11 +17,13 @@ VALUES = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"],
     "account": ["4111111111111112"],
     "ip": ["192.0.2.44", "10.255.100.9"],
-    "date": ["1984-02-29", "29.02.1984", "02/29/1984"],
+    "date": ["1984-02-29", "29.02.1984", "02/29/1984", "1984-02-29T08:30:00Z"],
+    "day_first_date": ["24/12/2031", "13/01/1900", "31/12/2099", "29/02/1984"],
     "ssn": ["078-05-1120"],
     "phone": ["+1 (202) 555-0143", "202-555-0143", "+44 20 7946 0958", "+442079460958"],
 }
-INVALID = "2023-02-30 13/13/2020 1850-01-01 300.1.1.1 1.2.3.4.5 666-12-3456 123456 x4111111111111111".split()
+INVALID = """2023-02-30 13/13/2020 1850-01-01 31/04/2020 29/02/1900 24/12/2100 2020-01-01Text
+    300.1.1.1 1.2.3.4.5 666-12-3456 123456 x4111111111111111""".split()
 
 
 def scrubbed(spark, texts, key=KEY, inverse=False) -> list:
@@ -71,6 +73,7 @@ def test_equal_values_stay_linked_across_documents_and_layouts(spark, replaced):
     assert new["4111 1111 1111 1111"].replace(" ", "") == new["4111111111111111"]
     assert new["DE89 3704 0044 0532 0130 00"].replace(" ", "") == new["DE89370400440532013000"]
     assert new["29.02.1984"].split(".")[::-1] == new["1984-02-29"].split("-")
+    assert new["1984-02-29T08:30:00Z"] == new["1984-02-29"] + "T08:30:00Z"
     assert re.sub(r"\D", "", new["+1 (202) 555-0143"]) == "1" + new["202-555-0143"].replace("-", "")
     long = prose(30_000, 0)
     (row,) = scrubbed(spark, [f"{long} ({'; '.join(new)}). Again {VALUES['ip'][0]}."])
