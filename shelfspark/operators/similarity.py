@@ -5,11 +5,16 @@ only its few smallest holders: whoever else holds it can be no more similar thro
 held by millions of works thus costs as little per work as one held by two.
 
 That is exact, but the number of subsets grows fast with the number of subjects. Works with more than a few are
-therefore matched by MinHash bands, at a fixed cost per work. There a neighbour may be missed; similarities are exact.
+therefore compared with everything that shares one of their MinHash bands. There a neighbour is missed with at most
+`MISS_CHANCE`, however crowded the bands are; similarities are exact.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
 from math import ceil, log
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +29,7 @@ from shelfspark.operators.frames import (
     spread,
     top_per_group,
 )
+from shelfspark.session import shuffle_partitions
 
 NEIGHBOURS = 5
 MIN_SIMILARITY = 0.6
@@ -32,6 +38,11 @@ MAX_ENUMERATED_SUBJECTS = 7
 MISS_CHANCE = 1e-5
 BUCKET_SIZE = 256
 
+_SUBJECTS_AT_ONCE = 4096
+
+# For each mention of a subject in a block: the profile's position there, and the subject's hash.
+Mentions = tuple[np.ndarray, np.ndarray]
+
 
 def similar_works(api: DataFrame, neighbours: int = NEIGHBOURS, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Up to `neighbours` other documents per document, the most similar first."""
@@ -107,10 +118,10 @@ def _through_subsets(profiles: DataFrame, keep: int, min_similarity: float) -> D
 
 
 def band_buckets(profiles: DataFrame, is_long: Column, min_similarity: float) -> DataFrame:
-    """Lists of about `BUCKET_SIZE` profiles at most that agree in one band and include a long one.
+    """Pairs of blocks, `bucket` and `others`, of about `BUCKET_SIZE` profiles at most that agree in one band.
 
-    A crowded bucket is split at random, and differently in every band. Its members are alike, so each part still offers
-    good neighbours, and the bands that hold rarer subjects supply the closest.
+    A block of long profiles meets every block of its band, in both orders, so a crowd loses no pair and its quadratic
+    cost is spread over many tasks. Two blocks of short profiles need not meet, as their subsets match them exactly.
     """
 
     def least_hash(seed: Column) -> Column:
@@ -120,26 +131,82 @@ def band_buckets(profiles: DataFrame, is_long: Column, min_similarity: float) ->
     bands = F.transform(numbers, lambda band: F.xxhash64(least_hash(band), least_hash(-band)))
     hashed = evaluate_once(spread(profiles), hashes=F.transform("shared", lambda subject: F.xxhash64(subject)))
     banded = hashed.withColumn("is_long", is_long).withColumn("band", F.explode(bands))
-    crowds = banded.groupBy("band").agg(F.count("*").alias("crowd"), F.max("is_long").alias("has_long"))
-    part = F.pmod(F.xxhash64("band", "profile"), F.ceil(F.col("crowd") / BUCKET_SIZE))
-    together = lookup(multiplied(banded), crowds, "band").where("has_long AND (crowd > 1 OR size(members) > 1)")
-    bucket = F.collect_list(F.struct("profile", "size", "hashes", "members"))
-    return together.groupBy("band", part).agg(bucket.alias("bucket")).select("bucket")
+    crowds = (
+        banded.groupBy("band")
+        .agg(
+            F.ceil(F.count_if("is_long") / BUCKET_SIZE).alias("long_blocks"),
+            F.ceil(F.count_if(~F.col("is_long")) / BUCKET_SIZE).alias("short_blocks"),
+            F.sum(F.size("members")).alias("works"),
+        )
+        .where("long_blocks > 0 AND works > 1")
+    )
+    # Long blocks are numbered from 0 upwards, and short ones from -1 downwards.
+    lot = F.xxhash64("band", "profile")
+    block = F.when(F.col("is_long"), F.pmod(lot, "long_blocks")).otherwise(-1 - F.pmod(lot, "short_blocks"))
+    first_partner = F.when(F.col("block") >= 0, -F.col("short_blocks")).otherwise(0)
+    entry = F.struct(F.sort_array("members").alias("members"), "profile", "size", "hashes")
+    blocks = materialize(
+        lookup(multiplied(banded), multiplied(crowds), "band", "inner")
+        .groupBy("band", "long_blocks", "short_blocks", block.alias("block"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("bucket"))
+    )
+    copies = spread(blocks).withColumn("partner", F.explode(F.sequence(first_partner, F.col("long_blocks") - 1)))
+    pair = ["band", "block", "partner"]
+    sides = copies.select(*pair, "bucket"), copies.select("band", "partner", "block", "bucket").toDF(*pair, "others")
+    # A pair of blocks costs far more than its size suggests, so these partitions must not be merged.
+    own, others = (side.repartition(shuffle_partitions(profiles.sparkSession), *pair) for side in sides)
+    return own.join(multiplied(others), pair)
 
 
 def _through_bands(profiles: DataFrame, is_long: Column, keep: int, min_similarity: float) -> DataFrame:
-    """Each profile's best few in each of its buckets. Profiles too short to resemble a long one take no part."""
+    """Each profile's best few in each block that it meets. Profiles too short to resemble a long one take no part."""
 
-    def ranked(other: Column) -> Column:
-        common = F.size(F.array_intersect("own.hashes", other["hashes"]))
-        similarity = _jaccard(common, F.col("own.size"), other["size"])
-        return F.struct((-similarity).alias("negated"), F.sort_array(other["members"]).alias("members"))
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_best_in_blocks(batch, keep, min_similarity) for batch in batches if batch.num_rows)
 
     within_reach = profiles.where(F.size("shared") / (MAX_ENUMERATED_SUBJECTS + 1) >= min_similarity)
-    similar = F.filter(F.transform("bucket", ranked), lambda other: -other["negated"] >= min_similarity)
     return (
         band_buckets(within_reach, is_long, min_similarity)
-        .withColumn("own", F.explode("bucket"))
-        .select("own.profile", F.inline(F.slice(F.sort_array(similar), 1, keep)))
-        .select("profile", F.explode("members").alias("similar_doc_id"), (-F.col("negated")).alias("similarity"))
+        .select("bucket", "others")
+        .mapInArrow(compare, profiles.select("profile", "members", F.lit(0.0).alias("similarity")).schema)
+        .select("profile", F.explode("members").alias("similar_doc_id"), "similarity")
     )
+
+
+def _best_in_blocks(pairs: pa.RecordBatch, keep: int, min_similarity: float) -> pa.RecordBatch:
+    """Compare each pair of blocks in full. Blocks are in the order of their members, so ties go to the least id."""
+    found = []
+    for (start, sizes, own), (other_start, other_sizes, other) in zip(*map(_unpacked, pairs.columns)):
+        common = _common_counts(own, other, (len(sizes), len(other_sizes)))
+        similarities = common / (sizes[:, None] + other_sizes - common)
+        nearest = np.argsort(-similarities, axis=1, kind="stable")[:, :keep]
+        best = np.take_along_axis(similarities, nearest, axis=1)
+        similar = best >= min_similarity
+        found.append((start + similar.nonzero()[0], other_start + nearest[similar], best[similar]))
+    rows, partners, values = map(np.concatenate, zip(*found))
+    profiles, members = pairs["bucket"].flatten().field("profile"), pairs["others"].flatten().field("members")
+    return pa.record_batch([profiles.take(rows), members.take(partners), values], ["profile", "members", "similarity"])
+
+
+def _unpacked(blocks: pa.ListArray) -> Iterator[tuple[int, np.ndarray, Mentions]]:
+    """Per block: where its profiles start among those of all blocks, their sizes, and their mentions of subjects."""
+    profiles = blocks.flatten()
+    sizes, hashes = profiles.field("size").to_numpy(), profiles.field("hashes")
+    subjects, lengths = hashes.flatten().to_numpy(), hashes.value_lengths().to_numpy()
+    offsets = np.append(0, lengths.cumsum())
+    for start, end in pairwise(np.append(0, blocks.value_lengths().to_numpy().cumsum())):
+        holders = np.arange(end - start).repeat(lengths[start:end])
+        yield start, sizes[start:end], (holders, subjects[offsets[start] : offsets[end]])
+
+
+def _common_counts(own: Mentions, other: Mentions, shape: tuple[int, int]) -> np.ndarray:
+    """How many subjects each profile of one block shares with each of another, as a product of incidence matrices."""
+    holders = np.concatenate([own[0], shape[0] + other[0]])
+    subjects, numbers = np.unique(np.concatenate([own[1], other[1]]), return_inverse=True)
+    common = np.zeros(shape)
+    for start in range(0, len(subjects), _SUBJECTS_AT_ONCE):
+        end = min(start + _SUBJECTS_AT_ONCE, len(subjects))
+        holds, within = np.zeros((sum(shape), end - start), np.float32), (numbers >= start) & (numbers < end)
+        holds[holders[within], numbers[within] - start] = 1
+        common += holds[: shape[0]] @ holds[shape[0] :].T
+    return common

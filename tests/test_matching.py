@@ -6,6 +6,7 @@ from itertools import pairwise
 import pytest
 
 from shelfspark.operators import fuzzy_titles, similarity
+from shelfspark.operators.frames import materialize
 from shelfspark.operators.graphs import connected_components
 from shelfspark.plans import analytics
 from tests.brute_force import Expected, grouped, subjects_of
@@ -44,7 +45,7 @@ def test_similar_works_among_dense_sets_of_every_size(spark, tmp_path, neighbour
     assert_true_neighbours(result, data_dir, neighbours, min_similarity)
 
 
-def test_long_overlapping_lists_cost_linear_work_and_keep_their_neighbours(spark, tmp_path, monkeypatch):
+def test_long_overlapping_lists_come_in_small_blocks_and_keep_their_neighbours(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(similarity, "BUCKET_SIZE", 16)
     rng, buckets, band_buckets = random.Random(3), [], similarity.band_buckets
     monkeypatch.setattr(similarity, "band_buckets", lambda *args: buckets.append(band_buckets(*args)) or buckets[-1])
@@ -56,6 +57,20 @@ def test_long_overlapping_lists_cost_linear_work_and_keep_their_neighbours(spark
     assert buckets[0].selectExpr("max(size(bucket))").first()[0] < 3 * 16
 
 
+def test_pairs_are_found_inside_a_crowd_that_shares_only_hot_subjects(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(similarity, "BUCKET_SIZE", 2)
+    rng, hot = random.Random(7), [f"hot {n}" for n in range(40)]
+    # Every subject is frequent, so all bands are crowded, though two works share only one or two on average.
+    crowd = [rng.sample(hot, 8) for _ in range(1000)]
+    long_twins = [subjects[:6] + rng.sample(sorted(set(hot) - set(subjects)), 2) for subjects in crowd[:100]]
+    short_twins = [subjects[:5] for subjects in crowd[100:200]]
+    works = [dict(doc_id=n, subjects=subjects) for n, subjects in enumerate(crowd + long_twins + short_twins)]
+    data_dir = write_tables(tmp_path, stored_api=works)
+    result = materialize(analytics.similar_works(spark, data_dir))
+    assert result.where("abs(doc_id - similar_doc_id) = 1000").count() == 400
+    assert_true_neighbours(result, data_dir)
+
+
 def test_a_wave_writes_only_the_lists_that_it_reaches(spark, tmp_path):
     chain = [dict(doc_id=n, title=f"T{n}", author=f"A{n}, A{n + 1}") for n in range(5)]
     chain += [dict(doc_id=100 + n, title="unsold", author=f"loner {n}") for n in range(50)]
