@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import pytest
 
-from shelfspark.operators import fuzzy_titles, similarity
+from shelfspark.operators import fuzzy_titles, similarity, word_overlap
 from shelfspark.operators.frames import materialize
 from shelfspark.operators.graphs import connected_components
 from shelfspark.plans import analytics
@@ -71,6 +71,19 @@ def test_pairs_are_found_inside_a_crowd_that_shares_only_hot_subjects(spark, tmp
     assert_true_neighbours(result, data_dir)
 
 
+def test_all_titles_that_share_most_words_are_paired(spark, monkeypatch):
+    monkeypatch.setattr(word_overlap, "BLOCK_SIZE", 2)
+    rng = random.Random(8)
+    left, right = ([rng.sample("abcdefghijklmnopqrst", rng.randint(1, 18)) for _ in range(200)] for _ in range(2))
+    pairs = [
+        dict(left_id=left_id, right_id=right_id, overlap=len({*own} & {*other}) / len({*own, *other}))
+        for left_id, own in enumerate(left)
+        for right_id, other in enumerate(right)
+    ]
+    sides = (frame(spark, "id BIGINT, words ARRAY<STRING>", enumerate(side)) for side in (left, right))
+    assert_same_rows(word_overlap.sharing_most_words(*sides), [pair for pair in pairs if pair["overlap"] >= 0.5])
+
+
 def test_a_wave_writes_only_the_lists_that_it_reaches(spark, tmp_path):
     chain = [dict(doc_id=n, title=f"T{n}", author=f"A{n}, A{n + 1}") for n in range(5)]
     chain += [dict(doc_id=100 + n, title="unsold", author=f"loner {n}") for n in range(50)]
