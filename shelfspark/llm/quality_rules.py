@@ -12,7 +12,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.llm.columns import let, record, total, whole_text, with_fields
+from shelfspark.llm.columns import ascii_lower, let, record, total, whole_text, with_fields
 
 # The most frequent words of each language.
 COMMON_WORDS = {
@@ -38,6 +38,9 @@ CHARACTER_CLASSES = {
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOLS = "#*$%&|<>"
 _SHARDS = 5
+_NO_LANGUAGE = ["", "mis", "mul", "und", "unknown", "zxx"]
+_PROSE_CLASSES = ("letter", "space", "punctuation")
+_LEAST_PROSE_SHARE = 0.75
 
 
 @dataclass(frozen=True)
@@ -60,7 +63,10 @@ class Limits:
 
 @dataclass(frozen=True)
 class Reference:
-    """Ordinary prose in one language. The last share of each histogram is that of everything not listed."""
+    """Ordinary prose in one language. The last share of each histogram is that of everything not listed.
+
+    `words` is empty for a language without a list of common words.
+    """
 
     lang: str
     words: Sequence[str]
@@ -71,21 +77,25 @@ class Reference:
 def fit_references(
     docs: DataFrame, common_words: Mapping[str, Sequence[str]] = COMMON_WORDS, limits: Limits = Limits()
 ) -> list[Reference]:
-    """Learn a reference for each listed language from all texts with that `lang` and at least `min_words` words.
+    """Learn a reference for each language that occurs, from all its texts with at least `min_words` words.
 
     The corpus may be dirty. Texts are dealt into shards by their hash, and every share is the median over the shards,
     so a flood of copies spoils only the one that it lands in. Class shares are medians within a shard too. A language
-    with too few distinct texts to reach most shards gets no reference.
+    with too few distinct texts to reach most shards gets no reference. A label without a word list may hold nothing but
+    junk, so only its texts that are mostly small or caseless letters, spaces and punctuation count.
     """
     width = max(map(len, common_words.values()))
     own_words = F.create_map(*(F.lit(part) for lang, words in common_words.items() for part in (lang, list(words))))
-    listed = docs.where(F.col("lang").isin(*common_words)).select("lang", whole_text("text").alias("text"))
-    word_counts = let(own_words[F.col("lang")], lambda own: _word_counts(_tally(_words("text"), common_words), own))
-    profiles = with_fields(listed, record(words=word_counts, classes=_shares(_class_counts(F.col("text")))))
+    own_words = F.coalesce(F.try_element_at(own_words, F.col("lang")), F.array().cast("ARRAY<STRING>"))
+    labelled = docs.select(_language().alias("lang"), whole_text("text").alias("text")).dropna(subset="lang")
+    word_counts = let(own_words, lambda own: _word_counts(_tally(_words("text"), common_words), own))
+    profiles = with_fields(labelled, record(words=word_counts, classes=_shares(_class_counts(F.col("text")))))
+    prose_share = sum(F.get("classes", list(CHARACTER_CLASSES).index(name)) for name in _PROSE_CLASSES)
 
     classes, words = range(len(CHARACTER_CLASSES) + 1), range(width + 1)
     shards = (
         profiles.where(total(F.col("words")) >= max(limits.min_words, 1))
+        .where(F.col("lang").isin(*common_words) | (prose_share >= _LEAST_PROSE_SHARE))
         .groupBy("lang", F.pmod(F.xxhash64("text"), F.lit(_SHARDS)))
         .agg(
             _shares(F.array(*(F.sum(F.get("words", i)) for i in words))).alias("words"),
@@ -99,7 +109,7 @@ def fit_references(
         _shares(F.array(*(F.median(F.get("classes", i)) for i in classes))).alias("classes"),
     )
     fitted = sorted(medians.where(2 * F.col("shards") > _SHARDS).collect())
-    return [Reference(row.lang, common_words[row.lang], row.words, row.classes) for row in fitted]
+    return [Reference(row.lang, common_words.get(row.lang, []), row.words, row.classes) for row in fitted]
 
 
 def judge(docs: DataFrame, references: Sequence[Reference], limits: Limits = Limits()) -> DataFrame:
@@ -109,12 +119,12 @@ def judge(docs: DataFrame, references: Sequence[Reference], limits: Limits = Lim
     - `n_repeat_words`: words within any window that occurs twice or more.
     - `base_failed`: there are too few words, or too many of them repeat.
     - `nearest_lang`, `character_distance`, `word_distance`: the reference that fits best, and how far off it is.
-    - `kept`: the base rules pass and some reference is near enough, so a wrong or null `lang` does no harm. Only the
-      base rules apply where `lang` names a language without a reference, or if there is no reference at all.
+    - `kept`: the base rules pass and some reference is near enough, so a wrong or null `lang` does no harm. Where
+      `lang` names a language without fitted common words, character classes alone decide and `word_distance` is null.
+      Only the base rules apply if there is no reference at all.
 
     A null or empty text has zero counts and null distances, and fails. Each row is judged alone, repeated ones alike.
     """
-    has_reference = F.col("lang").isNull() | F.col("lang").isin([reference.lang for reference in references])
 
     def measure(text: Column, words: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
@@ -132,7 +142,7 @@ def judge(docs: DataFrame, references: Sequence[Reference], limits: Limits = Lim
         counts = {name: found[name].cast("long") for name in names}
         repeats_too_much = 100 * counts["n_repeat_words"] > limits.max_repeat_percent * counts["n_words"]
         base_failed = (counts["n_words"] < limits.min_words) | repeats_too_much
-        diverges = has_reference & F.coalesce(found["nearest"]["strain"] > 1, F.lit(False))
+        diverges = F.coalesce(found["nearest"]["strain"] > 1, F.lit(False))
         nearest = {name: found["nearest"][name] for name in ("nearest_lang", "character_distance", "word_distance")}
         return record(**counts, base_failed=base_failed, kept=~base_failed & ~diverges, **nearest)
 
@@ -174,15 +184,27 @@ def _nearest(text: Column, words: Column, references: Sequence[Reference], limit
         distances = record(
             lang=reference["lang"],
             characters=jensen_shannon_distance(profile["classes"], reference["class_shares"]),
-            words=jensen_shannon_distance(word_shares, reference["word_shares"]),
+            words=F.when(profile["by_words"], jensen_shannon_distance(word_shares, reference["word_shares"])),
         )
         return let(distances, with_strain)
 
+    def least_strained(profile: Column) -> Column:
+        # A reference without words must not excuse a text whose words can be compared.
+        usable = F.filter(known, lambda reference: ~profile["by_words"] | (F.size(reference["words"]) > 0))
+        return F.array_min(F.transform(usable, lambda reference: compare(profile, reference)))
+
     known = _as_column(references)
     tally = _tally(words, {reference.lang: reference.words for reference in references})
-    profile = record(classes=_shares(_class_counts(text)), tally=tally)
-    nearest = let(profile, lambda own: F.array_min(F.transform(known, lambda reference: compare(own, reference))))
-    return F.when(F.size(words) > 0, nearest)
+    worded = [reference.lang for reference in references if reference.words]
+    by_words = F.coalesce(_language().isin(worded), F.lit(bool(worded)))
+    profile = record(classes=_shares(_class_counts(text)), tally=tally, by_words=by_words)
+    return F.when(F.size(words) > 0, let(profile, least_strained))
+
+
+def _language() -> Column:
+    """The language that `lang` names, if any, whatever its case and region: 'en' for 'EN' and 'en-US'."""
+    primary = ascii_lower(F.regexp_extract(whole_text("lang"), r"^\s*([^-_\s]*)", 1))
+    return F.when(~primary.isin(_NO_LANGUAGE), primary)
 
 
 def _as_column(references: Sequence[Reference]) -> Column:

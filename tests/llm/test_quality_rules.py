@@ -59,10 +59,31 @@ def test_text_unlike_prose_is_rejected_and_prose_is_kept_under_any_label(spark,
     assert all(row.kept and (row.doc_id < 500 or row.nearest_lang == "de") for row in mislabelled.collect())
 
 
-def test_only_the_base_rules_apply_without_a_reference(spark, references):
+def test_only_the_base_rules_apply_without_any_reference(spark):
     rows = [(1, JUNK["shouting"]), (2, "too short")]
-    for lang, known in (("fi", references), (None, [])):
-        assert [row.doc_id for row in quality_rules.drop_rejected(documents(spark, rows, lang), known).collect()] == [1]
+    for lang in ("fi", None):
+        assert [row.doc_id for row in quality_rules.drop_rejected(documents(spark, rows, lang), []).collect()] == [1]
+
+
+def test_junk_is_rejected_under_unlisted_and_oddly_spelled_labels(spark, references):
+    labels = ["fi", "it", "EN", "en-US", "und", ""]
+    rows = enumerate([prose(300, 77), JUNK["symbols"], JUNK["shouting"], "too short"])
+    docs = documents(spark, rows).withColumn("lang", F.explode(F.lit(labels)))
+    kept = quality_rules.drop_rejected(docs, references).select("doc_id", "lang").collect()
+    assert len(kept) == len(labels)
+    assert_same_bag(kept, [(0, label) for label in labels])
+
+
+def test_a_language_without_a_word_list_gets_a_reference_of_its_own(spark):
+    # Made up for the test: a language with far fewer spaces than the listed ones, and a label that holds only junk.
+    compounds = [(i, re.sub("(?<=[^o]) ", "", prose(900, i))) for i in range(40)]
+    unlisted = documents(spark, [*compounds, (40, JUNK["symbols"]), (41, JUNK["shouting"])], "fi")
+    shouted = documents(spark, [(100 + i, prose(300, i).upper()) for i in range(40)], "xx")
+    docs = unlisted.union(shouted).union(documents(spark, [(200, JUNK["keywords"])], "en-US"))
+    fitted = quality_rules.fit_references(clean_corpus(spark).union(docs))
+    assert [(each.lang, bool(each.words)) for each in fitted] == [("de", True), ("en", True), ("fi", False)]
+    kept = quality_rules.judge(docs, fitted).where("kept").select("doc_id", "nearest_lang", "word_distance")
+    assert_same_bag(kept.collect(), [(i, "fi", None) for i in range(40)])
 
 
 def test_a_flood_of_copies_does_not_become_the_reference(spark, references):
