@@ -3,8 +3,11 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
@@ -12,6 +15,9 @@ from pyspark.sql.types import StructType
 
 from shelfspark.sources.folders import scratch_folder
 
+# How much input `map_rows` turns into Python objects at a time.
+SLICE_BYTES = 2**19
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, any share of which may have the same key, to a table with few rows per key.
@@ -122,15 +128,19 @@ def map_rows(rows: DataFrame, function: Callable, inputs: Sequence[str], keep: S
     """The `keep` columns plus one, declared by `output`, that holds `function(*inputs)` of each row.
 
     Rows reach Python in Arrow batches, and inputs that aren't kept never travel back. Unlike a scalar UDF, the call
-    cannot be copied into a filter and run twice.
+    cannot be copied into a filter and run twice. Inputs are text or binary. As Python objects they and the results take
+    several times their size, so a batch is worked off in slices of whole rows, about `SLICE_BYTES` each.
     """
     (added,) = StructType.fromDDL(output)
     arrow_type = to_arrow_type(added.dataType)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = list(map(function, *(batch.column(name).to_pylist() for name in inputs)))
-            yield batch.select(list(keep)).append_column(added.name, pa.array(values, arrow_type))
+            ends = np.cumsum(sum(pc.binary_length(batch.column(name)).fill_null(0).to_numpy() for name in inputs))
+            for start, end in pairwise([0, *np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1, len(batch)]):
+                part = batch[start:end]
+                values = map(function, *(part.column(name).to_pylist() for name in inputs))
+                yield part.select(list(keep)).append_column(added.name, pa.array(list(values), arrow_type))
 
     schema = StructType([*(rows.schema[name] for name in keep), added])
     return rows.select(*dict.fromkeys([*keep, *inputs])).mapInArrow(apply, schema)
