@@ -11,6 +11,7 @@ from shelfspark.operators import crawls, pages, search_responses
 from shelfspark.operators.crawls import CrawlWalk
 from shelfspark.operators.frames import cached, spread
 from shelfspark.operators.search_responses import DOCS_PER_RESPONSE
+from shelfspark.session import SMALL_ARROW_BATCHES, session_settings
 from shelfspark.sources.inputs import read_input
 from shelfspark.sources.tables import Store
 
@@ -76,7 +77,8 @@ def scrape_catalog(
     listings, details = (spread(read_input(spark, data_dir, table).where(may_belong)) for table in _PAGE_TABLES)
     store, walk = Store(spark, out_dir), CrawlWalk(started, listings)
     records = walk.records(details)
-    saved = store.save_all({SCRAPED_RECORDS: records, "lost_crawls": walk.lost()})
+    with session_settings(spark, SMALL_ARROW_BATCHES):
+        saved = store.save_all({SCRAPED_RECORDS: records, "lost_crawls": walk.lost()})
     store.report("scrape_catalog", {"lost_crawls": saved["lost_crawls"].count()})
     return saved[SCRAPED_RECORDS]
 
@@ -84,7 +86,8 @@ def scrape_catalog(
 def repair_from_detail_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the shop records with prices checked against their detail pages, and lost titles and stock filled in."""
     repaired = _walk(spark, data_dir).repaired_records(spread(read_input(spark, data_dir, "detail_pages")))
-    return Store(spark, out_dir).save("repaired_records", repaired)
+    with session_settings(spark, SMALL_ARROW_BATCHES):
+        return Store(spark, out_dir).save("repaired_records", repaired)
 
 
 def listing_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,46 @@
 """How much of the stored pages a Python worker holds at a time."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.operators.frames import map_rows
+from shelfspark.plans import extraction
+from tests.support import tuples, write_tables
 
 PAGES = 400
 PAGE_BYTES = 50_000
+SHOP_URL = "https://shop.example/"
+
+
+@pytest.fixture(scope="module")
+def bulky_dir(spark, tmp_path_factory) -> str:
+    """Two crawls of a shop made up for the test. Each large page has one product, and the first one's price doubles."""
+    padding, listings, details = f"<!--{'x' * PAGE_BYTES}-->", [], []
+    crumbs = '<ul class="breadcrumb"><li><a>Home</a></li><li><a>Books</a></li><li><a>Art</a></li></ul>'
+    for n in range(PAGES):
+        link, price = f"{SHOP_URL}{n // 2}", f'<p class="price_color">{8 if n == 1 else 4}.00</p>'
+        product = f'<article class="product_pod"><h3><a title="Book" href="{link}"></a></h3>{price}</article>'
+        fetch = dict(fetch_id=n, crawl_id=n % 2, status=200)
+        listings.append(fetch | dict(page_num=n // 2 + 1, url=SHOP_URL, body=padding + product))
+        details.append(fetch | dict(url=link, body=padding + crumbs))
+    ends = [dict(fetch_id=PAGES + n, crawl_id=n, page_num=PAGES // 2 + 1, url=SHOP_URL, status=404) for n in (0, 1)]
+    crawls = [dict(crawl_id=n, base_url=SHOP_URL) for n in (0, 1)]
+    folder = tmp_path_factory.mktemp("bulky")
+    return write_tables(folder, crawls=crawls, listing_pages=listings + ends, detail_pages=details)
+
+
+@pytest.fixture
+def large_batches_fail(monkeypatch):
+    def checked(batches):
+        for batch in batches:
+            if batch.nbytes > 4 * 2**20:
+                raise MemoryError(f"a worker was sent {batch.nbytes} bytes at once")
+            yield batch
+
+    def checking_map_rows(rows, *arguments):
+        return map_rows(rows.mapInArrow(checked, rows.schema), *arguments)
+
+    monkeypatch.setattr("shelfspark.operators.pages.map_rows", checking_map_rows)
 
 
 def test_a_batch_is_not_held_as_python_objects_all_at_once(spark):
@@ -24,3 +59,9 @@ def test_a_batch_is_not_held_as_python_objects_all_at_once(spark):
     rows = map_rows(pages, results_held, ["body"], ["id"], "held BIGINT").collect()
     assert [row.id for row in rows] == list(range(PAGES))
     assert max(row.held for row in rows) < 20
+
+
+def test_scraping_reads_listings_and_details_in_small_batches(spark, bulky_dir, large_batches_fail):
+    settings = spark.conf.getAll
+    assert tuples(extraction.scrape_catalog(spark, bulky_dir).select("category")) == [("Art",)] * PAGES
+    assert spark.conf.getAll == settings
