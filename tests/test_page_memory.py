@@ -65,3 +65,8 @@ def test_scraping_reads_listings_and_details_in_small_batches(spark, bulky_dir,
     settings = spark.conf.getAll
     assert tuples(extraction.scrape_catalog(spark, bulky_dir).select("category")) == [("Art",)] * PAGES
     assert spark.conf.getAll == settings
+
+
+def test_price_levels_count_every_page_in_small_batches(spark, bulky_dir, large_batches_fail):
+    levels = extraction.shop_price_levels(spark, bulky_dir)
+    assert tuples(levels.select("crawl_id", "products")) == [(0, PAGES // 2), (1, PAGES // 2)]
