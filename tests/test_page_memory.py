@@ -70,3 +70,7 @@ def test_scraping_reads_listings_and_details_in_small_batches(spark, bulky_dir,
 def test_price_levels_count_every_page_in_small_batches(spark, bulky_dir, large_batches_fail):
     levels = extraction.shop_price_levels(spark, bulky_dir)
     assert tuples(levels.select("crawl_id", "products")) == [(0, PAGES // 2), (1, PAGES // 2)]
+
+
+def test_crawls_are_compared_in_small_batches(spark, bulky_dir, large_batches_fail):
+    assert tuples(extraction.crawl_diff(spark, bulky_dir)) == [(1, f"{SHOP_URL}0", 0, "repriced", "Book", 4.0, 8.0)]
