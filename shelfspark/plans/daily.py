@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.feeds import API, FEEDS, SHOP, Feed
 from shelfspark.operators import crawls, search_responses
-from shelfspark.operators.frames import lookup, union_all
+from shelfspark.operators.frames import union_all
 from shelfspark.operators.metrics import build_snapshot, flatten_snapshot
 from shelfspark.operators.search_responses import ALL_SUBJECTS, DOCS_PER_RESPONSE
 from shelfspark.plans import extraction
@@ -256,11 +256,14 @@ def daily_run_next_day(
     def traced(feed: Feed) -> DataFrame:
         origins = union_all([_origins(first, feed, 1), _origins(second, feed, 2)])
         documents = second.collections.read(feed).join(left_by_first[feed], "doc_id", "left")
-        documents = lookup(documents, origins, "first_seq")
+        changed = ~F.struct(*feed.fields).eqNullSafe(F.col("content"))
+        # No stored document has a `first_seq`; `scatter` keeps them from all meeting in the task for null.
+        documents = documents.withColumns({"changed": changed, "scatter": F.coalesce("first_seq", "doc_id")})
+        documents = documents.join(origins.withColumn("scatter", F.col("first_seq")), ["scatter", "first_seq"], "left")
         return documents.withColumn("origin_id", F.coalesce("origin_id", "doc_id")).select(
             F.lit(feed.collection).alias("collection"),
             *(F.zeroifnull(name).alias(name) for name in ("added_run", "origin_id", "origin_page", "origin_pos")),
-            (~F.struct(*feed.fields).eqNullSafe(F.col("content"))).alias("changed"),
+            "changed",
             *feed.fields,
         )
 

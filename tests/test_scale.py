@@ -13,6 +13,7 @@ from shelfspark.operators.frames import lookup
 from shelfspark.operators.ordered import ROWS_PER_SLICE_SETTING
 from shelfspark.session import session_settings
 from shelfspark.sources.inputs import read_input
+from tests.support import write_tables
 
 ROWS = 300_000
 
@@ -94,6 +95,14 @@ def test_a_small_staged_batch_is_applied_without_shuffling_the_documents(spark,
         assert tuple(staged.agg(*upsert.load_counts()).first()) == (30, 11, 11, 10, 21, ROWS + 10)
 
 
+def test_tracing_origins_spreads_the_stored_documents(spark, tmp_path):
+    stored = [dict(doc_id=n, title=f"Book {n}") for n in range(2000)]
+    data_dir = write_tables(tmp_path, stored_api=stored, stored_scraped=stored)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, settings):
+        assert busiest_task_share(jobs()["daily_run_next_day"](spark, data_dir)) < 0.2
+
+
 @pytest.mark.parametrize(
     "name",
     [
