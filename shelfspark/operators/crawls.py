@@ -10,7 +10,6 @@ from shelfspark.functions.text import UNKNOWN, WHITE_SPACE, empty_to_null, trim_
 from shelfspark.operators.frames import lookup, materialize, top_per_group, union_all
 from shelfspark.operators.ordered import Ordering, following, previous
 from shelfspark.operators.pages import latest_categories, latest_details, latest_listings, listing_order, products_of
-from shelfspark.session import SMALL_ARROW_BATCHES, session_settings
 
 RECORD_ORDER = ("crawl_id", "page_num", "item_pos")
 
@@ -27,8 +26,7 @@ class CrawlWalk:
 
     def __init__(self, crawls: DataFrame, listing_fetches: DataFrame):
         self.crawls = crawls
-        with session_settings(crawls.sparkSession, SMALL_ARROW_BATCHES):
-            self.pages = materialize(latest_listings(listing_fetches.where(F.col("page_num") >= 1)))
+        self.pages = latest_listings(listing_fetches.where(F.col("page_num") >= 1))
         self.stops = materialize(_find_stops(crawls, self.pages))
 
     def outcomes(self) -> DataFrame:

@@ -14,7 +14,8 @@ from shelfspark.functions.markup import Page, Selector, selector
 from shelfspark.functions.numbers import parse_price, rating_from_words
 from shelfspark.functions.text import UNKNOWN, WHITE_SPACE
 from shelfspark.functions.urls import is_absolute, resolve_url
-from shelfspark.operators.frames import last_per_group, map_rows
+from shelfspark.operators.frames import last_per_group, map_rows, materialize
+from shelfspark.session import SMALL_ARROW_BATCHES, session_settings
 
 # Where the shop's markup keeps each field.
 PRODUCT = selector("article.product_pod")
@@ -31,6 +32,15 @@ _PRODUCTS = """products ARRAY<STRUCT<
 >>"""
 
 
+def parse_now(parsed: DataFrame) -> DataFrame:
+    """Materialize rows that come from parsing pages, with only a few of the pages in a Python worker at a time.
+
+    Spark reads the size of Arrow batches from the session when a plan runs, so a lazy result could not keep it small.
+    """
+    with session_settings(parsed.sparkSession, SMALL_ARROW_BATCHES):
+        return materialize(parsed)
+
+
 def parse_listings(fetches: DataFrame) -> DataFrame:
     """Every listing fetch with its raw `products` in place of its body. A failed fetch has none."""
     keep = ["fetch_id", "crawl_id", "page_num", "url", "fetched_at", "status"]
@@ -38,8 +48,9 @@ def parse_listings(fetches: DataFrame) -> DataFrame:
 
 
 def latest_listings(fetches: DataFrame) -> DataFrame:
-    """The last fetch of each page of each crawl, even if it failed, with its raw `products`."""
-    return last_per_group(parse_listings(fetches), ["crawl_id", "page_num"], "fetch_id", ["url", "status", "products"])
+    """The last fetch of each page of each crawl, even if it failed, with its raw `products`. Parsed at once."""
+    fields = ["url", "status", "products"]
+    return parse_now(last_per_group(parse_listings(fetches), ["crawl_id", "page_num"], "fetch_id", fields))
 
 
 def products_of(listings: DataFrame) -> DataFrame:

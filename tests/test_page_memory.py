@@ -74,3 +74,15 @@ def test_price_levels_count_every_page_in_small_batches(spark, bulky_dir, large_
 
 def test_crawls_are_compared_in_small_batches(spark, bulky_dir, large_batches_fail):
     assert tuples(extraction.crawl_diff(spark, bulky_dir)) == [(1, f"{SHOP_URL}0", 0, "repriced", "Book", 4.0, 8.0)]
+
+
+def test_products_are_listed_in_small_batches(spark, bulky_dir, large_batches_fail):
+    settings = spark.conf.getAll
+    products = extraction.listing_products(spark, bulky_dir)
+    assert spark.conf.getAll == settings
+    assert tuples(products.select("price")) == [(4.0,)] * (PAGES - 1) + [(8.0,)]
+
+
+def test_title_collisions_are_found_in_small_batches(spark, bulky_dir, large_batches_fail):
+    collisions = extraction.title_collisions(spark, bulky_dir).select("crawl_id", "title", "products")
+    assert tuples(collisions) == [(0, "Book", PAGES // 2), (1, "Book", PAGES // 2)]
