@@ -92,9 +92,9 @@ def latest_details(fetches: DataFrame) -> DataFrame:
 
 
 def select_links(pages: DataFrame, css: str) -> DataFrame:
-    """Text and link of every element of any site's `html` that matches a selector."""
+    """Text and link of every element of any site's `html` that matches a selector. Parsed at once."""
     output = "links ARRAY<STRUCT<link_text: STRING, href: STRING, link_url: STRING>>"
-    found = map_rows(pages, partial(_read_links, selector(css)), ["url", "html"], ["page_id"], output)
+    found = parse_now(map_rows(pages, partial(_read_links, selector(css)), ["url", "html"], ["page_id"], output))
     links = found.select("page_id", F.posexplode("links").alias("index", "link"))
     return links.select("page_id", (F.col("index") + 1).alias("match_pos"), "link.*")
 

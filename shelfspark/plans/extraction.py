@@ -98,7 +98,7 @@ def listing_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detail_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category in the breadcrumb of the last fetch of each detail page; 'unknown' if that failed or has none."""
-    return pages.latest_categories(spread(read_input(spark, data_dir, "detail_pages")))
+    return pages.parse_now(pages.latest_categories(spread(read_input(spark, data_dir, "detail_pages"))))
 
 
 def extract_by_selector(spark: SparkSession, data_dir: str, selector: str = "nav li a") -> DataFrame:

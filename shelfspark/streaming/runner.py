@@ -4,7 +4,7 @@ A job returns a `DataStreamWriter` that knows its checkpoint. Start it with any
 it to `run_until_drained`.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfspark.operators.frames import cached, matching
 from shelfspark.schemas import MESSAGE_ID
-from shelfspark.session import shuffle_partitions
+from shelfspark.session import session_settings, shuffle_partitions
 from shelfspark.sources.tables import FoldedTable, Store
 
 Apply = Callable[[DataFrame, str], None]
@@ -29,11 +29,16 @@ class StreamingJob(Protocol):
     def writer(self, *streams: DataFrame) -> DataStreamWriter: ...
 
 
-def each_batch(stream: DataFrame, store: Store, apply: Apply) -> DataStreamWriter:
-    """Call `apply(batch, label)` for every micro-batch. Writes that carry the label are not repeated on a retry."""
+def each_batch(
+    stream: DataFrame, store: Store, apply: Apply, settings: Mapping[str, str] | None = None
+) -> DataStreamWriter:
+    """Call `apply(batch, label)` for every micro-batch. Writes that carry the label are not repeated on a retry.
+
+    The batch is computed under `settings`, whoever starts the stream.
+    """
 
     def handle(batch: DataFrame, label: str) -> None:
-        with cached(batch):
+        with session_settings(batch.sparkSession, settings or {}), cached(batch):
             if batch.count():
                 apply(batch, label)
 

@@ -12,6 +12,7 @@ from shelfspark.functions.times import epoch_seconds, time_literal
 from shelfspark.operators.frames import matching, union_all
 from shelfspark.operators.ordered import Ordering, max_before
 from shelfspark.operators.pages import parse_details, parse_listings, products_of
+from shelfspark.session import SMALL_ARROW_BATCHES
 from shelfspark.sources.tables import Store
 from shelfspark.streaming.runner import each_batch
 
@@ -48,7 +49,7 @@ class PageStream:
             "fetched_at",
             F.struct(F.col("fetch_id").alias("detail_fetch_id"), "category").alias("detail"),
         )
-        return each_batch(union_all([products, details]), self.store, self.apply)
+        return each_batch(union_all([products, details]), self.store, self.apply, SMALL_ARROW_BATCHES)
 
     def apply(self, arrivals: DataFrame, label: str) -> None:
         self._arrivals.append(arrivals.withColumn("batch", F.lit(label)), label)

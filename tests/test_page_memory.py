@@ -1,10 +1,12 @@
 """How much of the stored pages a Python worker holds at a time."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.operators.frames import map_rows
-from shelfspark.plans import extraction
+from shelfspark.plans import extraction, streams
 from tests.support import tuples, write_tables
 
 PAGES = 400
@@ -20,7 +22,7 @@ def bulky_dir(spark, tmp_path_factory) -> str:
     for n in range(PAGES):
         link, price = f"{SHOP_URL}{n // 2}", f'<p class="price_color">{8 if n == 1 else 4}.00</p>'
         product = f'<article class="product_pod"><h3><a title="Book" href="{link}"></a></h3>{price}</article>'
-        fetch = dict(fetch_id=n, crawl_id=n % 2, status=200)
+        fetch = dict(fetch_id=n, crawl_id=n % 2, fetched_at=datetime(2026, 6, 1), status=200)
         listings.append(fetch | dict(page_num=n // 2 + 1, url=SHOP_URL, body=padding + product))
         details.append(fetch | dict(url=link, body=padding + crumbs))
     ends = [dict(fetch_id=PAGES + n, crawl_id=n, page_num=PAGES // 2 + 1, url=SHOP_URL, status=404) for n in (0, 1)]
@@ -86,3 +88,21 @@ def test_products_are_listed_in_small_batches(spark, bulky_dir, large_batches_fa
 def test_title_collisions_are_found_in_small_batches(spark, bulky_dir, large_batches_fail):
     collisions = extraction.title_collisions(spark, bulky_dir).select("crawl_id", "title", "products")
     assert tuples(collisions) == [(0, "Book", PAGES // 2), (1, "Book", PAGES // 2)]
+
+
+def test_categories_are_read_in_small_batches(spark, bulky_dir, large_batches_fail):
+    categories = extraction.detail_categories(spark, bulky_dir)
+    assert tuples(categories.select("fetch_id", "category")) == [(n, "Art") for n in range(PAGES)]
+
+
+def test_links_are_selected_in_small_batches(spark, tmp_path, large_batches_fail):
+    # A large page made up for the test.
+    html = f'<!--{"x" * PAGE_BYTES}--><nav><li><a href="art">Art</a></li></nav>'
+    data_dir = write_tables(tmp_path, pages=[dict(page_id=n, url=SHOP_URL, html=html) for n in range(PAGES)])
+    links = extraction.extract_by_selector(spark, data_dir)
+    assert tuples(links.select("page_id", "link_url")) == [(n, f"{SHOP_URL}art") for n in range(PAGES)]
+
+
+def test_arriving_pages_are_paired_in_small_batches(spark, bulky_dir, large_batches_fail):
+    records = streams.stream_scrape_pages(spark, bulky_dir).select("fetch_id", "detail_fetch_id", "category")
+    assert tuples(records) == [(n, n, "Art") for n in range(PAGES)]
