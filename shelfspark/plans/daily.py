@@ -3,11 +3,11 @@
 import hashlib
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.feeds import API, FEEDS, SHOP, Feed
@@ -18,7 +18,13 @@ from shelfspark.operators.search_responses import ALL_SUBJECTS, DOCS_PER_RESPONS
 from shelfspark.plans import extraction
 from shelfspark.session import side_by_side
 from shelfspark.sources import folders
-from shelfspark.sources.collections import current_collection, load_collection, snapshot_table
+from shelfspark.sources.collections import (
+    collection_extent,
+    collection_table,
+    current_collection,
+    load_collection,
+    snapshot_table,
+)
 from shelfspark.sources.document_store import open_document_store
 from shelfspark.sources.endpoints import Endpoint
 from shelfspark.sources.tables import Store
@@ -160,7 +166,12 @@ class DailyRun:
         return {"batches": batches} | {row.topic: row.asDict() for row in self.drain.counts(batches["first"]).collect()}
 
     def _load(self, feed: Feed) -> dict:
-        return self.collections.load(feed, self.drain.records(feed, self._batches()["first"]))
+        drained = self.workspace.last_report("drain")
+        records = self.drain.records(feed, drained["batches"]["first"])
+        # The drain's count holds unless another run has drained more since.
+        if isinstance(self.collections, _OwnCollections) and drained["batches"]["end"] == self.drain.batches():
+            return self.collections.load(feed, records, arriving=drained[feed.topic]["accepted"])
+        return self.collections.load(feed, records)
 
     def _take_snapshot(self) -> dict:
         self.drain.mark_loaded(self._batches()["end"])
@@ -178,15 +189,18 @@ class _OwnCollections:
     store: Store
     data_dir: str
     seq: Column
+    _extents: dict[tuple[str, ...], Row] = field(default_factory=dict, init=False)
 
     def read(self, feed: Feed) -> DataFrame:
         return current_collection(self.store, self.data_dir, feed)
 
     def last_offset(self, feed: Feed) -> int:
-        return self.read(feed).agg(F.coalesce(F.max("last_seq"), F.lit(-1))).first()[0]
+        last_seq = self._extent(feed).last_seq
+        return -1 if last_seq is None else last_seq
 
-    def load(self, feed: Feed, records: DataFrame) -> dict[str, int]:
-        return load_collection(self.store, feed, self.read(feed), records.withColumn("seq", self.seq), old_seq="late")
+    def load(self, feed: Feed, records: DataFrame, arriving: int | None = None) -> dict[str, int]:
+        documents, records = self.read(feed), records.withColumn("seq", self.seq)
+        return load_collection(self.store, feed, documents, records, "late", self._extent(feed), arriving)
 
     def read_snapshot(self) -> DataFrame:
         return snapshot_table(self.store).read()
@@ -194,6 +208,13 @@ class _OwnCollections:
     def replace_snapshot(self, snapshot: DataFrame) -> None:
         snapshot_table(self.store).replace(snapshot)
 
+    def _extent(self, feed: Feed) -> Row:
+        """Publishing and loading both need it, so it is taken once per version of the collection."""
+        version = (feed.name, *collection_table(self.store, feed).current_parts())
+        if version not in self._extents:
+            self._extents[version] = collection_extent(self.read(feed))
+        return self._extents[version]
+
 
 def daily_catalog_run(
     spark: SparkSession,
@@ -279,9 +300,17 @@ def run_stage_counts(
 
 
 def _contents_after(run: DailyRun, feed: Feed) -> DataFrame:
-    """The documents as a run left them. They are stored with the run when first asked for, and outlast later runs."""
-    contents = run.collections.read(feed).select("doc_id", F.struct(*feed.fields).alias("content"))
-    return run.workspace.table(feed.collection).replace(contents, label="end").read()
+    """The documents as a run left them: its own copy if it has one, else the parts noted when first asked for.
+
+    Later runs write new parts and leave those as they are.
+    """
+    if (copy := run.workspace.table(feed.collection)).exists():
+        return copy.read()
+    table, report = collection_table(run.store, feed), f"parts_{feed.name}"
+    if run.workspace.last_report(report) is None:
+        run.workspace.report(report, {"parts": [part.rpartition("/")[2] for part in table.current_parts()]})
+    parts = (f"{table.path}/{name}" for name in run.workspace.last_report(report)["parts"])
+    return run.spark.read.schema(table.schema).parquet(*parts).select("doc_id", F.struct(*feed.fields).alias("content"))
 
 
 def _origins(run: DailyRun, feed: Feed, number: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark import schemas
@@ -64,18 +64,32 @@ def current_collection(store: Store, data_dir: str, feed: Feed) -> DataFrame:
     return own.read() if own.exists() else read_collection(store.spark, data_dir, feed)
 
 
+def collection_extent(documents: DataFrame) -> Row:
+    """The greatest `doc_id`, the greatest `last_seq` and the number of `documents`, from one pass."""
+    greatest = (F.max(name).alias(name) for name in ("doc_id", "last_seq"))
+    return documents.agg(*greatest, F.count("*").alias("documents")).first()
+
+
 def load_collection(
-    store: Store, feed: Feed, documents: DataFrame, records: DataFrame, old_seq: str = "refuse"
+    store: Store,
+    feed: Feed,
+    documents: DataFrame,
+    records: DataFrame,
+    old_seq: str = "refuse",
+    extent: Row | None = None,
+    arriving: int | None = None,
 ) -> dict[str, int]:
     """Upsert normalized records into `documents` and make the result the store's collection.
 
     Returns the counts of `upsert.load_counts`, which are taken during the write. Without records, a collection that
     the store has already is not written again. `in_sequence` explains `old_seq`.
+
+    A caller that knows the documents' `collection_extent`, or how many records are `arriving`, saves a pass over them.
     """
     table, counts = collection_table(store, feed), Observation()
-    greatest_id, greatest_seq, stored = documents.agg(F.max("doc_id"), F.max("last_seq"), F.count("*")).first()
+    greatest_id, greatest_seq, stored = extent or collection_extent(documents)
     changes = upsert.as_changes(in_sequence(documents, records, feed, greatest_seq, old_seq))
-    arriving = records.count()
+    arriving = records.count() if arriving is None else arriving
     compared = upsert.compare(documents, changes, feed, staged=0 < arriving < STAGED_BELOW * stored)
     if table.exists() and not arriving:
         return compared.limit(0).agg(*upsert.load_counts()).first().asDict() | {"documents": stored}

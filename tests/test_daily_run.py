@@ -76,6 +76,23 @@ def test_new_input_on_the_same_day_is_loaded_and_history_is_stored_once(spark, t
     assert len(list((out_dir / SHOP.collection).iterdir())) == 1, "a run without shop records rewrites no collection"
 
 
+def test_two_runs_measure_each_collection_once_and_copy_none(spark, awkward_dir, tmp_path, monkeypatch):
+    measured, extent = [], daily.collection_extent
+
+    def noting(documents):
+        measured.append(documents)
+        return extent(documents)
+
+    monkeypatch.setattr(daily, "collection_extent", noting)
+    monkeypatch.setattr("shelfspark.sources.collections.collection_extent", noting)
+    # The second call finds both runs finished, and must still see what the first run left.
+    for _ in range(2):
+        result = daily.daily_run_next_day(spark, awkward_dir, str(tmp_path), cut=datetime(2026, 6, 15))
+        assert_same_rows(result, Expected(awkward_dir).daily_run_next_day())
+    assert len(measured) == 2 * len(FEEDS)
+    assert not [copy for feed in FEEDS for copy in tmp_path.glob(f"runs/*/{feed.collection}")]
+
+
 def test_a_run_id_is_refused_for_other_input(spark, awkward_dir, empty_dir, tmp_path):
     DailyRun(spark, awkward_dir, str(tmp_path), "day1")
     with pytest.raises(ValueError, match="other input"):
