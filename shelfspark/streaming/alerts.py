stream_price_drop_alerts: compare large late batches in one pass

Symptom: Shuffle and CPU grew faster than the feed once its files arrived out of seq order.
Evidence: Each late batch joined all known titles or prices three times, to test the order, to sample and to compare; shuffle went from 6.5 MB to 433 MB for 10 times the rows (20 times the bytes).
Fix: Test the order with a filter on seq first, and send a late batch of at least a tenth of the history through one window with that history and no join.
Effect: at 1 GB of input CPU 774 -> 577 s, shuffle 3.77 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 9.63 -> 7.55 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 203 -> 168 MB; at 6 GB of input CPU 2557 -> 1752 s, shuffle 22.54 -> 14.44 GB, spill 0.00 -> 0.00 GB, read 57.87 -> 45.11 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 815 -> 640 s, shuffle 3.61 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 9.45 -> 7.35 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 236 -> 235 MB.

@@ -12,6 +12,8 @@ from shelfspark.sources.tables import Store
 from shelfspark.streaming.runner import each_batch
 
 ALERT_BELOW = 0.8
+# A batch is large if it has at least this share of the rows known so far.
+LARGE_BATCH_SHARE = 0.1
 
 _ALERT = "seq BIGINT, title STRING, seen_at TIMESTAMP_NTZ, old_price DOUBLE, new_price DOUBLE"
 
@@ -22,6 +24,9 @@ class PriceDropAlerts:
     Each title's last price is kept in a table: per-key state in Python would send all of a hot title's records through
     one task. The earlier prices are kept too, but read only if a batch brings a record out of order. Such a record can
     make or void the alert of the one after it, so the alerts of that batch's titles are then worked out anew.
+
+    Picking a large batch's titles out of the earlier prices would shuffle them all before the comparison does so again.
+    If such a batch reaches back among them, all titles are compared in one pass, at a cost in proportion to the batch.
     """
 
     def __init__(self, store: Store, below: float = ALERT_BELOW):
@@ -35,15 +40,22 @@ class PriceDropAlerts:
         return each_batch(prices, self.store, self.apply)
 
     def apply(self, prices: DataFrame, label: str) -> None:
-        remembered = matching(self._last_prices.read_unfolded(), prices, "title")
+        arriving, first_seq = prices.agg(F.count("*"), F.min("seq")).first()
+        last_prices = self._last_prices.read_unfolded()
+        newer = last_prices.where(F.col("seq") >= first_seq)
+        reaches_back = not newer.isEmpty()
         firsts = prices.groupBy("title").agg(F.min("seq").alias("first_seq"))
         # Alerts go first, so that a retry never works them out from prices that include its own batch.
-        if remembered.join(firsts, "title").where("seq >= first_seq").isEmpty():
-            self.alerts.append(self._drops(union_all([prices, remembered]), like=prices), label)
-        else:
+        if reaches_back and arriving >= LARGE_BATCH_SHARE * self._prices.read().count():
+            history = union_all([prices, self._prices.read()])
+            self.alerts.replace(self._drops(history, like=history), label)
+        elif reaches_back and not newer.join(firsts, "title").where("seq >= first_seq").isEmpty():
             history = union_all([prices, matching(self._prices.read(), prices, "title")])
             unaffected = self.alerts.read().join(firsts, "title", "left_anti")
             self.alerts.replace(union_all([self._drops(history, like=history), unaffected]), label)
+        else:
+            remembered = matching(last_prices, prices, "title")
+            self.alerts.append(self._drops(union_all([prices, remembered]), like=prices), label)
         self._prices.append(prices, label)
         self._last_prices.append(_last_price(prices), label)
 

@@ -30,7 +30,7 @@ from shelfspark.streaming.scrape import PageStream
 from shelfspark.streaming.snapshot import SnapshotStream
 from shelfspark.streaming.traffic import PublishBursts, TopicRates
 from tests.brute_force import Expected, snapshot_rows, upsert
-from tests.support import arrow_table, assert_same_rows, dicts, read_rows, sql_rows, write_tables
+from tests.support import arrow_table, assert_same_rows, dicts, frame, read_rows, sql_rows, tuples, write_tables
 
 STREAMED = ("topic_messages", "scraped_feed", "listing_pages", "detail_pages")
 
@@ -157,6 +157,39 @@ def test_alerts(awkward_dir, store, deliver):
     assert_same_rows(job.alerts.read(), sql_rows(awkward_dir, equivalent_sql("stream_price_drop_alerts")))
 
 
+def apply_prices(job: PriceDropAlerts, label: str, prices: list[tuple], seen_at=datetime(2026, 6, 1)) -> None:
+    schema = "title STRING, seq BIGINT, price DOUBLE, seen_at TIMESTAMP_NTZ"
+    job.apply(frame(job.store.spark, schema, [(*price, seen_at) for price in prices]), label)
+
+
+def test_a_large_batch_of_late_prices_takes_one_shuffle_and_no_join(store, monkeypatch):
+    job, plans = PriceDropAlerts(store), []
+    apply_prices(job, "early", [("A", 1, 10.0), ("A", 5, 5.0), ("B", 2, 10.0), ("B", 4, 1.0)])
+    replace = job.alerts.replace
+
+    def noting(rows, label):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return replace(rows, label)
+
+    monkeypatch.setattr(job.alerts, "replace", noting)
+    apply_prices(job, "late", [("A", 3, 5.0)])
+    apply_prices(job, "next", [("A", 6, 1.0)])
+    assert tuples(job.alerts.read().select("seq")) == [(3,), (4,), (6,)]
+    (plan,) = plans
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+@pytest.mark.parametrize("steady_prices", [0, 100])
+def test_late_prices_among_repeated_and_incomplete_ones(store, steady_prices):
+    job = PriceDropAlerts(store)
+    early = [("twice", 1, 10.0), ("twice", 9, 5.0)] * 2 + [("other", 2, 10.0), ("other", 5, 1.0)]
+    early += [("steady", 100 + n, 3.0) for n in range(steady_prices)]
+    apply_prices(job, "early", [*early, ("no seq", None, 10.0), ("within", 6, 1.0)])
+    apply_prices(job, "undated", [("undated", 10, 1.0)], seen_at=None)
+    apply_prices(job, "late", [("twice", 3, 20.0), ("within", 4, 2.0), ("no seq", 7, 1.0), ("undated", 8, 9.0)])
+    assert tuples(job.alerts.read().select("seq", "old_price")) == [(5, 10.0), (6, 2.0), (7, 10.0), (9, 20.0)]
+
+
 @pytest.mark.parametrize("late_side", ["listing_pages", "detail_pages"])
 def test_page_pairing(store, deliver, shuffled, expected, late_side):
     batches = {table: shuffled(table) for table in ("listing_pages", "detail_pages")}
