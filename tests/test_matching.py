@@ -107,6 +107,35 @@ def test_no_near_title_is_missed_in_a_crowded_alphabet(spark, tmp_path, monkeypa
     assert_same_rows(analytics.fuzzy_author_lookup(spark, data_dir), Expected(data_dir).fuzzy_author_lookup())
 
 
+def test_only_letters_that_may_hold_the_edit_post_keys(spark, monkeypatch):
+    joined, lookup = [], fuzzy_titles.lookup
+
+    def counting(rows, table, *arguments):
+        if "gap" in rows.columns:
+            joined.extend([rows.count(), table.count()])
+        return lookup(rows, table, *arguments)
+
+    monkeypatch.setattr(fuzzy_titles, "lookup", counting)
+    titles = frame(spark, "folded STRING", [("thecopperkettles",), ("nothinglikeanyother",)])
+    known = frame(spark, "folded STRING, api_doc_id BIGINT", [("thecoppernettles", 1), ("awinterneighbour", 2)])
+    assert list(map(tuple, fuzzy_titles.one_edit_away(titles, known).collect())) == [("thecopperkettles", 1, 1)]
+    assert joined == [6, 6], "the whole title, and letters 8 to 12: the third section in either layout"
+
+
+def test_edits_at_every_position_are_found_among_null_empty_and_repeated_rows(spark, tmp_path):
+    originals = ["a", "bc", "def", "ghijk", "lmnopqrsé𝐚uvw"]
+    edited = [
+        title[:at] + letter + title[at + dropped :]
+        for title in originals
+        for at in range(len(title) + 1)
+        for letter, dropped in (("z", 0), ("z", 1), ("", 1))
+    ]
+    shop = [dict(doc_id=n, title=title) for n, title in enumerate([*edited, None, "", "?!"])]
+    api = [dict(doc_id=n, title=title, author=str(n)) for n, title in enumerate([*originals * 2, None, ""])]
+    data_dir = write_tables(tmp_path, stored_scraped=shop * 2, stored_api=api)
+    assert_same_rows(analytics.fuzzy_author_lookup(spark, data_dir), Expected(data_dir).fuzzy_author_lookup())
+
+
 def test_huge_titles_are_compared_to_their_last_letter(spark, tmp_path):
     title = "".join(random.Random(5).choices("abcé", k=60_000))
     variants = [title[:-1], title[:30_000] + "x" + title[30_000:], title[:-2] + "xx", "x" + title + "x"]
